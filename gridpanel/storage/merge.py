@@ -1,0 +1,67 @@
+"""Replace the rows of some keys in a stored table."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from gridpanel.operators.joins import broadcast_if_small
+from gridpanel.storage.tables import Table
+from gridpanel.storage.workspace import measure
+
+
+@dataclass(frozen=True)
+class MergeReport:
+    """What a merge did to the rows that readers see."""
+
+    inserted: int = 0
+    changed: int = 0
+    deleted: int = 0
+
+
+@dataclass(frozen=True)
+class Touched:
+    """Materialized rows that name the keys a change touches, with their count and their years.
+
+    The years tell which parts of a table to read at all. The count tells whether the keys can be
+    broadcast, in which case the stored table is filtered where it lies instead of being shuffled.
+    """
+
+    rows: DataFrame
+    count: int
+    years: list[int]
+    figures: dict
+
+    @classmethod
+    def of(cls, rows: DataFrame, **figures: Column) -> "Touched":
+        """Materialize rows that have a non-null ``year``, taking any further aggregates on the way."""
+        stored, seen = measure(rows, years=F.collect_set("year"), **figures)
+        return cls(stored, seen["rows"], sorted(seen["years"]), {name: seen[name] for name in figures})
+
+    def among(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Those of ``rows`` whose key is touched."""
+        return self._join(rows, key, "left_semi")
+
+    def read(self, table: Table, key: Sequence[str]) -> DataFrame:
+        """The stored rows whose key is touched."""
+        return self.among(table.read(self.years), key)
+
+    def replace(self, table: Table, key: Sequence[str], replacements: DataFrame) -> None:
+        """Swap the stored rows of the touched keys for ``replacements``, in one step for readers."""
+        if self.count:
+            untouched = self._join(table.read(self.years), key, "left_anti")
+            table.replace_years(untouched.unionByName(replacements, allowMissingColumns=True), self.years)
+
+    def _join(self, rows: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+        keys = broadcast_if_small(self.rows.select(*key), self.count)
+        return rows.join(keys, list(key), how).select(*rows.columns)
+
+
+def change_counts(existed: str, exists: str, differs: str) -> dict[str, Column]:
+    """The aggregates of a ``MergeReport`` over rows that tell a key's state before and after."""
+    return {
+        "inserted": F.expr(f"count_if(NOT ({existed}) AND ({exists}))"),
+        "changed": F.expr(f"count_if(({existed}) AND ({exists}) AND ({differs}))"),
+        "deleted": F.expr(f"count_if(({existed}) AND NOT ({exists}))"),
+    }
