@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gridpanel.functions.dates import months_around, with_month_number
 from gridpanel.functions.slopes import median_slope
+from gridpanel.functions.statistics import array_median
 from gridpanel.plans.summary import read_panel
 from gridpanel.schemas import MONTH_KEY
 
@@ -78,13 +79,12 @@ def spikes(panel: DataFrame, factor: float = SPIKE_FACTOR) -> DataFrame:
     """The panel rows whose price is at least ``factor`` times the median of the surrounding months."""
     earlier = F.collect_list("price").over(months_around(-SPIKE_REACH, -1))
     later = F.collect_list("price").over(months_around(1, SPIKE_REACH))
-    middle_two = "get(around, cast((neighbours - 1) / 2 AS int)) + get(around, cast(neighbours / 2 AS int))"
     others = [name for name in panel.columns if name not in (*MONTH_KEY, "price")]
     return (
         with_month_number(panel)
         .withColumn("around", F.sort_array(F.concat(earlier, later)))
         .withColumn("neighbours", F.size("around"))
-        .withColumn("typical_price", F.expr(f"cast(({middle_two}) * 0.5 AS decimal(11,3))"))
+        .withColumn("typical_price", array_median("around").cast("decimal(11,3)"))
         .where(f"neighbours >= {SPIKE_REACH} AND typical_price > 0 AND price >= {float(factor)} * typical_price")
         .select(*MONTH_KEY, "price", "typical_price", "neighbours", *others)
     )

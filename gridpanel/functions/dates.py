@@ -28,3 +28,8 @@ def months_around(first: int, last: int) -> WindowSpec:
     The panel has one row per state and month, so the calendar bounds each partition.
     """
     return Window.partitionBy("state").orderBy("month_number").rangeBetween(first, last)
+
+
+def batch_time() -> Column:
+    """The start of the query, or of a stream's batch, in UTC without a zone."""
+    return F.expr("convert_timezone(current_timezone(), 'UTC', localtimestamp())")

@@ -67,3 +67,14 @@ def imbalanced(size: str, *within: str, ratio: float = IMBALANCE_RATIO) -> Colum
     groups = Window.partitionBy(*within)
     smallest = F.min(F.expr(f"nullif({size}, 0)")).over(groups)
     return F.coalesce(F.max(size).over(groups) >= ratio * smallest, F.lit(False))
+
+
+def clipped(value: Column, limit: float) -> Column:
+    """The value, held within ``limit`` of zero so that one outlier cannot dominate. Null stays null."""
+    return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value)
+
+
+def array_median(ordered: str) -> Column:
+    """The middle element of a sorted array, or the mean of the middle two; null for an empty one."""
+    middle = f"get({ordered}, cast((size({ordered}) - 1) / 2 AS int)) + get({ordered}, cast(size({ordered}) / 2 AS int))"
+    return F.expr(f"({middle}) * 0.5")

@@ -46,7 +46,7 @@ class CurrentPanel:
     """The stored panel, ``current_panel``, and the current tables of the three feeds behind it."""
 
     def __init__(self, warehouse: Warehouse, raw_weather: DataFrame):
-        self._spark = warehouse.spark
+        self.warehouse = warehouse
         self.prices = CurrentRecords(warehouse, PRICES)
         self.generation = CurrentRecords(warehouse, GENERATION)
         self.weather = CurrentWeather(warehouse, raw_weather)
@@ -63,7 +63,7 @@ class CurrentPanel:
     def start(self, raw_prices: DataFrame, raw_generation: DataFrame) -> None:
         """Store whichever starting tables do not exist yet."""
         side_by_side(
-            self._spark,
+            self.warehouse.spark,
             lambda: self.prices.start(raw_prices),
             lambda: self.generation.start(raw_generation),
             self.weather.start,
@@ -78,7 +78,7 @@ class CurrentPanel:
         The panel changes in a single step at the end. After a stop, apply the same delivery again.
         """
         months, *_ = side_by_side(
-            self._spark,
+            self.warehouse.spark,
             delivery.months,
             lambda: self.prices.apply(delivery.prices, delivery.name),
             lambda: self.generation.apply(delivery.generation, delivery.name),

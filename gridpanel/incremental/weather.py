@@ -71,9 +71,8 @@ class CurrentWeather:
     def start_days(self) -> None:
         """Store the starting daily table and an empty table of corrections, unless they exist."""
         readings = dated_readings(self.raw)
-        if not self.corrections.exists():
-            no_updates = readings.limit(0).withColumn("update_id", F.lit(None).cast("bigint"))
-            self.corrections.replace(latest_corrections(no_updates), by_year=True)
+        as_updates = readings.withColumn("update_id", F.lit(None).cast("bigint"))
+        self.corrections.create(latest_corrections(as_updates).schema, by_year=True)
         if not self.daily.exists():
             self.daily.replace(daily_weather(readings), by_year=True)
 

@@ -23,6 +23,9 @@ class Files:
         """The number of a folder's entries; 0 if it does not exist."""
         return len(self._system.listStatus(self._path(folder))) if self.exists(folder) else 0
 
+    def make_folder(self, path: str) -> None:
+        self._system.mkdirs(self._path(path))
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
@@ -42,6 +45,6 @@ class Files:
 
     def move(self, source: str, target: str) -> None:
         """Move a file or folder to a path that is still free."""
-        self._system.mkdirs(self._path(target).getParent())
+        self.make_folder(target.rsplit("/", 1)[0])
         if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
             raise FileExistsError(f"{target} already exists; is another job writing there?")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridpanel.storage.files import Files
-from gridpanel.storage.workspace import new_folder
+from gridpanel.storage.workspace import as_struct, new_folder, no_rows
 
 log = logging.getLogger(__name__)
 
@@ -89,11 +89,15 @@ class Table:
             parts = {name: parts[name] for name in map(str, years) if name in parts}
         schema = StructType.fromJson(stored.schema)
         if not parts:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(*nulls).limit(0)
+            return no_rows(self.spark, schema)
         folders = [f"{self.path}/{folder}" for folder in parts.values()]
         return self.spark.read.schema(schema).format(self._format).load(folders)
 
+    def create(self, schema: StructType | str, by_year: bool = False) -> None:
+        """Start the table without rows, unless it exists."""
+        if not self.exists():
+            self.publish(Version(1, as_struct(schema).jsonValue(), {}, by_year, 0, None))
+
     def stage(
         self,
         rows: DataFrame,
