@@ -40,7 +40,7 @@ def rejected_readings(updates: DataFrame) -> DataFrame:
 def latest_corrections(accepted: DataFrame) -> DataFrame:
     """Per reading, the update loaded last. A null value is kept: it withdraws the reading."""
     latest = latest_per_key(accepted.select(*_READING, "update_id"), READING_KEY, ("ingested_at", "update_id"))
-    return latest.withColumn("year", F.year("date"))
+    return latest.withColumns({"year": F.year("date"), "month": F.month("date")})
 
 
 def corrected(readings: DataFrame, corrections: DataFrame) -> DataFrame:
