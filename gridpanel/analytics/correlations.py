@@ -79,7 +79,7 @@ def spearman_by_year(panel: DataFrame, x: str, y: str) -> DataFrame:
     """
     points = materialize(panel.selectExpr("year", f"{x} AS x", f"{y} AS y").dropna())
     scoped = points.withColumn("year", F.expr("explode(array(year, NULL))"))
-    values = scoped.selectExpr("year", "inline(array(struct('x' AS side, x AS value), struct('y' AS side, y AS value)))")
+    values = scoped.unpivot("year", ["x", "y"], "side", "value")
     ranks = value_ranks(values, ["year", "side"], "value")
     for side in "xy":
         # This is twice a value's distance from the mean rank, so the sums below need no centring.
@@ -88,13 +88,11 @@ def spearman_by_year(panel: DataFrame, x: str, y: str) -> DataFrame:
         )
         scoped = attach(scoped, centred, ["year", side])
     always_overall = panel.sparkSession.range(1).selectExpr("cast(NULL AS int) AS year")
+    of_ranks = coefficient("sum(rank_x * rank_y)", "sum(rank_x * rank_x)", "sum(rank_y * rank_y)")
     return (
         scoped.unionByName(always_overall, allowMissingColumns=True)
         .groupBy("year")
-        .agg(
-            F.count("rank_x").alias("pairs"),
-            coefficient("sum(rank_x * rank_y)", "sum(rank_x * rank_x)", "sum(rank_y * rank_y)").alias("rank_coefficient"),
-        )
+        .agg(F.count("rank_x").alias("pairs"), of_ranks.alias("rank_coefficient"))
     )
 
 

@@ -57,9 +57,7 @@ def subtotals(panel: DataFrame) -> DataFrame:
     yearly = panel.where(has_generation()).groupBy("state", "year").agg(F.count("*").alias("months"), *fuel_totals())
     kinds = {"fossil": FOSSIL_FUELS, "nuclear": ("nuclear",), "renewable": RENEWABLE_FUELS, "total_generation": FUELS}
     totals = yearly.cube("state", "year").agg(
-        F.expr("CASE grouping_id() WHEN 0 THEN 'state_year' WHEN 1 THEN 'state' WHEN 2 THEN 'year' ELSE 'all' END").alias(
-            "level"
-        ),
+        F.expr("elt(grouping_id() + 1, 'state_year', 'state', 'year', 'all') AS level"),
         F.sum("months").alias("months"),
         *(F.sum(generation_of(*fuels)).cast(_TOTAL).alias(kind) for kind, fuels in kinds.items()),
     )
@@ -102,6 +100,16 @@ def compare_renewable_bands(panel: DataFrame, bands: tuple[float, float] = RENEW
     )
 
 
+def weighted_prices(panel: DataFrame) -> DataFrame:
+    """Per month, the mean price of the generating states: with equal weights, and weighted by their generation."""
+    generating = panel.withColumn("generation", generation_of(*FUELS).cast("decimal(20,3)")).where("generation > 0")
+    return generating.groupBy("year", "month").agg(
+        F.count("*").alias("num_states"),
+        exact_mean("price").alias("avg_price"),
+        F.expr("cast(sum(price * generation) AS double) / sum(generation) AS weighted_price"),
+    )
+
+
 def generation_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each state by the fuel that generates most of its electricity."""
     return label_states(read_summary(spark, data_dir, *GENERATION_MEASURES))
@@ -125,3 +133,8 @@ def leading_fuel_switches(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_by_renewable_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare, year by year, the prices of states with different shares of renewable generation."""
     return compare_renewable_bands(read_panel(spark, data_dir, "price", *GENERATION_MEASURES))
+
+
+def generation_weighted_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly price of an average kWh generated, in which a small state counts for less than a large one."""
+    return weighted_prices(read_panel(spark, data_dir, "price", *GENERATION_MEASURES))

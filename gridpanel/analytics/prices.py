@@ -41,7 +41,8 @@ def trend(summary: DataFrame, measures: Sequence[str], grain: Sequence[str] = ("
         )
     )
     # One row per calendar month at most, so a single window can number them.
-    return points.select(*grain, F.row_number().over(Window.orderBy(*grain)).alias("point_number"), *means, "num_states")
+    point_number = F.row_number().over(Window.orderBy(*grain))
+    return points.select(*grain, point_number.alias("point_number"), *means, "num_states")
 
 
 def compare_sectors(summary: DataFrame) -> DataFrame:

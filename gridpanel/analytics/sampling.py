@@ -44,9 +44,8 @@ def bootstrap_by_state(
     sums, and a task works out what its block of states adds to every resample.
     """
     # In thousandths all measures are whole numbers, whose sums do not depend on the order of adding.
-    points = materialize(
-        panel.selectExpr("year", "state", f"cast({x} * 1000 AS double) AS x", f"cast({y} * 1000 AS double) AS y").dropna()
-    )
+    thousandths = (f"cast({x} * 1000 AS double) AS x", f"cast({y} * 1000 AS double) AS y")
+    points = materialize(panel.selectExpr("year", "state", *thousandths).dropna())
     years = points.groupBy("year").agg(
         F.count("*").alias("pairs"),
         F.count_distinct("state").alias("num_states"),

@@ -6,6 +6,7 @@ Daily weather has one row per state and day, so the calendar bounds every window
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridpanel.functions.dates import with_year_and_month
 from gridpanel.functions.statistics import exact_mean, imbalanced
 from gridpanel.operators.ordered import ranked_median, value_ranks
 from gridpanel.operators.spells import merge_spells
@@ -18,6 +19,7 @@ from gridpanel.storage.workspace import materialize
 COMFORT_F = 65
 SHORTEST_SPELL_DAYS = 3
 BAND_WIDTH_F = 10
+FEWEST_FITTED_MONTHS = 12
 
 
 def _known_days(daily: DataFrame) -> DataFrame:
@@ -38,6 +40,33 @@ def monthly_degree_days(daily: DataFrame, base_f: float = COMFORT_F) -> DataFram
     )
 
 
+def degree_day_slopes(months: DataFrame, measure: str) -> DataFrame:
+    """Per state, the least-squares fit of a measure on the month's heating and cooling degrees per day.
+
+    ``base_level`` is the fit for a month at the base temperature. The fit is null where a state's months cannot
+    tell heating from cooling, such as where it never needs one of them.
+    """
+    points = months.where(f"{measure} IS NOT NULL").selectExpr(
+        "state",
+        f"cast({measure} AS double) AS y",
+        "cast(heating_degree_days AS double) / days AS h",
+        "cast(cooling_degree_days AS double) / days AS c",
+    )
+    moments = points.groupBy("state").agg(
+        F.count("*").alias("months"),
+        *(F.avg(name).alias(name) for name in ("y", "h", "c")),
+        *(F.covar_pop(*pair).alias(pair) for pair in ("hh", "cc", "hc", "hy", "cy")),
+    )
+    determinant = "IF(hh * cc - hc * hc > 1e-9 * hh * cc, hh * cc - hc * hc, NULL)"
+    return moments.where(F.col("months") >= FEWEST_FITTED_MONTHS).selectExpr(
+        "state",
+        "months",
+        f"(hy * cc - cy * hc) / {determinant} AS per_heating_degree",
+        f"(cy * hh - hy * hc) / {determinant} AS per_cooling_degree",
+        "y - per_heating_degree * h - per_cooling_degree * c AS base_level",
+    )
+
+
 def anomalies(daily: DataFrame) -> DataFrame:
     """Each day's mean temperature against all days of the same state and calendar month."""
     season = Window.partitionBy("state", "month").orderBy("temperature_avg_f")
@@ -85,7 +114,8 @@ def interpolate_gaps(daily: DataFrame, longest_gap: int = 14) -> DataFrame:
         F.lead("temperature_avg_f").over(by_date).alias("end_f"),
         F.datediff(F.lead("date").over(by_date), "date").alias("steps"),
     )
-    days = stretches.withColumn("step", F.expr(f"explode(sequence(0, IF(steps - 1 <= {int(longest_gap)}, steps - 1, 0)))"))
+    days_to_fill = f"IF(steps - 1 <= {int(longest_gap)}, steps - 1, 0)"
+    days = stretches.withColumn("step", F.expr(f"explode(sequence(0, {days_to_fill}))"))
     on_the_line = "cast((start_f * (steps - step) + end_f * step) / steps AS decimal(10,2))"
     return days.selectExpr(
         "state",
@@ -123,6 +153,11 @@ def degree_days(spark: SparkSession, data_dir: str, base_f: float = COMFORT_F) -
     return monthly_degree_days(read_daily_temperatures(spark, data_dir), base_f).join(panel, list(MONTH_KEY), "left")
 
 
+def gas_weather_sensitivity(spark: SparkSession, data_dir: str, base_f: float = COMFORT_F) -> DataFrame:
+    """How much more gas generation each state needs per degree of cold, and per degree of heat."""
+    return degree_day_slopes(degree_days(spark, data_dir, base_f), "generation_natural_gas")
+
+
 def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each day's temperature was for its state and time of year."""
     return anomalies(read_daily_temperatures(spark, data_dir))
@@ -132,7 +167,7 @@ def extreme_temperature_spells(spark: SparkSession, data_dir: str, heat_f: float
     """Heat waves and cold spells, with the residential price of the month in which each began."""
     spells = extreme_spells(read_daily_temperatures(spark, data_dir), heat_f, cold_f)
     return (
-        spells.withColumns({"year": F.year("start_date"), "month": F.month("start_date")})
+        with_year_and_month(spells, "start_date")
         .join(read_panel(spark, data_dir, "price_residential"), list(MONTH_KEY), "left")
         .select(*spells.columns, "price_residential")
     )

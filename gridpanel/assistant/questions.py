@@ -42,7 +42,10 @@ def ask(summary: DataFrame, question: str, write_sql: SqlWriter = keyword_writer
 
 
 def answer_question(
-    spark: SparkSession, data_dir: str, questions: Sequence[str] = USUAL_QUESTIONS, write_sql: SqlWriter = keyword_writer
+    spark: SparkSession,
+    data_dir: str,
+    questions: Sequence[str] = USUAL_QUESTIONS,
+    write_sql: SqlWriter = keyword_writer,
 ) -> DataFrame:
     """One row per question about the summary of the raw tables, with its SQL, its answer and its chart."""
     summary = materialize(read_summary(spark, data_dir))

@@ -18,7 +18,8 @@ class UnansweredQuestionError(ValueError):
 
 def pearson_sql(x: str, y: str) -> str:
     """SQL for Pearson's coefficient that is null, rather than an error, if a side is constant."""
-    return f"try_divide(regr_sxy({y}, {x}), sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})))"
+    ratio = f"try_divide(regr_sxy({y}, {x}), sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})))"
+    return f"IF(min({x}) < max({x}) AND min({y}) < max({y}), {ratio}, NULL)"
 
 
 def model_writer(complete: Callable[[str], str]) -> SqlWriter:
@@ -77,28 +78,37 @@ def keyword_writer(question: str) -> str:
         raise UnansweredQuestionError(f"Name {'two measures' if relation else 'a measure'} of: {', '.join(MEASURES)}.")
 
     states = [_STATE_CODES[name] for name in _STATE_NAMES.findall(words)] + re.findall(r"\b[A-Z]{2,4}\b", question)
-    groups = [name for names, pattern in _GROUP_WORDS.items() if re.search(pattern, words) for name in names]
-    groups = list(dict.fromkeys(groups + ["state"] * (len(states) > 1)))
-    measures = measures[:2] if relation else measures
-    conditions = [f"{name} IS NOT NULL" for name in (*MONTH_KEY, *(measures if relation else ()))] + _year_conditions(words)
+    named = [name for names, pattern in _GROUP_WORDS.items() if re.search(pattern, words) for name in names]
+    groups = list(dict.fromkeys([*named, "state"] if len(states) > 1 else named))
+    needed = [*MONTH_KEY, *measures[:2]] if relation else MONTH_KEY
+    conditions = [f"{name} IS NOT NULL" for name in needed] + _year_conditions(words)
     if states:
         conditions.append(f"state IN ({', '.join(map(repr, states))})")
     rows = f"FROM {_source(groups)} WHERE {' AND '.join(conditions)}"
-    grouped = f" GROUP BY {', '.join(groups)} ORDER BY {', '.join(groups)}" if groups else ""
-    sizes = [] if "state" in groups or len(states) == 1 else ["count(DISTINCT state) AS num_states"]
 
     if relation:
-        varies = " AND ".join(f"min({name}) < max({name})" for name in measures)
-        coefficient = f"IF({varies}, {pearson_sql(*measures)}, NULL)"
-        if groups:
-            return f"SELECT {', '.join([*groups, f'{coefficient} AS correlation_coefficient', *sizes])} {rows}{grouped}"
-        return f"SELECT {', '.join([*MONTH_KEY, *measures])}, (SELECT {coefficient} {rows}) AS correlation_coefficient {rows}"
-    if not groups and (extreme := re.search(r"\b(?:top (\d+)|(lowest|coldest|least)|highest|most|\w+[ti]est)\b", words)):
-        order = f"{measures[0]} {'ASC' if extreme.group(2) else 'DESC'} NULLS LAST, {', '.join(MONTH_KEY)}"
-        return f"SELECT {', '.join([*MONTH_KEY, *measures])} {rows} ORDER BY {order} LIMIT {extreme.group(1) or LISTED_ROWS}"
-    function, label = ("sum", "sum_of") if re.search(r"\btotal\b", words) else ("avg", "mean")
-    figures = [f"{function}({name}) AS {label}_{name}" for name in measures]
-    return f"SELECT {', '.join([*groups, *figures, *sizes])} {rows}{grouped}"
+        coefficient = pearson_sql(*measures[:2])
+        if not groups:
+            return f"SELECT {', '.join(needed)}, (SELECT {coefficient} {rows}) AS correlation_coefficient {rows}"
+        figures = [f"{coefficient} AS correlation_coefficient"]
+    elif not groups and (ranking := _ranking(words, measures[0])):
+        return f"SELECT {', '.join([*MONTH_KEY, *measures])} {rows} {ranking}"
+    else:
+        function, label = ("sum", "sum_of") if re.search(r"\btotal\b", words) else ("avg", "mean")
+        figures = [f"{function}({name}) AS {label}_{name}" for name in measures]
+    if "state" not in groups and len(states) != 1:
+        figures.append("count(DISTINCT state) AS num_states")
+    grouped = f" GROUP BY {', '.join(groups)} ORDER BY {', '.join(groups)}" if groups else ""
+    return f"SELECT {', '.join([*groups, *figures])} {rows}{grouped}"
+
+
+def _ranking(words: str, measure: str) -> str | None:
+    """The order and limit of a question that asks for the extreme months of a measure."""
+    top, lowest = re.search(r"\btop (\d+)", words), re.search(r"\b(?:lowest|coldest|cheapest|least)\b", words)
+    if not (top or lowest or re.search(r"\b(?:highest|most|\w+[ti]est)\b", words)):
+        return None
+    order = f"{measure} {'ASC' if lowest else 'DESC'} NULLS LAST, {', '.join(MONTH_KEY)}"
+    return f"ORDER BY {order} LIMIT {top.group(1) if top else LISTED_ROWS}"
 
 
 def _year_conditions(words: str) -> list[str]:

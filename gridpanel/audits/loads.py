@@ -1,5 +1,7 @@
 """Audits of landed responses and of how updates arrive."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,9 @@ from gridpanel.operators.ordered import OrderedRows
 from gridpanel.operators.reshape import spread
 from gridpanel.schemas import GENERATION, MONTHLY_FEEDS, PRICES, UPDATE_TABLES, MonthlyFeed
 from gridpanel.sources.inputs import read_input
-from gridpanel.sources.paging import digest_pages, classify_pages
+from gridpanel.sources.paging import classify_pages, digest_pages
 from gridpanel.sources.responses import MONTHLY_ENVELOPE, TEXT_RECORD, decode_bodies, explode_records
+from gridpanel.sources.stations import FIRST_DAY, LAST_DAY, weather_request_plan
 from gridpanel.sources.weather_pages import REQUEST_KEY, digest_weather_pages
 from gridpanel.storage.workspace import materialize
 
@@ -65,7 +68,6 @@ def request_outcomes(pages: DataFrame) -> DataFrame:
         digest_weather_pages(pages)
         .groupBy(*REQUEST_KEY, "page_size")
         .agg(
-            F.expr("max(window_end) AS window_end"),
             F.expr("count(*) AS pages"),
             F.expr("count(reason) AS failed_pages"),
             F.expr("sum(record_count) AS records"),
@@ -90,9 +92,36 @@ def audit_weather_loads(pages: DataFrame, stations: DataFrame) -> DataFrame:
     return per_station.join(stations, "station_id", "left").groupBy("state", "window_start").agg(*totals)
 
 
+def outstanding_requests(pages: DataFrame, plan: DataFrame) -> DataFrame:
+    """The pages that a plan of weather requests still lacks after all loads so far, each with its ``reason``.
+
+    A page has ``failed`` if it landed but never well. Otherwise it is the first of a half-year that was
+    ``never_requested``, or follows a full page and so a ``truncated`` half-year.
+    """
+    window = ("station_id", "window_start")
+    evidence = digest_weather_pages(pages).selectExpr(
+        *window,
+        """inline(array(
+            struct(page_offset, IF(reason IS NULL, 'answered', 'failed') AS reason),
+            struct(IF(record_count >= page_size, try_add(page_offset, page_size), NULL) AS page_offset,
+                   'truncated' AS reason)))""",
+    )
+    first_pages = plan.selectExpr(*window, "0L AS page_offset", "'never_requested' AS reason")
+    precedence = F.expr("array_position(array('answered', 'failed', 'never_requested', 'truncated'), reason)")
+    lacking = (
+        evidence.where("page_offset IS NOT NULL")
+        .unionByName(first_pages)
+        .groupBy(*window, "page_offset")
+        .agg(F.min_by("reason", precedence).alias("reason"))
+        .where("reason != 'answered'")
+    )
+    return plan.join(lacking, list(window)).select(*plan.columns, "page_offset", "reason")
+
+
 def field_usage(pages: DataFrame, feed: MonthlyFeed) -> DataFrame:
     """Every field name that a feed's records carry: whether it is declared, how common it is, since when."""
-    records = explode_records(decode_bodies(spread(pages), MONTHLY_ENVELOPE, TEXT_RECORD), "load_id", "fetched_at")
+    decoded = decode_bodies(spread(pages, "page_id"), MONTHLY_ENVELOPE, TEXT_RECORD)
+    records = explode_records(decoded, "load_id", "fetched_at")
     # A null name stands for the record itself, so that the same pass also counts all records.
     names = F.expr("explode(concat(coalesce(array_distinct(map_keys(record)), array()), array(NULL))) AS field")
     fields = (
@@ -153,6 +182,14 @@ def weather_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_weather_loads(read_input(spark, data_dir, "weather_pages"), read_input(spark, data_dir, "stations"))
 
 
+def weather_refetch_plan(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+) -> DataFrame:
+    """List the weather requests that would complete the landed responses, to send in place of a full load."""
+    plan = weather_request_plan(spark, data_dir, first_day, last_day)
+    return outstanding_requests(read_input(spark, data_dir, "weather_pages"), plan)
+
+
 def feed_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which fields the two monthly feeds really send, to spot added and vanished ones."""
     usage = materialize(

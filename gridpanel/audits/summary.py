@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from gridpanel.operators.joins import union_all
 from gridpanel.operators.keys import repeated_keys
 from gridpanel.plans.clean import read_clean
-from gridpanel.plans.summary import HAS_MONTH_KEY, is_summary_fuel, read_summary
+from gridpanel.plans.summary import HAS_MONTH_KEY, is_summary_fuel, read_panel, read_summary
 from gridpanel.plans.weather import read_readings
 from gridpanel.schemas import GENERATION, MEASURES, MONTH_KEY, OVERALL_PRICE_SECTOR, PRICES, SECTOR_COLUMNS
+from gridpanel.storage.workspace import materialize
 
 
 def months_without_overall_price(prices: DataFrame, readings: DataFrame, generation: DataFrame) -> DataFrame:
@@ -48,6 +49,35 @@ def measure_profile(summary: DataFrame) -> DataFrame:
     )
 
 
+def latest_months(prices: DataFrame, readings: DataFrame, generation: DataFrame) -> DataFrame:
+    """Per feed and state, the last month with a value for the summary, and how far the newest of any state is ahead."""
+    days = {
+        "prices": prices.where(F.col("sectorid") == OVERALL_PRICE_SECTOR).select("state", "period_date"),
+        "generation": generation.where(is_summary_fuel()).select("state", "period_date"),
+        "weather": readings.where("value IS NOT NULL").select("state", "date"),
+    }
+    dated = union_all(rows.toDF("state", "day").withColumn("feed", F.lit(feed)) for feed, rows in days.items())
+    latest = materialize(dated.dropna().groupBy("feed", "state").agg(F.trunc(F.max("day"), "month").alias("latest")))
+    one_per_feed = latest.groupBy("feed").agg(F.max("latest").alias("newest"))
+    return latest.join(F.broadcast(one_per_feed), "feed").selectExpr(
+        "feed", "state", "latest AS latest_month", "cast(months_between(newest, latest) AS int) AS months_behind"
+    )
+
+
+def prices_outside_their_sectors(panel: DataFrame) -> DataFrame:
+    """The months whose overall price, a weighted mean of the sector prices, lies above or below all of them.
+
+    Months that lack one of the three large sectors are left out, because the missing one could explain it.
+    """
+    sectors = SECTOR_COLUMNS.values()
+    return (
+        panel.dropna(subset=["price_residential", "price_commercial", "price_industrial"])
+        .withColumns({"lowest_sector_price": F.least(*sectors), "highest_sector_price": F.greatest(*sectors)})
+        .where("price NOT BETWEEN lowest_sector_price AND highest_sector_price")
+        .select(*MONTH_KEY, "price", "lowest_sector_price", "highest_sector_price")
+    )
+
+
 def summary_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state months that have more than one summary row. Empty if the summary is as it should be."""
     return repeated_keys(
@@ -69,3 +99,15 @@ def months_lost_by_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def summary_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each measure of the summary is filled, year by year."""
     return measure_profile(read_summary(spark, data_dir))
+
+
+def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for which states a feed has fallen behind, which leaves their latest summary rows incomplete."""
+    return latest_months(
+        read_clean(spark, data_dir, PRICES), read_readings(spark, data_dir), read_clean(spark, data_dir, GENERATION)
+    )
+
+
+def inconsistent_overall_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find overall prices that no mix of their month's sector prices can give."""
+    return prices_outside_their_sectors(read_panel(spark, data_dir, "price", *SECTOR_COLUMNS.values()))

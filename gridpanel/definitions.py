@@ -8,6 +8,8 @@ import re
 from pathlib import Path
 
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+DEFINED = frozenset(_FILES)
+
 _SOURCE = re.compile(r"\b(FROM|JOIN) (\w+)")
 _REPLACEMENT = re.compile(r"^-- (\w+) := (\w+)$", re.MULTILINE)
 

@@ -1,15 +1,15 @@
 """Month arithmetic and run timestamps."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
-def utc_time(moment: datetime | None = None) -> datetime:
-    """The moment, or now, in UTC without a zone. A time without a zone is taken to be UTC already."""
-    moment = moment or datetime.now(UTC)
-    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+def utc_time(moment: date | None = None) -> datetime:
+    """The moment, a day's midnight, or now, in UTC without a zone. One without a zone is taken to be UTC already."""
+    time = datetime.fromisoformat(moment.isoformat()) if moment else datetime.now(UTC)
+    return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
 
 
 def timestamp_literal(moment: datetime | None = None) -> Column:
@@ -17,6 +17,11 @@ def timestamp_literal(moment: datetime | None = None) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{utc_time(moment).isoformat(sep=' ')}'")
 
 
+def with_year_and_month(rows: DataFrame, day: str) -> DataFrame:
+    """Add the ``year`` and ``month`` of a date column."""
+    return rows.withColumns({"year": F.year(day), "month": F.month(day)})
+
+
 def with_month_number(rows: DataFrame) -> DataFrame:
     """Add ``month_number``: ``year`` and ``month`` as one number that rises by 1 with each calendar month."""
     return rows.withColumn("month_number", F.expr("year * 12 + month - 1"))

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 # Spark's casts accept more than the feeds mean (other scripts' digits, '2023-1'), so the shape is checked first.
 _DIGITS = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
-_YEAR_AND_MONTH = r"(?!0000)[0-9]{4}-(?:0[1-9]|1[0-2])"
-PERIOD_PATTERN = rf"^{_YEAR_AND_MONTH}\z"
+PERIOD_PATTERN = r"^(?!0000)\d\d\d\d-(?:0[1-9]|1[0-2])\z"
 
 
 def parse_decimal(text: str, decimal_type: str) -> Column:
@@ -27,9 +26,13 @@ def parse_period(text: str) -> Column:
 
 def parse_day(text: str) -> Column:
     """The day that the text starts with as ``yyyy-MM-dd``. A time or zone after it is ignored."""
-    return F.expr(
-        f"CASE WHEN {text} RLIKE r'^{_YEAR_AND_MONTH}-[0-9][0-9]' THEN try_cast(left({text}, 10) AS date) END"
-    )
+    # The feed's usual form is told by its separators alone, which spares the largest table the regular expression.
+    return F.expr(rf"""
+        CASE WHEN {text} < '0001' THEN NULL
+             WHEN instr({text}, '-') = 5 AND instr({text}, 'T') = 11 AND NOT contains({text}, ' ')
+                 THEN try_cast({text} AS date)
+             WHEN {text} RLIKE r'^\d\d\d\d-\d\d-\d\d' THEN try_cast(left({text}, 10) AS date)
+        END""")
 
 
 def evaluated_once(**columns: Column) -> Column:

@@ -76,5 +76,5 @@ def clipped(value: Column, limit: float) -> Column:
 
 def array_median(ordered: str) -> Column:
     """The middle element of a sorted array, or the mean of the middle two; null for an empty one."""
-    middle = f"get({ordered}, cast((size({ordered}) - 1) / 2 AS int)) + get({ordered}, cast(size({ordered}) / 2 AS int))"
-    return F.expr(f"({middle}) * 0.5")
+    lower, upper = (f"get({ordered}, cast((size({ordered}) - {less}) / 2 AS int))" for less in (1, 0))
+    return F.expr(f"({lower} + {upper}) * 0.5")

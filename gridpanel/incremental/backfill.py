@@ -9,37 +9,42 @@ from pyspark.sql import functions as F
 
 from gridpanel.concurrency import side_by_side
 from gridpanel.functions.dates import timestamp_literal, utc_time
+from gridpanel.operators.joins import unmatched
 from gridpanel.plans.clean import clean_records, read_clean, stamped
 from gridpanel.plans.ingest import monthly_load
 from gridpanel.schemas import PRICES
 from gridpanel.sources.inputs import read_input
-from gridpanel.storage.merge import Touched
 from gridpanel.storage.tables import Table, Warehouse
+from gridpanel.storage.workspace import measure
 
 log = logging.getLogger(__name__)
 
-_STATE_YEAR = ("state", "year")
-
 
 @dataclass(frozen=True)
 class BackfillReport:
+    """The stored rows that a backfill removed, and the fresh ones that it wrote in their place."""
+
     removed: int
     written: int
 
 
-def fresh_prices(pages: DataFrame, year: int, run_time: datetime | None = None) -> Touched:
+def fresh_prices(pages: DataFrame, year: int, run_time: datetime | None = None) -> DataFrame:
     """The cleaned prices of one year in landed responses, marked as ``backfilled``."""
     run_time = utc_time(run_time)
     raw = monthly_load(pages, PRICES).records.withColumn("ingested_at", timestamp_literal(run_time))
     rows = clean_records(raw, PRICES).where(F.col("state").isNotNull() & (F.col("year") == year))
-    return Touched.of(stamped(rows, run_time).withColumn("backfilled", F.lit(True)))
+    return stamped(rows, run_time).withColumn("backfilled", F.lit(True))
 
 
-def backfill(table: Table, fresh: Touched) -> BackfillReport:
-    """Replace all stored rows of each state and year that has fresh ones. No other year is read or written."""
-    reloaded = Touched.of(fresh.rows.select(*_STATE_YEAR).distinct())
-    report = BackfillReport(removed=reloaded.read(table, _STATE_YEAR).count(), written=fresh.count)
-    reloaded.replace(table, _STATE_YEAR, fresh.rows)
+def backfill(table: Table, fresh: DataFrame, year: int) -> BackfillReport:
+    """Replace the year's stored rows of each state that has fresh ones. No other year is read or written."""
+    fresh, size = measure(fresh)
+    if not size["rows"]:
+        return BackfillReport(removed=0, written=0)
+    stored = table.read([year])
+    kept = unmatched(stored, fresh.select("state").distinct(), ["state"])
+    rows_after = table.replace_years(kept.unionByName(fresh, allowMissingColumns=True), [year])
+    report = BackfillReport(removed=stored.count() + size["rows"] - rows_after, written=size["rows"])
     log.info("%s: %s", table.name, report)
     return report
 
@@ -55,7 +60,7 @@ def backfill_price_year(
             table.replace(stamped(read_clean(spark, data_dir, PRICES)), by_year=True)
 
     fresh, _ = side_by_side(spark, lambda: fresh_prices(read_input(spark, data_dir, "price_pages"), year), start)
-    backfill(table, fresh)
+    backfill(table, fresh, year)
     stored = table.read()
     backfilled = "backfilled <=> true" if "backfilled" in stored.columns else "false"
     return stored.selectExpr("state", "period", "year", "sectorid", "price", f"{backfilled} AS backfilled")

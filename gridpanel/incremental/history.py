@@ -56,6 +56,25 @@ def mean_prices_as_of(versions: DataFrame, cutoffs: Sequence[date]) -> DataFrame
     )
 
 
+def revision_sizes(stretches: DataFrame) -> DataFrame:
+    """Per period, how many prices were revised or withdrawn after they first came, and how far the revised moved."""
+    prices = stretches.groupBy(*PRICES.key).agg(
+        F.expr("max(IF(revision = 1, price, NULL)) AS first_price"),
+        F.expr("max(IF(valid_to IS NULL, price, NULL)) AS price"),
+    )
+    return (
+        prices.withColumn("change", F.expr("nullif(price - first_price, 0)"))
+        .groupBy("period")
+        .agg(
+            F.count("*").alias("prices"),
+            F.count("change").alias("revised"),
+            F.expr("count_if(price IS NULL) AS withdrawn"),
+            exact_mean("change").alias("avg_change"),
+            F.expr("max(abs(change)) AS largest_change"),
+        )
+    )
+
+
 def price_revision_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace ``price_history``: every price that was ever in force, and from when to when."""
     stretches = price_stretches(read_versions(spark, data_dir, PRICES))
@@ -65,3 +84,8 @@ def price_revision_history(spark: SparkSession, data_dir: str, output_dir: str |
 def mean_price_as_known(spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = DEFAULT_CUTOFFS) -> DataFrame:
     """The mean price per state and year as it would have been answered on earlier dates."""
     return mean_prices_as_of(read_versions(spark, data_dir, PRICES), cutoffs)
+
+
+def price_revision_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's prices have moved since they were first reported, to tell how much to trust new ones."""
+    return revision_sizes(price_stretches(read_versions(spark, data_dir, PRICES)))

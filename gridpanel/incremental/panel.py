@@ -3,19 +3,20 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridpanel.concurrency import side_by_side
-from gridpanel.incremental.records import CurrentRecords, read_versions, standing, update_versions, winners
+from gridpanel.functions.dates import with_year_and_month
+from gridpanel.incremental.records import CurrentRecords, read_versions, update_versions, winners
 from gridpanel.incremental.weather import CurrentWeather, accepted_readings, corrected, latest_corrections
 from gridpanel.operators.joins import union_all
 from gridpanel.plans.clean import read_clean
-from gridpanel.plans.summary import build_panel, described
+from gridpanel.plans.summary import build_panel, described, panel_of_unique_records
 from gridpanel.plans.weather import daily_weather, monthly_weather, read_readings
 from gridpanel.schemas import GENERATION, MEASURES, MONTH_KEY, PRICES
 from gridpanel.sources.inputs import read_input
-from gridpanel.storage.merge import MergeReport, Touched, change_counts
+from gridpanel.storage.keyed import KeyedTable, MergeReport, Touched
 from gridpanel.storage.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -37,9 +38,9 @@ class Delivery:
 
     def months(self) -> Touched:
         """The state months that any accepted update names."""
-        days = accepted_readings(self.weather).withColumns({"year": F.year("date"), "month": F.month("date")})
+        days = with_year_and_month(accepted_readings(self.weather), "date")
         named = (update_versions(self.prices, PRICES), update_versions(self.generation, GENERATION), days)
-        return Touched.of(union_all(rows.select(*MONTH_KEY) for rows in named).distinct())
+        return Touched.of(union_all(rows.select(*MONTH_KEY) for rows in named).distinct(), MONTH_KEY)
 
 
 class CurrentPanel:
@@ -50,7 +51,7 @@ class CurrentPanel:
         self.prices = CurrentRecords(warehouse, PRICES)
         self.generation = CurrentRecords(warehouse, GENERATION)
         self.weather = CurrentWeather(warehouse, raw_weather)
-        self.table = warehouse.table("current_panel")
+        self.table = KeyedTable(warehouse, "current_panel", MONTH_KEY)
 
     @classmethod
     def started_from(cls, warehouse: Warehouse, data_dir: str) -> "CurrentPanel":
@@ -61,16 +62,16 @@ class CurrentPanel:
         return panel
 
     def start(self, raw_prices: DataFrame, raw_generation: DataFrame) -> None:
-        """Store whichever starting tables do not exist yet."""
+        """Store whichever starting tables do not exist yet. The panel is the last of them."""
+        if self.table.exists():
+            return
         side_by_side(
             self.warehouse.spark,
             lambda: self.prices.start(raw_prices),
             lambda: self.generation.start(raw_generation),
             self.weather.start,
         )
-        if not self.table.exists():
-            sources = (self.prices.table, self.weather.monthly, self.generation.table)
-            self.table.replace(described(_panel_of_winners(*(table.read() for table in sources))), by_year=True)
+        self.table.start(described(self._recomputed()))
 
     def apply(self, delivery: Delivery) -> MergeReport:
         """Merge each feed, then recompute the state months that the delivery names.
@@ -84,20 +85,17 @@ class CurrentPanel:
             lambda: self.generation.apply(delivery.generation, delivery.name),
             lambda: self.weather.apply(delivery.weather, delivery.name),
         )
-        sources = (self.prices.table, self.weather.monthly, self.generation.table)
-        recomputed = _panel_of_winners(*(months.read(table, MONTH_KEY) for table in sources))
-        changes = Touched.of(
-            changed_rows(months.read(self.table, MONTH_KEY), recomputed),
-            **change_counts("old IS NOT NULL", "new IS NOT NULL", "true"),
-        )
-        changes.replace(self.table, MONTH_KEY, changes.rows.where("new IS NOT NULL").select(*MONTH_KEY, "new.*"))
-        report = MergeReport(**changes.figures)
+        counts = Observation()
+        changes = changed_rows(self.table.read(months), self._recomputed(months))
+        counted = changes.observe(counts, *MergeReport.aggregates("old", "new"))
+        self.table.change(counted.select(*MONTH_KEY, "new.*", F.isnull("new").alias("deleted")))
+        report = MergeReport(**counts.get)
         log.info("%s: %s", self.table.name, report)
         return report
 
-
-def _panel_of_winners(prices: DataFrame, weather: DataFrame, generation: DataFrame) -> DataFrame:
-    return build_panel(standing(prices, PRICES), weather, standing(generation, GENERATION))
+    def _recomputed(self, months: Touched | None = None) -> DataFrame:
+        sources = (self.prices.table, self.weather.monthly, self.generation.table)
+        return panel_of_unique_records(*(table.read(months) for table in sources))
 
 
 def changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -133,18 +131,14 @@ def incremental_summary_refresh(spark: SparkSession, data_dir: str, output_dir:
 def summary_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel values that the updates add, revise or remove. A dry run: no table is written."""
     delivery = Delivery.read(spark, data_dir)
-    months = delivery.months()
-
-    def touched(rows: DataFrame) -> DataFrame:
-        return months.among(rows, MONTH_KEY)
-
-    readings = touched(read_readings(spark, data_dir).withColumns({"year": F.year("date"), "month": F.month("date")}))
+    touched = delivery.months().among
+    readings = touched(with_year_and_month(read_readings(spark, data_dir), "date"))
     old = build_panel(
         touched(read_clean(spark, data_dir, PRICES)),
         monthly_weather(daily_weather(readings)),
         touched(read_clean(spark, data_dir, GENERATION)),
     )
-    new = _panel_of_winners(
+    new = panel_of_unique_records(
         winners(touched(read_versions(spark, data_dir, PRICES)), PRICES),
         monthly_weather(daily_weather(corrected(readings, latest_corrections(accepted_readings(delivery.weather))))),
         winners(touched(read_versions(spark, data_dir, GENERATION)), GENERATION),

@@ -7,9 +7,8 @@ late cannot bring the value back.
 """
 
 import logging
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridpanel.concurrency import side_by_side
@@ -18,8 +17,8 @@ from gridpanel.operators.reshape import latest_per_key
 from gridpanel.plans.clean import clean_records, type_records
 from gridpanel.schemas import PRICES, MonthlyFeed
 from gridpanel.sources.inputs import read_input
-from gridpanel.storage.merge import MergeReport, Touched, change_counts
-from gridpanel.storage.tables import Table, Warehouse
+from gridpanel.storage.keyed import KeyedTable, MergeReport, Touched
+from gridpanel.storage.tables import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -74,21 +73,17 @@ def read_versions(spark: SparkSession, data_dir: str, feed: MonthlyFeed) -> Data
     return raw.unionByName(update_versions(read_input(spark, data_dir, feed.updates_table), feed))
 
 
-@dataclass(frozen=True)
 class CurrentRecords:
     """The stored winners of one feed, in the table ``current_prices`` or ``current_generation``."""
 
-    warehouse: Warehouse
-    feed: MonthlyFeed
-
-    @property
-    def table(self) -> Table:
-        return self.warehouse.table(f"current_{self.feed.name}")
+    def __init__(self, warehouse: Warehouse, feed: MonthlyFeed):
+        self.warehouse = warehouse
+        self.feed = feed
+        self.table = KeyedTable(warehouse, f"current_{feed.name}", feed.key)
 
     def start(self, raw: DataFrame) -> None:
         """Store the starting table from the feed's raw records, unless there is one already."""
-        if not self.table.exists():
-            self.table.replace(winners(raw_versions(raw, self.feed), self.feed), by_year=True)
+        self.table.start(winners(raw_versions(raw, self.feed), self.feed))
 
     def read(self) -> DataFrame:
         """One row per key that has a value."""
@@ -107,15 +102,16 @@ class CurrentRecords:
         return report
 
     def _merge(self, versions: DataFrame) -> MergeReport:
-        table, key, value = self.table, self.feed.key, self.feed.measure
+        key, value = self.table.key, self.feed.measure
         rank = F.struct(*version_rank(self.feed))
-        offered = Touched.of(winners(versions, self.feed))
-        stored = offered.read(table, key).select(*key, rank.alias("stored"))
-        newer = offered.rows.join(stored, list(key), "left").where(F.col("stored").isNull() | (rank > F.col("stored")))
-        counts = change_counts(f"stored.{value} IS NOT NULL", f"{value} IS NOT NULL", f"{value} != stored.{value}")
-        changes = Touched.of(newer, **counts)
-        changes.replace(table, key, changes.rows.drop("stored"))
-        return MergeReport(**changes.figures)
+        offered = Touched.of(winners(versions, self.feed), key)
+        if not offered.count:
+            return MergeReport()
+        stored = self.table.read(offered).select(*key, rank.alias("stored"))
+        newer = offered.rows.join(stored, key, "left").where(F.col("stored").isNull() | (rank > F.col("stored")))
+        counts = Observation()
+        self.table.change(newer.observe(counts, *MergeReport.aggregates(f"stored.{value}", value)).drop("stored"))
+        return MergeReport(**counts.get)
 
 
 def upsert_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -4,20 +4,20 @@ A correction can lower a maximum, so a touched day is recomputed from all its re
 far the largest, is never rewritten for this: corrections are kept in a table of their own and laid over it.
 """
 
-from dataclasses import dataclass
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpanel.concurrency import side_by_side
+from gridpanel.functions.dates import with_year_and_month
 from gridpanel.functions.parsing import evaluated_once, parse_day
+from gridpanel.operators.joins import unmatched
 from gridpanel.operators.reshape import latest_per_key
 from gridpanel.plans.weather import daily_weather, dated_readings, monthly_weather
-from gridpanel.schemas import MONTH_KEY
+from gridpanel.schemas import INPUT_SCHEMAS, MONTH_KEY
 from gridpanel.sources.inputs import read_input
-from gridpanel.storage.merge import Touched
-from gridpanel.storage.tables import Table, Warehouse
+from gridpanel.storage.keyed import KeyedTable, Touched
+from gridpanel.storage.tables import Warehouse
+from gridpanel.storage.workspace import no_rows
 
 READING_KEY = ("state", "station", "date", "datatype")
 DAY_KEY = ("state", "date")
@@ -40,60 +40,54 @@ def rejected_readings(updates: DataFrame) -> DataFrame:
 def latest_corrections(accepted: DataFrame) -> DataFrame:
     """Per reading, the update loaded last. A null value is kept: it withdraws the reading."""
     latest = latest_per_key(accepted.select(*_READING, "update_id"), READING_KEY, ("ingested_at", "update_id"))
-    return latest.withColumns({"year": F.year("date"), "month": F.month("date")})
+    return with_year_and_month(latest, "date")
 
 
 def corrected(readings: DataFrame, corrections: DataFrame) -> DataFrame:
     """Dated readings in which each correction takes the place of all readings with its key."""
-    unaffected = readings.join(corrections, list(READING_KEY), "left_anti")
+    unaffected = unmatched(readings, corrections, READING_KEY)
     return unaffected.select(*_READING).unionByName(corrections.select(*_READING))
 
 
-@dataclass(frozen=True)
 class CurrentWeather:
-    """The stored corrections, and the daily and monthly tables that follow from them and from ``raw``."""
-
-    warehouse: Warehouse
-    raw: DataFrame
-
-    @property
-    def corrections(self) -> Table:
-        return self.warehouse.table("weather_corrections")
+    """The stored corrections, and the daily and monthly tables that follow from them and from ``raw``.
 
-    @property
-    def daily(self) -> Table:
-        return self.warehouse.table("current_weather_daily")
+    Without ``raw`` readings, the tables start empty and hold only what the updates bring. ``prefix`` starts their
+    names, as in ``current_weather_daily``.
+    """
 
-    @property
-    def monthly(self) -> Table:
-        return self.warehouse.table("current_weather_monthly")
+    def __init__(self, warehouse: Warehouse, raw: DataFrame | None = None, prefix: str = "current"):
+        self.warehouse = warehouse
+        self.corrections = KeyedTable(warehouse, f"{prefix}_weather_corrections", READING_KEY)
+        self.daily = KeyedTable(warehouse, f"{prefix}_weather_daily", DAY_KEY)
+        self.monthly = KeyedTable(warehouse, f"{prefix}_weather_monthly", MONTH_KEY)
+        self._raw = no_rows(warehouse.spark, INPUT_SCHEMAS["raw_weather"]) if raw is None else raw
 
     def start_days(self) -> None:
         """Store the starting daily table and an empty table of corrections, unless they exist."""
-        readings = dated_readings(self.raw)
-        as_updates = readings.withColumn("update_id", F.lit(None).cast("bigint"))
-        self.corrections.create(latest_corrections(as_updates).schema, by_year=True)
         if not self.daily.exists():
-            self.daily.replace(daily_weather(readings), by_year=True)
+            no_updates = no_rows(self.warehouse.spark, INPUT_SCHEMAS["weather_updates"])
+            self.corrections.create(latest_corrections(accepted_readings(no_updates)).schema)
+            self.daily.start(daily_weather(dated_readings(self._raw)))
 
     def start(self) -> None:
         """Store all starting tables, unless they exist."""
         self.start_days()
-        if not self.monthly.exists():
-            self.monthly.replace(monthly_weather(self.daily.read()), by_year=True)
+        self.monthly.start(monthly_weather(self.daily.read()))
 
     def apply_to_days(self, updates: DataFrame) -> Touched:
-        """Merge updates into the corrections and recompute the days they name, which are returned."""
-        offered = Touched.of(
-            latest_corrections(accepted_readings(updates)), first_day=F.min("date"), last_day=F.max("date")
-        )
+        """Merge updates into the corrections and recompute their days. Returns the readings that they name."""
+        offered = Touched.of(latest_corrections(accepted_readings(updates)), READING_KEY)
         if not offered.count:
             return offered
-        contenders = offered.read(self.corrections, READING_KEY).unionByName(offered.rows)
-        offered.replace(self.corrections, READING_KEY, latest_corrections(contenders))
-        nearby = self.raw.where(_date_text_within(offered.years, **offered.figures))
-        readings = corrected(offered.among(dated_readings(nearby), DAY_KEY), offered.read(self.corrections, DAY_KEY))
-        offered.replace(self.daily, DAY_KEY, daily_weather(readings))
+        days = offered.widened(DAY_KEY)
+        standing = latest_corrections(self.corrections.read(days).unionByName(offered.rows))
+        raw = days.among(dated_readings(self._raw.where(_date_text_within(offered.years))))
+        side_by_side(
+            self.warehouse.spark,
+            lambda: self.corrections.change(standing),
+            lambda: self.daily.change(daily_weather(corrected(raw, standing))),
+        )
         return offered
 
     def apply(self, updates: DataFrame, delivery: str) -> None:
@@ -104,18 +98,17 @@ class CurrentWeather:
         """
 
         def merge() -> None:
-            touched = self.apply_to_days(updates)
-            touched.replace(self.monthly, MONTH_KEY, monthly_weather(touched.read(self.daily, MONTH_KEY)))
+            months = self.apply_to_days(updates).widened(MONTH_KEY)
+            if months.count:
+                self.monthly.change(monthly_weather(self.daily.read(months)))
 
         quarantine = self.warehouse.table("rejected_weather_updates")
         side_by_side(self.warehouse.spark, merge, lambda: quarantine.append(rejected_readings(updates), delivery))
 
 
-def _date_text_within(years: list[int], first_day: date, last_day: date) -> Column:
-    """A test on the raw date text that reaches the scan, which can then skip files of other times."""
-    in_years = " OR ".join(f"date LIKE '{year:04d}-%'" for year in years) if len(years) <= 100 else "true"
-    # '~' sorts after every digit, so this bound lies above any text that starts with the last day's month.
-    return F.expr(f"date >= '{first_day.isoformat()}' AND date < '{last_day.isoformat()[:8]}~' AND ({in_years})")
+def _date_text_within(years: list[int]) -> Column:
+    """A test on the raw date text that reaches the scan, which can then skip the files of earlier times."""
+    return F.col("date").between(f"{min(years):04d}-01", f"{max(years):04d}-13")
 
 
 def incremental_weather_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -38,9 +38,12 @@ def forecast_prices(panel: DataFrame) -> DataFrame:
     own_season = F.sum(F.expr("coalesce(deviation - common_season, 0)")).over(same_month) / (
         F.count("deviation").over(same_month) + COMMON_SEASON_YEARS
     )
+    drifted = clipped(F.expr("drift * (month_number - last_known.month_number)"), 1)
     # At most 24 rows are broadcast: two kinds of twelve months.
-    shaped = rows.join(F.broadcast(common), ["kind", "month"]).repartition("state").withColumn(
-        "shape", F.col("common_season") + own_season + clipped(F.expr("drift * (month_number - last_known.month_number)"), 1)
+    shaped = (
+        rows.join(F.broadcast(common), ["kind", "month"])
+        .repartition("state")
+        .withColumn("shape", F.col("common_season") + own_season + drifted)
     )
     states = shaped.groupBy("state", "kind").agg(
         F.expr(f"median(log_price - shape) FILTER (WHERE age <= {LEVEL_MONTHS}) AS level"),

@@ -26,7 +26,9 @@ def fuel_mixes(panel: DataFrame) -> DataFrame:
     """Each generating state's leading fuel and six shares. A negative total counts as 0."""
     totals = panel.groupBy("state").agg(*fuel_totals())
     # In thousandths the totals are whole numbers, so equal mixes give exactly equal shares.
-    amounts = totals.withColumns({name: F.expr(f"cast(greatest({name}, 0) * 1000 AS double)") for name in GENERATION_MEASURES})
+    amounts = totals.withColumns(
+        {name: F.expr(f"cast(greatest({name}, 0) * 1000 AS double)") for name in GENERATION_MEASURES}
+    )
     total = generation_of(*FUELS)
     shares = [(F.col(amount) / total).alias(share) for amount, share in zip(GENERATION_MEASURES, _SHARES)]
     return amounts.where(total > 0).select("state", leading_fuel().alias("leading_fuel"), *shares)
@@ -58,8 +60,8 @@ def cluster_mixes(mixes: DataFrame, clusters: int = 6) -> tuple[DataFrame, DataF
         "label bigint, cluster int, cluster_size bigint, " + ", ".join(f"centre_{share} double" for share in _SHARES),
     ).coalesce(1)
     distance = F.expr(f"sqrt({' + '.join(f'pow({share} - centre_{share}, 2)' for share in _SHARES)})")
-    placed = mixes.withColumn("label", nearest).join(F.broadcast(table), "label")
-    return table.drop("label"), placed.select("state", "leading_fuel", "cluster", "cluster_size", distance.alias("distance"))
+    placed = mixes.withColumn("label", nearest).join(F.broadcast(table), "label").withColumn("distance", distance)
+    return table.drop("label"), placed.select("state", "leading_fuel", "cluster", "cluster_size", "distance")
 
 
 def _groups(mixes: DataFrame, label: Column) -> list[Row]:
@@ -75,11 +77,15 @@ def _groups(mixes: DataFrame, label: Column) -> list[Row]:
 
 def _distances(centres: Sequence[Sequence[float]]) -> Column:
     """The squared distance of a row's mix from each centre, as an array."""
-    squares = (" + ".join(f"pow({share} - {value!r}D, 2)" for share, value in zip(_SHARES, centre)) for centre in centres)
+    squares = (
+        " + ".join(f"pow({share} - {value!r}D, 2)" for share, value in zip(_SHARES, centre)) for centre in centres
+    )
     return F.expr(f"array({', '.join(squares)})")
 
 
-def fuel_mix_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None, clusters: int = 6) -> DataFrame:
+def fuel_mix_clusters(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, clusters: int = 6
+) -> DataFrame:
     """Assign each generating state to a cluster of similar fuel mixes, and replace ``fuel_mix_centres``."""
     centres, states = cluster_mixes(fuel_mixes(read_panel(spark, data_dir, *GENERATION_MEASURES)), clusters)
     Warehouse(spark, output_dir).table("fuel_mix_centres").replace(centres)

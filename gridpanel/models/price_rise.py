@@ -65,7 +65,8 @@ def predict_rises(panel: DataFrame) -> tuple[LinearModel, DataFrame]:
         hold_out_latest(labelled.select(*MONTH_KEY, "rose", *features), str(HELD_OUT_MONTHS), FEWEST_EXAMPLES),
         base_rate=F.expr("avg(IF(held_out, NULL, cast(rose AS int)))"),
     )
-    model = fit_logistic(examples.where("NOT held_out"), list(features), "rose") if training["rows"] else LinearModel({})
+    known = examples.where("NOT held_out")
+    model = fit_logistic(known, list(features), "rose") if training["rows"] else LinearModel({})
     return model, examples.where("held_out").select(
         *MONTH_KEY,
         "rose",

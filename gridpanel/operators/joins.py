@@ -16,15 +16,24 @@ def broadcast_if_small(keys: DataFrame, row_count: int) -> DataFrame:
 
 
 def attach(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add the columns of ``lookup``, which has one row per key, to ``rows``. Null keys match each other.
+    """Add the columns of ``lookup``, which has one row per key, to ``rows``. Null keys match each other."""
+    return _splittable_join(rows, lookup, key, "left")
 
-    Adaptive execution splits a hot key's partition only when both sides of a join come straight from a
-    shuffle, which is not so when the lookup was just aggregated on the join key. A null-safe condition
-    gives the lookup a shuffle of its own, and so lets the split happen.
+
+def unmatched(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Those of ``rows`` whose key is not in ``lookup``, which has one row per key. Null keys match each other."""
+    return _splittable_join(rows, lookup.select(*key), key, "left_anti")
+
+
+def _splittable_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """A join in which adaptive execution can split a hot key of ``rows`` over many tasks.
+
+    It does so only when both sides come straight from a shuffle, which is not so when the lookup was just
+    aggregated on the join key. A null-safe condition gives the lookup a shuffle of its own.
     """
     renamed = lookup.withColumnsRenamed({name: f"_lookup_{name}" for name in key})
     same_key = F.expr(" AND ".join(f"{name} <=> _lookup_{name}" for name in key))
-    return rows.join(renamed, same_key, "left").drop(*(f"_lookup_{name}" for name in key))
+    return rows.join(renamed, same_key, how).drop(*(f"_lookup_{name}" for name in key))
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

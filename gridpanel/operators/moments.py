@@ -35,10 +35,9 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     # Every pair gets a row, even from an input that is so empty that no task runs.
     blanks = rows.sparkSession.range(len(pairs), numPartitions=1).selectExpr("cast(id AS int) AS pair", "0D AS n")
     pair = Window.partitionBy("pair")
-    shifts = {
-        f"shift_{side}": F.col(f"mean_{side}") - F.try_divide(F.sum(F.expr(f"n * mean_{side}")).over(pair), F.sum("n").over(pair))
-        for side in "xy"
-    }
+    means = {side: F.try_divide(F.sum(F.expr(f"n * mean_{side}")).over(pair), F.sum("n").over(pair)) for side in "xy"}
+    shifts = {f"shift_{side}": F.col(f"mean_{side}") - overall for side, overall in means.items()}
+    both_vary = F.expr("min(min_x) < max(max_x) AND min(min_y) < max(max_y)")
     merged = coefficient(
         "sum(xy + n * shift_x * shift_y)", "sum(xx + n * shift_x * shift_x)", "sum(yy + n * shift_y * shift_y)"
     )
@@ -48,7 +47,7 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         .groupBy("pair")
         .agg(
             F.sum("n").cast("bigint").alias("pairs"),
-            F.when(F.expr("min(min_x) < max(max_x) AND min(min_y) < max(max_y)"), merged).alias("correlation_coefficient"),
+            F.when(both_vary, merged).alias("correlation_coefficient"),
         )
         .selectExpr(
             f"array({', '.join(repr(x) for x, _ in pairs)})[pair] AS measure_x",

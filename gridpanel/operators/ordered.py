@@ -1,8 +1,8 @@
 """Running aggregates, ranks and exact quantiles over groups of any size.
 
-A window sorts each group in a single task. Here the rows are range-partitioned into blocks instead, so a
-large group spreads over many tasks. Each block runs its own window, and the totals of the group's other
-blocks are carried in from a table with one row per group and block.
+A window sorts each group in a single task. If a group is counted to be too large for that, the rows are
+range-partitioned into blocks, so that it spreads over many tasks. Each block runs its own window, and the
+totals of the group's other blocks are carried in from a table with one row per group and block.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,11 +12,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridpanel.operators.joins import attach
-from gridpanel.storage.workspace import measure
+from gridpanel.storage.workspace import materialize, measure
 
 # Maps the name of a new column to an aggregate function (sum, min or max) and the SQL that it runs over.
 Running = Mapping[str, tuple[str, str]]
 
+# The most rows of one group that a single task is left to sort.
+LARGEST_WHOLE_GROUP = 200_000
+
 _COMBINE = {
     "sum": "coalesce({0}, 0) + coalesce({1}, 0)",
     "min": "least({0}, {1})",
@@ -26,7 +29,7 @@ _COMBINE = {
 
 @dataclass(frozen=True)
 class OrderedRows:
-    """Rows that are unique in ``group`` and ``order``, cut into consecutive blocks."""
+    """Materialized rows that are unique in ``group`` and ``order``, cut into consecutive blocks if need be."""
 
     blocked: DataFrame
     group: tuple[str, ...]
@@ -34,11 +37,16 @@ class OrderedRows:
     single_block: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, group: Sequence[str], order: str) -> "OrderedRows":
+    def of(
+        cls, rows: DataFrame, group: Sequence[str], order: str, largest_whole_group: int = LARGEST_WHOLE_GROUP
+    ) -> "OrderedRows":
+        stored, size = measure(rows)
+        too_large = stored.groupBy(*group).agg(F.count("*").alias("_rows")).where(f"_rows > {largest_whole_group}")
+        if size["rows"] <= largest_whole_group or too_large.isEmpty():
+            return cls(stored.withColumn("_block", F.lit(0)), tuple(group), order, single_block=True)
         # Block borders come from a sample, so they are stored: a retried task must see the same ones.
-        ranged = rows.repartitionByRange(*group, order).withColumn("_block", F.spark_partition_id())
-        blocked, blocks = measure(ranged, first=F.min("_block"), last=F.max("_block"))
-        return cls(blocked, tuple(group), order, blocks["first"] == blocks["last"])
+        ranged = stored.repartitionByRange(*group, order).withColumn("_block", F.spark_partition_id())
+        return cls(materialize(ranged), tuple(group), order, single_block=False)
 
     @property
     def rows(self) -> DataFrame:

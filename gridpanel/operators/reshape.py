@@ -26,12 +26,12 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], *e
     return winners.select("*", "_winner.*").drop("_winner")
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan that has fewer splits than cores out to all cores, ahead of costly work per row.
+def spread(rows: DataFrame, unique_column: str) -> DataFrame:
+    """Deal a scan of no more splits than cores out evenly, ahead of costly work per row.
 
     A large input has splits enough and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores:
+    if rows.isStreaming or rows.rdd.getNumPartitions() > cores:
         return rows
-    return rows.repartition(cores)
+    return rows.repartition(cores, unique_column)

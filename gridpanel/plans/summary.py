@@ -40,6 +40,7 @@ HAS_MONTH_KEY = "state IS NOT NULL AND year IS NOT NULL AND month IS NOT NULL"
 # How the records of one state, month and code become one value.
 _ADDED_UP = "sum({0})"
 _LATEST = "max_by({0}, struct(ingested_at, {0}))"
+_THE_ONLY_ONE = "max({0})"
 
 
 def overall_prices(prices: DataFrame) -> DataFrame:
@@ -67,6 +68,11 @@ def build_panel(
     return _month_measures(prices, weather, generation, _LATEST).drop("ingested_at")
 
 
+def panel_of_unique_records(prices: DataFrame, weather: DataFrame, generation: DataFrame) -> DataFrame:
+    """The panel of records that are known to have one row per key, which spares it a sort."""
+    return _month_measures(prices, weather, generation, _THE_ONLY_ONE).drop("ingested_at")
+
+
 def _month_measures(
     prices: DataFrame, weather: DataFrame | None, generation: DataFrame | None, combine: str
 ) -> DataFrame:
@@ -146,7 +152,7 @@ def state_month_summary(
 def state_month_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace ``state_month_panel``, once the written files are seen to hold no state and month twice."""
     table = Warehouse(spark, output_dir).table(PANEL_TABLE)
-    staged = table.stage(described(read_panel(spark, data_dir)), by_year=True)
+    staged = table.stage(described(read_panel(spark, data_dir)))
     require_unique(table.read(version=staged), MONTH_KEY)
     table.publish(staged)
     return table.read()

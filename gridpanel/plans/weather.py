@@ -62,15 +62,15 @@ def daily_weather(readings: DataFrame, zero_filled: Collection[str] = AMOUNTS) -
 
 def monthly_weather(daily: DataFrame) -> DataFrame:
     """Means, extremes, totals and wet-day counts per state and month."""
-    # With at most 31 days, the six places that avg keeps cannot tip the rounding to two.
+    # Over at most 31 days, neither the six places of avg nor a sum of doubles can tip the rounding to two.
     measures = {
         "avg_temp_max_f": "avg(temperature_max_f)",
         "avg_temp_min_f": "avg(temperature_min_f)",
         "avg_temp_f": "avg(temperature_avg_f)",
         "highest_temp_f": "max(temperature_max_f)",
         "lowest_temp_f": "min(temperature_min_f)",
-        "total_precipitation_inches": "sum(precipitation_inches)",
-        "total_snowfall_inches": "sum(snowfall_inches)",
+        "total_precipitation_inches": "sum(cast(precipitation_inches AS double))",
+        "total_snowfall_inches": "sum(cast(snowfall_inches AS double))",
         "avg_wind_speed_mph": "avg(wind_speed_avg_mph)",
     }
     return daily.groupBy(*MONTH_KEY).agg(

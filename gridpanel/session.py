@@ -1,21 +1,34 @@
-"""A Spark session for work on one machine. On a cluster, pass the cluster's own session instead."""
+"""Spark sessions tuned for the feed tables. The jobs themselves work with any session and change no setting."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+RECOMMENDED_SETTINGS = {
+    # Feed tables compress about fifty-fold, so a split of the default size would hold some 75 million readings.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "256k",
+    # Jobs share most of their generated code; the default cache of 100 classes forgets it between them.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def submitted_session() -> SparkSession:
+    """The session that ``spark-submit`` configured, without the web UI: the event log serves a batch run better."""
+    return SparkSession.builder.appName("gridpanel").config("spark.ui.enabled", "false").getOrCreate()
+
 
-def local_session(cores: int = 8, memory: str = "8g", settings: dict[str, str] | None = None) -> SparkSession:
-    """Start, or return, a local session tuned for inputs of up to a few gigabytes."""
-    defaults = {
+def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start, or return, a session on this machine, for inputs of up to a few gigabytes."""
+    local = {
         "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.shuffle.partitions": str(cores),
-        # Feed tables compress about fifty-fold, so even a small file is worth splitting over the cores.
-        "spark.sql.files.openCostInBytes": "256k",
-        # Jobs share most of their generated code; the default cache of 100 classes forgets it between them.
-        "spark.sql.codegen.cache.maxEntries": "4000",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("gridpanel")
-    return builder.config(map=defaults | (settings or {})).getOrCreate()
+    return builder.config(map={**RECOMMENDED_SETTINGS, **local, **(settings or {})}).getOrCreate()

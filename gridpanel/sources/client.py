@@ -32,8 +32,9 @@ class Response(NamedTuple):
 def http_get(request: Request) -> tuple[int, str]:
     """Send a request over HTTP; return the status and the body."""
     address = f"{request.url}?{urllib.parse.urlencode(request.parameters, doseq=True)}"
+    prepared = urllib.request.Request(address, headers=request.headers)
     try:
-        answer = urllib.request.urlopen(urllib.request.Request(address, headers=request.headers), timeout=TIMEOUT_SECONDS)
+        answer = urllib.request.urlopen(prepared, timeout=TIMEOUT_SECONDS)
     except urllib.error.HTTPError as refusal:
         answer = refusal
     with answer:

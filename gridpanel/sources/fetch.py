@@ -7,7 +7,7 @@ is retried sends its requests again, but only one attempt's files are committed,
 import json
 import uuid
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 from itertools import count
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gridpanel.concurrency import side_by_side
 from gridpanel.schemas import (
     DATATYPE_COLUMNS,
     FUEL_COLUMNS,
@@ -119,32 +120,56 @@ def _has_ended(loads: LandedLoads) -> bool:
 
 
 def fetch_weather(
-    stations: DataFrame,
-    client: Client,
-    landing_dir: str,
-    first_day: date = FIRST_DAY,
-    last_day: date = LAST_DAY,
-    page_size: int = WEATHER_PAGE_SIZE,
+    stations: DataFrame, client: Client, landing_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+) -> DataFrame:
+    """Land every half-year of every station and return the readings."""
+    pages = land_weather(half_year_requests(stations, first_day, last_day), client, landing_dir)
+    return weather_records(pages, stations)
+
+
+def land_weather(
+    requests: DataFrame, client: Client, landing_dir: str, page_size: int = WEATHER_PAGE_SIZE
 ) -> DataFrame:
-    """Land every half-year of every station and return the readings.
+    """Land and return the pages of a plan of requests, each from its ``page_offset`` if the plan has one.
 
     A half-year can hold more readings than a page, so full pages are followed up. A request that keeps
     failing lands with its status or error, and the load goes on.
     """
     load_id = uuid.uuid4().hex
 
-    def fetch_half_year(window: dict, connection: int) -> Iterator[dict]:
-        for offset in count(0, page_size):
+    def fetch_window(window: dict, connection: int) -> Iterator[dict]:
+        for offset in count(window.get("page_offset", 0), page_size):
             page = {"load_id": load_id, "page_offset": offset, "page_size": page_size}
-            responses = list(client.responses(_weather_request(client.access_key, window, offset, page_size), connection))
+            request = _weather_request(client.access_key, window, offset, page_size)
+            responses = list(client.responses(request, connection))
             yield from ({**window, **page, **response._asdict()} for response in responses)
             if _reading_count(responses[-1]) < page_size:
                 return
 
-    requests = half_year_requests(stations.repartition(client.connections, "station_id"), first_day, last_day)
-    pages = _fetch_each(requests, fetch_half_year, "weather_pages").withColumn("page_id", F.monotonically_increasing_id())
-    pages.write.parquet(input_path(landing_dir, "weather_pages"))
-    return weather_records(read_input(stations.sparkSession, landing_dir, "weather_pages"), stations)
+    pages = _fetch_each(requests.repartition(client.connections, "station_id"), fetch_window, "weather_pages")
+    pages.withColumn("page_id", F.monotonically_increasing_id()).write.parquet(input_path(landing_dir, "weather_pages"))
+    return read_input(requests.sparkSession, landing_dir, "weather_pages")
+
+
+def land_feeds(
+    stations: DataFrame,
+    energy: Client,
+    weather: Client,
+    landing_dir: str,
+    first_day: date = FIRST_DAY,
+    last_day: date = LAST_DAY,
+) -> None:
+    """Fill a new folder with all that the daily refresh reads: the pages of the three feeds, and the stations."""
+    spark = stations.sparkSession
+    stations.write.parquet(input_path(landing_dir, "stations"))
+
+    def land_monthly_feeds() -> None:
+        """One after the other, because they share a service and so its rate limit."""
+        for query in (PRICE_QUERY, GENERATION_QUERY):
+            fetch_monthly_feed(spark, energy, replace(query, start=f"{first_day:%Y-%m}"), landing_dir)
+
+    requests = half_year_requests(stations, first_day, last_day)
+    side_by_side(spark, land_monthly_feeds, lambda: land_weather(requests, weather, landing_dir))
 
 
 def _weather_request(access_key: str, window: dict, offset: int, page_size: int) -> Request:

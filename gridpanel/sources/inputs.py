@@ -3,12 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridpanel.schemas import INPUT_SCHEMAS
+from gridpanel.storage.tables import Warehouse
 
 
 def input_path(data_dir: str, table: str) -> str:
+    """Where a folder of inputs keeps a table, as one Parquet file or a folder of them."""
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The table ``<data_dir>/<table>.parquet``, which may be one file or a folder of them."""
+    """An input table. ``data_dir`` may also be a warehouse, so that jobs can run on what the daily refresh stored."""
+    stored = Warehouse(spark, data_dir).table(table)
+    if stored.exists():
+        return stored.read()
     return spark.read.schema(INPUT_SCHEMAS[table]).parquet(input_path(data_dir, table))

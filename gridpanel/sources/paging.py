@@ -39,7 +39,7 @@ def digest_pages(
         "no_record_array": "records IS NULL",
     }
     failure = " ".join(f"WHEN {condition} THEN '{cause}'" for cause, condition in failures.items())
-    marked = spread(pages).withColumns(
+    marked = spread(pages, "page_id").withColumns(
         {
             "has_body": F.col("body").isNotNull(),
             "first_record": _first_record_fingerprint() if feed.guarded else F.lit(None).cast("string"),
@@ -168,7 +168,8 @@ class LandedLoads:
     def records(self) -> DataFrame:
         """The records of the kept pages of every load that did not fail."""
         unused = self.verdicts.where(self._UNUSED).select("page_id")
-        used = spread(self.pages).join(broadcast_if_small(unused, self.unused_count), "page_id", "left_anti")
+        pages = spread(self.pages, "page_id")
+        used = pages.join(broadcast_if_small(unused, self.unused_count), "page_id", "left_anti")
         return decode_records(used, self.feed)
 
     def failures(self) -> DataFrame:

@@ -22,14 +22,14 @@ REQUEST_KEY = ("load_id", "station_id", "window_start", "page_offset")
 
 def weather_records(pages: DataFrame, stations: DataFrame) -> DataFrame:
     """The records of the good pages of listed stations, tagged with the state of the station requested."""
-    listed = spread(pages.where("status = 200")).join(stations, "station_id")
+    listed = spread(pages.where("status = 200"), "page_id").join(stations, "station_id")
     records = explode_records(decode_bodies(listed, WEATHER_ENVELOPE, WEATHER_RECORD), "page_id", "state")
     return records.select("page_id", "record_index", "state", "record.*", F.lit(WEATHER_SOURCE).alias("source"))
 
 
 def digest_weather_pages(pages: DataFrame) -> DataFrame:
     """The pages without their bodies: the ``reason`` a page is skipped, if it is, and its ``record_count``."""
-    answered = spread(pages).withColumn("body", F.expr("IF(status = 200, body, NULL)"))
+    answered = spread(pages, "page_id").withColumn("body", F.expr("IF(status = 200, body, NULL)"))
     decoded = decode_bodies(answered, WEATHER_ENVELOPE, SKIPPED_RECORD)
     reason = F.expr("""CASE WHEN status IS NULL THEN 'no_response'
                             WHEN status != 200 THEN 'http_status'

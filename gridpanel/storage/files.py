@@ -1,6 +1,7 @@
 """The few file operations that tables need, on whatever file system Spark is configured for."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -9,19 +10,19 @@ class Files:
     """Small-file access to the file system that holds ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
     def names(self, folder: str) -> list[str]:
-        """The names of a folder's entries."""
-        return [status.getPath().getName() for status in self._system.listStatus(self._path(folder))]
+        """The names of a folder's entries; none if it does not exist."""
+        return [entry.getPath().getName() for entry in self._entries(folder)]
 
     def count(self, folder: str) -> int:
         """The number of a folder's entries; 0 if it does not exist."""
-        return len(self._system.listStatus(self._path(folder))) if self.exists(folder) else 0
+        return len(self._entries(folder))
 
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
@@ -48,3 +49,6 @@ class Files:
         self.make_folder(target.rsplit("/", 1)[0])
         if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
             raise FileExistsError(f"{target} already exists; is another job writing there?")
+
+    def _entries(self, folder: str) -> Sequence:
+        return self._system.listStatus(self._path(folder)) if self.exists(folder) else ()

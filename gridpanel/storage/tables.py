@@ -47,34 +47,38 @@ class Version:
     number: int
     schema: dict
     parts: dict[str, str]
-    by_year: bool
-    rows_written: int
-    run_id: str | None
+    by_year: bool = False
+    rows_written: int = 0
+    run_id: str | None = None
 
 
 class Table:
-    """One table in a folder of its own."""
+    """One table of a warehouse, in a folder of its own."""
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
-        self.spark = spark
-        self.path = path
-        self.name = path.rsplit("/", 1)[-1]
-        self._format = file_format
-        self._files = Files(spark, path)
+    def __init__(self, warehouse: "Warehouse", name: str):
+        self.spark = warehouse.spark
+        self.name = name
+        self.path = f"{warehouse.root}/{name}"
+        self._format = warehouse.file_format
+        self._files = warehouse.files
 
     def exists(self) -> bool:
-        return self._latest_number() > 0
+        return self._files.exists(self._version_file(1))
+
+    def next_number(self) -> int:
+        """The number that the next finished write will have, counted from 1."""
+        return self._files.count(f"{self.path}/versions") + 1
 
     def version(self, number: int | None = None) -> Version:
-        """The latest version, or an earlier one by its number, counted from 1."""
-        path = self._version_file(number or self._latest_number())
+        """The latest version, or an earlier one by its number."""
+        path = self._version_file(number or self.next_number() - 1)
         if not self._files.exists(path):
             raise TableNotFoundError(f"Table {self.name} has no such finished write: {path}")
         return Version(**json.loads(self._files.read_text(path)))
 
     def history(self) -> list[Version]:
         """Every finished write, oldest first."""
-        return [self.version(number) for number in range(1, self._latest_number() + 1)]
+        return [self.version(number) for number in range(1, self.next_number())]
 
     def last_written_by(self, run_id: str) -> bool:
         return self.exists() and self.version().run_id == run_id
@@ -84,8 +88,7 @@ class Table:
         stored = version or self.version()
         parts = stored.parts
         if years is not None:
-            if not stored.by_year:
-                raise ValueError(f"Table {self.name} is not stored by year.")
+            self._require_years(stored)
             parts = {name: parts[name] for name in map(str, years) if name in parts}
         schema = StructType.fromJson(stored.schema)
         if not parts:
@@ -93,10 +96,10 @@ class Table:
         folders = [f"{self.path}/{folder}" for folder in parts.values()]
         return self.spark.read.schema(schema).format(self._format).load(folders)
 
-    def create(self, schema: StructType | str, by_year: bool = False) -> None:
+    def create(self, schema: StructType | str) -> None:
         """Start the table without rows, unless it exists."""
         if not self.exists():
-            self.publish(Version(1, as_struct(schema).jsonValue(), {}, by_year, 0, None))
+            self.publish(Version(1, as_struct(schema).jsonValue(), {}))
 
     def stage(
         self,
@@ -107,20 +110,21 @@ class Table:
         allow_empty: bool = True,
         run_id: str | None = None,
     ) -> Version:
-        """Write the files of a full replacement, which readers do not see until it is published."""
+        """Write the files of a full replacement, which readers do not see until it is published.
+
+        ``by_year`` makes a part of each year. ``run_id`` is recorded, so that a restarted run can tell its work.
+        """
         if keep_schema and self.exists():
             self._require_same_schema(rows.schema)
-        number = self._latest_number() + 1
-        folder = f"data/{uuid.uuid4().hex}"
-        # Rebalancing gives each year files of a sensible size, and splits a large year over many tasks.
-        laid_out = rows.withColumn(_PART_COLUMN, F.col("year")).hint("rebalance", _PART_COLUMN) if by_year else rows
-        written = Observation()
+        number, folder, written = self.next_number(), f"data/{uuid.uuid4().hex}", Observation()
+        laid_out = rows.withColumn(_PART_COLUMN, F.col("year")) if by_year else rows
         writer = laid_out.observe(written, F.count("*").alias("rows")).write.format(self._format)
         writer.save(f"{self.path}/{folder}", partitionBy=_PART_COLUMN if by_year else None)
-        if written.get["rows"] == 0 and not allow_empty:
+        row_count = written.get["rows"]
+        if not row_count and not allow_empty:
             raise EmptyTableError(f"Refusing to replace table {self.name} with no rows.")
         parts = self._year_folders(folder) if by_year else {"all": folder}
-        return Version(number, rows.schema.jsonValue(), parts, by_year, written.get["rows"], run_id)
+        return Version(number, rows.schema.jsonValue(), parts if row_count else {}, by_year, row_count, run_id)
 
     def publish(self, version: Version) -> int:
         """Switch readers to a staged version; return the number of rows that it wrote."""
@@ -136,23 +140,27 @@ class Table:
         """Make ``rows`` the new content of the given years. The files of other years stay as they are."""
         replaced = set(map(str, years))
         stored = self.version()
-        if not stored.by_year:
-            raise ValueError(f"Table {self.name} is not stored by year.")
+        self._require_years(stored)
         staged = self.stage(rows, by_year=True)
         if strays := staged.parts.keys() - replaced:
             raise ValueError(f"Rows of {sorted(strays)} lie outside the years being replaced.")
         kept = {name: folder for name, folder in stored.parts.items() if name not in replaced}
         return self.publish(replace(staged, number=stored.number + 1, parts=kept | staged.parts))
 
-    def append(self, rows: DataFrame, part: str) -> int:
+    def append(self, rows: DataFrame, part: str, run_id: str | None = None) -> int:
         """Add the rows as a named part. Appending under the same name again replaces them, so retries are safe."""
-        staged = self.stage(rows)
-        kept = self.version(staged.number - 1).parts if staged.number > 1 else {}
-        added = {part: staged.parts["all"]} if staged.rows_written else {}
-        return self.publish(replace(staged, parts=kept | added))
+        staged = self.stage(rows, run_id=run_id)
+        earlier = self.version(staged.number - 1).parts if staged.number > 1 else {}
+        kept = {name: folder for name, folder in earlier.items() if name != part}
+        return self.publish(replace(staged, parts=kept | {part: folder for folder in staged.parts.values()}))
 
-    def _latest_number(self) -> int:
-        return self._files.count(f"{self.path}/versions")
+    def unused_folders(self) -> list[str]:
+        """The data folders that the latest version does not need: earlier versions and unfinished writes.
+
+        Nothing is ever removed here. A retention job can delete these while no job is using the table.
+        """
+        used = {folder.split("/")[1] for folder in self.version().parts.values()}
+        return sorted(f"{self.path}/data/{name}" for name in self._files.names(f"{self.path}/data") if name not in used)
 
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:08d}.json"
@@ -162,6 +170,10 @@ class Table:
         names = self._files.names(f"{self.path}/{folder}")
         return {name.removeprefix(prefix): f"{folder}/{name}" for name in names if name.startswith(prefix)}
 
+    def _require_years(self, stored: Version) -> None:
+        if not stored.by_year:
+            raise ValueError(f"Table {self.name} is not stored by year.")
+
     def _require_same_schema(self, schema: StructType) -> None:
         stored = StructType.fromJson(self.version().schema)
         if stored.simpleString() != schema.simpleString():
@@ -176,10 +188,11 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None, file_format: str = "parquet"):
         self.spark = spark
         self.root = (root or new_folder(spark, "warehouse")).rstrip("/")
-        self._format = file_format
+        self.file_format = file_format
+        self.files = Files(spark, self.root)
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", self._format)
+        return Table(self, name)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
@@ -187,10 +200,16 @@ class Warehouse:
     def store(self, name: str, rows: DataFrame, **options) -> DataFrame:
         """Replace a table and return its stored rows."""
         table = self.table(name)
-        table.replace(rows, **options)
-        return table.read()
+        version = table.stage(rows, **options)
+        table.publish(version)
+        return table.read(version=version)
 
     def register(self, *names: str) -> None:
-        """Make the tables available to ``spark.table`` and SQL under their names."""
+        """Make the tables available to ``spark.table`` and SQL in this session, under their names."""
         for name in names:
             self.read(name).createOrReplaceTempView(name)
+
+    def export(self, name: str, catalog_name: str, file_format: str | None = None) -> None:
+        """Replace a table of the session's catalog, schema included, for tools that only read through it."""
+        writer = self.read(name).write.format(file_format or self.file_format).option("overwriteSchema", True)
+        writer.saveAsTable(catalog_name, mode="overwrite")

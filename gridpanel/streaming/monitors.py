@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridpanel.functions.parsing import parse_day, parse_period
-from gridpanel.operators.joins import broadcast_if_small, union_all
+from gridpanel.operators.joins import union_all
 from gridpanel.operators.spells import merge_spells
 from gridpanel.plans.weather import dated_readings
+from gridpanel.storage.keyed import KeyedTable, Touched
 from gridpanel.storage.tables import Warehouse
-from gridpanel.storage.workspace import measure
 from gridpanel.streaming.runner import StreamJob, batchwise
 
 _SPELLS = "station string, first_day date, last_day date, days int, readings bigint, latest boolean"
@@ -40,7 +40,7 @@ def hourly_counts(updates: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def count_loads(updates: Mapping[str, DataFrame], warehouse: Warehouse) -> StreamJob:
-    """Keep ``hourly_load_counts`` current. It grows by three rows an hour whatever the volume, so is rewritten whole."""
+    """Keep ``hourly_load_counts`` current. At three rows an hour whatever the volume, it is rewritten whole."""
     counts, table = hourly_counts(updates), warehouse.table("hourly_load_counts")
     table.create(counts.schema)
     return batchwise(counts, warehouse, table.name, lambda batch, _: table.replace(batch), table.read, "complete")
@@ -51,22 +51,19 @@ def track_station_spells(updates: DataFrame, warehouse: Warehouse) -> StreamJob:
 
     A batch's days are merged with the stored runs of their stations, so a late reading can join two runs.
     """
-    table = warehouse.table("station_spells")
+    table = KeyedTable(warehouse, "station_spells", ["station"])
     table.create(_SPELLS)
     readings = dated_readings(updates).select("update_id", "station", "date").dropna().dropDuplicates(["update_id"])
 
     def apply(batch: DataFrame, name: str) -> None:
-        days, size = measure(batch.groupBy("station", "date").agg(F.count("*").alias("readings")))
+        days = Touched.of(batch.groupBy("station", "date").agg(F.count("*").alias("readings")), ["station", "date"])
         # Counts add up, so a batch that comes again after a crash must not be merged again.
-        if table.last_written_by(name):
+        if not days.count or table.last_changed_by(name):
             return
-        stored = table.read()
-        stations = broadcast_if_small(days.select("station").distinct(), size["rows"])
-        ranges = stored.join(stations, "station", "left_semi").unionByName(
-            days.selectExpr("station", "date AS first_day", "date AS last_day", "readings"), allowMissingColumns=True
-        )
-        merged = merge_spells(ranges, ["station"], "first_day", "last_day", F.sum("readings").alias("readings"))
-        renewed = merged.withColumn("latest", F.col("last_day") == F.max("last_day").over(Window.partitionBy("station")))
-        table.replace(stored.join(stations, "station", "left_anti").unionByName(renewed), run_id=name)
+        single_days = days.rows.selectExpr("station", "date AS first_day", "date AS last_day", "readings")
+        ranges = table.read(days.widened(["station"])).select(*single_days.columns).unionByName(single_days)
+        spells = merge_spells(ranges, ["station"], "first_day", "last_day", F.sum("readings").alias("readings"))
+        last_report = F.max("last_day").over(Window.partitionBy("station"))
+        table.change(spells.withColumn("latest", F.col("last_day") == last_report), run_id=name)
 
     return batchwise(readings, warehouse, table.name, apply, table.read)

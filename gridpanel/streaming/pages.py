@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame
 
+from gridpanel.concurrency import side_by_side
 from gridpanel.functions.dates import batch_time
-from gridpanel.operators.joins import broadcast_if_small
+from gridpanel.operators.joins import unmatched
 from gridpanel.schemas import MonthlyFeed
 from gridpanel.sources.paging import classify_pages, digest_pages, load_status
 from gridpanel.sources.weather_pages import skipped_requests, weather_records
+from gridpanel.storage.keyed import KeyedTable, Touched
 from gridpanel.storage.tables import Warehouse
-from gridpanel.storage.workspace import measure
+from gridpanel.storage.workspace import materialize
 from gridpanel.streaming.runner import StreamJob, appending, batchwise
 
 _LOAD_STATUS = "load_id string, outcome string, pages_landed bigint, pages_kept bigint, records bigint"
@@ -28,15 +30,16 @@ def track_loads(pages: DataFrame, feed: MonthlyFeed, warehouse: Warehouse) -> St
     A late page or a retry can change how a load ended, so the small digest of every page is kept, and the
     loads that a batch touches are classified afresh from theirs. Each body is parsed only once.
     """
-    digests = warehouse.table(f"{feed.measure}_page_digests")
-    status = warehouse.table(f"{feed.measure}_load_status")
+    digests = KeyedTable(warehouse, f"{feed.measure}_page_digests", ["load_id", "page_id"])
+    status = KeyedTable(warehouse, f"{feed.measure}_load_status", ["load_id"])
     status.create(_LOAD_STATUS)
 
     def apply(batch: DataFrame, name: str) -> None:
-        landed, size = measure(digest_pages(batch, feed))
-        digests.append(landed, name)
-        touched = broadcast_if_small(landed.select("load_id"), size["rows"])
-        renewed = load_status(classify_pages(digests.read().join(touched, "load_id", "left_semi"), feed))
-        status.replace(status.read().join(touched, "load_id", "left_anti").unionByName(renewed))
+        landed = Touched.of(digest_pages(batch, feed), digests.key)
+        digests.create(landed.rows.schema)
+        # A batch that comes again after a crash may find its own digests stored already.
+        earlier = unmatched(digests.read(landed.widened(["load_id"])), landed.rows, digests.key)
+        renewed = load_status(classify_pages(materialize(earlier.unionByName(landed.rows)), feed))
+        side_by_side(warehouse.spark, lambda: digests.change(landed.rows), lambda: status.change(renewed))
 
     return batchwise(pages, warehouse, status.name, apply, status.read)

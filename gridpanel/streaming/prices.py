@@ -6,13 +6,17 @@ from pyspark.sql import functions as F
 from gridpanel.functions.dates import batch_time
 from gridpanel.functions.parsing import evaluated_once, parse_decimal
 from gridpanel.incremental.records import raw_versions, winners
+from gridpanel.operators.joins import attach, unmatched
 from gridpanel.plans.clean import clean_records
 from gridpanel.schemas import PRICES
+from gridpanel.storage.keyed import Touched
 from gridpanel.storage.tables import Warehouse
-from gridpanel.streaming.runner import StreamJob, appending
+from gridpanel.streaming.runner import StreamJob, appending, batchwise
 
 ALERT_PERCENT = 10
 
+_SERIES_KEY = ("state", "sectorid")
+
 
 def clean_price_stream(updates: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Append each update with a usable price to ``streamed_clean_prices`` once, however often it is delivered."""
@@ -25,16 +29,14 @@ def clean_price_stream(updates: DataFrame, warehouse: Warehouse) -> StreamJob:
 def price_baselines(raw_prices: DataFrame) -> DataFrame:
     """One row per state and sector with its stored prices, one per month and the newest first."""
     series = F.expr("sort_array(collect_list(struct(period, price)), false) AS baselines")
-    return winners(raw_versions(raw_prices, PRICES), PRICES).groupBy("state", "sectorid").agg(series)
+    return winners(raw_versions(raw_prices, PRICES), PRICES).groupBy(*_SERIES_KEY).agg(series)
 
 
 def price_alerts(updates: DataFrame, baselines: DataFrame, percent: float = ALERT_PERCENT) -> DataFrame:
-    """The updates whose price is at least ``percent`` away from the stored one of their month or the last before it."""
+    """The cleaned updates at least ``percent`` away from the stored price of their month or the last before it."""
     as_of = F.expr("get(filter(baselines, stored -> stored.period <= period), 0)")
     return (
-        clean_records(updates, PRICES)
-        .where("period_date IS NOT NULL")
-        .join(baselines, ["state", "sectorid"])
+        attach(updates, baselines, _SERIES_KEY)
         .select("update_id", *PRICES.key, "price", evaluated_once(baseline=as_of))
         .where(f"baseline.price > 0 AND 100 * abs(price - baseline.price) >= {float(percent)} * baseline.price")
         .selectExpr(
@@ -46,16 +48,27 @@ def price_alerts(updates: DataFrame, baselines: DataFrame, percent: float = ALER
             "IF(baseline.period = period, 'revision', 'new_month') AS kind",
             "100 * cast(price - baseline.price AS double) / baseline.price AS change_pct",
         )
-        # Last, so that a stream remembers the ids of alerts only.
-        .dropDuplicates(["update_id"])
     )
 
 
 def alert_on_prices(
     updates: DataFrame, raw_prices: DataFrame, warehouse: Warehouse, percent: float = ALERT_PERCENT
 ) -> StreamJob:
-    """Append each alert to ``price_alerts`` once. The baselines are stored at the first start and then stay."""
-    baselines = warehouse.table("price_alert_baselines")
+    """Append each alert to ``price_alerts`` once. The baselines are stored at the first start and then stay.
+
+    A stream-static join would shuffle all baselines for every batch, so each batch picks out the ones it needs.
+    """
+    baselines, alerts = warehouse.table("price_alert_baselines"), warehouse.table("price_alerts")
     if not baselines.exists():
         baselines.replace(price_baselines(raw_prices))
-    return appending(price_alerts(updates, baselines.read(), percent), warehouse, "price_alerts")
+    cleaned = clean_records(updates, PRICES).where("period_date IS NOT NULL").select("update_id", *PRICES.key, "price")
+    alerts.create(price_alerts(cleaned, baselines.read(), percent).schema)
+
+    def apply(batch: DataFrame, name: str) -> None:
+        if alerts.last_written_by(name):
+            return
+        arrived = Touched.of(batch.distinct(), ["update_id"])
+        raised = price_alerts(arrived.rows, arrived.widened(_SERIES_KEY).among(baselines.read()), percent)
+        alerts.append(unmatched(raised, alerts.read(), ["update_id"]), name, run_id=name)
+
+    return batchwise(cleaned, warehouse, alerts.name, apply, alerts.read)

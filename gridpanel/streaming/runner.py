@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gridpanel.schemas import INPUT_SCHEMAS
-from gridpanel.storage.files import Files
 from gridpanel.storage.tables import Warehouse
 from gridpanel.storage.workspace import no_rows
 
@@ -57,7 +56,7 @@ def appending(rows: DataFrame, warehouse: Warehouse, name: str) -> StreamJob:
     spark, path = warehouse.spark, f"{warehouse.root}/{name}"
 
     def read() -> DataFrame:
-        started = Files(spark, path).exists(path)
+        started = warehouse.files.exists(path)
         return spark.read.schema(rows.schema).parquet(path) if started else no_rows(spark, rows.schema)
 
     return StreamJob([_writer(rows, warehouse, name).format("parquet").option("path", path)], read)
