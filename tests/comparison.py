@@ -1,6 +1,8 @@
-"""Compare a Spark result with DuckDB's: same columns, same types, same rows in any order."""
+"""Compare Spark results with DuckDB's, or with expected rows, in any order."""
 
 import math
+from datetime import date
+from decimal import Decimal
 
 import duckdb
 import pyarrow as pa
@@ -39,3 +41,10 @@ def _same_value(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
     return left == right
+
+
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or some columns of them, as sorted tuples with nulls first. Decimals and dates become text."""
+    rows = (frame.select(*columns) if columns else frame).collect()
+    plain = [tuple(str(value) if isinstance(value, Decimal | date) else value for value in row) for row in rows]
+    return sorted(plain, key=lambda row: [(value is not None, value) for value in row])
