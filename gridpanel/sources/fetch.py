@@ -32,7 +32,8 @@ from gridpanel.sources.client import Client, Request, Response
 from gridpanel.sources.inputs import input_path, read_input
 from gridpanel.sources.paging import LandedLoads
 from gridpanel.sources.stations import FIRST_DAY, LAST_DAY, half_year_requests
-from gridpanel.sources.weather_pages import weather_records
+from gridpanel.sources.weather_pages import digest_weather_pages, weather_records
+from gridpanel.storage.workspace import measure
 
 # The public addresses of the three feeds, and the most records that each sends at once.
 PRICE_URL = "https://api.eia.gov/v2/electricity/retail-sales/data/"
@@ -43,6 +44,10 @@ WEATHER_PAGE_SIZE = 1000
 
 FIRST_PERIOD = "2020-01"
 
+# The weather pages that one task follows in a row, and by what factor each further wave extends a window's range.
+PAGES_PER_STRETCH = 16
+WAVE_GROWTH = 8
+
 
 class FeedError(RuntimeError):
     """A load failed, or ended with fewer records than the feed said it has."""
@@ -132,13 +137,16 @@ def land_weather(
 ) -> DataFrame:
     """Land and return the pages of a plan of requests, each from its ``page_offset`` if the plan has one.
 
-    A half-year can hold more readings than a page, so full pages are followed up. A request that keeps
-    failing lands with its status or error, and the load goes on.
+    A half-year can hold more readings than a page, so a task follows full pages for a stretch. What is still
+    open after that goes on in waves of ever more stretches side by side, until a page is short. A request
+    that keeps failing lands with its status or error, and the load goes on.
     """
-    load_id = uuid.uuid4().hex
+    spark, table, load_id = requests.sparkSession, "weather_pages", uuid.uuid4().hex
+    stretch = PAGES_PER_STRETCH * page_size
 
-    def fetch_window(window: dict, connection: int) -> Iterator[dict]:
-        for offset in count(window.get("page_offset", 0), page_size):
+    def fetch_stretch(window: dict, connection: int) -> Iterator[dict]:
+        first = window["page_offset"] + window["stretch"] * stretch
+        for offset in range(first, first + stretch, page_size):
             page = {"load_id": load_id, "page_offset": offset, "page_size": page_size}
             request = _weather_request(client.access_key, window, offset, page_size)
             responses = list(client.responses(request, connection))
@@ -146,9 +154,24 @@ def land_weather(
             if _reading_count(responses[-1]) < page_size:
                 return
 
-    pages = _fetch_each(requests.repartition(client.connections, "station_id"), fetch_window, "weather_pages")
-    pages.withColumn("page_id", F.monotonically_increasing_id()).write.parquet(input_path(landing_dir, "weather_pages"))
-    return read_input(requests.sparkSession, landing_dir, "weather_pages")
+    windows = requests if "page_offset" in requests.columns else requests.withColumn("page_offset", F.expr("0L"))
+    for wave in count():
+        first, end = WAVE_GROWTH**wave // WAVE_GROWTH, WAVE_GROWTH**wave
+        stretches = windows.withColumn("stretch", F.explode(F.sequence(F.lit(first), F.lit(end - 1))))
+        pages = _fetch_each(stretches.repartition(client.connections, "station_id", "stretch"), fetch_stretch, table)
+        numbered = pages.withColumn("page_id", F.monotonically_increasing_id() + (wave << 56))
+        numbered.write.parquet(input_path(landing_dir, table), mode="append" if wave else "errorifexists")
+        landed = read_input(spark, landing_dir, table)
+        windows, size = measure(_with_full_page(windows, landed, end * stretch - page_size))
+        if not size["rows"]:
+            return landed
+
+
+def _with_full_page(windows: DataFrame, landed: DataFrame, distance: int) -> DataFrame:
+    """The windows for which a full page has landed at the given distance from their first offset."""
+    far = digest_weather_pages(landed.where(F.col("page_offset") >= distance)).where("record_count >= page_size")
+    starts = far.withColumn("page_offset", F.col("page_offset") - distance)
+    return windows.join(starts, ["station_id", "window_start", "page_offset"], "left_semi")
 
 
 def land_feeds(

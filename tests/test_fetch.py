@@ -23,6 +23,7 @@ from gridpanel.sources.fetch import (
 )
 from gridpanel.sources.inputs import read_input
 from gridpanel.sources.stations import half_year_requests, us_stations
+from gridpanel.sources.weather_pages import weather_records
 from tests.comparison import rows_of
 from tests.rows import as_frame
 
@@ -118,6 +119,14 @@ def test_weather_pages_past_the_limit_and_a_failed_request_can_be_made_up_for(sp
     assert rows_of(made_up_for, "station_id", "page_offset") == [("CA-1", 0), ("CA-1", 1000), ("TX-1", 1000)]
 
 
+def test_a_half_year_of_very_many_pages_arrives_whole_over_several_waves(stations, tmp_path):
+    plan = half_year_requests(stations, date(2023, 7, 1), date(2023, 12, 31))
+    pages = land_weather(plan, client(weather_feed()), str(tmp_path), page_size=6)
+    readings = rows_of(weather_records(pages, stations), "state", "date", "datatype")
+    assert len(readings) == len(set(readings)) == 2 * 184 * 6
+    assert pages.select("page_id").distinct().count() == pages.count() < 1.5 * 2 * 184
+
+
 def test_the_daily_refresh_runs_on_what_was_landed(spark, stations, tmp_path):
     def energy(request: Request) -> tuple[int, str]:
         price = {"stateid": "TX", "sectorid": "ALL", "price": "9.5"}
