@@ -5,7 +5,6 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpanel.analytics.prices import restrict
 from gridpanel.functions.dates import months_around, with_month_number
 from gridpanel.functions.statistics import coefficient, direction, pair_count, pearson, strength
 from gridpanel.operators.joins import attach
@@ -105,7 +104,7 @@ def temperature_price_correlation(
     years: Collection[int] | None = None,
 ) -> DataFrame:
     """Whether temperature and residential price, or any two other measures, are correlated in each year."""
-    return labelled(correlate(restrict(read_summary(spark, data_dir, x, y), states, years), x, y, ["year"]))
+    return labelled(correlate(read_summary(spark, data_dir, x, y, states=states, years=years), x, y, ["year"]))
 
 
 def correlation_by_state(spark: SparkSession, data_dir: str, x: str = "avg_temp_f", y: str = "price") -> DataFrame:

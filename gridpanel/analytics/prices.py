@@ -14,15 +14,6 @@ from gridpanel.schemas import PRICES, SECTOR_COLUMNS
 from gridpanel.storage.workspace import materialize
 
 
-def restrict(rows: DataFrame, states: Collection[str] | None = None, years: Collection[int] | None = None) -> DataFrame:
-    """The rows of the given states and years; ``None`` stands for all."""
-    if states is not None:
-        rows = rows.where(F.col("state").isin(list(states)))
-    if years is not None:
-        rows = rows.where(F.col("year").isin(list(years)))
-    return rows
-
-
 def mean_by(summary: DataFrame, measure: str, by: Sequence[str] = ()) -> DataFrame:
     """The unweighted mean of a measure and the months behind it, per non-null group or over all rows."""
     groups = summary.dropna(subset=list(by)) if by else summary
@@ -81,20 +72,20 @@ def mean_price_by_state_year(
     spark: SparkSession, data_dir: str, states: Collection[str] | None = None, years: Collection[int] | None = None
 ) -> DataFrame:
     """The mean overall price of every state and year, or of the chosen ones."""
-    return mean_by(restrict(read_summary(spark, data_dir, "price"), states, years), "price", ["state", "year"])
+    return mean_by(read_summary(spark, data_dir, "price", states=states, years=years), "price", ["state", "year"])
 
 
 def monthly_price_trend(spark: SparkSession, data_dir: str, states: Collection[str] | None = None) -> DataFrame:
     """How the mean overall, residential, commercial and industrial prices move from month to month."""
     measures = ("price", "price_residential", "price_commercial", "price_industrial")
-    return trend(restrict(read_summary(spark, data_dir, *measures), states), measures)
+    return trend(read_summary(spark, data_dir, *measures, states=states), measures)
 
 
 def sector_price_comparison(
     spark: SparkSession, data_dir: str, states: Collection[str] | None = None, years: Collection[int] | None = None
 ) -> DataFrame:
     """Compare the five customer sectors' mean prices, flagging unequal numbers of states behind them."""
-    return compare_sectors(restrict(read_summary(spark, data_dir, *SECTOR_COLUMNS.values()), states, years))
+    return compare_sectors(read_summary(spark, data_dir, *SECTOR_COLUMNS.values(), states=states, years=years))
 
 
 def state_price_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -122,13 +122,16 @@ def field_usage(pages: DataFrame, feed: MonthlyFeed) -> DataFrame:
     """Every field name that a feed's records carry: whether it is declared, how common it is, since when."""
     decoded = decode_bodies(spread(pages, "page_id"), MONTHLY_ENVELOPE, TEXT_RECORD)
     records = explode_records(decoded, "load_id", "fetched_at")
+    # A load's records have few different lists of names, so the lists are counted before they are taken apart.
+    layouts = records.groupBy("load_id", F.map_keys("record").alias("names")).agg(
+        F.count("*").alias("records"), F.min("fetched_at").alias("fetched_at")
+    )
     # A null name stands for the record itself, so that the same pass also counts all records.
-    names = F.expr("explode(concat(coalesce(array_distinct(map_keys(record)), array()), array(NULL))) AS field")
     fields = (
-        records.select("load_id", "fetched_at", names)
+        layouts.withColumn("field", F.expr("explode(concat(coalesce(array_distinct(names), array()), array(NULL)))"))
         .groupBy(F.lit(feed.name).alias("feed"), "field")
         .agg(
-            F.count("*").alias("records_with"),
+            F.sum("records").alias("records_with"),
             F.count_distinct("load_id").alias("loads"),
             F.min("fetched_at").alias("first_seen"),
         )

@@ -9,15 +9,21 @@ from pyspark.sql import functions as F
 from gridpanel.concurrency import side_by_side
 from gridpanel.functions.dates import with_year_and_month
 from gridpanel.incremental.records import CurrentRecords, read_versions, update_versions, winners
-from gridpanel.incremental.weather import CurrentWeather, accepted_readings, corrected, latest_corrections
+from gridpanel.incremental.weather import (
+    READING_COLUMNS,
+    CurrentWeather,
+    accepted_readings,
+    corrected,
+    latest_corrections,
+)
 from gridpanel.operators.joins import union_all
-from gridpanel.plans.clean import read_clean
 from gridpanel.plans.summary import build_panel, described, panel_of_unique_records
 from gridpanel.plans.weather import daily_weather, monthly_weather, read_readings
 from gridpanel.schemas import GENERATION, MEASURES, MONTH_KEY, PRICES
 from gridpanel.sources.inputs import read_input
 from gridpanel.storage.keyed import KeyedTable, MergeReport, Touched
 from gridpanel.storage.tables import Warehouse
+from gridpanel.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -131,16 +137,23 @@ def incremental_summary_refresh(spark: SparkSession, data_dir: str, output_dir:
 def summary_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel values that the updates add, revise or remove. A dry run: no table is written."""
     delivery = Delivery.read(spark, data_dir)
-    touched = delivery.months().among
-    readings = touched(with_year_and_month(read_readings(spark, data_dir), "date"))
-    old = build_panel(
-        touched(read_clean(spark, data_dir, PRICES)),
-        monthly_weather(daily_weather(readings)),
-        touched(read_clean(spark, data_dir, GENERATION)),
+    months = delivery.months()
+
+    def touched(rows: DataFrame) -> DataFrame:
+        return materialize(months.among(rows))
+
+    # The raw tables are scanned once, and both panels are built from the rows of the touched months.
+    prices, generation, readings = side_by_side(
+        spark,
+        lambda: touched(read_versions(spark, data_dir, PRICES)),
+        lambda: touched(read_versions(spark, data_dir, GENERATION)),
+        lambda: touched(with_year_and_month(read_readings(spark, data_dir).select(*READING_COLUMNS), "date")),
     )
+    is_raw = "update_id IS NULL"
+    old = build_panel(prices.where(is_raw), monthly_weather(daily_weather(readings)), generation.where(is_raw))
     new = panel_of_unique_records(
-        winners(touched(read_versions(spark, data_dir, PRICES)), PRICES),
+        winners(prices, PRICES),
         monthly_weather(daily_weather(corrected(readings, latest_corrections(accepted_readings(delivery.weather))))),
-        winners(touched(read_versions(spark, data_dir, GENERATION)), GENERATION),
+        winners(generation, GENERATION),
     )
     return changed_values(old, new)

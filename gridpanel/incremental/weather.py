@@ -17,17 +17,16 @@ from gridpanel.schemas import INPUT_SCHEMAS, MONTH_KEY
 from gridpanel.sources.inputs import read_input
 from gridpanel.storage.keyed import KeyedTable, Touched
 from gridpanel.storage.tables import Warehouse
-from gridpanel.storage.workspace import no_rows
+from gridpanel.storage.workspace import materialize, no_rows
 
 READING_KEY = ("state", "station", "date", "datatype")
+READING_COLUMNS = (*READING_KEY, "value", "ingested_at")
 DAY_KEY = ("state", "date")
 
-_READING = (*READING_KEY, "value", "ingested_at")
-
 
 def accepted_readings(updates: DataFrame) -> DataFrame:
     """The updates that name a station, a datatype and a valid day."""
-    return dated_readings(updates).dropna(subset=list(READING_KEY)).select(*_READING, "update_id")
+    return dated_readings(updates).dropna(subset=list(READING_KEY)).select(*READING_COLUMNS, "update_id")
 
 
 def rejected_readings(updates: DataFrame) -> DataFrame:
@@ -39,14 +38,14 @@ def rejected_readings(updates: DataFrame) -> DataFrame:
 
 def latest_corrections(accepted: DataFrame) -> DataFrame:
     """Per reading, the update loaded last. A null value is kept: it withdraws the reading."""
-    latest = latest_per_key(accepted.select(*_READING, "update_id"), READING_KEY, ("ingested_at", "update_id"))
+    latest = latest_per_key(accepted.select(*READING_COLUMNS, "update_id"), READING_KEY, ("ingested_at", "update_id"))
     return with_year_and_month(latest, "date")
 
 
 def corrected(readings: DataFrame, corrections: DataFrame) -> DataFrame:
     """Dated readings in which each correction takes the place of all readings with its key."""
     unaffected = unmatched(readings, corrections, READING_KEY)
-    return unaffected.select(*_READING).unionByName(corrections.select(*_READING))
+    return unaffected.select(*READING_COLUMNS).unionByName(corrections.select(*READING_COLUMNS))
 
 
 class CurrentWeather:
@@ -81,7 +80,7 @@ class CurrentWeather:
         if not offered.count:
             return offered
         days = offered.widened(DAY_KEY)
-        standing = latest_corrections(self.corrections.read(days).unionByName(offered.rows))
+        standing = materialize(latest_corrections(self.corrections.read(days).unionByName(offered.rows)))
         raw = days.among(dated_readings(self._raw.where(_date_text_within(offered.years))))
         side_by_side(
             self.warehouse.spark,

@@ -13,7 +13,7 @@ from gridpanel.functions.fuels import fuel_totals, generation_of, leading_fuel
 from gridpanel.plans.summary import read_panel
 from gridpanel.schemas import FUELS, GENERATION_MEASURES
 from gridpanel.storage.tables import Warehouse
-from gridpanel.storage.workspace import materialize
+from gridpanel.storage.workspace import few_rows, materialize
 
 MOST_STEPS = 25
 # The search ends with a step that takes less than this share off the squared distances.
@@ -55,7 +55,8 @@ def cluster_mixes(mixes: DataFrame, clusters: int = 6) -> tuple[DataFrame, DataF
             break
         centres = [group.centre for group in groups]
 
-    table = mixes.sparkSession.createDataFrame(
+    table = few_rows(
+        mixes.sparkSession,
         [(group.label, number, group.states, *group.centre) for number, group in enumerate(groups, start=1)],
         "label bigint, cluster int, cluster_size bigint, " + ", ".join(f"centre_{share} double" for share in _SHARES),
     ).coalesce(1)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridpanel.storage.tables import Table
+from gridpanel.storage.workspace import few_rows
 
 INTERCEPT = "intercept"
 
@@ -32,9 +33,7 @@ class LinearModel:
         return 1 / (1 + F.exp(-self.predict()))
 
     def store(self, table: Table) -> None:
-        terms = F.create_map(*(F.lit(item) for term in self.coefficients.items() for item in term))
-        exploded = F.explode(terms.cast("map<string,double>")).alias("term", "coefficient")
-        table.replace(table.spark.range(1, numPartitions=1).select(exploded))
+        table.replace(few_rows(table.spark, self.coefficients.items(), "term string, coefficient double").coalesce(1))
 
     @classmethod
     def load(cls, table: Table) -> "LinearModel":

@@ -8,7 +8,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +15,7 @@ from gridpanel.functions.dates import with_month_number
 from gridpanel.operators.components import join_labels
 from gridpanel.plans.summary import read_panel
 from gridpanel.schemas import MONTH_KEY
-from gridpanel.storage.workspace import materialize
+from gridpanel.storage.workspace import few_rows, materialize
 
 # Up to this many distinct months, the equations are held as a matrix and solved in one go.
 MATRIX_MONTHS = 1200
@@ -64,8 +63,8 @@ def _connected_sets(months: pd.DataFrame) -> np.ndarray:
 
 
 def _with_levels(rows: DataFrame, months: pd.DataFrame, levels: np.ndarray) -> DataFrame:
-    per_month = pa.table({"month_number": months.month_number, "month_level": np.asarray(levels, dtype=float)})
-    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(per_month)), "month_number")
+    per_month = few_rows(rows.sparkSession, zip(months.month_number, levels), "month_number int, month_level double")
+    return rows.join(F.broadcast(per_month), "month_number")
 
 
 def _solve_directly(rows: DataFrame, months: pd.DataFrame, sets: np.ndarray) -> np.ndarray:

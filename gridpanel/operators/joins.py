@@ -20,6 +20,11 @@ def attach(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataFrame:
     return _splittable_join(rows, lookup, key, "left")
 
 
+def matched(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Those of ``rows`` whose key is in ``lookup``, which has one row per key. Null keys match each other."""
+    return _splittable_join(rows, lookup.select(*key), key, "left_semi")
+
+
 def unmatched(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataFrame:
     """Those of ``rows`` whose key is not in ``lookup``, which has one row per key. Null keys match each other."""
     return _splittable_join(rows, lookup.select(*key), key, "left_anti")

@@ -18,7 +18,7 @@ from gridpanel.storage.workspace import materialize, measure
 Running = Mapping[str, tuple[str, str]]
 
 # The most rows of one group that a single task is left to sort.
-LARGEST_WHOLE_GROUP = 200_000
+LARGEST_WHOLE_GROUP = 100_000
 
 _COMBINE = {
     "sum": "coalesce({0}, 0) + coalesce({1}, 0)",

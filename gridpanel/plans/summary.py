@@ -5,7 +5,7 @@ the row, and repeated sector prices or fuels are added up. The *panel* keeps the
 record, and so has exactly one row per state and month. In both, only months with an overall price appear.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -108,9 +108,28 @@ def described(rows: DataFrame) -> DataFrame:
     )
 
 
-def read_summary(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:
-    """The summary, derived on the fly. If measures are named, only they are returned and only their records read."""
-    prices, weather, generation = _read_feeds(spark, data_dir, measures or MEASURES)
+def restrict(rows: DataFrame, states: Collection[str] | None = None, years: Collection[int] | None = None) -> DataFrame:
+    """The rows of the given states and years; ``None`` stands for all."""
+    if states is not None:
+        rows = rows.where(F.col("state").isin(list(states)))
+    if years is not None:
+        rows = rows.where(F.col("year").isin(list(years)))
+    return rows
+
+
+def read_summary(
+    spark: SparkSession,
+    data_dir: str,
+    *measures: str,
+    states: Collection[str] | None = None,
+    years: Collection[int] | None = None,
+) -> DataFrame:
+    """The summary, derived on the fly. If measures are named, only they are returned and only their records read.
+
+    States and years are picked from each feed, because Spark would not carry a later filter through all the joins.
+    """
+    feeds = _read_feeds(spark, data_dir, measures or MEASURES)
+    prices, weather, generation = (None if rows is None else restrict(rows, states, years) for rows in feeds)
     summary = overall_prices(prices) if set(measures) == {"price"} else build_summary(prices, weather, generation)
     return summary.select(*MONTH_KEY, *dict.fromkeys(measures)) if measures else summary
 

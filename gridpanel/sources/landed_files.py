@@ -8,7 +8,7 @@ from gridpanel.functions.parsing import evaluated_once, parse_day
 from gridpanel.sources.responses import WEATHER_ENVELOPE, WEATHER_RECORD, decode_bodies, explode_records
 from gridpanel.storage.files import Files
 from gridpanel.storage.tables import Warehouse
-from gridpanel.storage.workspace import measure
+from gridpanel.storage.workspace import few_rows, measure
 
 
 def load_weather_files(warehouse: Warehouse, folder: str) -> DataFrame:
@@ -22,7 +22,7 @@ def load_weather_files(warehouse: Warehouse, folder: str) -> DataFrame:
     decoded, scanned = measure(decode_bodies(bodies, WEATHER_ENVELOPE, WEATHER_RECORD))
     if scanned["rows"] < Files(spark, folder).count(folder):
         # Spark's scan passes over files of no bytes; only its listing of the folder still names them.
-        listed = spark.createDataFrame([(path.rsplit("/", 1)[-1],) for path in files.inputFiles()], "file_name string")
+        listed = few_rows(spark, [(path.rsplit("/", 1)[-1],) for path in files.inputFiles()], "file_name string")
         empty = listed.join(decoded, "file_name", "left_anti").withColumn("is_object", F.lit(False))
         decoded = decoded.unionByName(empty, allowMissingColumns=True)
 

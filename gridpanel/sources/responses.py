@@ -69,6 +69,12 @@ def decode_bodies(pages: DataFrame, envelope: Envelope, record_type: str) -> Dat
     return reread.withColumns(decoded).drop("body", "_typed", "_outline", "_loose")
 
 
+def check_bodies(pages: DataFrame) -> DataFrame:
+    """Replace ``body`` by ``is_object`` alone, which takes a fraction of the time of decoding it."""
+    outlined = pages.withColumn("_outline", _parse(SKIPPED_RECORD))
+    return outlined.withColumn("is_object", _is_clean("_outline")).drop("body", "_outline")
+
+
 def explode_records(decoded: DataFrame, *page_columns: str) -> DataFrame:
     """One row per record, as ``record``, with its place in the page as ``record_index``."""
     # For a plain posexplode Spark infers a filter on the array's size, and decodes the body again for it.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpanel.sources.inputs import read_input
+from gridpanel.storage.workspace import few_rows
 
 FIRST_DAY = date(2020, 1, 1)
 LAST_DAY = date(2026, 6, 14)
@@ -67,7 +68,7 @@ US_STATES = (
 
 def us_stations(spark: SparkSession) -> DataFrame:
     """One station per US state, laid out like the ``stations`` table."""
-    return spark.createDataFrame([(station, code) for code, _, station in US_STATES], "station_id string, state string")
+    return few_rows(spark, [(station, code) for code, _, station in US_STATES], "station_id string, state string")
 
 
 def half_year_requests(stations: DataFrame, first_day: date = FIRST_DAY, last_day: date = LAST_DAY) -> DataFrame:

@@ -13,12 +13,17 @@ from gridpanel.sources.responses import (
     SKIPPED_RECORD,
     WEATHER_ENVELOPE,
     WEATHER_RECORD,
+    check_bodies,
     decode_bodies,
     explode_records,
 )
 
 REQUEST_KEY = ("load_id", "station_id", "window_start", "page_offset")
 
+_SKIP_REASON = """CASE WHEN status IS NULL THEN 'no_response'
+                       WHEN status != 200 THEN 'http_status'
+                       WHEN NOT is_object THEN 'bad_body' END"""
+
 
 def weather_records(pages: DataFrame, stations: DataFrame) -> DataFrame:
     """The records of the good pages of listed stations, tagged with the state of the station requested."""
@@ -29,17 +34,17 @@ def weather_records(pages: DataFrame, stations: DataFrame) -> DataFrame:
 
 def digest_weather_pages(pages: DataFrame) -> DataFrame:
     """The pages without their bodies: the ``reason`` a page is skipped, if it is, and its ``record_count``."""
-    answered = spread(pages, "page_id").withColumn("body", F.expr("IF(status = 200, body, NULL)"))
-    decoded = decode_bodies(answered, WEATHER_ENVELOPE, SKIPPED_RECORD)
-    reason = F.expr("""CASE WHEN status IS NULL THEN 'no_response'
-                            WHEN status != 200 THEN 'http_status'
-                            WHEN NOT is_object THEN 'bad_body' END""")
-    return decoded.select(
-        *(name for name in pages.columns if name != "body"),
-        evaluated_once(reason=reason, record_count=F.expr("coalesce(array_size(records), 0)")),
-    )
+    decoded = decode_bodies(_answered(pages), WEATHER_ENVELOPE, SKIPPED_RECORD)
+    digest = evaluated_once(reason=F.expr(_SKIP_REASON), record_count=F.expr("coalesce(array_size(records), 0)"))
+    return decoded.select(*pages.drop("body").columns, digest)
 
 
 def skipped_requests(pages: DataFrame) -> DataFrame:
-    """The pages that are not good, with the reason and the client's error text."""
-    return digest_weather_pages(pages).where("reason IS NOT NULL").drop("record_count")
+    """The pages that are not good, with the ``reason`` and the client's error text."""
+    checked = check_bodies(_answered(pages)).select("*", evaluated_once(reason=F.expr(_SKIP_REASON)))
+    return checked.where("reason IS NOT NULL").drop("is_object")
+
+
+def _answered(pages: DataFrame) -> DataFrame:
+    """The pages, keeping only the bodies that are worth parsing."""
+    return spread(pages.withColumn("body", F.expr("IF(status = 200, body, NULL)")), "page_id")

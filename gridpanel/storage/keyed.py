@@ -8,13 +8,13 @@ rewrite everything. A keyed table is instead a *base* and a log of *changes*, wh
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridpanel.operators.joins import broadcast_if_small
+from gridpanel.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small, matched
 from gridpanel.storage.tables import Warehouse
 from gridpanel.storage.workspace import measure
 
@@ -62,15 +62,18 @@ class Touched:
         return cls(stored, key, seen["rows"], seen.get("years"))
 
     def widened(self, key: Sequence[str]) -> "Touched":
-        """The coarser keys that these belong to. The count stays, as a bound on their number."""
-        return replace(self, rows=self.rows.select(*key).distinct(), key=key)
+        """The coarser keys that these belong to. They are counted anew only if the old count rules out a broadcast."""
+        rows, count = self.rows.select(*key).distinct(), self.count
+        if count > BROADCAST_ROW_LIMIT:
+            rows, seen = measure(rows)
+            count = seen["rows"]
+        return Touched(rows, key, count, self.years)
 
     def among(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key is touched."""
         if self.years is not None and "year" in rows.columns:
             rows = rows.where(F.col("year").isin(self.years))
-        keys = broadcast_if_small(self.rows.select(*self.key), self.count)
-        return rows.join(keys, list(self.key), "left_semi").select(*rows.columns)
+        return matched(rows, broadcast_if_small(self.rows.select(*self.key), self.count), self.key)
 
 
 class KeyedTable:

@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterable, Sequence
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -39,6 +41,13 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
+def few_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """Rows that are at hand in Python, as a table. Passed through Arrow, they need no Python workers to be read."""
+    fields = as_struct(schema)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records), fields) if records else no_rows(spark, fields)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them in the shared folder, for a result that is read several times."""
     shared_folder(rows.sparkSession)
