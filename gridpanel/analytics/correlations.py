@@ -103,29 +103,29 @@ def temperature_price_correlation(
     states: Collection[str] | None = None,
     years: Collection[int] | None = None,
 ) -> DataFrame:
-    """Whether temperature and residential price, or any two other measures, are correlated in each year."""
+    """Per year, how closely residential prices follow temperature, or any one measure another."""
     return labelled(correlate(read_summary(spark, data_dir, x, y, states=states, years=years), x, y, ["year"]))
 
 
 def correlation_by_state(spark: SparkSession, data_dir: str, x: str = "avg_temp_f", y: str = "price") -> DataFrame:
-    """The correlation of temperature and overall price in each state."""
+    """Per state, how closely the overall price follows temperature, as a coefficient and in words."""
     return labelled(correlate(read_summary(spark, data_dir, x, y), x, y, ["state"]))
 
 
 def correlation_points(
     spark: SparkSession, data_dir: str, x: str = "avg_temp_f", y: str = "price_residential"
 ) -> DataFrame:
-    """The points of a temperature and price scatter plot, with their overall and per-state coefficients."""
+    """All that a scatter plot of price on temperature needs: each point, and the coefficients to quote."""
     return points_with_coefficients(read_summary(spark, data_dir, x, y), x, y)
 
 
 def measure_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate every measure of the panel with every other."""
+    """The correlation of each two of the panel's 22 measures, as a map of what is worth asking about."""
     return correlation_matrix(read_panel(spark, data_dir), MEASURES)
 
 
 def weather_generation_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How closely each state's generation follows the weather that drives it."""
+    """Per state, the link of wind, hydro, solar and gas output to their weather, with lags of 0 to 3 months."""
     generation = [f"generation_{fuel}" for fuel in WEATHER_BEHIND_FUEL]
     return lagged_weather_correlations(read_panel(spark, data_dir, *generation, *WEATHER_BEHIND_FUEL.values()))
 
@@ -133,12 +133,12 @@ def weather_generation_correlations(spark: SparkSession, data_dir: str) -> DataF
 def season_adjusted_correlation(
     spark: SparkSession, data_dir: str, x: str = "avg_temp_f", y: str = "price_residential"
 ) -> DataFrame:
-    """Whether a month warmer than a year earlier is also dearer, which state levels and seasons cannot fake."""
+    """The correlation of year-on-year changes in temperature and price, which seasons cannot fake."""
     return year_on_year_correlation(read_panel(spark, data_dir, x, y), x, y)
 
 
 def rank_correlation(
     spark: SparkSession, data_dir: str, x: str = "avg_temp_f", y: str = "price_residential"
 ) -> DataFrame:
-    """Correlate temperature and residential price by rank, so that spikes and faulty readings cannot dominate."""
+    """Spearman's correlation of temperature and residential price, which outliers barely move."""
     return spearman_by_year(read_panel(spark, data_dir, x, y), x, y)

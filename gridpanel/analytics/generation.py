@@ -111,27 +111,27 @@ def weighted_prices(panel: DataFrame) -> DataFrame:
 
 
 def generation_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label each state by the fuel that generates most of its electricity."""
+    """Each state's main fuel over all years, with its generation and that of all fuels."""
     return label_states(read_summary(spark, data_dir, *GENERATION_MEASURES))
 
 
 def price_by_generation_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare, year by year, the prices of states with different leading fuels."""
+    """Whether gas, coal or hydro states pay more: yearly mean prices by main fuel, with group sizes."""
     return compare_profiles(read_summary(spark, data_dir, "price", *GENERATION_MEASURES))
 
 
 def generation_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total generation by kind of fuel, with subtotals and the renewable share."""
+    """A cube of fossil, nuclear and renewable generation over states and years."""
     return subtotals(read_panel(spark, data_dir, *GENERATION_MEASURES))
 
 
 def leading_fuel_switches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each state's leading fuel from year to year and show when it changed."""
+    """Each state's main fuel per year, which shows when one fuel overtook another."""
     return yearly_leaders(read_panel(spark, data_dir, *GENERATION_MEASURES))
 
 
 def price_by_renewable_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare, year by year, the prices of states with different shares of renewable generation."""
+    """Whether renewables go with higher prices: yearly prices by band of renewable share, with group sizes."""
     return compare_renewable_bands(read_panel(spark, data_dir, "price", *GENERATION_MEASURES))
 
 

@@ -4,6 +4,7 @@ Two states' similarity is the correlation of their month-on-month price moves ov
 """
 
 import math
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -15,11 +16,11 @@ from gridpanel.operators.components import component_roots, join_labels
 from gridpanel.operators.joins import attach
 from gridpanel.operators.series_tiles import (
     TILE_SIDE,
+    Cells,
     compare_in_tiles,
     correlations,
     in_one_cell,
     largest_per_row,
-    with_nearest_cells,
 )
 from gridpanel.plans.summary import read_panel
 from gridpanel.storage.workspace import materialize, measure
@@ -29,8 +30,11 @@ PEERS = 5
 LINK_SIMILARITY = 0.8
 
 # Up to this many states, searching all of them for peers costs less than sorting them into cells.
-EXHAUSTIVE_STATES = 16_384
-SEARCHED_CELLS = 96
+EXHAUSTIVE_STATES = 32_768
+# Beyond that, the search goes deep enough to find this share of the true peers of this many sampled states.
+PEER_RECALL = 0.93
+SAMPLED_STATES = 500
+CELLS_PER_TILE = 4
 
 _COMPARABLE = f"size(times) >= {FEWEST_COMMON_MONTHS} AND array_min(values) < array_max(values)"
 
@@ -50,46 +54,60 @@ def price_moves(panel: DataFrame) -> DataFrame:
 def nearest_peers(
     panel: DataFrame,
     peers: int = PEERS,
+    recall: float = PEER_RECALL,
     exhaustive_states: int = EXHAUSTIVE_STATES,
-    searched_cells: int = SEARCHED_CELLS,
     tile_side: int = TILE_SIDE,
 ) -> DataFrame:
     """Each state's most similar others.
 
     Beyond ``exhaustive_states``, states are sorted into cells of like ones and each searches only its nearest
-    cells, which may miss a peer. A state that finds too few that way searches all states after all.
+    cells: as many as it takes a sample of states to find the share ``recall`` of their true peers. A state that
+    finds too few peers that way searches all states after all.
     """
+    search = partial(_best_candidates, peers=peers, tile_side=tile_side)
+    series, size = measure(price_moves(panel).where(_COMPARABLE))
+    everyone = in_one_cell(series)
+    if size["rows"] <= exhaustive_states:
+        return search(everyone, everyone)
+
+    cells = Cells(series, math.ceil(CELLS_PER_TILE * size["rows"] / tile_side))
+    homes = materialize(series.withColumn("cell", cells.nearest(1)[0]))
+    sample = materialize(everyone.orderBy(F.hash("name"), "name").limit(SAMPLED_STATES))
+    depth = _cells_to_search(search(sample, everyone), sample, homes, cells, recall)
+    found = materialize(search(series.withColumn("cell", F.explode_outer(cells.nearest(depth))), homes))
+    satisfied = found.where(F.col("peer_rank") == peers).select("state")
+    wanting = everyone.join(satisfied.withColumnRenamed("state", "name"), "name", "left_anti")
+    return found.join(satisfied, "state", "left_semi").unionByName(search(wanting, everyone))
+
+
+def _best_candidates(seekers: DataFrame, candidates: DataFrame, peers: int, tile_side: int) -> DataFrame:
+    """Each seeker's best candidates over its cells. Only the best of each tile are shuffled."""
 
     def best_in_tile(states: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
-        found = []
+        found, state_names, other_names = [], states["name"].to_numpy(), others["name"].to_numpy()
         for strip, common, scores in correlations(states, others, FEWEST_COMMON_MONTHS):
             best = largest_per_row(scores, peers)
             row, column = np.repeat(np.arange(len(strip)), best.shape[1]), best.ravel()
-            names = {"state": states["name"].to_numpy()[strip[row]], "peer": others["name"].to_numpy()[column]}
+            names = {"state": state_names[strip[row]], "peer": other_names[column]}
             figures = {"common_months": common[row, column].astype(np.int32), "similarity": scores[row, column]}
             found.append(pd.DataFrame(names | figures)[np.isfinite(figures["similarity"])])
         return pd.concat(found)
 
-    def search(seekers: DataFrame, candidates: DataFrame) -> DataFrame:
-        schema = "state string, peer string, common_months int, similarity double"
-        rank = F.row_number().over(Window.partitionBy("state").orderBy(F.desc("similarity"), "peer"))
-        return (
-            compare_in_tiles(seekers, candidates, best_in_tile, schema, tile_side)
-            .select("state", rank.alias("peer_rank"), "peer", "common_months", "similarity")
-            .where(F.col("peer_rank") <= peers)
-        )
+    schema = "state string, peer string, common_months int, similarity double"
+    rank = F.row_number().over(Window.partitionBy("state").orderBy(F.desc("similarity"), "peer"))
+    return (
+        compare_in_tiles(seekers, candidates, best_in_tile, schema, tile_side)
+        .select("state", rank.alias("peer_rank"), "peer", "common_months", "similarity")
+        .where(F.col("peer_rank") <= peers)
+    )
 
-    series, size = measure(price_moves(panel).where(_COMPARABLE))
-    everyone = in_one_cell(series)
-    if size["rows"] <= exhaustive_states:
-        return search(everyone, everyone)
 
-    placed = materialize(with_nearest_cells(series, 4 * math.isqrt(size["rows"]), searched_cells))
-    seekers = placed.select(*series.columns, F.explode("cells").alias("cell"))
-    found = materialize(search(seekers, placed.select(*series.columns, F.col("cells")[0].alias("cell"))))
-    satisfied = found.where(F.col("peer_rank") == peers).select("state")
-    wanting = everyone.join(satisfied.withColumnRenamed("state", "name"), "name", "left_anti")
-    return found.join(satisfied, "state", "left_semi").unionByName(search(wanting, everyone))
+def _cells_to_search(true_peers: DataFrame, sample: DataFrame, homes: DataFrame, cells: Cells, recall: float) -> int:
+    """How many of their nearest cells hold the share ``recall`` of the sampled states' true peers."""
+    search_orders = sample.select(F.col("name").alias("state"), cells.nearest(cells.count).alias("search_order"))
+    located = true_peers.join(homes.selectExpr("name AS peer", "cell"), "peer").join(search_orders, "state")
+    depth = located.select(F.percentile(F.expr("array_position(search_order, cell)"), recall)).first()[0]
+    return math.ceil(depth or 1)
 
 
 def market_regions(panel: DataFrame, threshold: float = LINK_SIMILARITY, tile_side: int = TILE_SIDE) -> DataFrame:
@@ -131,10 +149,10 @@ def market_regions(panel: DataFrame, threshold: float = LINK_SIMILARITY, tile_si
 
 
 def price_peers(spark: SparkSession, data_dir: str, peers: int = PEERS) -> DataFrame:
-    """For each state, the five others whose prices move most like its own."""
+    """Each state's closest matches by month-on-month price moves, to benchmark it against."""
     return nearest_peers(read_panel(spark, data_dir, "price"), peers)
 
 
 def price_regions(spark: SparkSession, data_dir: str, threshold: float = LINK_SIMILARITY) -> DataFrame:
-    """Group states into market regions whose prices move together, directly or through other states."""
+    """Markets as the prices show them: sets of states that chains of strongly correlated moves connect."""
     return market_regions(read_panel(spark, data_dir, "price"), threshold)

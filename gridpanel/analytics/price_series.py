@@ -91,20 +91,20 @@ def spikes(panel: DataFrame, factor: float = SPIKE_FACTOR) -> DataFrame:
 
 
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each state's overall price with its monthly and yearly change and its trailing mean."""
+    """Each monthly price against the month before, the year before and the mean of the last twelve months."""
     return with_changes(read_panel(spark, data_dir, "price"))
 
 
 def price_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """In which calendar months each state's residential price runs above or below its yearly level."""
+    """Each state's seasonal pattern: the residential price of a calendar month relative to its year."""
     return seasonal_indexes(read_panel(spark, data_dir, "price_residential"))
 
 
 def price_trend_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How fast each state's overall price rises, in cents per kWh per year."""
+    """The long-run slope of each state's overall price in cents per kWh per year, plain and outlier-proof."""
     return yearly_slopes(read_panel(spark, data_dir, "price"))
 
 
 def price_spikes(spark: SparkSession, data_dir: str, factor: float = SPIKE_FACTOR) -> DataFrame:
-    """Months whose price stands far above their neighbours, with the temperature extremes that may explain it."""
+    """Prices far above the median of the year around them, beside that month's hottest and coldest day."""
     return spikes(read_panel(spark, data_dir, "price", "highest_temp_f", "lowest_temp_f"), factor)

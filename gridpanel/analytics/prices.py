@@ -84,17 +84,17 @@ def monthly_price_trend(spark: SparkSession, data_dir: str, states: Collection[s
 def sector_price_comparison(
     spark: SparkSession, data_dir: str, states: Collection[str] | None = None, years: Collection[int] | None = None
 ) -> DataFrame:
-    """Compare the five customer sectors' mean prices, flagging unequal numbers of states behind them."""
+    """What each kind of customer pays on average, with a warning if the means rest on very unequal samples."""
     return compare_sectors(read_summary(spark, data_dir, *SECTOR_COLUMNS.values(), states=states, years=years))
 
 
 def state_price_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all states by residential price in each year."""
+    """A yearly league table of residential prices, with the places each state gained or lost."""
     return rank_states(read_panel(spark, data_dir, "price_residential"))
 
 
 def top_residential_price_months(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
-    """The state months with the highest residential price, beside their overall price and temperature."""
+    """The dearest state months for households, beside their overall price and temperature."""
     summary = read_summary(spark, data_dir, "price_residential", "price", "avg_temp_f")
     order = (F.desc("price_residential"), *map(F.asc, ("state", "year", "month", "price")))
     return first_rows(summary.where("price_residential IS NOT NULL"), limit, *order)

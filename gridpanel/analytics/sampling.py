@@ -105,11 +105,11 @@ def _draws_below(stream: list[int], edge: int, population: int, resamples: int)
 
 
 def scatter_sample(spark: SparkSession, data_dir: str, size: int = 100, seed: int = 0) -> DataFrame:
-    """A fair, repeatable sample of each year's temperature and price points, for a scatter plot."""
+    """A seeded random draw of each year's temperature and price points, few enough to plot."""
     return sample_per_year(read_panel(spark, data_dir, "avg_temp_f", "price_residential").dropna(), size, seed)
 
 
 def correlation_interval(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """How reliable each year's correlation of temperature and residential price is."""
+    """A 95 percent interval around each year's correlation of temperature and residential price."""
     x, y = "avg_temp_f", "price_residential"
     return bootstrap_by_state(read_panel(spark, data_dir, x, y), x, y, seed)

@@ -148,7 +148,7 @@ def compare_temperature_bands(panel: DataFrame) -> DataFrame:
 
 
 def degree_days(spark: SparkSession, data_dir: str, base_f: float = COMFORT_F) -> DataFrame:
-    """Monthly heating and cooling degree days, beside the residential price and gas generation."""
+    """The need for heating and cooling per state and month, next to the price and gas output it drives."""
     panel = read_panel(spark, data_dir, "price_residential", "generation_natural_gas")
     return monthly_degree_days(read_daily_temperatures(spark, data_dir), base_f).join(panel, list(MONTH_KEY), "left")
 
@@ -159,12 +159,12 @@ def gas_weather_sensitivity(spark: SparkSession, data_dir: str, base_f: float =
 
 
 def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each day's temperature was for its state and time of year."""
+    """Each day's distance from its state's normal for that calendar month, and the share of colder days."""
     return anomalies(read_daily_temperatures(spark, data_dir))
 
 
 def extreme_temperature_spells(spark: SparkSession, data_dir: str, heat_f: float = 90, cold_f: float = 20) -> DataFrame:
-    """Heat waves and cold spells, with the residential price of the month in which each began."""
+    """Runs of very hot or very cold days, which strain a grid, with what households paid when each began."""
     spells = extreme_spells(read_daily_temperatures(spark, data_dir), heat_f, cold_f)
     return (
         with_year_and_month(spells, "start_date")
@@ -174,10 +174,10 @@ def extreme_temperature_spells(spark: SparkSession, data_dir: str, heat_f: float
 
 
 def fill_temperature_gaps(spark: SparkSession, data_dir: str, longest_gap: int = 14) -> DataFrame:
-    """Each state's daily mean temperature with short gaps filled from the days around them."""
+    """Daily mean temperatures with short outages bridged by straight lines, for an unbroken series."""
     return interpolate_gaps(read_daily_temperatures(spark, data_dir), longest_gap)
 
 
 def price_by_temperature_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Residential prices by band of temperature, which shows a curved relation that one coefficient hides."""
+    """Residential prices per ten degrees of temperature, since both cold and heat can raise them."""
     return compare_temperature_bands(read_panel(spark, data_dir, "avg_temp_f", "price_residential"))

@@ -161,7 +161,7 @@ def arrival_delays(arrivals: DataFrame, late_after: int = LATE_AFTER_SECONDS) ->
 
 
 def generation_page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain for each landed generation page whether it was used or cut."""
+    """A verdict on every landed generation page, to trace why its records are in the raw table or are not."""
     return page_verdicts(read_input(spark, data_dir, "generation_pages"), GENERATION)
 
 
@@ -176,12 +176,12 @@ def generation_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failed_weather_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the weather requests that loads skipped, and whether a retry made up for them."""
+    """The weather pages that were of no use, why, and whether the same request succeeded another time."""
     return failed_requests(read_input(spark, data_dir, "weather_pages"))
 
 
 def weather_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count weather records per state and half-year, and find responses cut off at the page size."""
+    """Pages, failures and readings per state and half-year, with the full pages that nobody followed up."""
     return audit_weather_loads(read_input(spark, data_dir, "weather_pages"), read_input(spark, data_dir, "stations"))
 
 
@@ -194,7 +194,7 @@ def weather_refetch_plan(
 
 
 def feed_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which fields the two monthly feeds really send, to spot added and vanished ones."""
+    """The field names in the monthly feeds' records, so that a change of layout is seen before it does harm."""
     usage = materialize(
         union_all(field_usage(read_input(spark, data_dir, feed.pages_table), feed) for feed in MONTHLY_FEEDS)
     )
@@ -205,7 +205,7 @@ def feed_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def update_lateness(spark: SparkSession, data_dir: str, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:
-    """Measure how late, and how often twice, the records of each feed arrive."""
+    """Delays and redeliveries per feed and day, which tell how long to wait before trusting a day's data."""
     arrivals = union_all(
         read_input(spark, data_dir, table).select(F.lit(feed).alias("feed"), "update_id", "ingested_at")
         for feed, table in UPDATE_TABLES.items()

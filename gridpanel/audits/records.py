@@ -73,7 +73,7 @@ def malformed_records(
 
 
 def feed_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the price and generation keys that overlapping pages or revisions delivered more than once."""
+    """Price and generation records that came more than once, and by how much that inflates the summary."""
     repeats = union_all(
         repeated_records(read_clean(spark, data_dir, feed), feed).withColumn("feed", F.lit(feed.name))
         for feed in MONTHLY_FEEDS

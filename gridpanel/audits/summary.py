@@ -90,14 +90,14 @@ def summary_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def months_lost_by_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The state months whose other data never reaches the summary for lack of an overall price."""
+    """The state months that have no summary row only because their overall price is missing."""
     return months_without_overall_price(
         read_clean(spark, data_dir, PRICES), read_readings(spark, data_dir), read_clean(spark, data_dir, GENERATION)
     )
 
 
 def summary_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each measure of the summary is filled, year by year."""
+    """Per year and measure, how many summary rows have a value and between which extremes."""
     return measure_profile(read_summary(spark, data_dir))
 
 

@@ -114,27 +114,27 @@ def station_counts(readings: DataFrame) -> DataFrame:
 
 
 def weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of days missing from each station's record, to be requested again."""
+    """The outages of each station: days without any reading between days with one."""
     return station_gaps(read_readings(spark, data_dir))
 
 
 def implausible_weather_days(
     spark: SparkSession, data_dir: str, bounds: PlausibleWeather = PlausibleWeather()
 ) -> DataFrame:
-    """Daily values that cannot be true, before they distort monthly means and correlations."""
+    """Days whose weather is physically impossible, such as a low above the high, and the rule each breaks."""
     return broken_rules(daily_weather(read_readings(spark, data_dir)), bounds)
 
 
 def weather_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each month's weather was measured, and the mean wind without filled-in zeros."""
+    """How far each monthly weather row rests on real readings, and what its mean wind is over those alone."""
     return month_coverage(read_readings(spark, data_dir))
 
 
 def weather_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usual and the extreme values of each kind of reading."""
+    """The 5th, 50th, 95th and 99th percentile of each datatype, as a yardstick for suspect readings."""
     return reading_quantiles(read_input(spark, data_dir, "raw_weather"))
 
 
 def reporting_station_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many stations and station days stand behind the weather of each month and year."""
+    """The size of the reporting network over time, in readings, stations and station days."""
     return station_counts(read_readings(spark, data_dir))

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from contextlib import suppress
 from datetime import date, datetime
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from gridpanel.assistant.query import FailedQueryError, RefusedQueryError, run_query
@@ -27,6 +28,9 @@ from gridpanel.streaming.jobs import StreamSetup
 ENERGY_KEY_VARIABLE = "GRIDPANEL_ENERGY_KEY"
 WEATHER_KEY_VARIABLE = "GRIDPANEL_WEATHER_KEY"
 
+# Errors whose message says it all, so that they are shown without a traceback.
+_EXPLAINED_ERRORS = (FailedQueryError, PySparkException, RefusedQueryError, TableNotFoundError, UnansweredQuestionError)
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Results go to standard output, and what was written to the log."""
@@ -35,7 +39,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("gridpanel").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (FailedQueryError, RefusedQueryError, TableNotFoundError, UnansweredQuestionError) as error:
+    except _EXPLAINED_ERRORS as error:
         raise SystemExit(str(error)) from error
 
 
@@ -83,7 +87,8 @@ def _sql(options: argparse.Namespace) -> None:
 
 def _ask(options: argparse.Namespace) -> None:
     answer = ask(_stored_summary(options), options.text)
-    answer.findings.show(truncate=False, vertical=True)
+    found = answer.findings.first().asDict()
+    print("\n".join(f"{name:13}{value}" for name, value in found.items() if value is not None))
     _deliver(answer.result, options)
 
 

@@ -76,13 +76,13 @@ def revision_sizes(stretches: DataFrame) -> DataFrame:
 
 
 def price_revision_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replace ``price_history``: every price that was ever in force, and from when to when."""
+    """Replace ``price_history``: each value that a price has had, and from when to when."""
     stretches = price_stretches(read_versions(spark, data_dir, PRICES))
     return Warehouse(spark, output_dir).store("price_history", stretches)
 
 
 def mean_price_as_known(spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = DEFAULT_CUTOFFS) -> DataFrame:
-    """The mean price per state and year as it would have been answered on earlier dates."""
+    """Yearly mean prices per state from only what was loaded before some dates, to retrace old answers."""
     return mean_prices_as_of(read_versions(spark, data_dir, PRICES), cutoffs)
 
 

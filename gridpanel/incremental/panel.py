@@ -50,9 +50,12 @@ class Delivery:
 
 
 class CurrentPanel:
-    """The stored panel, ``current_panel``, and the current tables of the three feeds behind it."""
+    """The stored panel, ``current_panel``, and the current tables of the three feeds behind it.
 
-    def __init__(self, warehouse: Warehouse, raw_weather: DataFrame):
+    ``raw_weather`` holds the readings that updates correct. It is not needed just to read the tables.
+    """
+
+    def __init__(self, warehouse: Warehouse, raw_weather: DataFrame | None = None):
         self.warehouse = warehouse
         self.prices = CurrentRecords(warehouse, PRICES)
         self.generation = CurrentRecords(warehouse, GENERATION)
@@ -128,7 +131,7 @@ def changed_values(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def incremental_summary_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the updates of all three feeds to the stored panel and return it."""
+    """Apply the updates of all three feeds to ``current_panel``, in place of a full rebuild, and return it."""
     panel = CurrentPanel.started_from(Warehouse(spark, output_dir), data_dir)
     panel.apply(Delivery.read(spark, data_dir))
     return panel.table.read()

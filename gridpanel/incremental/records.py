@@ -115,7 +115,7 @@ class CurrentRecords:
 
 
 def upsert_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge ``price_updates`` into the stored prices and return the prices that stand."""
+    """Merge ``price_updates`` into ``current_prices``, which spares a reload, and return the prices that stand."""
     prices = CurrentRecords(Warehouse(spark, output_dir), PRICES)
     prices.start(read_input(spark, data_dir, "raw_prices"))
     prices.apply(read_input(spark, data_dir, "price_updates"), delivery=data_dir)

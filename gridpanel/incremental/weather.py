@@ -111,7 +111,7 @@ def _date_text_within(years: list[int]) -> Column:
 
 
 def incremental_weather_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply ``weather_updates`` to the stored daily and monthly weather and return the monthly table."""
+    """Apply ``weather_updates`` to just the stored days and months they concern; return the monthly table."""
     weather = CurrentWeather(Warehouse(spark, output_dir), read_input(spark, data_dir, "raw_weather"))
     weather.start()
     weather.apply(read_input(spark, data_dir, "weather_updates"), delivery=data_dir)

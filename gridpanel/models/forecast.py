@@ -104,7 +104,7 @@ def _with_effects(timelines: DataFrame) -> DataFrame:
 
 
 def price_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replace ``price_forecasts``, and report the backtest's error beside that of repeating the last price."""
+    """Replace ``price_forecasts``: six months ahead per state, and a backtest against repeating the last price."""
     warehouse = Warehouse(spark, output_dir)
     forecasts = warehouse.store("price_forecasts", forecast_prices(read_panel(spark, data_dir, "price")))
     report_errors(warehouse.table("price_forecast_errors"), forecasts, "price", ["forecast_price", "baseline_price"])

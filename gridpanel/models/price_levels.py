@@ -116,5 +116,5 @@ def _solve_iteratively(rows: DataFrame, months: pd.DataFrame) -> np.ndarray:
 
 
 def price_level_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The common monthly price level, which states entering or leaving the panel cannot shift."""
+    """A monthly price index that stays comparable while the set of reporting states changes."""
     return decompose_prices(read_panel(spark, data_dir, "price"))

@@ -76,7 +76,7 @@ def predict_rises(panel: DataFrame) -> tuple[LinearModel, DataFrame]:
 
 
 def price_rise_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score each state's six latest price moves; store the model, and its error beside the base rate's."""
+    """The chance of a price rise in each state's six latest months; store the model and its error."""
     model, scored = predict_rises(read_panel(spark, data_dir, "price", "avg_temp_f", *GENERATION_MEASURES))
     warehouse = Warehouse(spark, output_dir)
     side_by_side(

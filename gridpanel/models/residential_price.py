@@ -49,7 +49,7 @@ def explain_prices(panel: DataFrame, last_training_year: int) -> tuple[LinearMod
 def residential_price_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, last_training_year: int = 2024
 ) -> DataFrame:
-    """Score every state month; store the coefficients, and the errors on training and on later months."""
+    """Explain residential prices by temperature, fuel mix and time; store the coefficients and the errors."""
     panel = read_panel(spark, data_dir, "price_residential", "avg_temp_f", *GENERATION_MEASURES)
     model, scored = explain_prices(panel, last_training_year)
     warehouse = Warehouse(spark, output_dir)

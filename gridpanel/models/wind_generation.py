@@ -69,7 +69,7 @@ def estimate_wind_generation(panel: DataFrame) -> tuple[LinearModel, DataFrame]:
 
 
 def wind_generation_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Estimate the held-out months; store the model, and its error beside that of each state's mean."""
+    """Wind generation estimated from wind speed, for held-out months; store the model and its error."""
     model, scored = estimate_wind_generation(read_panel(spark, data_dir, "generation_wind", "avg_wind_speed_mph"))
     warehouse = Warehouse(spark, output_dir)
     predictors = ["predicted_generation", "baseline_generation"]

@@ -67,7 +67,7 @@ def estimate_wind_speeds(daily: DataFrame) -> tuple[LinearModel, DataFrame]:
 
 
 def impute_wind_speed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Estimate missing and held-out wind speeds; store the model, and its error beside that of each state's mean."""
+    """Likely wind speeds for days without a reading, and for held-out days; store the model and its error."""
     model, scored = estimate_wind_speeds(daily_weather(read_readings(spark, data_dir), zero_filled=()))
     warehouse = Warehouse(spark, output_dir)
     predictors = ["estimated_mph", "baseline_mph"]

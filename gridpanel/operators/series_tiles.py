@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TILE_SIDE = 2048
@@ -60,23 +60,26 @@ def in_one_cell(series: DataFrame) -> DataFrame:
     return series.select("name", "times", "values", F.lit(0).alias("cell"))
 
 
-def with_nearest_cells(series: DataFrame, cells: int, nearest: int) -> DataFrame:
-    """Add ``cells``: the numbers of the cells whose centres a series most resembles, the best first.
+class Cells:
+    """Cells of like series, around centres that are a repeatable sample of at most ``MOST_CELLS`` longer series."""
 
-    The centres are a repeatable sample of the series that favours long ones, and never more than ``MOST_CELLS``.
-    """
-    lot = F.expr("(xxhash64(name) / pow(2, 64) + 0.5) / pow(size(times), 2)")
-    sample = series.orderBy(lot, "name").limit(min(cells, MOST_CELLS)).toArrow().to_pandas()
-    axis = _time_axis(sample)
-    centres = _unit_rows(sample, axis)
-
-    @F.pandas_udf("array<int>")
-    def nearest_cells(times: pd.Series, values: pd.Series) -> pd.Series:
-        rows = _unit_rows(pd.DataFrame({"times": times, "values": values}), axis)
-        chunks = np.split(rows, range(_ROWS_PER_PRODUCT, len(rows), _ROWS_PER_PRODUCT))
-        return pd.Series([cells for chunk in chunks for cells in largest_per_row(chunk @ centres.T, nearest)])
-
-    return series.withColumn("cells", nearest_cells("times", "values"))
+    def __init__(self, series: DataFrame, count: int):
+        lot = F.expr("(xxhash64(name) / pow(2, 64) + 0.5) / pow(size(times), 2)")
+        sample = series.orderBy(lot, "name").limit(min(count, MOST_CELLS)).toArrow().to_pandas()
+        self.count = len(sample)
+        self._axis = _time_axis(sample)
+        self._centres = _unit_rows(sample, self._axis)
+
+    def nearest(self, count: int) -> Column:
+        """The numbers of the ``count`` cells whose centres a series most resembles, the best first."""
+
+        @F.pandas_udf("array<int>")
+        def nearest_cells(times: pd.Series, values: pd.Series) -> pd.Series:
+            rows = _unit_rows(pd.DataFrame({"times": times, "values": values}), self._axis)
+            chunks = np.split(rows, range(_ROWS_PER_PRODUCT, len(rows), _ROWS_PER_PRODUCT))
+            return pd.Series([cells for chunk in chunks for cells in largest_per_row(chunk @ self._centres.T, count)])
+
+        return nearest_cells("times", "values")
 
 
 def correlations(

@@ -48,21 +48,30 @@ def read_clean(spark: SparkSession, data_dir: str, feed: MonthlyFeed) -> DataFra
 
 
 def clean_prices(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Replace ``clean_prices``: the raw prices that are numbers, to two places, with year and month."""
-    return _store_clean(PRICES, spark, data_dir, output_dir, run_time)
+    return _store_clean(PRICES, data_dir, Warehouse(spark, output_dir), run_time, strict)
 
 
 def clean_generation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Replace ``clean_generation``: the raw amounts that are numbers, to three places, with year and month."""
-    return _store_clean(GENERATION, spark, data_dir, output_dir, run_time)
+    return _store_clean(GENERATION, data_dir, Warehouse(spark, output_dir), run_time, strict)
 
 
 def _store_clean(
-    feed: MonthlyFeed, spark: SparkSession, data_dir: str, output_dir: str | None, run_time: datetime | None
+    feed: MonthlyFeed, data_dir: str, warehouse: Warehouse, run_time: datetime | None, strict: bool
 ) -> DataFrame:
-    rows = stamped(read_clean(spark, data_dir, feed), run_time)
-    return Warehouse(spark, output_dir).store(feed.clean_table, rows, by_year=True).drop("transformed_at")
+    """Stored by year, so that a backfill can replace one year alone."""
+    rows = clean_records(read_input(warehouse.spark, data_dir, feed.raw_table), feed, strict)
+    return warehouse.store(feed.clean_table, stamped(rows, run_time), by_year=True).drop("transformed_at")

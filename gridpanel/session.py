@@ -8,6 +8,8 @@ RECOMMENDED_SETTINGS = {
     # Feed tables compress about fifty-fold, so a split of the default size would hold some 75 million readings.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
+    # A landed page can have a megabyte, and the default of 4,096 of them would not fit into one column batch.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Jobs share most of their generated code; the default cache of 100 classes forgets it between them.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

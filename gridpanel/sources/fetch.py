@@ -47,6 +47,7 @@ FIRST_PERIOD = "2020-01"
 # The weather pages that one task follows in a row, and by what factor each further wave extends a window's range.
 PAGES_PER_STRETCH = 16
 WAVE_GROWTH = 8
+PAGES_PER_ROW_GROUP = 128
 
 
 class FeedError(RuntimeError):
@@ -96,8 +97,7 @@ def fetch_monthly_feed(spark: SparkSession, client: Client, query: MonthlyQuery,
     def land(first: int, end: int) -> DataFrame:
         if first < end:
             numbers = spark.range(first, end, numPartitions=min(client.connections, end - first))
-            pages = _fetch_each(numbers, fetch_page, table)
-            pages.write.parquet(input_path(landing_dir, table), mode="append" if first else "errorifexists")
+            _write_pages(_fetch_each(numbers, fetch_page, table), input_path(landing_dir, table), starts_load=not first)
         return read_input(spark, landing_dir, table)
 
     total = land(0, 1).selectExpr("max(try_cast(get_json_object(body, '$.response.total') AS bigint))").first()[0]
@@ -160,7 +160,7 @@ def land_weather(
         stretches = windows.withColumn("stretch", F.explode(F.sequence(F.lit(first), F.lit(end - 1))))
         pages = _fetch_each(stretches.repartition(client.connections, "station_id", "stretch"), fetch_stretch, table)
         numbered = pages.withColumn("page_id", F.monotonically_increasing_id() + (wave << 56))
-        numbered.write.parquet(input_path(landing_dir, table), mode="append" if wave else "errorifexists")
+        _write_pages(numbered, input_path(landing_dir, table), starts_load=not wave)
         landed = read_input(spark, landing_dir, table)
         windows, size = measure(_with_full_page(windows, landed, end * stretch - page_size))
         if not size["rows"]:
@@ -209,6 +209,12 @@ def _reading_count(response: Response) -> int:
         return 0
 
 
+def _write_pages(pages: DataFrame, path: str, starts_load: bool) -> None:
+    """Write in small row groups: bodies compress so well that one of the usual size would unpack to gigabytes."""
+    writer = pages.write.option("parquet.block.row.count.limit", PAGES_PER_ROW_GROUP)
+    writer.parquet(path, mode="errorifexists" if starts_load else "append")
+
+
 def _fetch_each(requests: DataFrame, fetch: Callable[[dict, int], Iterator[dict]], table: str) -> DataFrame:
     """The pages that ``fetch`` gives for each row. Each partition is one connection and holds one page at a time."""
     schema = StructType.fromDDL(INPUT_SCHEMAS[table])

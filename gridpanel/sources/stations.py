@@ -88,5 +88,5 @@ def half_year_requests(stations: DataFrame, first_day: date = FIRST_DAY, last_da
 def weather_request_plan(
     spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
 ) -> DataFrame:
-    """Every weather request of a full load."""
+    """What a full weather load asks for: one request per station and half-year."""
     return half_year_requests(read_input(spark, data_dir, "stations"), first_day, last_day)

@@ -127,12 +127,15 @@ class KeyedTable:
     def last_changed_by(self, run_id: str) -> bool:
         return self._log.last_written_by(run_id)
 
-    def compact(self) -> None:
-        """Merge the log's parts into one or, if the log has grown large, into the base. Readers see no change."""
+    def compact(self, largest_log_share: float = LARGEST_LOG_SHARE) -> None:
+        """Merge the log's parts into one or, if the log has grown large, into the base. Readers see no change.
+
+        A share of 0 always empties the log, after which a read is a plain scan.
+        """
         if not self._log_parts():
             return
         log, run_id = self._log.read(), self._log.version().run_id
-        if log.count() > LARGEST_LOG_SHARE * self._base.version().rows_written:
+        if log.count() > largest_log_share * self._base.version().rows_written:
             self._replace_base(self.read())
             log = log.limit(0)
         self._log.replace(self._newest(log), run_id=run_id)

@@ -41,47 +41,47 @@ class StreamSetup:
 
 
 def stream_ingest_weather(setup: StreamSetup) -> StreamJob:
-    """Append the readings of weather responses to a raw table as they land, each page exactly once."""
+    """Grow a raw weather table from pages as they land, taking none twice even after a crash."""
     return ingest_weather_stream(setup.arriving("weather_pages"), setup.fixed("stations"), setup.warehouse)
 
 
 def stream_generation_loads(setup: StreamSetup) -> StreamJob:
-    """Follow each generation load while its pages land out of order, and tell whether and why it has ended."""
+    """A live status per generation load: still open, complete, or failed."""
     return track_loads(setup.arriving("generation_pages"), GENERATION, setup.warehouse)
 
 
 def stream_clean_prices(setup: StreamSetup) -> StreamJob:
-    """Clean price updates as they arrive and store each once, however often it is delivered."""
+    """A typed log of price updates in which redeliveries leave no trace."""
     return clean_price_stream(setup.arriving("price_updates"), setup.warehouse)
 
 
 def stream_generation_upserts(setup: StreamSetup) -> StreamJob:
-    """Keep the stored generation current from a stream of new, revised and withdrawn records."""
+    """Merge each batch of generation updates into ``current_generation``."""
     generation = CurrentRecords(setup.warehouse, GENERATION)
     generation.start(setup.fixed("raw_generation"))
     return merge_record_stream(setup.arriving("generation_updates"), generation)
 
 
 def stream_weather_daily(setup: StreamSetup) -> StreamJob:
-    """Keep one weather row per state and day current while readings and their corrections stream in."""
+    """Build daily weather from streamed readings alone, recomputing a day whenever one of them changes."""
     return merge_weather_stream(setup.arriving("weather_updates"), setup.warehouse)
 
 
 def stream_summary_refresh(setup: StreamSetup) -> StreamJob:
-    """Keep the state and month panel current from three feeds that stream in at their own pace."""
+    """Merge all three streams into ``current_panel``; no feed waits for another."""
     return merge_panel_streams(setup.arriving_updates(), CurrentPanel.started_from(setup.warehouse, setup.data_dir))
 
 
 def stream_price_alerts(setup: StreamSetup) -> StreamJob:
-    """Raise an alert when an arriving price is at least a tenth away from the stored one."""
+    """Log each arriving price that jumps by ten percent or more, for someone to check."""
     return alert_on_prices(setup.arriving("price_updates"), setup.fixed("raw_prices"), setup.warehouse)
 
 
 def stream_load_counts(setup: StreamSetup) -> StreamJob:
-    """Count the records, empty measures and months of the three feeds hour by hour while they load."""
+    """Hourly volumes per feed, which show a feed that stalls or starts sending empty values."""
     return count_loads(setup.arriving_updates(), setup.warehouse)
 
 
 def stream_station_spells(setup: StreamSetup) -> StreamJob:
-    """Track each station's unbroken spells of reporting, to show outages and silent stations."""
+    """The runs of days on which each station reported; the breaks between them are outages."""
     return track_station_spells(setup.arriving("weather_updates"), setup.warehouse)

@@ -31,7 +31,7 @@ def test_searching_all_states_in_small_tiles_finds_the_best_peers(panel, similar
 
 
 def test_searching_only_near_cells_finds_nearly_the_best_peers(panel, similarities):
-    found = nearest_peers(panel, exhaustive_states=0, searched_cells=32, tile_side=90).toPandas()
+    found = nearest_peers(panel, exhaustive_states=0, tile_side=90).toPandas()
     assert found.groupby("state").peer.nunique().to_dict() == dict.fromkeys(similarities.dropna(how="all").index, 5)
     assert found.similarity.to_list() == pytest.approx([similarities[a][b] for a, b in zip(found.state, found.peer)])
     fifth_best = similarities.apply(lambda scores: scores.nlargest(5).min())

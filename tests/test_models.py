@@ -9,19 +9,19 @@ from pyspark.sql.types import DecimalType
 
 from gridpanel.analytics.temperature import degree_days, gas_weather_sensitivity
 from gridpanel.models.forecast import forecast_prices
-from gridpanel.models.fuel_mix import cluster_mixes, fuel_mixes
+from gridpanel.models.fuel_mix import cluster_mixes, fuel_mix_clusters, fuel_mixes
 from gridpanel.models.linear import LinearModel, fit_least_squares
 from gridpanel.models.price_levels import decompose_prices
 from gridpanel.models.price_rise import predict_rises
 from gridpanel.models.residential_price import explain_prices, price_features, residential_price_model
-from gridpanel.models.wind_generation import estimate_wind_generation
+from gridpanel.models.wind_generation import estimate_wind_generation, wind_generation_model
 from gridpanel.models.wind_speed import estimate_wind_speeds, impute_wind_speed
 from gridpanel.plans.summary import read_panel
 from gridpanel.plans.weather import daily_weather, read_readings
 from gridpanel.schemas import GENERATION_MEASURES, MONTH_KEY
 from gridpanel.storage.workspace import materialize
 from tests.comparison import assert_same_table, rows_of
-from tests.rows import price, reading
+from tests.rows import generation, price, reading
 
 
 @pytest.fixture(scope="module")
@@ -87,6 +87,17 @@ def test_wind_generation_beats_the_state_mean_without_seeing_held_out_months(pan
     assert_same_table(again.drop("generation_wind"), scored.drop("generation_wind").toArrow())
 
 
+def test_an_absurd_wind_speed_stays_an_example_but_does_not_sway_the_estimate(spark, inputs):
+    speeds = {"A": [10] * 8 + [999.9, 0], "B": [10] * 7}
+    cells = [(state, f"2023-{month:02d}", speed) for state in speeds for month, speed in enumerate(speeds[state], 1)]
+    data_dir = inputs(
+        raw_prices=[price(state, month, "9") for state, month, _ in cells],
+        raw_generation=[generation(state, month, "50", "WND") for state, month, _ in cells] * 2,
+        raw_weather=[reading(state, f"{month}-01", "AWND", speed) for state, month, speed in cells],
+    )
+    assert rows_of(wind_generation_model(spark, data_dir)) == [("A", 2023, month, "50.000", 50, 50) for month in (8, 9)]
+
+
 def test_wind_speeds_beat_the_state_mean_without_seeing_held_out_days(spark, samples):
     daily = materialize(daily_weather(read_readings(spark, str(samples / "sf0.01")), zero_filled=()))
     scored = estimate_wind_speeds(daily)[1]
@@ -122,6 +133,19 @@ def test_the_residential_model_is_the_least_squares_fit(panel):
     assert as_pandas(explain_prices(panel, 1900)[1]).predicted_price.isna().all()
 
 
+def test_the_residential_model_recovers_an_exact_rule_and_scores_months_without_a_price(spark, inputs):
+    months = [("2024-01", 25, "14"), ("2024-02", 55, "11"), ("2024-03", 45, "12"), ("2024-04", 35, None)]
+    months += [("2025-01", 15, "999"), ("2025-02", None, "5")]
+    data_dir = inputs(
+        raw_prices=[price("A", month, "1") for month, *_ in months]
+        + [price("A", month, value, "RES") for month, _, value in months],
+        raw_generation=[generation("A", month, "7") for month, *_ in months],
+        raw_weather=[reading("A", f"{month}-01", "TAVG", degrees) for month, degrees, _ in months],
+    )
+    scored = residential_price_model(spark, data_dir).withColumn("predicted", F.round("predicted_price", 6))
+    assert rows_of(scored, "training", "predicted") == [(False, 13), (False, 15), (True, 11), (True, 12), (True, 14)]
+
+
 def test_a_stored_model_predicts_the_same_and_has_its_errors_reported(spark, samples, warehouse):
     data_dir = str(samples / "sf0.01")
     scored = residential_price_model(spark, data_dir, warehouse.root)
@@ -169,6 +193,38 @@ def test_fuel_clusters_are_tight_and_numbered_by_their_first_state(panel, cluste
     assert clusters < 6 or squared_distances(rows.cluster).sum() <= squared_distances(rows.leading_fuel).sum()
 
 
+def test_equal_fuel_mixes_share_a_cluster_and_negative_totals_count_as_nothing(spark, inputs, warehouse):
+    amounts = {"A": ("1", "3"), "B": ("100", "300"), "C": ("2", "-9"), "D": ("-1", "0"), "E": (None, "n/a")}
+    data_dir = inputs(
+        raw_prices=[price(state, "2023-01", "9") for state in amounts],
+        raw_generation=[
+            generation(state, "2023-01", *pair) for state in amounts for pair in zip(amounts[state], ("NG", "COL"))
+        ],
+    )
+    assert rows_of(fuel_mix_clusters(spark, data_dir, warehouse.root)) == [
+        ("A", "coal", 1, 2, 0),
+        ("B", "coal", 1, 2, 0),
+        ("C", "natural_gas", 2, 1, 0),
+    ]
+    assert rows_of(warehouse.read("fuel_mix_centres"), "cluster", "centre_coal_share") == [(1, 0.75), (2, 0)]
+
+
+def test_gas_sensitivity_recovers_an_exact_rule_but_not_where_it_is_never_hot(spark, inputs):
+    cells = [(state, month, base + 5 * month) for state, base in (("A", 30), ("B", 0)) for month in range(1, 13)]
+    data_dir = inputs(
+        raw_prices=[price(state, f"2023-{month:02d}", "9") for state, month, _ in cells],
+        raw_generation=[
+            generation(state, f"2023-{month:02d}", str(100 + max(2 * (65 - degrees), 3 * (degrees - 65))))
+            for state, month, degrees in cells
+        ],
+        raw_weather=[reading(state, f"2023-{month:02d}-01", "TAVG", degrees) for state, month, degrees in cells] * 2,
+    )
+    assert rows_of(gas_weather_sensitivity(spark, data_dir)) == [
+        pytest.approx(("A", 12, 2, 3, 100)),
+        ("B", 12, None, None, None),
+    ]
+
+
 def test_gas_sensitivity_is_each_states_least_squares_fit(spark, samples):
     data_dir = str(samples / "sf0.01")
     months = as_pandas(degree_days(spark, data_dir).where("generation_natural_gas IS NOT NULL")).groupby("state")

@@ -3,8 +3,9 @@
 import numpy as np
 import pytest
 
-from gridpanel.analytics.sampling import bootstrap_by_state, sample_per_year
+from gridpanel.analytics.sampling import bootstrap_by_state, correlation_interval, sample_per_year, scatter_sample
 from tests.comparison import rows_of
+from tests.rows import price, reading
 
 
 @pytest.fixture(scope="module")
@@ -41,3 +42,16 @@ def test_the_interval_matches_resampling_whole_states(points, states_per_task):
     assert 0.01 < (coefficients < many.lower_bound).mean() < 0.04
     assert 0.01 < (coefficients > many.upper_bound).mean() < 0.04
     assert (few.pairs, few.num_states, few.lower_bound, few.upper_bound) == (36, 3, None, None)
+
+
+def test_repeats_half_points_and_a_constant_side_are_handled(spark, inputs):
+    """In the first year a single state differs, so a third of the resamples have no coefficient; later none does."""
+    cells = [(f"S{state}", year, 1) for state in range(10) for year in (2022, 2023)]
+    cells[0] = ("S0", 2022, 2)
+    prices = [price(state, f"{year}-01", str(value), code) for state, year, value in cells for code in ("ALL", "RES")]
+    data_dir = inputs(
+        raw_prices=[*prices, *prices, price("S0", "2022-02", "5"), price("S0", "2022-02", "5", "RES")],
+        raw_weather=[reading(state, f"{year}-01-01", "TAVG", value) for state, year, value in cells],
+    )
+    assert rows_of(correlation_interval(spark, data_dir)) == [(2022, 10, 10, 1, 1, 1), (2023, 10, 10, None, None, None)]
+    assert rows_of(scatter_sample(spark, data_dir, size=1), "year", "month", "weight") == [(2022, 1, 10), (2023, 1, 10)]
