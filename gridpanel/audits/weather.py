@@ -13,8 +13,6 @@ from gridpanel.sources.inputs import read_input
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
-_FROM_A_STATION_ON_A_DAY = "station IS NOT NULL AND date IS NOT NULL"
-
 
 @dataclass(frozen=True)
 class PlausibleWeather:
@@ -27,12 +25,31 @@ class PlausibleWeather:
     wind_mph: float = 200
 
 
+def station_months(readings: DataFrame) -> DataFrame:
+    """One row per station and month: its number of ``readings``, and in ``day_bits`` one bit per day that has any."""
+    return (
+        readings.where("station IS NOT NULL AND date IS NOT NULL")
+        .groupBy("station", F.year("date").alias("year"), F.month("date").alias("month"))
+        .agg(F.count("*").alias("readings"), F.expr("bit_or(shiftleft(1L, day(date))) AS day_bits"))
+    )
+
+
 def station_gaps(readings: DataFrame) -> DataFrame:
-    """The runs of days without any reading that lie between two of a station's reporting days."""
-    days = readings.where(_FROM_A_STATION_ON_A_DAY).select("station", "date").distinct()
+    """The runs of days without any reading that lie between two of a station's reporting days.
+
+    Only the days that open or close a run of reports within their month are sorted, usually two a month.
+    """
+    edges = (
+        station_months(readings)
+        .withColumn("opening", F.expr("day_bits & ~shiftleft(day_bits, 1)"))
+        .withColumn("closing", F.expr("day_bits & ~shiftright(day_bits, 1)"))
+        .withColumn("day", F.expr("explode(sequence(1, 31))"))
+        .where("getbit(opening | closing, day) = 1")
+        .selectExpr("station", "make_date(year, month, day) AS date", "getbit(opening, day) = 1 AS opens")
+    )
     return (
-        days.withColumn("previous", F.lag("date").over(Window.partitionBy("station").orderBy("date")))
-        .where("datediff(date, previous) > 1")
+        edges.withColumn("previous", F.lag("date").over(Window.partitionBy("station").orderBy("date")))
+        .where("opens AND datediff(date, previous) > 1")
         .selectExpr(
             "station",
             "date_add(previous, 1) AS gap_start",
@@ -101,16 +118,9 @@ def station_counts(readings: DataFrame) -> DataFrame:
 
     A station's days in a month fit in the bits of one number, so the counts are exact at the cost of a sketch.
     """
-    station_months = (
-        readings.where(_FROM_A_STATION_ON_A_DAY)
-        .groupBy("station", F.year("date").alias("year"), F.month("date").alias("month"))
-        .agg(F.count("*").alias("readings"), F.expr("bit_count(bit_or(shiftleft(1L, day(date)))) AS days"))
-    )
-    return station_months.rollup("year", "month").agg(
-        F.sum("readings").alias("readings"),
-        F.count_distinct("station").alias("stations"),
-        F.sum("days").alias("station_days"),
-    )
+    totals = F.sum("readings").alias("readings"), F.count_distinct("station").alias("stations")
+    station_days = F.sum(F.bit_count("day_bits")).alias("station_days")
+    return station_months(readings).rollup("year", "month").agg(*totals, station_days)
 
 
 def weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,8 +41,7 @@ class OrderedRows:
         cls, rows: DataFrame, group: Sequence[str], order: str, largest_whole_group: int = LARGEST_WHOLE_GROUP
     ) -> "OrderedRows":
         stored, size = measure(rows)
-        too_large = stored.groupBy(*group).agg(F.count("*").alias("_rows")).where(f"_rows > {largest_whole_group}")
-        if size["rows"] <= largest_whole_group or too_large.isEmpty():
+        if _groups_are_within(largest_whole_group, stored, size["rows"], group):
             return cls(stored.withColumn("_block", F.lit(0)), tuple(group), order, single_block=True)
         # Block borders come from a sample, so they are stored: a retried task must see the same ones.
         ranged = stored.repartitionByRange(*group, order).withColumn("_block", F.spark_partition_id())
@@ -90,6 +89,14 @@ class OrderedRows:
         return F.broadcast(inherited.dropna(how="all", subset=list(carried)))
 
 
+def _groups_are_within(limit: int, rows: DataFrame, row_count: int, group: Sequence[str]) -> bool:
+    """Whether no group has more rows than the limit. Counting buckets of groups proves that with a tiny shuffle."""
+    if row_count <= limit:
+        return True
+    bucket = F.pmod(F.xxhash64(F.lit(0), *group), F.lit(20 * row_count // limit))
+    return rows.groupBy(bucket).count().agg(F.max("count")).first()[0] <= limit
+
+
 def _over_earlier(partition: Sequence[str], order: str, way: str) -> str:
     partition_by = f"PARTITION BY {', '.join(partition)}" if partition else ""
     return f"OVER ({partition_by} ORDER BY {order} {way} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"

@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TILE_SIDE = 2048
+# The centres of the cells are sent to every task. These two bound them to 32 MB.
 MOST_CELLS = 32_768
+MOST_CENTRE_TIMES = 256
 
 _ROWS_PER_PRODUCT = 128
 
@@ -67,7 +69,8 @@ class Cells:
         lot = F.expr("(xxhash64(name) / pow(2, 64) + 0.5) / pow(size(times), 2)")
         sample = series.orderBy(lot, "name").limit(min(count, MOST_CELLS)).toArrow().to_pandas()
         self.count = len(sample)
-        self._axis = _time_axis(sample)
+        times, owners = _time_counts(sample)
+        self._axis = np.sort(times[np.argsort(-owners, kind="stable")[:MOST_CENTRE_TIMES]])
         self._centres = _unit_rows(sample, self._axis)
 
     def nearest(self, count: int) -> Column:
@@ -90,7 +93,8 @@ def correlations(
     A coefficient is minus infinity for a series with itself, with too few common times, or with a side that is
     constant over them. Values should be whole numbers, for which all sums are exact.
     """
-    axis = np.intersect1d(_time_axis(rows), _time_axis(columns))
+    times, owners = _time_counts(pd.concat([rows, columns]).drop_duplicates("name"))
+    axis = times[owners > 1]
     (all_x, all_has_x), (y, has_y) = _dense(rows, axis), _dense(columns, axis)
     y, has_y, y_squared = y.T, has_y.T, (y * y).T
     itself = pd.Index(columns["name"]).get_indexer(rows["name"])
@@ -117,8 +121,9 @@ def largest_per_row(scores: np.ndarray, count: int) -> np.ndarray:
     return np.take_along_axis(columns, order, axis=1)
 
 
-def _time_axis(series: pd.DataFrame) -> np.ndarray:
-    return np.unique(np.concatenate(series["times"].to_list()))
+def _time_counts(series: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct times in order, and how many series have each."""
+    return np.unique(np.concatenate(series["times"].to_list()), return_counts=True)
 
 
 def _dense(series: pd.DataFrame, axis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,22 +1,24 @@
-"""Spark sessions tuned for the feed tables. The jobs themselves work with any session and change no setting."""
+"""Spark sessions, and the settings that suit the feed tables."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
-    # Feed tables compress about fifty-fold, so a split of the default size would hold some 75 million readings.
-    "spark.sql.files.maxPartitionBytes": "32m",
+SCAN_DEFAULTS = {
+    # Feed tables compress about fifty-fold, so Spark's smallest split of 4 MB would hold millions of rows.
     "spark.sql.files.openCostInBytes": "256k",
-    # A landed page can have a megabyte, and the default of 4,096 of them would not fit into one column batch.
+    # A landed page can have a megabyte, and Spark's 4,096 of them would not fit into one column batch.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
-    # Jobs share most of their generated code; the default cache of 100 classes forgets it between them.
-    "spark.sql.codegen.cache.maxEntries": "4000",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
+def apply_scan_defaults(spark: SparkSession) -> None:
+    """Fill in those of ``SCAN_DEFAULTS`` that the session leaves unset. No job changes any other setting."""
+    for name, value in SCAN_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def submitted_session() -> SparkSession:
     """The session that ``spark-submit`` configured, without the web UI: the event log serves a batch run better."""
     return SparkSession.builder.appName("gridpanel").config("spark.ui.enabled", "false").getOrCreate()
@@ -24,13 +26,17 @@ def submitted_session() -> SparkSession:
 
 def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start, or return, a session on this machine, for inputs of up to a few gigabytes."""
-    local = {
+    defaults = {
         "spark.driver.memory": memory,
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.shuffle.partitions": str(cores),
+        # Jobs share most of their generated code; the default cache of 100 classes forgets it between them.
+        "spark.sql.codegen.cache.maxEntries": "4000",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("gridpanel")
-    return builder.config(map={**RECOMMENDED_SETTINGS, **local, **(settings or {})}).getOrCreate()
+    return builder.config(map={**SCAN_DEFAULTS, **defaults, **(settings or {})}).getOrCreate()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridpanel.schemas import INPUT_SCHEMAS
+from gridpanel.session import apply_scan_defaults
 from gridpanel.storage.tables import Warehouse
 
 
@@ -13,6 +14,7 @@ def input_path(data_dir: str, table: str) -> str:
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An input table. ``data_dir`` may also be a warehouse, so that jobs can run on what the daily refresh stored."""
+    apply_scan_defaults(spark)
     stored = Warehouse(spark, data_dir).table(table)
     if stored.exists():
         return stored.read()

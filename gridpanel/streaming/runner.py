@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gridpanel.schemas import INPUT_SCHEMAS
+from gridpanel.session import apply_scan_defaults
 from gridpanel.storage.tables import Warehouse
 from gridpanel.storage.workspace import no_rows
 
 
 def read_landing(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive anywhere below ``folder``, as a stream with an input table's schema."""
+    apply_scan_defaults(spark)
     reader = spark.readStream.schema(INPUT_SCHEMAS[table]).option("recursiveFileLookup", True)
     # By default Spark ignores a file that is a week older than the newest one it has seen.
     reader = reader.option("maxFileAge", "36500d")

@@ -1,17 +1,22 @@
 """Fetching from feeds that answer within the process. The access key is made up for the tests."""
 
+import io
 import json
+import os
 import time
+import urllib.error
+import urllib.request
 from datetime import date, timedelta
 from itertools import pairwise
 from urllib.parse import urlencode
 
 import pytest
+from pyspark import TaskContext
 
 from gridpanel.audits.loads import outstanding_requests
 from gridpanel.plans.refresh import daily_refresh
 from gridpanel.schemas import GENERATION, MONTHLY_FEEDS, PRICES
-from gridpanel.sources.client import Client, Request
+from gridpanel.sources.client import Client, Request, http_get
 from gridpanel.sources.fetch import (
     GENERATION_QUERY,
     FeedError,
@@ -76,6 +81,20 @@ def test_every_record_arrives_once_whatever_total_is_reported(spark, tmp_path, f
     assert KEY not in str(read_input(spark, str(tmp_path), feed.pages_table).collect())
 
 
+def test_a_task_that_dies_midway_lands_no_page_twice(spark, tmp_path):
+    answer = monthly_feed(20, 20)
+
+    def send(request: Request) -> tuple[int, str]:
+        if request.parameters["offset"] == 9 and TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return answer(request)
+
+    records = fetch_monthly_feed(spark, client(send), MonthlyQuery(PRICES, "feed", page_size=3), str(tmp_path))
+    assert records.count() == 20
+    landed = read_input(spark, str(tmp_path), "price_pages")
+    assert rows_of(landed, "page_offset") == [(offset,) for offset in range(0, 20, 3)]
+
+
 @pytest.mark.parametrize(
     ("feed", "send", "message"),
     [
@@ -148,6 +167,16 @@ def test_only_throttled_requests_and_server_errors_are_tried_again(answers, trie
     assert [response.status for response in responses] == answers[:tried]
 
 
+def test_a_refusal_over_http_is_an_answer_with_a_status_and_a_body(monkeypatch):
+    def refuse(request: urllib.request.Request, timeout: float):
+        echo = f"{request.full_url} {request.get_header('Token')} {timeout}"
+        raise urllib.error.HTTPError(request.full_url, 429, "Too many requests", {}, io.BytesIO(echo.encode()))
+
+    monkeypatch.setattr(urllib.request, "urlopen", refuse)
+    answer = http_get(Request("https://feed.invalid/data", {"kind": ["a", "b"]}, {"token": "t"}))
+    assert answer == (429, "https://feed.invalid/data?kind=a&kind=b t 30")
+
+
 def test_connections_take_turns_at_the_given_rate(monkeypatch):
     clock, sent = [0.0], []
     monkeypatch.setattr(time, "time", lambda: clock[0])

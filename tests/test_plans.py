@@ -13,6 +13,7 @@ from gridpanel.plans.clean import read_clean
 from gridpanel.plans.summary import build_summary, read_panel, read_summary
 from gridpanel.plans.weather import daily_weather, read_readings
 from gridpanel.schemas import PRICES
+from gridpanel.session import SCAN_DEFAULTS, apply_scan_defaults
 from gridpanel.storage.keyed import Touched
 from gridpanel.storage.workspace import materialize
 from tests.rows import price
@@ -93,3 +94,11 @@ def test_touched_keys_are_broadcast_only_up_to_a_counted_size(spark, plan, count
     kept = Touched(spark.range(3), ["id"], count, None).among(spark.range(9))
     assert ("Broadcast" in plan(kept)) == (count <= BROADCAST_ROW_LIMIT)
     assert kept.count() == 3
+
+
+def test_scan_defaults_never_override_what_the_caller_has_set(spark, configure):
+    chosen, unset = SCAN_DEFAULTS
+    configure({chosen: "77", unset: "77"})
+    spark.conf.unset(unset)
+    apply_scan_defaults(spark)
+    assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("77", SCAN_DEFAULTS[unset])

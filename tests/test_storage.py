@@ -5,11 +5,12 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from gridpanel.storage.keyed import KeyedTable, Touched
 from gridpanel.storage.tables import TableNotFoundError, Warehouse
-from gridpanel.storage.workspace import materialize, shared_folder
+from gridpanel.storage.workspace import materialize, measure, shared_folder
 from tests.comparison import rows_of
 
 
@@ -30,6 +31,18 @@ def test_a_write_that_fails_midway_is_never_seen(spark, warehouse):
     assert rows_of(table.read()) == [(0,), (1,)]
 
 
+def test_a_retried_task_neither_writes_nor_counts_rows_twice(spark, warehouse):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("Executor lost")
+
+    rows = spark.range(100, numPartitions=2).mapInArrow(fail_first_attempt, "id bigint")
+    assert warehouse.table("numbers").replace(rows) == warehouse.read("numbers").count() == 100
+    stored, seen = measure(rows)
+    assert seen["rows"] == stored.count() == 100
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "orc"])
 def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, tmp_path, file_format):
     table = Warehouse(spark, str(tmp_path), file_format).table("numbers")
