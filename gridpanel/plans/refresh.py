@@ -102,9 +102,13 @@ class Refresh:
 
 
 def daily_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime | None = None,
+    retry_delay: float = 0,
 ) -> DataFrame:
     """Rebuild every table from the responses landed in ``data_dir`` and return the stored summary."""
     warehouse = Warehouse(spark, output_dir)
-    log.info("Rows written: %s", Refresh(warehouse, data_dir, run_time).run())
+    log.info("Rows written: %s", Refresh(warehouse, data_dir, run_time, retry_delay).run())
     return warehouse.read(SUMMARY_TABLE).drop("ingested_at", "transformed_at")

@@ -77,8 +77,8 @@ SUMMARY_DESCRIPTIONS = {
 class MonthlyFeed:
     """What tells the two offset-paged monthly feeds apart.
 
-    A ``guarded`` feed is read more warily: an HTTP error fails a load, and a load also ends at a
-    repeated page or once the reported total is reached.
+    A ``guarded`` feed is read more warily: an HTTP error fails a load, and a load also ends once the reported
+    total is reached or, with ``stops_at_repeats``, at a page that starts like an earlier one.
     """
 
     name: str
@@ -88,6 +88,7 @@ class MonthlyFeed:
     measure: str
     measure_type: str
     guarded: bool
+    stops_at_repeats: bool = False
 
     @property
     def record_fields(self) -> tuple[str, ...]:
@@ -137,6 +138,7 @@ GENERATION = MonthlyFeed(
     measure="generation",
     measure_type="decimal(15,3)",
     guarded=True,
+    stops_at_repeats=True,
 )
 MONTHLY_FEEDS = (PRICES, GENERATION)
 

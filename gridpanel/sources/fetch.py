@@ -104,7 +104,9 @@ def fetch_monthly_feed(spark: SparkSession, client: Client, query: MonthlyQuery,
     # A guarded load ends at its total; the other needs to see a short page, which may be an empty one.
     last_offset = max((total or 0) - (1 if query.feed.guarded else 0), 0)
     first, end = 1, last_offset // query.page_size + 1
-    while not _has_ended(loads := LandedLoads.of(land(first, end), query.feed)):
+    # Where a total ends the load, pages that start alike are taken as they come: records can really repeat.
+    feed = query.feed if total is None else replace(query.feed, stops_at_repeats=False)
+    while not _has_ended(loads := LandedLoads.of(land(first, end), feed)):
         first, end = end, 2 * end
     return loads.records()
 

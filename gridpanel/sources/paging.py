@@ -42,7 +42,7 @@ def digest_pages(
     marked = spread(pages, "page_id").withColumns(
         {
             "has_body": F.col("body").isNotNull(),
-            "first_record": _first_record_fingerprint() if feed.guarded else F.lit(None).cast("string"),
+            "first_record": _first_record_fingerprint() if feed.stops_at_repeats else F.lit(None).cast("string"),
         }
     )
     return decode_bodies(marked, MONTHLY_ENVELOPE, record_type).select(

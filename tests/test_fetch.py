@@ -81,6 +81,13 @@ def test_every_record_arrives_once_whatever_total_is_reported(spark, tmp_path, f
     assert KEY not in str(read_input(spark, str(tmp_path), feed.pages_table).collect())
 
 
+@pytest.mark.parametrize(("total", "fetched"), [(9, 9), (None, 3)])
+def test_identical_pages_count_up_to_a_total_and_end_a_load_that_has_none(spark, tmp_path, total, fetched):
+    body = json.dumps({"response": {"total": total, "data": [{"period": "2023-01"}] * 3}})
+    query = MonthlyQuery(GENERATION, "feed", page_size=3)
+    assert fetch_monthly_feed(spark, client(lambda _: (200, body)), query, str(tmp_path)).count() == fetched
+
+
 def test_a_task_that_dies_midway_lands_no_page_twice(spark, tmp_path):
     answer = monthly_feed(20, 20)
 
