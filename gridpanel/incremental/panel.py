@@ -50,12 +50,9 @@ class Delivery:
 
 
 class CurrentPanel:
-    """The stored panel, ``current_panel``, and the current tables of the three feeds behind it.
+    """The stored panel, ``current_panel``, and the current tables of the three feeds behind it."""
 
-    ``raw_weather`` holds the readings that updates correct. It is not needed just to read the tables.
-    """
-
-    def __init__(self, warehouse: Warehouse, raw_weather: DataFrame | None = None):
+    def __init__(self, warehouse: Warehouse, raw_weather: DataFrame):
         self.warehouse = warehouse
         self.prices = CurrentRecords(warehouse, PRICES)
         self.generation = CurrentRecords(warehouse, GENERATION)
@@ -115,7 +112,7 @@ def changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def changed_values(old: DataFrame, new: DataFrame) -> DataFrame:
-    """One row per state, month and measure on which two panels, such as two stored versions, differ."""
+    """One row per state, month and measure on which two panels differ."""
     pairs = ", ".join(
         f"named_struct('measure', '{name}', "
         f"'old_value', cast(old.{name} AS decimal(25,3)), 'new_value', cast(new.{name} AS decimal(25,3)))"

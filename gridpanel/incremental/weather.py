@@ -51,16 +51,15 @@ def corrected(readings: DataFrame, corrections: DataFrame) -> DataFrame:
 class CurrentWeather:
     """The stored corrections, and the daily and monthly tables that follow from them and from ``raw``.
 
-    Without ``raw`` readings, the tables start empty and hold only what the updates bring. ``prefix`` starts their
-    names, as in ``current_weather_daily``.
+    ``prefix`` starts the names of the tables, as in ``current_weather_daily``.
     """
 
-    def __init__(self, warehouse: Warehouse, raw: DataFrame | None = None, prefix: str = "current"):
+    def __init__(self, warehouse: Warehouse, raw: DataFrame, prefix: str = "current"):
         self.warehouse = warehouse
         self.corrections = KeyedTable(warehouse, f"{prefix}_weather_corrections", READING_KEY)
         self.daily = KeyedTable(warehouse, f"{prefix}_weather_daily", DAY_KEY)
         self.monthly = KeyedTable(warehouse, f"{prefix}_weather_monthly", MONTH_KEY)
-        self._raw = no_rows(warehouse.spark, INPUT_SCHEMAS["raw_weather"]) if raw is None else raw
+        self._raw = raw
 
     def start_days(self) -> None:
         """Store the starting daily table and an empty table of corrections, unless they exist."""

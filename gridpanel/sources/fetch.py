@@ -144,11 +144,11 @@ def land_weather(
     that keeps failing lands with its status or error, and the load goes on.
     """
     spark, table, load_id = requests.sparkSession, "weather_pages", uuid.uuid4().hex
-    stretch = PAGES_PER_STRETCH * page_size
+    stretch_size = PAGES_PER_STRETCH * page_size
 
     def fetch_stretch(window: dict, connection: int) -> Iterator[dict]:
-        first = window["page_offset"] + window["stretch"] * stretch
-        for offset in range(first, first + stretch, page_size):
+        first = window["page_offset"] + window["stretch"] * stretch_size
+        for offset in range(first, first + stretch_size, page_size):
             page = {"load_id": load_id, "page_offset": offset, "page_size": page_size}
             request = _weather_request(client.access_key, window, offset, page_size)
             responses = list(client.responses(request, connection))
@@ -161,10 +161,11 @@ def land_weather(
         first, end = WAVE_GROWTH**wave // WAVE_GROWTH, WAVE_GROWTH**wave
         stretches = windows.withColumn("stretch", F.explode(F.sequence(F.lit(first), F.lit(end - 1))))
         pages = _fetch_each(stretches.repartition(client.connections, "station_id", "stretch"), fetch_stretch, table)
+        # The wave goes into the top bits, which Spark's row numbers leave free.
         numbered = pages.withColumn("page_id", F.monotonically_increasing_id() + (wave << 56))
         _write_pages(numbered, input_path(landing_dir, table), starts_load=not wave)
         landed = read_input(spark, landing_dir, table)
-        windows, size = measure(_with_full_page(windows, landed, end * stretch - page_size))
+        windows, size = measure(_with_full_page(windows, landed, end * stretch_size - page_size))
         if not size["rows"]:
             return landed
 

@@ -9,9 +9,9 @@ from gridpanel.incremental.panel import CurrentPanel, Delivery
 from gridpanel.incremental.records import CurrentRecords
 from gridpanel.incremental.weather import CurrentWeather
 from gridpanel.operators.joins import union_all
-from gridpanel.schemas import UPDATE_TABLES
+from gridpanel.schemas import INPUT_SCHEMAS, UPDATE_TABLES
 from gridpanel.storage.tables import Warehouse
-from gridpanel.storage.workspace import materialize
+from gridpanel.storage.workspace import materialize, no_rows
 from gridpanel.streaming.runner import StreamJob, batchwise
 
 
@@ -22,7 +22,7 @@ def merge_record_stream(updates: DataFrame, records: CurrentRecords) -> StreamJo
 
 def merge_weather_stream(updates: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep daily weather current from streaming readings alone, starting with an empty table."""
-    weather = CurrentWeather(warehouse, prefix="streamed")
+    weather = CurrentWeather(warehouse, no_rows(warehouse.spark, INPUT_SCHEMAS["raw_weather"]), prefix="streamed")
     weather.start_days()
     return batchwise(
         updates, warehouse, weather.daily.name, lambda batch, _: weather.apply_to_days(batch), weather.daily.read

@@ -73,6 +73,7 @@ def _weather_pages() -> list[dict]:
 
 
 _PRICES = _monthly(price, ("ALL", "RES", "all", None))
+_PRICES += [price("APART", "2023-05", "50" if code == "ALL" else "1", code) for code in ("ALL", "RES", "COM", "IND")]
 _GENERATION = _monthly(generation, ("NG", "WND", "PET", None))
 
 ODD_ROWS = {
