@@ -1,68 +1,81 @@
 """Connected components of a graph given as links between nodes ``a`` and ``b``."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridpanel.operators.joins import attach
 from gridpanel.storage.workspace import measure
 
-# A graph counted to have at most this many links is labelled by a single task.
-SMALL_GRAPH_LINKS = 500_000
+# The rows that a task works on at once.
+CHUNK_ROWS = 200_000
 
 
-def component_roots(links: DataFrame, small_graph_links: int = SMALL_GRAPH_LINKS) -> DataFrame:
+def component_roots(links: DataFrame) -> DataFrame:
     """One row per ``node`` that is connected to a smaller one, with the smallest of its component as ``root``.
 
-    Large graphs are reshaped by alternating large-star and small-star steps (Kiveris and others, 2014) until
-    every component is a star. That takes a number of passes logarithmic in the component size, and no
-    node's neighbours are ever gathered in one place.
+    Large-star and small-star steps (Kiveris and others, 2014) alternate until every component is a star. That takes
+    a number of passes logarithmic in the component size, and no node's larger neighbours are ever gathered in one
+    place. A small-star step also joins whatever else meets in its task, which saves most of the passes.
     """
-    pointing_down = links.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
-    edges, shape = _with_shape(pointing_down)
-    if shape["rows"] <= small_graph_links:
-        edges = edges.coalesce(1).mapInPandas(_label_all, edges.schema)
-    else:
-        previous = None
-        while shape != previous:
-            previous = shape
-            edges, shape = _with_shape(_small_star(_with_shape(_large_star(edges))[0]))
+    edges, shape = _small_star(links.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b"))
+    previous = None
+    while shape["rows"] and shape != previous:
+        previous = shape
+        edges, shape = _small_star(_large_star(edges))
     return edges.selectExpr("a AS node", "b AS root")
 
 
-def _with_shape(edges: DataFrame) -> tuple[DataFrame, dict]:
-    """The edges, materialized, with a count and checksum that tell whether a pass changed them."""
-    return measure(edges.distinct(), checksum=F.bit_xor(F.xxhash64("a", "b")))
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest of the node and its neighbours."""
     smallest = edges.groupBy(F.col("a").alias("b")).agg(F.min("b").alias("smallest"))
     return attach(edges, smallest, ["b"]).selectExpr("a", "coalesce(smallest, b) AS b")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link each node and its smaller neighbours to the smallest of these."""
-    smallest = edges.groupBy("a").agg(F.min("b").alias("smallest"))
-    return attach(edges, smallest, ["a"]).selectExpr("IF(b = smallest, a, b) AS a", "smallest AS b")
+def _small_star(edges: DataFrame) -> tuple[DataFrame, dict]:
+    """Link each node and its smaller neighbours to the smallest node that they reach within their task.
 
-
-def _label_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    if parts := list(batches):
-        edges = pd.concat(parts)
-        numbers, nodes = pd.factorize(pd.concat([edges["a"], edges["b"]]), sort=True)
-        roots = join_labels(np.arange(len(nodes)), numbers[: len(edges)], numbers[len(edges) :])
-        yield pd.DataFrame({"a": nodes, "b": nodes[roots]})[roots != np.arange(len(nodes))]
+    Each task first reduces its own links to one per node, so a node with very many is no hot key. The result is
+    materialized, with a count and checksum that tell whether a pass changed it.
+    """
+    reduced = edges.mapInArrow(lambda batches: map(_stars, batches), edges.schema)
+    by_node = reduced.repartition("a").sortWithinPartitions("a")
+    stars = by_node.mapInArrow(lambda batches: map(_stars, whole_groups(batches, "a")), edges.schema)
+    return measure(stars, checksum=F.sum(F.xxhash64("a", "b").cast("decimal(38, 0)")))
+
+
+def _stars(edges: pa.Table | pa.RecordBatch) -> pa.RecordBatch:
+    ends = np.concatenate([edges[end].to_numpy(zero_copy_only=False) for end in "ab"])
+    numbers, nodes = pd.factorize(ends, sort=True)
+    roots = join_labels(np.arange(len(nodes)), numbers[: len(edges)], numbers[len(edges) :])
+    linked = roots != np.arange(len(nodes))
+    return pa.record_batch([nodes[linked], nodes[roots[linked]]], edges.schema)
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Within a task: batches sorted by ``key``, regrouped into chunks of about ``CHUNK_ROWS`` that split no key."""
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        count += len(batch)
+        if count >= CHUNK_ROWS:
+            rows = pa.Table.from_batches(held)
+            if last_group := pc.index(rows[key], rows[key][-1]).as_py():
+                yield rows[:last_group]
+                held, count = rows[last_group:].to_batches(), count - last_group
+    if count:
+        yield pa.Table.from_batches(held)
 
 
 def join_labels(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Within a task: the smallest node connected to each node, once the links ``a`` to ``b`` are added."""
-    roots = roots.copy()
     while (apart := roots[a] != roots[b]).any():
-        a, b = roots[a[apart]], roots[b[apart]]
+        a, b, roots = roots[a[apart]], roots[b[apart]], roots.copy()
         np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
         while (roots != roots[roots]).any():
             roots = roots[roots]

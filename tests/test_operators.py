@@ -41,8 +41,9 @@ def test_running_aggregates_equal_those_of_a_plain_window(spark, configure, larg
     assert (blocks_of_hot_key > 2) == (largest_whole_group == 50)
 
 
-@pytest.mark.parametrize("small_graph_links", [0, 1000])
-def test_components_of_a_chain_a_star_and_random_links(spark, small_graph_links):
+@pytest.mark.parametrize("in_one_task", ["true", "false"])
+def test_components_of_a_chain_a_star_and_random_links(spark, configure, in_one_task):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": in_one_task})
     chance = random.Random(2)
     chain = chance.sample(range(40), 40)
     links = [*zip(chain, chain[1:]), *((130, leaf) for leaf in range(100, 160)), (500, 500), (130, 101)]
@@ -50,7 +51,7 @@ def test_components_of_a_chain_a_star_and_random_links(spark, small_graph_links)
     component = {node: {node} for link in links for node in link}
     for a, b in links:
         component |= dict.fromkeys(joined := component[a] | component[b], joined)
-    roots = component_roots(spark.createDataFrame(links, "a int, b int"), small_graph_links)
+    roots = component_roots(spark.createDataFrame(links, "a int, b int"))
     assert rows_of(roots) == sorted((node, min(nodes)) for node, nodes in component.items() if node != min(nodes))
 
 
