@@ -76,6 +76,8 @@ def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
     cut = np.zeros(len(data) + 1, bool)
     cut[:-2] = among(b" \n")[:-1] & among(_WORD_OPENERS)[1:]
+    # No word follows the last byte of a text.
+    cut[bounds - 1] = False
     cut[1:-1] |= among(_LETTERS)[:-1] & among(b".,;:!?")[1:]
     cut[bounds] = True
     cuts = np.flatnonzero(cut)
