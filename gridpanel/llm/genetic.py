@@ -58,7 +58,7 @@ class Island:
         removed = np.zeros(len(loads), bool)
         removed[receiver[injected]] = removed[receiver[drawn[:mutations]]] = True
         child = np.where(injected, donor + len(loads), np.where(removed[receiver], _UNPLACED, receiver))
-        self._trade_up(child)
+        self._trade_up(child, ~injected)
         return self._best_fit(child, self._random.choice([0, 0.1]))
 
     def emptiest_first(self, packing: np.ndarray) -> np.ndarray:
@@ -68,11 +68,11 @@ class Island:
     def _loads(self, packing: np.ndarray) -> np.ndarray:
         return np.bincount(packing + 1, self._lengths)[1:].astype(np.int64)
 
-    def _trade_up(self, packing: np.ndarray) -> None:
+    def _trade_up(self, packing: np.ndarray, movable: np.ndarray) -> None:
         """Let displaced items take the place of shorter ones, which fills bins and frees items that fit easily."""
         lengths, room = self._lengths, np.append(self._capacity - self._loads(packing), 0)
         displaced = np.flatnonzero(packing == _UNPLACED)
-        holders = np.flatnonzero(room[packing] > 0)
+        holders = np.flatnonzero(movable & (room[packing] > 0))
         bins = packing[holders]
         for item in displaced[np.argsort(-lengths[displaced], kind="stable")]:
             gains = lengths[item] - lengths[holders]
