@@ -2,7 +2,8 @@
 
 In clean text of n words, about K * n * exp(-decay * s) segments reach a score of s (Karlin and Altschul, 1990).
 Both constants are fitted to clean training texts. A passage is significant if fewer than one as good is expected,
-and a document's evidence is the sum of -ln of those expectations. A logistic curve turns it into a probability.
+and a document's evidence is the sum of -ln of those expectations. Passages of equal score count once, since a repeat
+is no new evidence. A logistic curve turns the evidence into a probability.
 """
 
 import math
@@ -58,7 +59,7 @@ class ToxicityModel:
         unseen = materialize(_unseen_segments(examples, shared, base_rate))
         decay, log_k = _fit_tail(unseen.where("toxic = 0"))
         surprise = f"greatest({decay}D * score - {log_k}D - ln(words), 0D)"
-        evidence = F.expr(f"aggregate(scores, 0D, (total, score) -> total + {surprise})")
+        evidence = F.expr(f"aggregate(array_distinct(scores), 0D, (total, score) -> total + {surprise})")
         # Rounded, a logarithm takes a few thousand values at most.
         levels = unseen.groupBy(F.round(F.log1p(evidence), 2), "toxic").agg(F.sum("weight")).collect()
         return cls(shared, base_rate, decay, log_k, *_fit_curve(np.array(sorted(levels)).reshape(-1, 3)))
@@ -75,11 +76,12 @@ class ToxicityModel:
         segments = maximal_segments(WordOdds(self.counts.value, self.base_rate).scores(words), words.bounds)
         text = words.text_of[segments[:, 0]]
         surprises = self.decay * UNIT * segments[:, 2] - self.log_k - np.log(words.counts[text])
-        evidence, passages = np.zeros(len(texts)), [[] for _ in range(len(texts))]
+        distinct, passages = [set() for _ in range(len(texts))], [[] for _ in range(len(texts))]
         for at in np.flatnonzero(surprises > 0).tolist():
             first, last, score = segments[at].tolist()
-            evidence[text[at]] += surprises[at]
+            distinct[text[at]].add(surprises[at])
             passages[text[at]].append((*words.characters(first, last), UNIT * score, math.exp(-surprises[at])))
+        evidence = pa.array(map(math.fsum, distinct), pa.float64())
         return pa.StructArray.from_arrays([evidence, pa.array(passages, pa.list_(_PASSAGE))], ["evidence", "passages"])
 
 

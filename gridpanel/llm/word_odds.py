@@ -1,23 +1,27 @@
 """Log-odds that a word comes from a toxic text, under a chain of Dirichlet priors.
 
 A word's prior is the rate of the other words with its stem, whose prior is that of a shorter stem, and so on up to
-the rate of all words. Rare inflections so inherit what is known of their relatives.
+the rate of all words. Rare inflections so inherit what is known of their relatives. Each prior is a mixture of two
+Dirichlet distributions (Sjolander and others, 1996): nearly every word keeps close to its parent's rate, so chance
+counts hardly move it, while a few are exceptions whose own counts decide.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from numpy.typing import ArrayLike
 
 from gridpanel.llm.words import Words
 
 # Words and stems are counted in this many hashed cells, which fixes the model at 32 MB.
 CELLS = 1 << 22
 STEM_BYTES = (4, 5)
-# The weight of each prior, in texts.
-PRIOR_TEXTS = 8.0
+# The weight in texts of the prior around the parent's rate, and the share of words that follow Jeffreys' instead.
+PRIOR_TEXTS = 128.0
+EXCEPTIONS = 0.003
 # Taken from every word's log-odds, so that ordinary text drifts downwards even in a language that is often toxic.
-WORD_COST = 0.5
+WORD_COST = 1.0
 # Scores are whole multiples of this many nats, so that sums are exact.
 UNIT = 0.001
 
@@ -70,9 +74,26 @@ class WordOdds:
 
     def _log_odds(self, counts: np.ndarray) -> np.ndarray:
         rate = self.base_rate
-        beside_the_next_level = np.maximum(-np.diff(counts, axis=1, append=0), 0)
+        beside_the_next_level = np.maximum(-np.diff(counts.astype(float), axis=1, append=0), 0)
         for clean, toxic in beside_the_next_level.swapaxes(0, 1):
-            rate = (toxic + PRIOR_TEXTS * rate) / (clean + toxic + PRIOR_TEXTS)
-        rate = np.clip(rate, 1e-9, 1 - 1e-9)
+            ordinary, ordinary_fit = _posterior(clean, toxic, rate, PRIOR_TEXTS)
+            exception, exception_fit = _posterior(clean, toxic, 0.5, 1.0)
+            is_exception = (1 + np.tanh((np.log(EXCEPTIONS) + exception_fit - ordinary_fit) / 2)) / 2
+            rate = np.clip(ordinary + is_exception * (exception - ordinary), 1e-9, 1 - 1e-9)
         odds = np.log(rate / (1 - rate) * (1 - self.base_rate) / self.base_rate)
         return np.rint((odds - WORD_COST) / UNIT).astype(np.int64)
+
+
+def _posterior(clean: np.ndarray, toxic: np.ndarray, mean: ArrayLike, weight: float) -> tuple[np.ndarray, np.ndarray]:
+    """Under a Dirichlet prior: the expected toxic rate given the counts, and the log-likelihood of those counts."""
+    a, b = weight * mean, weight * (1 - mean)
+    return (a + toxic) / (weight + clean + toxic), _log_beta(a + toxic, b + clean) - _log_beta(a, b)
+
+
+def _log_beta(a: ArrayLike, b: ArrayLike) -> np.ndarray:
+    """The logarithm of the beta function, up to a constant, by Stirling's series two steps further up."""
+
+    def log_gamma(x: ArrayLike) -> np.ndarray:
+        return (x + 1.5) * np.log(x + 2) + 1 / (12 * (x + 2)) - np.log(x * (x + 1))
+
+    return log_gamma(a) + log_gamma(b) - log_gamma(a + b)
