@@ -4,7 +4,7 @@ Two states' similarity is the correlation of their month-on-month price moves ov
 """
 
 import math
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gridpanel.functions.dates import months_around, with_month_number
 from gridpanel.operators.components import component_roots, join_labels
-from gridpanel.operators.joins import attach
+from gridpanel.operators.joins import attach, union_all
 from gridpanel.operators.series_tiles import (
     TILE_SIDE,
     Cells,
@@ -29,12 +29,9 @@ FEWEST_COMMON_MONTHS = 12
 PEERS = 5
 LINK_SIMILARITY = 0.8
 
-# Up to this many states, searching all of them for peers costs less than sorting them into cells.
-EXHAUSTIVE_STATES = 32_768
-# Beyond that, the search goes deep enough to find this share of the true peers of this many sampled states.
-PEER_RECALL = 0.93
+PEER_RECALL = 0.95
 SAMPLED_STATES = 500
-CELLS_PER_TILE = 4
+MOST_CELLS = 32_768
 
 _COMPARABLE = f"size(times) >= {FEWEST_COMMON_MONTHS} AND array_min(values) < array_max(values)"
 
@@ -55,29 +52,38 @@ def nearest_peers(
     panel: DataFrame,
     peers: int = PEERS,
     recall: float = PEER_RECALL,
-    exhaustive_states: int = EXHAUSTIVE_STATES,
+    sampled_states: int = SAMPLED_STATES,
+    most_cells: int = MOST_CELLS,
     tile_side: int = TILE_SIDE,
 ) -> DataFrame:
-    """Each state's most similar others.
+    """Each state's most similar others, searched among the cells of like states that are nearest to it.
 
-    Beyond ``exhaustive_states``, states are sorted into cells of like ones and each searches only its nearest
-    cells: as many as it takes a sample of states to find the share ``recall`` of their true peers. A state that
-    finds too few peers that way searches all states after all.
+    There are as many cells as the square root of the number of states, up to ``most_cells``, which bounds the centres
+    that every task holds; beyond it cells just grow. A state searches as many cells as it takes ``sampled_states``
+    to find the share ``recall`` of their true peers, and ever more of them for as long as it has too few peers.
     """
-    search = partial(_best_candidates, peers=peers, tile_side=tile_side)
     series, size = measure(price_moves(panel).where(_COMPARABLE))
-    everyone = in_one_cell(series)
-    if size["rows"] <= exhaustive_states:
-        return search(everyone, everyone)
-
-    cells = Cells(series, math.ceil(CELLS_PER_TILE * size["rows"] / tile_side))
-    homes = materialize(series.withColumn("cell", cells.nearest(1)[0]))
-    sample = materialize(everyone.orderBy(F.hash("name"), "name").limit(SAMPLED_STATES))
-    depth = _cells_to_search(search(sample, everyone), sample, homes, cells, recall)
-    found = materialize(search(series.withColumn("cell", F.explode_outer(cells.nearest(depth))), homes))
-    satisfied = found.where(F.col("peer_rank") == peers).select("state")
-    wanting = everyone.join(satisfied.withColumnRenamed("state", "name"), "name", "left_anti")
-    return found.join(satisfied, "state", "left_semi").unionByName(search(wanting, everyone))
+    if not size["rows"]:
+        return _best_candidates(in_one_cell(series), in_one_cell(series), peers, tile_side)
+
+    # Longer series make better centres, so they are likelier to be drawn.
+    lot = F.expr("(xxhash64(name) / pow(2, 64) + 0.5) / pow(size(times), 2)")
+    cells = Cells(series.orderBy(lot, "name").limit(min(math.isqrt(size["rows"]), most_cells)).toArrow().to_pandas())
+    sample = series.orderBy(F.hash("name"), "name").limit(sampled_states).toArrow().to_pandas()
+    depth = _cells_to_search(series, sample, cells, peers, recall)
+
+    seekers = materialize(series.withColumn("cells", cells.nearest(depth)))
+    homes, settled = seekers.selectExpr(*series.columns, "cells[0] AS cell"), []
+    while True:
+        probes = seekers.selectExpr(*series.columns, "explode(cells) AS cell")
+        has_enough = F.col("peer_rank") == peers
+        found, seen = measure(_best_candidates(probes, homes, peers, tile_side), satisfied=F.count_if(has_enough))
+        if depth >= cells.count or seen["satisfied"] == size["rows"]:
+            return union_all([*settled, found])
+        satisfied, depth = found.where(has_enough).select("state"), 8 * depth
+        settled.append(found.join(satisfied, "state", "left_semi"))
+        wanting = seekers.join(satisfied.withColumnRenamed("state", "name"), "name", "left_anti")
+        seekers, size = measure(wanting.withColumn("cells", cells.nearest(depth)))
 
 
 def _best_candidates(seekers: DataFrame, candidates: DataFrame, peers: int, tile_side: int) -> DataFrame:
@@ -102,12 +108,24 @@ def _best_candidates(seekers: DataFrame, candidates: DataFrame, peers: int, tile
     )
 
 
-def _cells_to_search(true_peers: DataFrame, sample: DataFrame, homes: DataFrame, cells: Cells, recall: float) -> int:
-    """How many of their nearest cells hold the share ``recall`` of the sampled states' true peers."""
-    search_orders = sample.select(F.col("name").alias("state"), cells.nearest(cells.count).alias("search_order"))
-    located = true_peers.join(homes.selectExpr("name AS peer", "cell"), "peer").join(search_orders, "state")
-    depth = located.select(F.percentile(F.expr("array_position(search_order, cell)"), recall)).first()[0]
-    return math.ceil(depth or 1)
+def _cells_to_search(series: DataFrame, sample: pd.DataFrame, cells: Cells, peers: int, recall: float) -> int:
+    """How many of their nearest cells hold the share ``recall`` of the sampled states' true peers among all series."""
+    depth_of_cell = np.argsort(cells.ranked(sample, cells.count), axis=1).astype(np.int32) + 1
+
+    def best_of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for others in batches:
+            homes = cells.ranked(others, 1)[:, 0]
+            for strip, _, scores in correlations(sample, others, FEWEST_COMMON_MONTHS):
+                depths = depth_of_cell[strip][:, homes]
+                best = np.lexsort((depths, -scores))[:, :peers]
+                row, column = np.repeat(np.arange(len(strip)), best.shape[1]), best.ravel()
+                found = {"asking": strip[row], "similarity": scores[row, column], "depth": depths[row, column]}
+                yield pd.DataFrame(found)[np.isfinite(found["similarity"])]
+
+    rank = F.row_number().over(Window.partitionBy("asking").orderBy(F.desc("similarity"), "depth"))
+    scored = series.mapInPandas(best_of_batches, "asking bigint, similarity double, depth int")
+    true_peers = scored.withColumn("rank", rank).where(F.col("rank") <= peers)
+    return math.ceil(true_peers.select(F.percentile("depth", recall)).first()[0] or 1)
 
 
 def market_regions(panel: DataFrame, threshold: float = LINK_SIMILARITY, tile_side: int = TILE_SIDE) -> DataFrame:
@@ -148,9 +166,16 @@ def market_regions(panel: DataFrame, threshold: float = LINK_SIMILARITY, tile_si
     return attach(joined, sizes, ["region"]).select("state", "region", "region_size", "links")
 
 
-def price_peers(spark: SparkSession, data_dir: str, peers: int = PEERS) -> DataFrame:
+def price_peers(
+    spark: SparkSession,
+    data_dir: str,
+    peers: int = PEERS,
+    recall: float = PEER_RECALL,
+    sampled_states: int = SAMPLED_STATES,
+    most_cells: int = MOST_CELLS,
+) -> DataFrame:
     """Each state's closest matches by month-on-month price moves, to benchmark it against."""
-    return nearest_peers(read_panel(spark, data_dir, "price"), peers)
+    return nearest_peers(read_panel(spark, data_dir, "price"), peers, recall, sampled_states, most_cells)
 
 
 def price_regions(spark: SparkSession, data_dir: str, threshold: float = LINK_SIMILARITY) -> DataFrame:

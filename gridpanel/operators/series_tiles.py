@@ -12,9 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TILE_SIDE = 2048
-# The centres of the cells are sent to every task. These two bound them to 32 MB.
-MOST_CELLS = 32_768
-MOST_CENTRE_TIMES = 256
 
 _ROWS_PER_PRODUCT = 128
 
@@ -63,24 +60,25 @@ def in_one_cell(series: DataFrame) -> DataFrame:
 
 
 class Cells:
-    """Cells of like series, around centres that are a repeatable sample of at most ``MOST_CELLS`` longer series."""
+    """Cells of like series, each around one of the given centres, over all times that the centres have."""
 
-    def __init__(self, series: DataFrame, count: int):
-        lot = F.expr("(xxhash64(name) / pow(2, 64) + 0.5) / pow(size(times), 2)")
-        sample = series.orderBy(lot, "name").limit(min(count, MOST_CELLS)).toArrow().to_pandas()
-        self.count = len(sample)
-        times, owners = _time_counts(sample)
-        self._axis = np.sort(times[np.argsort(-owners, kind="stable")[:MOST_CENTRE_TIMES]])
-        self._centres = _unit_rows(sample, self._axis)
+    def __init__(self, centres: pd.DataFrame):
+        self.count = len(centres)
+        self._axis = _time_counts(centres)[0]
+        self._centres = _unit_rows(centres, self._axis)
+
+    def ranked(self, series: pd.DataFrame, count: int) -> np.ndarray:
+        """Per series, the numbers of the ``count`` cells whose centres it most resembles, the best first."""
+        rows = _unit_rows(series, self._axis)
+        chunks = np.split(rows, range(_ROWS_PER_PRODUCT, len(rows), _ROWS_PER_PRODUCT))
+        return np.concatenate([largest_per_row((chunk @ self._centres.T).round(9), count) for chunk in chunks])
 
     def nearest(self, count: int) -> Column:
-        """The numbers of the ``count`` cells whose centres a series most resembles, the best first."""
+        """``ranked`` for the series of a table."""
 
         @F.pandas_udf("array<int>")
         def nearest_cells(times: pd.Series, values: pd.Series) -> pd.Series:
-            rows = _unit_rows(pd.DataFrame({"times": times, "values": values}), self._axis)
-            chunks = np.split(rows, range(_ROWS_PER_PRODUCT, len(rows), _ROWS_PER_PRODUCT))
-            return pd.Series([cells for chunk in chunks for cells in largest_per_row(chunk @ self._centres.T, count)])
+            return pd.Series(list(self.ranked(pd.DataFrame({"times": times, "values": values}), count)))
 
         return nearest_cells("times", "values")
 
@@ -141,4 +139,4 @@ def _dense(series: pd.DataFrame, axis: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def _unit_rows(series: pd.DataFrame, axis: np.ndarray) -> np.ndarray:
     dense = _dense(series, axis)[0]
-    return (dense / np.maximum(np.linalg.norm(dense, axis=1, keepdims=True), 1)).astype(np.float32)
+    return dense / np.maximum(np.linalg.norm(dense, axis=1, keepdims=True), 1)

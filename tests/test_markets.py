@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from gridpanel.analytics.markets import market_regions, nearest_peers
+from gridpanel.analytics.markets import market_regions, nearest_peers, price_peers
 from gridpanel.plans.summary import read_panel
 from gridpanel.storage.workspace import materialize
 from tests.comparison import rows_of
@@ -22,22 +22,28 @@ def similarities(panel):
     return scores.mask(np.eye(len(scores), dtype=bool))
 
 
-def test_searching_all_states_in_small_tiles_finds_the_best_peers(panel, similarities):
-    found = nearest_peers(panel, tile_side=90).toPandas().sort_values("peer_rank")
+def test_a_search_for_full_recall_in_small_tiles_finds_the_best_peers(panel, similarities):
+    found = nearest_peers(panel, recall=1, tile_side=90).toPandas().sort_values("peer_rank")
     assert set(found.state) == set(similarities.dropna(how="all").index)
     for state, peers in found.groupby("state"):
         assert peers.similarity.to_list() == pytest.approx(similarities[state].nlargest(5).to_list())
         assert peers.similarity.to_list() == pytest.approx(similarities[state][peers.peer].to_list())
 
 
-def test_searching_only_near_cells_finds_nearly_the_best_peers(panel, similarities):
-    found = nearest_peers(panel, exhaustive_states=0, tile_side=90).toPandas()
+def test_searching_only_near_cells_finds_nearly_the_best_peers(spark, samples, similarities):
+    found = price_peers(spark, str(samples / "sf0.1")).toPandas()
     assert found.groupby("state").peer.nunique().to_dict() == dict.fromkeys(similarities.dropna(how="all").index, 5)
     assert found.similarity.to_list() == pytest.approx([similarities[a][b] for a, b in zip(found.state, found.peer)])
     fifth_best = similarities.apply(lambda scores: scores.nlargest(5).min())
     assert (found.similarity >= found.state.map(fifth_best) - 0.02).mean() >= 0.9
 
 
+def test_states_with_too_few_peers_nearby_search_further(panel, similarities):
+    found = nearest_peers(panel, peers=30, recall=0, sampled_states=20).toPandas()
+    comparable = similarities.count()
+    assert found.groupby("state").size().to_dict() == comparable[comparable > 0].clip(upper=30).to_dict()
+
+
 @pytest.mark.parametrize(("threshold", "tile_side"), [(0.8, 90), (0.95, 1000)])
 def test_regions_hold_exactly_the_states_that_links_connect(panel, similarities, threshold, tile_side):
     linked = (similarities >= threshold).to_numpy()
