@@ -1,6 +1,6 @@
 """Each state's prices over time: changes, seasons, trends and spikes."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridpanel.functions.dates import months_around, with_month_number
@@ -62,7 +62,7 @@ def yearly_slopes(panel: DataFrame) -> DataFrame:
         .groupBy("state")
         .agg(
             F.count("*").alias("months"),
-            F.regr_slope("hundredths", "month_number").alias("slope"),
+            F.try_divide(_comoment("hundredths"), _comoment("month_number")).alias("slope"),
             F.expr("sort_array(collect_list(struct(month_number, hundredths))) AS points"),
         )
     )
@@ -75,6 +75,12 @@ def yearly_slopes(panel: DataFrame) -> DataFrame:
     )
 
 
+def _comoment(value: str) -> Column:
+    """The covariance of a whole number with time, times the count squared. Exact sums give a constant exactly 0."""
+    exact = f"cast({value} AS decimal(12,0))"
+    return F.expr(f"double(count(*) * sum({exact} * month_number) - sum({exact}) * sum(month_number))")
+
+
 def spikes(panel: DataFrame, factor: float = SPIKE_FACTOR) -> DataFrame:
     """The panel rows whose price is at least ``factor`` times the median of the surrounding months."""
     earlier = F.collect_list("price").over(months_around(-SPIKE_REACH, -1))

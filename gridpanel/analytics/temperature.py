@@ -40,11 +40,11 @@ def monthly_degree_days(daily: DataFrame, base_f: float = COMFORT_F) -> DataFram
     )
 
 
-def degree_day_slopes(months: DataFrame, measure: str) -> DataFrame:
+def degree_day_slopes(months: DataFrame, measure: str, fewest_months: int = FEWEST_FITTED_MONTHS) -> DataFrame:
     """Per state, the least-squares fit of a measure on the month's heating and cooling degrees per day.
 
-    ``base_level`` is the fit for a month at the base temperature. The fit is null where a state's months cannot
-    tell heating from cooling, such as where it never needs one of them.
+    ``base_level`` is the fit for a month at the base temperature. The fit is null where a state has fewer than
+    ``fewest_months``, or where they cannot tell heating from cooling, such as where it never needs one of them.
     """
     points = months.where(f"{measure} IS NOT NULL").selectExpr(
         "state",
@@ -57,8 +57,8 @@ def degree_day_slopes(months: DataFrame, measure: str) -> DataFrame:
         *(F.avg(name).alias(name) for name in ("y", "h", "c")),
         *(F.covar_pop(*pair).alias(pair) for pair in ("hh", "cc", "hc", "hy", "cy")),
     )
-    determinant = "IF(hh * cc - hc * hc > 1e-9 * hh * cc, hh * cc - hc * hc, NULL)"
-    return moments.where(F.col("months") >= FEWEST_FITTED_MONTHS).selectExpr(
+    determinant = f"IF(months >= {int(fewest_months)} AND hh * cc - hc * hc > 1e-9 * hh * cc, hh * cc - hc * hc, NULL)"
+    return moments.selectExpr(
         "state",
         "months",
         f"(hy * cc - cy * hc) / {determinant} AS per_heating_degree",
@@ -153,9 +153,14 @@ def degree_days(spark: SparkSession, data_dir: str, base_f: float = COMFORT_F) -
     return monthly_degree_days(read_daily_temperatures(spark, data_dir), base_f).join(panel, list(MONTH_KEY), "left")
 
 
-def gas_weather_sensitivity(spark: SparkSession, data_dir: str, base_f: float = COMFORT_F) -> DataFrame:
-    """How much more gas generation each state needs per degree of cold, and per degree of heat."""
-    return degree_day_slopes(degree_days(spark, data_dir, base_f), "generation_natural_gas")
+def gas_weather_sensitivity(
+    spark: SparkSession, data_dir: str, base_f: float = COMFORT_F, fewest_months: int = FEWEST_FITTED_MONTHS
+) -> DataFrame:
+    """How much more gas generation each state needs per degree of cold, and per degree of heat.
+
+    A state with fewer than ``fewest_months`` of both gas and temperatures keeps its row, with a null fit.
+    """
+    return degree_day_slopes(degree_days(spark, data_dir, base_f), "generation_natural_gas", fewest_months)
 
 
 def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,29 +1,24 @@
 """The median of the slopes between the points of a series (the Theil-Sen estimator)."""
 
-from bisect import bisect_left
-from fractions import Fraction
+from collections.abc import Iterator
+from itertools import cycle
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A series of up to this many points, forty years of months, has its slopes computed as one small array.
-SHORT_SERIES = 480
+# The most slopes that are held at once.
+BLOCK_SLOPES = 1_000_000
 
 
-def median_slope(times: str, values: str, short_series: int = SHORT_SERIES) -> Column:
+def median_slope(times: str, values: str, block_slopes: int = BLOCK_SLOPES) -> Column:
     """The exact median slope of a series held in two arrays of whole numbers, with strictly rising times."""
 
     def of_series(t: np.ndarray, y: np.ndarray) -> float | None:
         pairs = len(t) * (len(t) - 1) // 2
-        if not pairs:
-            return None
-        if len(t) > short_series:
-            middle = {(pairs + 1) // 2, pairs // 2 + 1}
-            return float(sum(_slope_of_rank(t.tolist(), y.tolist(), rank) for rank in middle) / len(middle))
-        earlier, later = np.triu_indices(len(t), 1)
-        return float(np.median((y[later] - y[earlier]) / (t[later] - t[earlier])))
+        middle = {(pairs - 1) // 2, pairs // 2}
+        return sum(_slope_of_rank(t, y, rank, block_slopes) for rank in middle) / len(middle) if pairs else None
 
     @F.pandas_udf("double")
     def median_slopes(all_times: pd.Series, all_values: pd.Series) -> pd.Series:
@@ -32,30 +27,30 @@ def median_slope(times: str, values: str, short_series: int = SHORT_SERIES) -> C
     return median_slopes(times, values)
 
 
-def _slope_of_rank(times: list[int], values: list[int], rank: int) -> Fraction:
-    """Find a slope by bisection, without listing any.
+def _slope_of_rank(times: np.ndarray, values: np.ndarray, rank: int, block_slopes: int) -> float:
+    """Select a slope by narrowing a range around it, going over the slopes block by block.
 
-    Slopes are fractions with a denominator of at most the time span, so a fine enough grid tells them apart.
+    Each block proposes its own slope at the wanted quantile, which is usually right or close. Every other round it
+    proposes its median, which is sure to rule out a quarter of the range.
     """
-    span, height = times[-1] - times[0], max(values) - min(values)
-    grid = 2 * span * span
-    low, high = -height * grid, height * grid
-    while low < high:
-        trial = (low + high) // 2
-        # A pair's slope is at most the trial's exactly if removing that slope leaves the later point no higher.
-        levelled = [value * grid - trial * time for time, value in zip(times, values)]
-        if _pairs_not_rising(levelled) >= rank:
-            high = trial
+    low, high, remaining = -np.inf, np.inf, len(times) * (len(times) - 1) // 2
+
+    def blocks() -> Iterator[np.ndarray]:
+        step = max(1, block_slopes // len(times))
+        for start in range(0, len(times), step):
+            spans, rises = times - times[start : start + step, None], values - values[start : start + step, None]
+            slopes = rises[spans > 0] / spans[spans > 0]
+            if len(within := slopes[(low < slopes) & (slopes < high)]):
+                yield within
+
+    for aimed in cycle((True, False)):
+        place = rank if aimed else remaining // 2
+        offers = sorted((np.sort(block)[place * len(block) // remaining], len(block)) for block in blocks())
+        pivot, _ = offers[np.searchsorted(np.cumsum([size for _, size in offers]), remaining / 2)]
+        below, up_to = np.sum([((block < pivot).sum(), (block <= pivot).sum()) for block in blocks()], axis=0)
+        if rank < below:
+            high, remaining = pivot, below
+        elif rank >= up_to:
+            low, rank, remaining = pivot, rank - up_to, remaining - up_to
         else:
-            low = trial + 1
-    return Fraction(low, grid).limit_denominator(span)
-
-
-def _pairs_not_rising(values: list[int]) -> int:
-    seen: list[int] = []
-    count = 0
-    for value in values:
-        place = bisect_left(seen, value)
-        count += len(seen) - place
-        seen.insert(place, value)
-    return count
+            return float(pivot)

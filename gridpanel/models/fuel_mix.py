@@ -15,7 +15,6 @@ from gridpanel.schemas import FUELS, GENERATION_MEASURES
 from gridpanel.storage.tables import Warehouse
 from gridpanel.storage.workspace import few_rows, materialize
 
-MOST_STEPS = 25
 # The search ends with a step that takes less than this share off the squared distances.
 LEAST_GAIN = 0.01
 
@@ -46,7 +45,7 @@ def cluster_mixes(mixes: DataFrame, clusters: int = 6) -> tuple[DataFrame, DataF
         centres.append(mixes.select(farthest).first()[0])
 
     scatter = float("inf")
-    for _ in range(MOST_STEPS):
+    while True:
         distances = _distances(centres)
         nearest = F.array_position(distances, F.array_min(distances))
         groups = _groups(mixes, nearest)

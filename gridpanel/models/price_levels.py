@@ -17,11 +17,8 @@ from gridpanel.plans.summary import read_panel
 from gridpanel.schemas import MONTH_KEY
 from gridpanel.storage.workspace import few_rows, materialize
 
-# Up to this many distinct months, the equations are held as a matrix and solved in one go.
-MATRIX_MONTHS = 1200
 
-
-def decompose_prices(panel: DataFrame, matrix_months: int = MATRIX_MONTHS) -> DataFrame:
+def decompose_prices(panel: DataFrame) -> DataFrame:
     """Add ``month_level`` and ``fitted_price``. Offsets average 0 over each set of states that share months."""
     state = Window.partitionBy("state")
     rows = materialize(
@@ -48,7 +45,7 @@ def decompose_prices(panel: DataFrame, matrix_months: int = MATRIX_MONTHS) -> Da
         .to_pandas()
     )
     sets = _connected_sets(months)
-    levels = _solve_directly(rows, months, sets) if len(months) <= matrix_months else _solve_iteratively(rows, months)
+    levels = _solve(months, sets, _shared_weights(rows))
     offset_sums = np.bincount(sets, months.weighted_mean - months.weight * levels)
     levels = levels + offset_sums[sets] / np.bincount(sets, months.weight)[sets]
     fitted = F.col("month_level") + F.col("state_mean") - F.avg("month_level").over(state)
@@ -67,52 +64,50 @@ def _with_levels(rows: DataFrame, months: pd.DataFrame, levels: np.ndarray) -> D
     return rows.join(F.broadcast(per_month), "month_number")
 
 
-def _solve_directly(rows: DataFrame, months: pd.DataFrame, sets: np.ndarray) -> np.ndarray:
-    numbers = months.month_number.to_numpy()
+def _shared_weights(rows: DataFrame) -> pd.DataFrame:
+    """For each two months that some state has both of, the sum over such states of one over their months."""
 
-    def shared_weight(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((len(numbers), len(numbers)))
+    def of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             own = batch["months"].reset_index(drop=True).explode()
+            numbers, places = np.unique(own.to_numpy(np.int64), return_inverse=True)
             present = np.zeros((len(batch), len(numbers)))
-            present[own.index, np.searchsorted(numbers, own.to_numpy(np.int64))] = 1
-            total += present.T @ (present / present.sum(axis=1, keepdims=True))
-        cells = np.flatnonzero(total)
-        yield pd.DataFrame({"cell": cells, "weight": total.flat[cells]})
+            present[own.index, places] = 1
+            total = present.T @ (present / present.sum(axis=1, keepdims=True))
+            one, other = np.nonzero(total)
+            yield pd.DataFrame({"one": numbers[one], "other": numbers[other], "weight": total[one, other]})
 
-    shared = (
+    return (
         rows.groupBy("state")
         .agg(F.collect_list("month_number").alias("months"))
-        .mapInPandas(shared_weight, "cell bigint, weight double")
-        .groupBy("cell")
+        .mapInPandas(of_batches, "one bigint, other bigint, weight double")
+        .groupBy("one", "other")
         .agg(F.sum("weight").alias("weight"))
         .toArrow()
+        .to_pandas()
     )
-    equations = np.diag(months.states.to_numpy(float))
-    equations.flat[shared["cell"].to_numpy()] -= shared["weight"].to_numpy()
-    # Levels are fixed only up to a constant per set; requiring that they add up to 0 picks one solution.
-    return np.linalg.solve(equations + (sets[:, None] == sets), months.excess.to_numpy())
-
 
-def _solve_iteratively(rows: DataFrame, months: pd.DataFrame) -> np.ndarray:
-    """Preconditioned conjugate gradients, with one Spark job per step in place of the matrix."""
 
-    def apply_equations(levels: np.ndarray) -> np.ndarray:
-        centred = F.col("month_level") - F.avg("month_level").over(Window.partitionBy("state"))
-        sums = _with_levels(rows, months, levels).withColumn("centred", centred).groupBy("month_number").sum("centred")
-        return sums.toArrow().sort_by("month_number")[1].to_numpy()
+def _solve(months: pd.DataFrame, sets: np.ndarray, shared: pd.DataFrame) -> np.ndarray:
+    """Solve the months' equations by preconditioned conjugate gradients.
 
+    They fix the levels only up to a constant per set; requiring that a set's levels add up to 0 picks one solution.
+    """
+    one, other = (np.searchsorted(months.month_number, shared[side]) for side in ("one", "other"))
     states, residual = months.states.to_numpy(), months.excess.to_numpy()
     levels, heading = np.zeros(len(months)), residual / states
     size = residual @ heading
-    small_enough = 1e-22 * max(size, 1)
-    while size > small_enough:
-        effect = apply_equations(heading)
+    small_enough = 1e-26 * max(size, 1)
+    # Without rounding errors, one step per month would do.
+    for _ in range(10 * len(months) + 1):
+        if size <= small_enough:
+            return levels
+        effect = states * heading - np.bincount(one, shared.weight * heading[other]) + np.bincount(sets, heading)[sets]
         stride = size / (heading @ effect)
         levels, residual = levels + stride * heading, residual - stride * effect
         size, previous = residual @ (residual / states), size
         heading = residual / states + size / previous * heading
-    return levels
+    raise ArithmeticError("The monthly price levels do not converge.")
 
 
 def price_level_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:

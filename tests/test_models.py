@@ -165,12 +165,11 @@ def test_least_squares_copes_with_constant_and_dependent_features(spark):
     assert rows.select(F.max(F.abs(model.predict() - F.col("label")))).first()[0] < 1e-9
 
 
-@pytest.mark.parametrize("matrix_months", [0, 100])
-def test_price_levels_are_the_least_squares_fit_in_each_connected_set(spark, inputs, matrix_months):
+def test_price_levels_are_the_least_squares_fit_in_each_connected_set(spark, inputs):
     months = {"A": (1, 2, 3), "B": (2, 3, 4), "C": (4, 5), "D": (3,), "X": (8, 9), "Y": (8, 9), "Z": (12,)}
     cells = [(state, month) for state in months for month in months[state]]
     raw = [price(state, f"2023-{month:02d}", str(ord(state) * month % 11 - 2)) for state, month in cells]
-    rows = as_pandas(decompose_prices(read_panel(spark, inputs(raw_prices=raw), "price"), matrix_months))
+    rows = as_pandas(decompose_prices(read_panel(spark, inputs(raw_prices=raw), "price")))
     design = pd.get_dummies(rows[["state", "month"]].astype(str)).to_numpy(float)
     np.testing.assert_allclose(rows.fitted_price, design @ np.linalg.lstsq(design, rows.price)[0], atol=1e-9)
     offsets = (rows.fitted_price - rows.month_level).groupby(rows.state).mean()
@@ -223,15 +222,17 @@ def test_gas_sensitivity_recovers_an_exact_rule_but_not_where_it_is_never_hot(sp
         pytest.approx(("A", 12, 2, 3, 100)),
         ("B", 12, None, None, None),
     ]
+    too_short = rows_of(gas_weather_sensitivity(spark, data_dir, fewest_months=13))
+    assert too_short == [(state, 12, None, None, None) for state in "AB"]
 
 
 def test_gas_sensitivity_is_each_states_least_squares_fit(spark, samples):
     data_dir = str(samples / "sf0.01")
     months = as_pandas(degree_days(spark, data_dir).where("generation_natural_gas IS NOT NULL")).groupby("state")
     fits = as_pandas(gas_weather_sensitivity(spark, data_dir)).set_index("state")
-    assert fits.months.to_dict() == {state: len(own) for state, own in months if len(own) >= 12}
+    assert fits.months.to_dict() == {state: len(own) for state, own in months}
     for state, fit in fits.drop(columns="months").iterrows():
         own = months.get_group(state)
         degrees = own[["heating_degree_days", "cooling_degree_days", "days"]].div(own.days, axis=0)
         weights, _, rank, _ = np.linalg.lstsq(degrees, own.generation_natural_gas)
-        np.testing.assert_allclose(fit, weights if rank == 3 else np.nan, rtol=1e-7)
+        np.testing.assert_allclose(fit, weights if rank == 3 and len(own) >= 12 else np.nan, rtol=1e-7)

@@ -55,14 +55,15 @@ def test_components_of_a_chain_a_star_and_random_links(spark, configure, in_one_
     assert rows_of(roots) == sorted((node, min(nodes)) for node, nodes in component.items() if node != min(nodes))
 
 
-def test_median_slopes_equal_the_median_over_all_pairs(spark):
+@pytest.mark.parametrize("block_slopes", [100, 10**6])
+def test_median_slopes_equal_the_median_over_all_pairs(spark, block_slopes):
     chance = random.Random(4)
     series = [([3], [7]), ([1, 5], [2, 2]), ([1, 2, 119_000], [-(10**10), 10**10, 1])]
     for length in (*range(2, 40), 600):
         times = sorted(chance.sample(range(24_000, 24_700), length))
         series.append((times, [chance.randint(-(5 ** (length % 9)), 5 ** (length % 9)) for _ in times]))
     frame = spark.createDataFrame(series, "times array<int>, values array<bigint>")
-    for times, values, slope in frame.select("*", median_slope("times", "values")).collect():
+    for times, values, slope in frame.select("*", median_slope("times", "values", block_slopes)).collect():
         slopes = [(b[1] - a[1]) / (b[0] - a[0]) for a, b in combinations(zip(times, values), 2)]
         assert slope == (pytest.approx(median(slopes), rel=1e-12, abs=0) if slopes else None)
 
