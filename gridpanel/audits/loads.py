@@ -93,29 +93,57 @@ def audit_weather_loads(pages: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def outstanding_requests(pages: DataFrame, plan: DataFrame) -> DataFrame:
-    """The pages that a plan of weather requests still lacks after all loads so far, each with its ``reason``.
+    """The pages that a plan of half-year requests still lacks after all loads so far, each with its ``reason``.
 
-    A page has ``failed`` if it landed but never well. Otherwise it is the first of a half-year that was
-    ``never_requested``, or follows a full page and so a ``truncated`` half-year.
+    Days that no landed request covers were ``never_requested``, such as the new days of the current half-year. Of
+    a landed request, a page has ``failed`` if it never landed well, and one is missing after a full page if the
+    request was ``truncated``. These keep their own days, on which their offsets depend. They are left out if
+    complete requests have covered those days since.
     """
-    window = ("station_id", "window_start")
+    asked = ("station_id", "window_start", "window_end")
     evidence = digest_weather_pages(pages).selectExpr(
-        *window,
+        *asked,
         """inline(array(
+            struct(0L AS page_offset, 'never_requested' AS reason),
             struct(page_offset, IF(reason IS NULL, 'answered', 'failed') AS reason),
             struct(IF(record_count >= page_size, try_add(page_offset, page_size), NULL) AS page_offset,
                    'truncated' AS reason)))""",
     )
-    first_pages = plan.selectExpr(*window, "0L AS page_offset", "'never_requested' AS reason")
     precedence = F.expr("array_position(array('answered', 'failed', 'never_requested', 'truncated'), reason)")
-    lacking = (
+    half_year = F.expr("year(window_start) * 2 + int(month(window_start) > 6) AS half_year")
+    landed = (
         evidence.where("page_offset IS NOT NULL")
-        .unionByName(first_pages)
-        .groupBy(*window, "page_offset")
+        .groupBy(*asked, "page_offset")
         .agg(F.min_by("reason", precedence).alias("reason"))
-        .where("reason != 'answered'")
+        .groupBy(*asked)
+        .agg(F.expr("collect_list(struct(page_offset, reason)) FILTER (WHERE reason != 'answered') AS lacking"))
+        .groupBy("station_id", half_year)
+        .agg(F.expr("collect_list(struct(window_start AS first, window_end AS last, lacking)) AS requests"))
+    )
+    covers = "day BETWEEN request.first AND request.last"
+    days = plan.select("*", half_year).join(landed, ["station_id", "half_year"], "left").selectExpr(
+        "station_id",
+        "state",
+        "coalesce(requests, array()) AS sent",
+        f"""filter(sequence(window_start, window_end),
+                   day -> NOT exists(sent, request -> size(request.lacking) = 0 AND {covers})) AS open""",
+        f"filter(open, day -> NOT exists(sent, request -> {covers})) AS unasked",
+    )
+    return days.selectExpr(
+        "station_id",
+        "state",
+        f"""inline(concat(
+            zip_with(
+                filter(unasked, (day, place) -> NOT get(unasked, place - 1) <=> day - 1),
+                filter(unasked, (day, place) -> NOT get(unasked, place + 1) <=> day + 1),
+                (first, last) -> struct(first AS window_start, last AS window_end,
+                                        0L AS page_offset, 'never_requested' AS reason)),
+            flatten(transform(
+                filter(sent, request -> exists(open, day -> {covers})),
+                request -> transform(request.lacking, page -> struct(
+                    request.first AS window_start, request.last AS window_end,
+                    page.page_offset AS page_offset, page.reason AS reason))))))""",
     )
-    return plan.join(lacking, list(window)).select(*plan.columns, "page_offset", "reason")
 
 
 def field_usage(pages: DataFrame, feed: MonthlyFeed) -> DataFrame:

@@ -13,7 +13,7 @@ from itertools import count
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -30,7 +30,7 @@ from gridpanel.schemas import (
 )
 from gridpanel.sources.client import Client, Request, Response
 from gridpanel.sources.inputs import input_path, read_input
-from gridpanel.sources.paging import LandedLoads
+from gridpanel.sources.paging import LandedLoads, digest_pages
 from gridpanel.sources.stations import FIRST_DAY, LAST_DAY, half_year_requests
 from gridpanel.sources.weather_pages import digest_weather_pages, weather_records
 from gridpanel.storage.workspace import measure
@@ -51,7 +51,7 @@ PAGES_PER_ROW_GROUP = 128
 
 
 class FeedError(RuntimeError):
-    """A load failed, or ended with fewer records than the feed said it has."""
+    """A load failed, or cannot be shown to hold each of the feed's records once."""
 
 
 @dataclass(frozen=True)
@@ -81,38 +81,49 @@ GENERATION_QUERY = MonthlyQuery(
 
 
 def fetch_monthly_feed(spark: SparkSession, client: Client, query: MonthlyQuery, landing_dir: str) -> DataFrame:
-    """Land all pages of an offset-paged feed and return their records.
+    """Land all pages of an offset-paged feed and return their records, or raise ``FeedError``.
 
     The first page's total tells which offsets to fetch side by side. If the feed has not ended by then,
-    because it reports no total or too low a one, further waves double the range until it does.
+    because it reports no total or too low a one, further waves double the range until it does. Unless an empty
+    page, or a short one that meets the total, has proved the end, one more request must come back empty.
     """
     table, load_id = query.feed.pages_table, uuid.uuid4().hex
 
     def fetch_page(wanted: dict, connection: int) -> Iterator[dict]:
-        offset = wanted["id"] * query.page_size
+        offset = wanted["id"]
         page = {"load_id": load_id, "page_offset": offset, "page_size": query.page_size}
         for attempt, response in enumerate(client.responses(query.request(client.access_key, offset), connection)):
-            yield {"page_id": wanted["id"] * client.attempts + attempt, **page, **response._asdict()}
+            yield {"page_id": offset // query.page_size * client.attempts + attempt, **page, **response._asdict()}
 
-    def land(first: int, end: int) -> DataFrame:
-        if first < end:
-            numbers = spark.range(first, end, numPartitions=min(client.connections, end - first))
-            _write_pages(_fetch_each(numbers, fetch_page, table), input_path(landing_dir, table), starts_load=not first)
-        return read_input(spark, landing_dir, table)
+    def land(offset: int, pages: int, folder: str = landing_dir) -> DataFrame:
+        if pages:
+            end = offset + pages * query.page_size
+            offsets = spark.range(offset, end, query.page_size, min(client.connections, pages))
+            _write_pages(_fetch_each(offsets, fetch_page, table), input_path(folder, table), starts_load=not offset)
+        return read_input(spark, folder, table)
 
     total = land(0, 1).selectExpr("max(try_cast(get_json_object(body, '$.response.total') AS bigint))").first()[0]
     # A guarded load ends at its total; the other needs to see a short page, which may be an empty one.
     last_offset = max((total or 0) - (1 if query.feed.guarded else 0), 0)
     first, end = 1, last_offset // query.page_size + 1
-    # Where a total ends the load, pages that start alike are taken as they come: records can really repeat.
-    feed = query.feed if total is None else replace(query.feed, stops_at_repeats=False)
-    while not _has_ended(loads := LandedLoads.of(land(first, end), feed)):
+    # Within the total, pages that start alike are taken as they come: records can really repeat.
+    feed = replace(query.feed, stops_at_repeats=False)
+    while True:
+        loads = LandedLoads.of(land(first * query.page_size, end - first), feed)
+        if (load := _checked_status(loads)).outcome != "open":
+            break
+        _require_progress(loads.pages.where(F.col("page_offset") >= (end - 2) * query.page_size), feed)
         first, end = end, 2 * end
+
+    if load.outcome != "empty_page" and not (load.records == load.total and load.records % query.page_size):
+        beyond = digest_pages(land(load.records, 1, f"{landing_dir}/past_the_end"), feed)
+        if beyond.selectExpr("max_by(IF(failure IS NULL, record_count, -1), page_id)").first()[0]:
+            raise FeedError(f"The feed of {feed.name} does not confirm that it ends after {load.records} records.")
     return loads.records()
 
 
-def _has_ended(loads: LandedLoads) -> bool:
-    """Whether a single load is complete. Raises if it has failed or fallen short."""
+def _checked_status(loads: LandedLoads) -> Row:
+    """The ``outcome``, ``records`` and ``total`` of a single load. Raises if it has failed or missed its total."""
     load = loads.verdicts.selectExpr(
         "max(outcome) AS outcome",
         "max(IF(verdict = 'failed', concat(failure, ' at offset ', page_offset), NULL)) AS failure",
@@ -121,9 +132,17 @@ def _has_ended(loads: LandedLoads) -> bool:
     ).first()
     if load.outcome == "failed":
         raise FeedError(f"The load of {loads.feed.name} failed: {load.failure}.")
-    if load.outcome != "open" and loads.feed.guarded and load.records < (load.total or 0):
-        raise FeedError(f"The load of {loads.feed.name} ended after {load.records} of {load.total} records.")
-    return load.outcome != "open"
+    if load.outcome != "open" and load.total is not None:
+        if load.records < load.total or (loads.feed.guarded and load.records > load.total):
+            raise FeedError(f"The load of {loads.feed.name} ended after {load.records} of {load.total} records.")
+    return load
+
+
+def _require_progress(last_pages: DataFrame, feed: MonthlyFeed) -> None:
+    """Raise if two offsets got the very same records where no total vouches for them: the load would never end."""
+    contents = last_pages.selectExpr("page_offset", "md5(get_json_object(body, '$.response.data')) AS content").dropna()
+    if contents.selectExpr("count(DISTINCT content) < count(DISTINCT page_offset)").first()[0]:
+        raise FeedError(f"The feed of {feed.name} sends the same page for different offsets.")
 
 
 def fetch_weather(
@@ -185,7 +204,10 @@ def land_feeds(
     first_day: date = FIRST_DAY,
     last_day: date = LAST_DAY,
 ) -> None:
-    """Fill a new folder with all that the daily refresh reads: the pages of the three feeds, and the stations."""
+    """Fill a new folder with all that the daily refresh reads: the pages of the three feeds, and the stations.
+
+    Raises ``FeedError`` also if the refresh would take real repeats for a stuck feed and drop fetched pages.
+    """
     spark = stations.sparkSession
     stations.write.parquet(input_path(landing_dir, "stations"))
 
@@ -193,6 +215,10 @@ def land_feeds(
         """One after the other, because they share a service and so its rate limit."""
         for query in (PRICE_QUERY, GENERATION_QUERY):
             fetch_monthly_feed(spark, energy, replace(query, start=f"{first_day:%Y-%m}"), landing_dir)
+            if query.feed.stops_at_repeats:
+                loads = LandedLoads.of(read_input(spark, landing_dir, query.feed.pages_table), query.feed)
+                if not loads.verdicts.where("verdict = 'repeated'").isEmpty():
+                    raise FeedError(f"Two pages of {query.feed.name} start alike, so a refresh would lose records.")
 
     requests = half_year_requests(stations, first_day, last_day)
     side_by_side(spark, land_monthly_feeds, lambda: land_weather(requests, weather, landing_dir))

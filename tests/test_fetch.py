@@ -30,7 +30,7 @@ from gridpanel.sources.inputs import read_input
 from gridpanel.sources.stations import half_year_requests, us_stations
 from gridpanel.sources.weather_pages import weather_records
 from tests.comparison import rows_of
-from tests.rows import as_frame
+from tests.rows import as_frame, weather_page
 
 KEY = "made up/key"
 
@@ -51,6 +51,21 @@ def monthly_feed(size: int, total: int | None, broken: tuple[int, str] | None =
     return send
 
 
+def repeating_feed(size: int):
+    """A feed whose records are all the same."""
+
+    def send(request: Request) -> tuple[int, str]:
+        data = [{"period": "2023-01"}] * min(size - request.parameters["offset"], request.parameters["length"])
+        return 200, json.dumps({"response": {"total": size, "data": data}})
+
+    return send
+
+
+def overriding(send, **parameters):
+    """A feed that answers as if it had been asked with these parameters."""
+    return lambda request: send(Request(request.url, request.parameters | parameters, request.headers))
+
+
 def weather_feed(down: str | None = None):
     """A feed with every reading of every day, except that requests for one station time out."""
 
@@ -81,11 +96,14 @@ def test_every_record_arrives_once_whatever_total_is_reported(spark, tmp_path, f
     assert KEY not in str(read_input(spark, str(tmp_path), feed.pages_table).collect())
 
 
-@pytest.mark.parametrize(("total", "fetched"), [(9, 9), (None, 3)])
-def test_identical_pages_count_up_to_a_total_and_end_a_load_that_has_none(spark, tmp_path, total, fetched):
-    body = json.dumps({"response": {"total": total, "data": [{"period": "2023-01"}] * 3}})
+def test_records_that_really_repeat_over_whole_pages_are_all_kept(spark, tmp_path):
     query = MonthlyQuery(GENERATION, "feed", page_size=3)
-    assert fetch_monthly_feed(spark, client(lambda _: (200, body)), query, str(tmp_path)).count() == fetched
+    assert fetch_monthly_feed(spark, client(repeating_feed(9)), query, str(tmp_path)).count() == 9
+
+
+def test_a_landing_that_the_refresh_would_cut_short_is_an_error(stations, tmp_path):
+    with pytest.raises(FeedError, match="would lose records"):
+        land_feeds(stations.limit(0), client(repeating_feed(5_001)), client(weather_feed()), str(tmp_path))
 
 
 def test_a_task_that_dies_midway_lands_no_page_twice(spark, tmp_path):
@@ -108,6 +126,13 @@ def test_a_task_that_dies_midway_lands_no_page_twice(spark, tmp_path):
         (PRICES, monthly_feed(9, 9, (200, '{"error": "no"}')), "no_record_array at offset 3"),
         (GENERATION, monthly_feed(9, 9, (404, '{"response": {"data": []}}')), "http_status at offset 3"),
         (GENERATION, monthly_feed(4, 9), "ended after 4 of 9 records"),
+        (PRICES, monthly_feed(9, 9, (200, '{"response": {"data": [{}]}}')), "ended after 4 of 9 records"),
+        (PRICES, overriding(monthly_feed(9, 9), length=2), "ended after 2 of 9 records"),
+        (PRICES, overriding(monthly_feed(9, None), length=2), "does not confirm"),
+        (PRICES, overriding(monthly_feed(9, 9), offset=0), "same page"),
+        (GENERATION, overriding(monthly_feed(8, 8), offset=0), "ended after 9 of 8 records"),
+        (GENERATION, overriding(monthly_feed(9, 9), offset=0), "does not confirm"),
+        (GENERATION, overriding(monthly_feed(9, None), offset=0), "same page"),
     ],
 )
 def test_an_incomplete_load_is_an_error(spark, tmp_path, feed, send, message):
@@ -128,6 +153,22 @@ def test_generation_requests_carry_their_filters():
     assert asked["facets[fueltypeid][]"] == ["NG", "COL", "NUC", "SUN", "WND", "HYC"]
 
 
+def test_a_half_year_that_was_landed_in_part_lacks_its_other_days(spark, stations):
+    def landed(number: int, station: str, first: int, last: int, **more) -> dict:
+        days = {"window_start": date(2023, first, 1), "window_end": date(2023, last, 1)}
+        return weather_page(number, [], station, **days, **more)
+
+    pages = [landed(1, "TX-1", 1, 2), landed(2, "TX-1", 3, 4, status=503)]
+    pages += [landed(3, "CA-1", 1, 2, status=503), landed(4, "CA-1", 1, 6)]
+    plan = half_year_requests(stations, date(2023, 1, 1), date(2023, 6, 14))
+    assert rows_of(outstanding_requests(as_frame(spark, "weather_pages", pages), plan).drop("state")) == [
+        ("CA-1", "2023-06-02", "2023-06-14", 0, "never_requested"),
+        ("TX-1", "2023-02-02", "2023-02-28", 0, "never_requested"),
+        ("TX-1", "2023-03-01", "2023-04-01", 0, "failed"),
+        ("TX-1", "2023-04-02", "2023-06-14", 0, "never_requested"),
+    ]
+
+
 def test_weather_pages_past_the_limit_and_a_failed_request_can_be_made_up_for(spark, stations, tmp_path):
     first, second, half_year = str(tmp_path / "first"), str(tmp_path / "second"), (date(2023, 7, 1), date(2023, 12, 31))
     readings = fetch_weather(stations, client(weather_feed(down="CA-1")), first, *half_year)
