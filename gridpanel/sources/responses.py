@@ -1,5 +1,6 @@
 """Decode JSON response bodies into arrays of records, strictly and without leaving the JVM."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,10 @@ _STRICT_JSON = {
 # Matches from the previous match up to the next field value that is a bare number, stepping over strings.
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _UP_TO_BARE_NUMBER = rf'\G((?:[^":]++|"(?:[^"\\]++|\\.)*+"|:(?!\s*+-?\d))*+:\s*+)({_NUMBER})'
+_NUMBER_AS_WEATHER_TEXT = rf'("(?:date|datatype|station|attributes)"\s*+:\s*+)({_NUMBER})'
+
+# A name that no body can know.
+_SEAL = f"seal_{uuid.uuid4().hex}"
 
 
 @dataclass(frozen=True)
@@ -32,10 +37,8 @@ class Envelope:
     total_path: str | None = None
 
 
-MONTHLY_ENVELOPE = Envelope(
-    "struct<response struct<total string, data array<{record}>>>", "response.data", "response.total"
-)
-WEATHER_ENVELOPE = Envelope("struct<results array<{record}>>", "results")
+MONTHLY_ENVELOPE = Envelope("response struct<total string, data array<{record}>>", "response.data", "response.total")
+WEATHER_ENVELOPE = Envelope("results array<{record}>", "results")
 
 
 def decode_bodies(pages: DataFrame, envelope: Envelope, record_type: str) -> DataFrame:
@@ -49,7 +52,7 @@ def decode_bodies(pages: DataFrame, envelope: Envelope, record_type: str) -> Dat
     misfit = ~_is_clean("_typed")
     reread = typed.withColumns(
         {
-            "_outline": F.when(misfit, _parse(SKIPPED_RECORD)),
+            "_outline": F.when(misfit, _parse()),
             "_loose": F.when(misfit, _parse(envelope.layout.format(record="string"))),
         }
     )
@@ -58,20 +61,20 @@ def decode_bodies(pages: DataFrame, envelope: Envelope, record_type: str) -> Dat
         return F.when(~misfit, typed_value).when(_is_clean("_outline"), loose_value)
 
     one_by_one = F.transform(
-        f"_loose.page.{envelope.records_path}", lambda text: F.from_json(text, record_type, _STRICT_JSON)
+        _field("_loose", envelope.records_path), lambda text: F.from_json(text, record_type, _STRICT_JSON)
     )
     decoded = {
         "is_object": ~misfit | _is_clean("_outline"),
-        "records": either(F.col(f"_typed.page.{envelope.records_path}"), one_by_one),
+        "records": either(_field("_typed", envelope.records_path), one_by_one),
     }
     if path := envelope.total_path:
-        decoded["total"] = either(F.col(f"_typed.page.{path}"), F.col(f"_loose.page.{path}")).try_cast("bigint")
+        decoded["total"] = either(_field("_typed", path), _field("_loose", path)).try_cast("bigint")
     return reread.withColumns(decoded).drop("body", "_typed", "_outline", "_loose")
 
 
 def check_bodies(pages: DataFrame) -> DataFrame:
     """Replace ``body`` by ``is_object`` alone, which takes a fraction of the time of decoding it."""
-    outlined = pages.withColumn("_outline", _parse(SKIPPED_RECORD))
+    outlined = pages.withColumn("_outline", _parse())
     return outlined.withColumn("is_object", _is_clean("_outline")).drop("body", "_outline")
 
 
@@ -88,11 +91,26 @@ def quote_bare_numbers(body: str) -> Column:
     return F.when(has_bare_number, F.regexp_replace(body, _UP_TO_BARE_NUMBER, '$1"$2"')).otherwise(F.col(body))
 
 
-def _parse(page_type: str) -> Column:
-    # from_json ignores whatever follows the first value; a marker after the body shows that nothing does.
-    sealed = F.concat(F.lit('{"page":'), "body", F.lit(',"_sealed":true}'))
-    return F.from_json(sealed, f"page {page_type}, _sealed boolean, _problem string", _STRICT_JSON)
+def decode_weather_bodies(pages: DataFrame) -> DataFrame:
+    """``decode_bodies`` for weather records, whose text fields stay as written even where they are sent as numbers."""
+    as_written = pages.withColumn("body", F.regexp_replace("body", _NUMBER_AS_WEATHER_TEXT, '$1"$2"'))
+    return decode_bodies(as_written, WEATHER_ENVELOPE, WEATHER_RECORD)
+
+
+def _parse(*fields: str) -> Column:
+    """The body and a seal as the two elements of an array.
+
+    ``from_json`` ignores whatever follows the first value. The seal comes second only if the body is exactly one.
+    """
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), "body", F.lit(f',{{"{_SEAL}":true}}]}}'))
+    element = ", ".join([*fields, f"{_SEAL} boolean"])
+    return F.from_json(sealed, f"{_SEAL} array<struct<{element}>>, _problem string", _STRICT_JSON)
+
+
+def _field(parsed: str, path: str) -> Column:
+    return F.expr(f"get({parsed}.{_SEAL}, 0).{path}")
 
 
 def _is_clean(parsed: str) -> Column:
-    return F.expr(f"{parsed}._sealed <=> true AND {parsed}._problem IS NULL AND {parsed}.page IS NOT NULL")
+    body, seal = (f"get({parsed}.{_SEAL}, {place})" for place in (0, 1))
+    return F.expr(f"{seal}.{_SEAL} <=> true AND {parsed}._problem IS NULL AND {body} IS NOT NULL")

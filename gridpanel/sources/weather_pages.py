@@ -12,9 +12,9 @@ from gridpanel.schemas import WEATHER_SOURCE
 from gridpanel.sources.responses import (
     SKIPPED_RECORD,
     WEATHER_ENVELOPE,
-    WEATHER_RECORD,
     check_bodies,
     decode_bodies,
+    decode_weather_bodies,
     explode_records,
 )
 
@@ -28,7 +28,7 @@ _SKIP_REASON = """CASE WHEN status IS NULL THEN 'no_response'
 def weather_records(pages: DataFrame, stations: DataFrame) -> DataFrame:
     """The records of the good pages of listed stations, tagged with the state of the station requested."""
     listed = spread(pages.where("status = 200"), "page_id").join(stations, "station_id")
-    records = explode_records(decode_bodies(listed, WEATHER_ENVELOPE, WEATHER_RECORD), "page_id", "state")
+    records = explode_records(decode_weather_bodies(listed), "page_id", "state")
     return records.select("page_id", "record_index", "state", "record.*", F.lit(WEATHER_SOURCE).alias("source"))
 
 

@@ -9,6 +9,7 @@ from gridpanel.plans.ingest import ingest_generation, ingest_prices, ingest_weat
 from gridpanel.schemas import MONTHLY_FEEDS, PRICES
 from gridpanel.sources.landed_files import load_weather_files
 from gridpanel.sources.paging import LandedLoads, decode_records
+from gridpanel.sources.weather_pages import skipped_requests
 from gridpanel.storage.tables import EmptyTableError, SchemaChangeError
 from tests.comparison import rows_of
 from tests.rows import as_frame, monthly_body, page, weather_page
@@ -151,3 +152,17 @@ def test_unreadable_files_are_set_aside(warehouse, tmp_path_factory):
     ]
     assert rows_of(warehouse.read("unreadable_weather_files")) == [("2.json",), ("3.json",), ("4.json",)]
     assert rows_of(warehouse.read("weather_file_records"), "file_name") == [("0.json",)] * 3
+
+
+@pytest.mark.parametrize("tail", [',"request":{}', ",{}", '],"more":[1', "}", " null"])
+def test_a_body_with_anything_after_its_object_is_invalid(spark, tail):
+    monthly = as_frame(spark, "price_pages", [page(1, 0, letters("a") + tail)])
+    assert rows_of(LandedLoads.of(monthly, PRICES).failures(), "cause") == [("invalid_json",)]
+    weather = as_frame(spark, "weather_pages", [weather_page(1, '{"results": [{"value": 1}]}' + tail)])
+    assert rows_of(skipped_requests(weather), "reason") == [("bad_body",)]
+
+
+def test_weather_text_that_is_sent_as_a_number_stays_as_written(spark, inputs):
+    body = r'{"results": [{"attributes": 1.50, "station": "\"date\": 2.0", "value": 1.50}]}'
+    data_dir = inputs(weather_pages=[weather_page(1, body)], stations=[{"station_id": "TX-1", "state": "TX"}])
+    assert rows_of(ingest_weather(spark, data_dir), "attributes", "station", "value") == [("1.50", '"date": 2.0', 1.5)]
