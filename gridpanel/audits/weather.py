@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridpanel.functions.statistics import rounded_mean
 from gridpanel.operators.ordered import ranked_quantile, value_ranks
-from gridpanel.plans.weather import daily_weather, read_readings
+from gridpanel.plans.weather import daily_weather, read_daily, read_readings
 from gridpanel.schemas import DATATYPE_COLUMNS, MONTH_KEY
 from gridpanel.sources.inputs import read_input
 
@@ -132,7 +132,7 @@ def implausible_weather_days(
     spark: SparkSession, data_dir: str, bounds: PlausibleWeather = PlausibleWeather()
 ) -> DataFrame:
     """Days whose weather is physically impossible, such as a low above the high, and the rule each breaks."""
-    return broken_rules(daily_weather(read_readings(spark, data_dir)), bounds)
+    return broken_rules(read_daily(spark, data_dir), bounds)
 
 
 def weather_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

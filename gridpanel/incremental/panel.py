@@ -21,7 +21,8 @@ from gridpanel.plans.summary import build_panel, described, panel_of_unique_reco
 from gridpanel.plans.weather import daily_weather, monthly_weather, read_readings
 from gridpanel.schemas import GENERATION, MEASURES, MONTH_KEY, PRICES
 from gridpanel.sources.inputs import read_input
-from gridpanel.storage.keyed import KeyedTable, MergeReport, Touched
+from gridpanel.sources.stored import merged_panel
+from gridpanel.storage.keyed import MergeReport, Touched
 from gridpanel.storage.tables import Warehouse
 from gridpanel.storage.workspace import materialize
 
@@ -30,9 +31,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Delivery:
-    """Updates of the three feeds that are applied together. The name files its rejected rows."""
+    """Updates of the three feeds that are applied together."""
 
-    name: str
     prices: DataFrame
     generation: DataFrame
     weather: DataFrame
@@ -40,7 +40,7 @@ class Delivery:
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Delivery":
         tables = ("price_updates", "generation_updates", "weather_updates")
-        return cls(data_dir, *(read_input(spark, data_dir, table) for table in tables))
+        return cls(*(read_input(spark, data_dir, table) for table in tables))
 
     def months(self) -> Touched:
         """The state months that any accepted update names."""
@@ -57,7 +57,7 @@ class CurrentPanel:
         self.prices = CurrentRecords(warehouse, PRICES)
         self.generation = CurrentRecords(warehouse, GENERATION)
         self.weather = CurrentWeather(warehouse, raw_weather)
-        self.table = KeyedTable(warehouse, "current_panel", MONTH_KEY)
+        self.table = merged_panel(warehouse)
 
     @classmethod
     def started_from(cls, warehouse: Warehouse, data_dir: str) -> "CurrentPanel":
@@ -87,9 +87,9 @@ class CurrentPanel:
         months, *_ = side_by_side(
             self.warehouse.spark,
             delivery.months,
-            lambda: self.prices.apply(delivery.prices, delivery.name),
-            lambda: self.generation.apply(delivery.generation, delivery.name),
-            lambda: self.weather.apply(delivery.weather, delivery.name),
+            lambda: self.prices.apply(delivery.prices),
+            lambda: self.generation.apply(delivery.generation),
+            lambda: self.weather.apply(delivery.weather),
         )
         counts = Observation()
         changes = changed_rows(self.table.read(months), self._recomputed(months))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gridpanel.concurrency import side_by_side
 from gridpanel.functions.parsing import evaluated_once, parse_decimal, parse_period
+from gridpanel.incremental.quarantine import quarantine
 from gridpanel.operators.reshape import latest_per_key
 from gridpanel.plans.clean import clean_records, type_records
 from gridpanel.schemas import PRICES, MonthlyFeed
@@ -90,15 +91,14 @@ class CurrentRecords:
         rows = standing(self.table.read(), self.feed)
         return rows.select(*self.feed.key, self.feed.measure, "ingested_at", "update_id")
 
-    def apply(self, updates: DataFrame, delivery: str) -> MergeReport:
-        """Merge a delivery of updates and quarantine the rejected ones under the delivery's name."""
-        quarantine = self.warehouse.table(f"rejected_{self.feed.updates_table}")
-        report, rejected = side_by_side(
+    def apply(self, updates: DataFrame) -> MergeReport:
+        """Merge a delivery of updates and quarantine the rejected ones."""
+        report, _ = side_by_side(
             self.warehouse.spark,
             lambda: self._merge(update_versions(updates, self.feed)),
-            lambda: quarantine.append(rejected_updates(updates, self.feed), delivery),
+            lambda: quarantine(self.warehouse, self.feed.updates_table, rejected_updates(updates, self.feed)),
         )
-        log.info("%s: %s, %d updates rejected", self.table.name, report, rejected)
+        log.info("%s: %s", self.table.name, report)
         return report
 
     def _merge(self, versions: DataFrame) -> MergeReport:
@@ -118,5 +118,5 @@ def upsert_prices(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Merge ``price_updates`` into ``current_prices``, which spares a reload, and return the prices that stand."""
     prices = CurrentRecords(Warehouse(spark, output_dir), PRICES)
     prices.start(read_input(spark, data_dir, "raw_prices"))
-    prices.apply(read_input(spark, data_dir, "price_updates"), delivery=data_dir)
+    prices.apply(read_input(spark, data_dir, "price_updates"))
     return prices.read()

@@ -1,15 +1,17 @@
 """Keep daily and monthly weather current while readings arrive late or are corrected.
 
 A correction can lower a maximum, so a touched day is recomputed from all its readings. The raw table, by
-far the largest, is never rewritten for this: corrections are kept in a table of their own and laid over it.
+far the largest, is read only at the start, when its readings are stored typed, narrow and by month. A delivery opens
+just the months that it touches. Corrections are kept in a table of their own and laid over those readings.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpanel.concurrency import side_by_side
 from gridpanel.functions.dates import with_year_and_month
 from gridpanel.functions.parsing import evaluated_once, parse_day
+from gridpanel.incremental.quarantine import quarantine
 from gridpanel.operators.joins import unmatched
 from gridpanel.operators.reshape import latest_per_key
 from gridpanel.plans.weather import daily_weather, dated_readings, monthly_weather
@@ -59,14 +61,18 @@ class CurrentWeather:
         self.corrections = KeyedTable(warehouse, f"{prefix}_weather_corrections", READING_KEY)
         self.daily = KeyedTable(warehouse, f"{prefix}_weather_daily", DAY_KEY)
         self.monthly = KeyedTable(warehouse, f"{prefix}_weather_monthly", MONTH_KEY)
+        self.readings = warehouse.table(f"{prefix}_weather_readings")
         self._raw = raw
 
     def start_days(self) -> None:
-        """Store the starting daily table and an empty table of corrections, unless they exist."""
+        """Store the readings, the starting daily table and an empty table of corrections, unless they exist."""
+        if not self.readings.exists():
+            readings = with_year_and_month(dated_readings(self._raw).select(*READING_COLUMNS), "date")
+            self.readings.replace(readings, by_month=DAY_KEY)
         if not self.daily.exists():
             no_updates = no_rows(self.warehouse.spark, INPUT_SCHEMAS["weather_updates"])
             self.corrections.create(latest_corrections(accepted_readings(no_updates)).schema)
-            self.daily.start(daily_weather(dated_readings(self._raw)))
+            self.daily.start(daily_weather(self.readings.read()))
 
     def start(self) -> None:
         """Store all starting tables, unless they exist."""
@@ -80,7 +86,7 @@ class CurrentWeather:
             return offered
         days = offered.widened(DAY_KEY)
         standing = materialize(latest_corrections(self.corrections.read(days).unionByName(offered.rows)))
-        raw = days.among(dated_readings(self._raw.where(_date_text_within(offered.years))))
+        raw = days.among(self.readings.read_months(days.months))
         side_by_side(
             self.warehouse.spark,
             lambda: self.corrections.change(standing),
@@ -88,8 +94,8 @@ class CurrentWeather:
         )
         return offered
 
-    def apply(self, updates: DataFrame, delivery: str) -> None:
-        """Bring both tables up to date, and quarantine rejected updates under the delivery's name.
+    def apply(self, updates: DataFrame) -> None:
+        """Bring both tables up to date, and quarantine rejected updates.
 
         What is recomputed follows from the delivery, not from what changed, so applying it again after a
         stop completes whichever tables were left behind.
@@ -100,18 +106,13 @@ class CurrentWeather:
             if months.count:
                 self.monthly.change(monthly_weather(self.daily.read(months)))
 
-        quarantine = self.warehouse.table("rejected_weather_updates")
-        side_by_side(self.warehouse.spark, merge, lambda: quarantine.append(rejected_readings(updates), delivery))
-
-
-def _date_text_within(years: list[int]) -> Column:
-    """A test on the raw date text that reaches the scan, which can then skip the files of earlier times."""
-    return F.col("date").between(f"{min(years):04d}-01", f"{max(years):04d}-13")
+        rejected = rejected_readings(updates)
+        side_by_side(self.warehouse.spark, merge, lambda: quarantine(self.warehouse, "weather_updates", rejected))
 
 
 def incremental_weather_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply ``weather_updates`` to just the stored days and months they concern; return the monthly table."""
     weather = CurrentWeather(Warehouse(spark, output_dir), read_input(spark, data_dir, "raw_weather"))
     weather.start()
-    weather.apply(read_input(spark, data_dir, "weather_updates"), delivery=data_dir)
+    weather.apply(read_input(spark, data_dir, "weather_updates"))
     return weather.monthly.read()

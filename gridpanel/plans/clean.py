@@ -8,6 +8,7 @@ from gridpanel.functions.dates import timestamp_literal
 from gridpanel.functions.parsing import evaluated_once, or_fail, parse_decimal, parse_period
 from gridpanel.schemas import GENERATION, PRICES, MonthlyFeed
 from gridpanel.sources.inputs import read_input
+from gridpanel.sources.stored import read_stored
 from gridpanel.storage.tables import Warehouse
 
 
@@ -43,8 +44,9 @@ def clean_records(raw: DataFrame, feed: MonthlyFeed, strict: bool = False) -> Da
 
 
 def read_clean(spark: SparkSession, data_dir: str, feed: MonthlyFeed) -> DataFrame:
-    """A feed's cleaned records, derived on the fly from its raw table."""
-    return clean_records(read_input(spark, data_dir, feed.raw_table), feed)
+    """A feed's cleaned records: the stored ones, or else derived on the fly from its raw table."""
+    stored = read_stored(spark, data_dir, feed.clean_table)
+    return clean_records(read_input(spark, data_dir, feed.raw_table), feed) if stored is None else stored
 
 
 def clean_prices(

@@ -17,9 +17,10 @@ from gridpanel.concurrency import side_by_side
 from gridpanel.functions.dates import utc_time
 from gridpanel.plans.clean import clean_records, stamped
 from gridpanel.plans.ingest import RawLoad, raw_loads
-from gridpanel.plans.summary import SUMMARY_TABLE, build_summary, described
+from gridpanel.plans.summary import build_summary, described
 from gridpanel.plans.weather import daily_weather, dated_readings, monthly_weather
 from gridpanel.schemas import GENERATION, PRICES, MonthlyFeed
+from gridpanel.sources.stored import SUMMARY_TABLE
 from gridpanel.storage.tables import EmptyTableError, SchemaChangeError, Version, Warehouse
 
 log = logging.getLogger(__name__)
@@ -107,8 +108,14 @@ def daily_refresh(
     output_dir: str | None = None,
     run_time: datetime | None = None,
     retry_delay: float = 0,
+    namespace: str | None = None,
 ) -> DataFrame:
-    """Rebuild every table from the responses landed in ``data_dir`` and return the stored summary."""
+    """Rebuild every table from the responses landed in ``data_dir`` and return the stored summary.
+
+    With a ``namespace``, the eight tables are then published there, in the session's catalog.
+    """
     warehouse = Warehouse(spark, output_dir)
     log.info("Rows written: %s", Refresh(warehouse, data_dir, run_time, retry_delay).run())
+    if namespace:
+        warehouse.export(namespace, *REFRESHED_TABLES)
     return warehouse.read(SUMMARY_TABLE).drop("ingested_at", "transformed_at")

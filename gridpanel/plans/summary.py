@@ -15,7 +15,7 @@ from gridpanel.operators.joins import attach
 from gridpanel.operators.keys import require_unique
 from gridpanel.operators.reshape import pivot_columns
 from gridpanel.plans.clean import read_clean, stamped
-from gridpanel.plans.weather import daily_weather, monthly_weather, read_daily_temperatures, read_readings
+from gridpanel.plans.weather import monthly_weather, read_daily, read_daily_temperatures
 from gridpanel.schemas import (
     FUEL_COLUMNS,
     GENERATION,
@@ -30,11 +30,9 @@ from gridpanel.schemas import (
     TEMPERATURE_MEASURES,
     WEATHER_MEASURES,
 )
+from gridpanel.sources.stored import MERGED_PANEL_TABLE, PANEL_TABLE, SUMMARY_TABLE, read_stored
 from gridpanel.storage.tables import Warehouse
 
-SUMMARY_TABLE = "state_month_summary"
-PANEL_TABLE = "state_month_panel"
-
 HAS_MONTH_KEY = "state IS NOT NULL AND year IS NOT NULL AND month IS NOT NULL"
 
 # How the records of one state, month and code become one value.
@@ -124,37 +122,46 @@ def read_summary(
     states: Collection[str] | None = None,
     years: Collection[int] | None = None,
 ) -> DataFrame:
-    """The summary, derived on the fly. If measures are named, only they are returned and only their records read.
+    """The summary. If measures are named, only they are returned and only their records read.
 
-    States and years are picked from each feed, because Spark would not carry a later filter through all the joins.
+    A warehouse gives its stored summary, or the merged panel if that is newer. Otherwise the summary is derived on
+    the fly, and states and years are picked from each feed: Spark would not carry a filter through all the joins.
     """
-    feeds = _read_feeds(spark, data_dir, measures or MEASURES)
-    prices, weather, generation = (None if rows is None else restrict(rows, states, years) for rows in feeds)
-    summary = overall_prices(prices) if set(measures) == {"price"} else build_summary(prices, weather, generation)
+    _require_known(measures)
+    if (stored := read_stored(spark, data_dir, SUMMARY_TABLE, MERGED_PANEL_TABLE)) is not None:
+        summary = restrict(stored, states, years)
+    else:
+        feeds = _read_feeds(spark, data_dir, measures or MEASURES)
+        prices, weather, generation = (None if rows is None else restrict(rows, states, years) for rows in feeds)
+        summary = overall_prices(prices) if set(measures) == {"price"} else build_summary(prices, weather, generation)
     return summary.select(*MONTH_KEY, *dict.fromkeys(measures)) if measures else summary
 
 
 def read_panel(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:
-    """The panel, derived on the fly. If measures are named, only they are returned and only their records read."""
-    measures = measures or MEASURES
-    return build_panel(*_read_feeds(spark, data_dir, measures)).select(*MONTH_KEY, *dict.fromkeys(measures))
+    """The stored or merged panel, or else one derived on the fly. If measures are named, only they are read."""
+    _require_known(measures := measures or MEASURES)
+    stored = read_stored(spark, data_dir, PANEL_TABLE, MERGED_PANEL_TABLE)
+    panel = build_panel(*_read_feeds(spark, data_dir, measures)) if stored is None else stored
+    return panel.select(*MONTH_KEY, *dict.fromkeys(measures))
+
+
+def _require_known(measures: Sequence[str]) -> None:
+    if unknown := set(measures) - set(MEASURES):
+        raise ValueError(f"Unknown measures {sorted(unknown)}; choose from {', '.join(MEASURES)}.")
 
 
 def _read_feeds(
     spark: SparkSession, data_dir: str, measures: Sequence[str]
 ) -> tuple[DataFrame, DataFrame | None, DataFrame | None]:
-    if unknown := set(measures) - set(MEASURES):
-        raise ValueError(f"Unknown measures {sorted(unknown)}; choose from {', '.join(MEASURES)}.")
     sectors = [code for code, name in SECTOR_COLUMNS.items() if name in measures]
     fuels = [code for code, name in FUEL_COLUMNS.items() if name in measures]
     weather_measures = set(measures) & set(WEATHER_MEASURES)
 
     prices = read_clean(spark, data_dir, PRICES).where(F.col("sectorid").isin(OVERALL_PRICE_SECTOR, *sectors))
     weather = generation = None
-    if weather_measures - set(TEMPERATURE_MEASURES):
-        weather = monthly_weather(daily_weather(read_readings(spark, data_dir)))
-    elif weather_measures:
-        weather = monthly_weather(read_daily_temperatures(spark, data_dir))
+    if weather_measures and (weather := read_stored(spark, data_dir, "weather_monthly")) is None:
+        read_days = read_daily if weather_measures - set(TEMPERATURE_MEASURES) else read_daily_temperatures
+        weather = monthly_weather(read_days(spark, data_dir))
     if fuels:
         generation = read_clean(spark, data_dir, GENERATION).where(F.col("fueltypeid").isin(fuels))
     return prices, weather, generation
@@ -164,14 +171,14 @@ def state_month_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Replace ``state_month_summary``, the table that questions are asked of."""
-    rows = described(stamped(read_summary(spark, data_dir), run_time))
+    rows = described(stamped(build_summary(*_read_feeds(spark, data_dir, MEASURES)), run_time))
     return Warehouse(spark, output_dir).store(SUMMARY_TABLE, rows).drop("transformed_at")
 
 
 def state_month_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace ``state_month_panel``, once the written files are seen to hold no state and month twice."""
     table = Warehouse(spark, output_dir).table(PANEL_TABLE)
-    staged = table.stage(described(read_panel(spark, data_dir)))
+    staged = table.stage(described(build_panel(*_read_feeds(spark, data_dir, MEASURES))))
     require_unique(table.read(version=staged), MONTH_KEY)
     table.publish(staged)
     return table.read()

@@ -11,6 +11,7 @@ from gridpanel.operators.reshape import pivot_columns
 from gridpanel.plans.clean import stamped
 from gridpanel.schemas import DATATYPE_COLUMNS, MONTH_KEY
 from gridpanel.sources.inputs import read_input
+from gridpanel.sources.stored import read_stored
 from gridpanel.storage.tables import Warehouse
 
 TEMPERATURE_DATATYPES = ("TMAX", "TMIN", "TAVG")
@@ -18,7 +19,7 @@ TEMPERATURE_DATATYPES = ("TMAX", "TMIN", "TAVG")
 AMOUNTS = ("precipitation_inches", "snowfall_inches", "wind_speed_avg_mph")
 
 # Readings that round into decimal(10,2). NaN sorts above every number, so it fails the test too.
-_USABLE_VALUE = "CASE WHEN abs(value) < 99999999.995D THEN value END"
+USABLE_VALUE = "CASE WHEN abs(value) < 99999999.995D THEN value END"
 
 
 def dated_readings(raw: DataFrame, strict: bool = False) -> DataFrame:
@@ -34,7 +35,7 @@ def daily_weather(readings: DataFrame, zero_filled: Collection[str] = AMOUNTS) -
     the midpoint of the high and the low stands in.
     """
     largest = (
-        readings.withColumn("value", F.expr(_USABLE_VALUE))
+        readings.withColumn("value", F.expr(USABLE_VALUE))
         .groupBy("state", "date")
         .agg(*pivot_columns("max(value)", "datatype", DATATYPE_COLUMNS), F.max("ingested_at").alias("ingested_at"))
     )
@@ -86,8 +87,16 @@ def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return dated_readings(read_input(spark, data_dir, "raw_weather"))
 
 
+def read_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily weather: the stored table, or else derived on the fly from the readings."""
+    stored = read_stored(spark, data_dir, "weather_daily")
+    return daily_weather(read_readings(spark, data_dir)) if stored is None else stored
+
+
 def read_daily_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily rows of the dated days that have a temperature reading. Other readings are left at the scan."""
+    """Dated daily rows, good only for their temperatures. If none are stored, other readings are left at the scan."""
+    if (stored := read_stored(spark, data_dir, "weather_daily")) is not None:
+        return stored.where("date IS NOT NULL")
     readings = read_readings(spark, data_dir).where(F.col("datatype").isin(*TEMPERATURE_DATATYPES))
     return daily_weather(readings.where("date IS NOT NULL"), zero_filled=())
 

@@ -12,16 +12,16 @@ SCAN_DEFAULTS = {
 }
 
 
-def apply_scan_defaults(spark: SparkSession) -> None:
-    """Fill in those of ``SCAN_DEFAULTS`` that the session leaves unset. No job changes any other setting."""
+def submitted_session() -> SparkSession:
+    """The session that ``spark-submit`` configured, with those of ``SCAN_DEFAULTS`` that it leaves unset.
+
+    The web UI is off: the event log serves a batch run better.
+    """
+    spark = SparkSession.builder.appName("gridpanel").config("spark.ui.enabled", "false").getOrCreate()
     for name, value in SCAN_DEFAULTS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
-
-
-def submitted_session() -> SparkSession:
-    """The session that ``spark-submit`` configured, without the web UI: the event log serves a batch run better."""
-    return SparkSession.builder.appName("gridpanel").config("spark.ui.enabled", "false").getOrCreate()
+    return spark
 
 
 def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -35,6 +35,8 @@ def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str
         "spark.sql.shuffle.partitions": str(cores),
         # Jobs share most of their generated code; the default cache of 100 classes forgets it between them.
         "spark.sql.codegen.cache.maxEntries": "4000",
+        # Listing a few hundred local month folders takes less time than starting a job for it.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

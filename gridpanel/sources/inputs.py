@@ -1,10 +1,16 @@
-"""Read the input tables against their declared schemas."""
+"""Read the input tables against their declared schemas.
+
+A job's ``data_dir`` is a folder of Parquet inputs, a warehouse that earlier jobs wrote to, or a namespace of the
+session's catalog, written as ``catalog:<namespace>``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridpanel.schemas import INPUT_SCHEMAS
-from gridpanel.session import apply_scan_defaults
 from gridpanel.storage.tables import Warehouse
+from gridpanel.storage.workspace import as_struct
+
+CATALOG_PREFIX = "catalog:"
 
 
 def input_path(data_dir: str, table: str) -> str:
@@ -12,9 +18,20 @@ def input_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
+def catalog_name(data_dir: str, table: str) -> str | None:
+    """The full name of a table if ``data_dir`` stands for a namespace."""
+    return f"{data_dir.removeprefix(CATALOG_PREFIX)}.{table}" if data_dir.startswith(CATALOG_PREFIX) else None
+
+
+def read_catalog_input(spark: SparkSession, name: str, table: str) -> DataFrame:
+    """A catalog table of any name, with the declared columns of an input table."""
+    return spark.table(name).to(as_struct(INPUT_SCHEMAS[table]))
+
+
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """An input table. ``data_dir`` may also be a warehouse, so that jobs can run on what the daily refresh stored."""
-    apply_scan_defaults(spark)
+    """An input table."""
+    if name := catalog_name(data_dir, table):
+        return read_catalog_input(spark, name, table)
     stored = Warehouse(spark, data_dir).table(table)
     if stored.exists():
         return stored.read()

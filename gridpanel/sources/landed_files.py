@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from gridpanel.concurrency import side_by_side
 from gridpanel.functions.parsing import evaluated_once, parse_day
-from gridpanel.sources.responses import WEATHER_ENVELOPE, WEATHER_RECORD, decode_bodies, explode_records
-from gridpanel.storage.files import Files
+from gridpanel.sources.responses import check_bodies, decode_weather_bodies, explode_records
+from gridpanel.storage.files import listed_paths
 from gridpanel.storage.tables import Warehouse
-from gridpanel.storage.workspace import few_rows, measure
 
 
 def load_weather_files(warehouse: Warehouse, folder: str) -> DataFrame:
@@ -16,32 +15,30 @@ def load_weather_files(warehouse: Warehouse, folder: str) -> DataFrame:
 
     Returns one row per file: whether it is a valid JSON object, how many records it has, and their days.
     """
-    spark = warehouse.spark
-    files = spark.read.format("binaryFile").load(folder)
+    files = warehouse.spark.read.format("binaryFile").load(folder)
     bodies = files.selectExpr("_metadata.file_name", "try_validate_utf8(content) AS body")
-    decoded, scanned = measure(decode_bodies(bodies, WEATHER_ENVELOPE, WEATHER_RECORD))
-    if scanned["rows"] < Files(spark, folder).count(folder):
-        # Spark's scan passes over files of no bytes; only its listing of the folder still names them.
-        listed = few_rows(spark, [(path.rsplit("/", 1)[-1],) for path in files.inputFiles()], "file_name string")
-        empty = listed.join(decoded, "file_name", "left_anti").withColumn("is_object", F.lit(False))
-        decoded = decoded.unionByName(empty, allowMissingColumns=True)
-
-    records = explode_records(decoded, "file_name").select("file_name", "record_index", "record.*")
-    unreadable = decoded.where("NOT is_object").select("file_name").hint("rebalance")
-    side_by_side(
-        spark,
-        lambda: warehouse.table("weather_file_records").replace(records),
-        lambda: warehouse.table("unreadable_weather_files").replace(unreadable),
+    # Spark's scan passes over files of no bytes; only its listing of the folder still names them.
+    names = listed_paths(files).selectExpr("substring_index(path, '/', -1) AS file_name")
+    decoded = explode_records(decode_weather_bodies(bodies), "file_name")
+    not_objects = names.join(check_bodies(bodies).where("is_object"), "file_name", "left_anti")
+    records, unreadable = side_by_side(
+        warehouse.spark,
+        lambda: warehouse.store("weather_file_records", decoded.select("file_name", "record_index", "record.*")),
+        lambda: warehouse.store("unreadable_weather_files", not_objects.hint("rebalance")),
+    )
+    contents = (
+        records.select("file_name", evaluated_once(day=parse_day("date")))
+        .groupBy("file_name")
+        .agg(F.count("*").alias("records"), F.min("day").alias("first_date"), F.max("day").alias("last_date"))
     )
     return (
-        decoded.selectExpr(
-            "file_name",
-            "is_object AS readable",
-            "IF(is_object, cast(coalesce(array_size(records), 0) AS bigint), NULL) AS records",
-            "explode_outer(array_distinct(records.date)) AS date",
+        names.join(unreadable.withColumn("unreadable", F.lit(True)), "file_name", "left")
+        .join(contents, "file_name", "left")
+        .selectExpr(
+            "try_cast(substring_index(file_name, '.', 1) AS bigint) AS page_id",
+            "unreadable IS NULL AS readable",
+            "IF(unreadable, NULL, coalesce(records, 0)) AS records",
+            "first_date",
+            "last_date",
         )
-        .select("*", evaluated_once(day=parse_day("date")))
-        .groupBy("file_name", "readable", "records")
-        .agg(F.min("day").alias("first_date"), F.max("day").alias("last_date"))
-        .selectExpr("try_cast(substring_index(file_name, '.', 1) AS bigint) AS page_id", "* EXCEPT (file_name)")
     )

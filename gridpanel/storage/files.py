@@ -3,7 +3,15 @@
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def listed_paths(scan: DataFrame) -> DataFrame:
+    """The ``path`` of every file that Spark has listed for a scan, as a table. The list never enters Python."""
+    spark = scan.sparkSession
+    paths = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, strings).toDF(), spark).toDF("path")
 
 
 class Files:
@@ -20,9 +28,9 @@ class Files:
         """The names of a folder's entries; none if it does not exist."""
         return [entry.getPath().getName() for entry in self._entries(folder)]
 
-    def count(self, folder: str) -> int:
-        """The number of a folder's entries; 0 if it does not exist."""
-        return len(self._entries(folder))
+    def modified_at(self, path: str) -> int:
+        """When a file was written, in milliseconds since 1970."""
+        return self._system.getFileStatus(self._path(path)).getModificationTime()
 
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))

@@ -3,7 +3,7 @@
 The feeds revise a little of every year each day, so rewriting the partitions that a delivery touches would
 rewrite everything. A keyed table is instead a *base* and a log of *changes*, which a read lays over the base::
 
-    <table>/base       the rows as of the last compaction
+    <table>/base       the rows as of the last compaction, in a folder per month if they have months
     <table>/changes    one part per delivery, with the new rows of the keys that it changed
 """
 
@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridpanel.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small, matched
-from gridpanel.storage.tables import Warehouse
+from gridpanel.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small, matched, unmatched
+from gridpanel.storage.tables import Warehouse, month_name
 from gridpanel.storage.workspace import measure
 
 # The log is compacted once it has this many parts: into the base if it has grown to this share of it.
@@ -43,23 +43,23 @@ class MergeReport:
 
 @dataclass(frozen=True)
 class Touched:
-    """Materialized rows, one for each key that a delivery names, with their number and their years.
+    """Materialized rows, one for each key that a delivery names, with their number and their months.
 
-    The years let a scan skip the rest of a table. The number tells whether the keys can be broadcast, in which
+    The months let a scan skip the rest of a table. The number tells whether the keys can be broadcast, in which
     case the table is filtered where it lies instead of being shuffled.
     """
 
     rows: DataFrame
     key: Sequence[str]
     count: int
-    years: list[int] | None
+    months: list[str] | None
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str]) -> "Touched":
-        """Materialize the rows. If they have a ``year``, it must follow from the key."""
-        years = {"years": F.sort_array(F.collect_set("year"))} if "year" in rows.columns else {}
-        stored, seen = measure(rows, **years)
-        return cls(stored, key, seen["rows"], seen.get("years"))
+        """Materialize the rows. If they have a ``year`` and ``month``, these must follow from the key."""
+        months = {"months": F.collect_set(month_name())} if _has_months(rows) else {}
+        stored, seen = measure(rows, **months)
+        return cls(stored, key, seen["rows"], seen.get("months"))
 
     def widened(self, key: Sequence[str]) -> "Touched":
         """The coarser keys that these belong to. They are counted anew only if the old count rules out a broadcast."""
@@ -67,12 +67,10 @@ class Touched:
         if count > BROADCAST_ROW_LIMIT:
             rows, seen = measure(rows)
             count = seen["rows"]
-        return Touched(rows, key, count, self.years)
+        return Touched(rows, key, count, self.months)
 
     def among(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key is touched."""
-        if self.years is not None and "year" in rows.columns:
-            rows = rows.where(F.col("year").isin(self.years))
         return matched(rows, broadcast_if_small(self.rows.select(*self.key), self.count), self.key)
 
 
@@ -106,7 +104,7 @@ class KeyedTable:
 
         # The log is pinned first: laid over a base that has absorbed it meanwhile, it changes nothing.
         pinned = self._log.version() if self._log.exists() else None
-        base = wanted(self._base.read())
+        base = wanted(self._base.read_months(touched.months if touched else None))
         if not (pinned and pinned.parts):
             return base
         log = wanted(self._log.read(version=pinned))
@@ -124,6 +122,14 @@ class KeyedTable:
         marked = rows if "deleted" in rows.columns else rows.withColumn("deleted", F.lit(False))
         self._log.append(marked.withColumn("change_number", F.lit(number)), str(number), run_id)
 
+    def absent(self, offered: Touched) -> DataFrame:
+        """Those of the offered rows whose key the table does not hold."""
+        return unmatched(offered.rows, self.read(offered), self.key)
+
+    def written_at(self) -> int:
+        """When the table last changed, in milliseconds since 1970; 0 if it does not exist."""
+        return max(self._base.written_at(), self._log.written_at())
+
     def last_changed_by(self, run_id: str) -> bool:
         return self._log.last_written_by(run_id)
 
@@ -141,7 +147,7 @@ class KeyedTable:
         self._log.replace(self._newest(log), run_id=run_id)
 
     def _replace_base(self, rows: DataFrame) -> None:
-        self._base.replace(rows.sortWithinPartitions("year") if "year" in rows.columns else rows)
+        self._base.replace(rows, by_month=self.key if _has_months(rows) else ())
 
     def _log_parts(self) -> int:
         return len(self._log.version().parts) if self._log.exists() else 0
@@ -150,3 +156,7 @@ class KeyedTable:
         """Each key's rows from the last part that has any."""
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("change_number")))
         return log.withColumn("_age", age).where("_age = 1").drop("_age")
+
+
+def _has_months(rows: DataFrame) -> bool:
+    return {"year", "month"} <= set(rows.columns)

@@ -13,10 +13,11 @@ Each table has one writer at a time.
 import json
 import logging
 import uuid
-from collections.abc import Iterable
+from bisect import bisect_left
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,6 +29,11 @@ log = logging.getLogger(__name__)
 _PART_COLUMN = "part"
 
 
+def month_name() -> Column:
+    """The name of the part that holds a row's ``year`` and ``month``, such as 202307."""
+    return F.expr("string(year * 100 + month)")
+
+
 class TableNotFoundError(LookupError):
     """No write of the table has finished."""
 
@@ -50,6 +56,7 @@ class Version:
     by_year: bool = False
     rows_written: int = 0
     run_id: str | None = None
+    by_month: bool = False
 
 
 class Table:
@@ -67,7 +74,18 @@ class Table:
 
     def next_number(self) -> int:
         """The number that the next finished write will have, counted from 1."""
-        return self._files.count(f"{self.path}/versions") + 1
+        # Versions are numbered without gaps, so a search finds the end without listing them all.
+        beyond = 1
+        while self._files.exists(self._version_file(beyond)):
+            beyond *= 2
+        return bisect_left(
+            range(beyond), True, beyond // 2 + 1, key=lambda number: not self._files.exists(self._version_file(number))
+        )
+
+    def written_at(self) -> int:
+        """When the latest write finished, in milliseconds since 1970; 0 if none has."""
+        latest = self.next_number() - 1
+        return latest and self._files.modified_at(self._version_file(latest))
 
     def version(self, number: int | None = None) -> Version:
         """The latest version, or an earlier one by its number."""
@@ -96,6 +114,13 @@ class Table:
         folders = [f"{self.path}/{folder}" for folder in parts.values()]
         return self.spark.read.schema(schema).format(self._format).load(folders)
 
+    def read_months(self, months: Iterable[str] | None) -> DataFrame:
+        """At least the rows of the given ``month_name`` values: a table stored by month opens no other's files."""
+        stored = self.version()
+        if stored.by_month and months is not None:
+            stored = replace(stored, parts={name: stored.parts[name] for name in months if name in stored.parts})
+        return self.read(version=stored)
+
     def create(self, schema: StructType | str) -> None:
         """Start the table without rows, unless it exists."""
         if not self.exists():
@@ -106,25 +131,31 @@ class Table:
         rows: DataFrame,
         *,
         by_year: bool = False,
+        by_month: Sequence[str] = (),
         keep_schema: bool = False,
         allow_empty: bool = True,
         run_id: str | None = None,
     ) -> Version:
         """Write the files of a full replacement, which readers do not see until it is published.
 
-        ``by_year`` makes a part of each year. ``run_id`` is recorded, so that a restarted run can tell its work.
+        ``by_year`` makes a part of each year. ``by_month`` makes one of each month, with its files sorted by these
+        columns. ``run_id`` is recorded, so that a restarted run can tell its work.
         """
         if keep_schema and self.exists():
             self._require_same_schema(rows.schema)
         number, folder, written = self.next_number(), f"data/{uuid.uuid4().hex}", Observation()
         laid_out = rows.withColumn(_PART_COLUMN, F.col("year")) if by_year else rows
+        if by_month:
+            # Rebalancing splits a large month over several tasks, and spares a small one from being many files.
+            months = rows.withColumn(_PART_COLUMN, month_name()).hint("rebalance", _PART_COLUMN)
+            laid_out = months.sortWithinPartitions(_PART_COLUMN, *by_month)
         writer = laid_out.observe(written, F.count("*").alias("rows")).write.format(self._format)
-        writer.save(f"{self.path}/{folder}", partitionBy=_PART_COLUMN if by_year else None)
+        writer.save(f"{self.path}/{folder}", partitionBy=_PART_COLUMN if by_year or by_month else None)
         row_count = written.get["rows"]
         if not row_count and not allow_empty:
             raise EmptyTableError(f"Refusing to replace table {self.name} with no rows.")
-        parts = self._year_folders(folder) if by_year else {"all": folder}
-        return Version(number, rows.schema.jsonValue(), parts if row_count else {}, by_year, row_count, run_id)
+        parts = self._part_folders(folder) if by_year or by_month or not row_count else {"all": folder}
+        return Version(number, rows.schema.jsonValue(), parts, by_year, row_count, run_id, bool(by_month))
 
     def publish(self, version: Version) -> int:
         """Switch readers to a staged version; return the number of rows that it wrote."""
@@ -154,6 +185,22 @@ class Table:
         kept = {name: folder for name, folder in earlier.items() if name != part}
         return self.publish(replace(staged, parts=kept | {part: folder for folder in staged.parts.values()}))
 
+    def export(self, catalog_name: str) -> None:
+        """Point a table of the session's catalog at the latest version, with its schema and column descriptions.
+
+        No rows are copied, unless the version is spread over several writes and must be written as one first.
+        """
+        stored = self.version()
+        writes = {folder.split("/")[1] for folder in stored.parts.values()}
+        if len(writes) > 1:
+            self.replace(self.read(), by_year=stored.by_year, run_id=stored.run_id)
+            return self.export(catalog_name)
+        location = f"{self.path}/data/{writes.pop()}" if writes else f"{self.path}/no-rows"
+        self._files.make_folder(location)
+        self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [catalog_name])
+        schema = StructType.fromJson(stored.schema).toNullable()
+        self.spark.catalog.createTable(catalog_name, location, self._format, schema, recursiveFileLookup="true")
+
     def unused_folders(self) -> list[str]:
         """The data folders that the latest version does not need: earlier versions and unfinished writes.
 
@@ -165,7 +212,7 @@ class Table:
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:08d}.json"
 
-    def _year_folders(self, folder: str) -> dict[str, str]:
+    def _part_folders(self, folder: str) -> dict[str, str]:
         prefix = f"{_PART_COLUMN}="
         names = self._files.names(f"{self.path}/{folder}")
         return {name.removeprefix(prefix): f"{folder}/{name}" for name in names if name.startswith(prefix)}
@@ -204,12 +251,8 @@ class Warehouse:
         table.publish(version)
         return table.read(version=version)
 
-    def register(self, *names: str) -> None:
-        """Make the tables available to ``spark.table`` and SQL in this session, under their names."""
+    def export(self, namespace: str, *names: str) -> None:
+        """Make the tables' latest versions available to ``spark.table`` and SQL, as ``namespace.name``."""
+        self.spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(?)", [namespace])
         for name in names:
-            self.read(name).createOrReplaceTempView(name)
-
-    def export(self, name: str, catalog_name: str, file_format: str | None = None) -> None:
-        """Replace a table of the session's catalog, schema included, for tools that only read through it."""
-        writer = self.read(name).write.format(file_format or self.file_format).option("overwriteSchema", True)
-        writer.saveAsTable(catalog_name, mode="overwrite")
+            self.table(name).export(f"{namespace}.{name}")

@@ -17,7 +17,9 @@ from gridpanel.streaming.runner import StreamJob, batchwise
 
 def merge_record_stream(updates: DataFrame, records: CurrentRecords) -> StreamJob:
     """Merge each batch of price or generation updates into a started table."""
-    return batchwise(updates, records.warehouse, records.table.name, records.apply, records.read)
+    return batchwise(
+        updates, records.warehouse, records.table.name, lambda batch, _: records.apply(batch), records.read
+    )
 
 
 def merge_weather_stream(updates: DataFrame, warehouse: Warehouse) -> StreamJob:
@@ -36,9 +38,9 @@ def merge_panel_streams(updates: Mapping[str, DataFrame], panel: CurrentPanel) -
     """
     tagged = union_all(updates[feed].select(F.struct("*").alias(feed)) for feed in UPDATE_TABLES)
 
-    def apply(batch: DataFrame, name: str) -> None:
+    def apply(batch: DataFrame, _: str) -> None:
         arrived = materialize(batch)
         feeds = {feed: arrived.where(f"{feed} IS NOT NULL").select(f"{feed}.*") for feed in UPDATE_TABLES}
-        panel.apply(Delivery(name, **feeds))
+        panel.apply(Delivery(**feeds))
 
     return batchwise(tagged, panel.warehouse, panel.table.name, apply, panel.table.read)

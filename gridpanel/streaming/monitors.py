@@ -11,7 +11,7 @@ from gridpanel.operators.spells import merge_spells
 from gridpanel.plans.weather import dated_readings
 from gridpanel.storage.keyed import KeyedTable, Touched
 from gridpanel.storage.tables import Warehouse
-from gridpanel.streaming.runner import StreamJob, batchwise
+from gridpanel.streaming.runner import StreamJob, batchwise, once_per_update
 
 _SPELLS = "station string, first_day date, last_day date, days int, readings bigint, latest boolean"
 
@@ -53,7 +53,7 @@ def track_station_spells(updates: DataFrame, warehouse: Warehouse) -> StreamJob:
     """
     table = KeyedTable(warehouse, "station_spells", ["station"])
     table.create(_SPELLS)
-    readings = dated_readings(updates).select("update_id", "station", "date").dropna().dropDuplicates(["update_id"])
+    readings = once_per_update(dated_readings(updates).select("update_id", "station", "date").dropna())
 
     def apply(batch: DataFrame, name: str) -> None:
         days = Touched.of(batch.groupBy("station", "date").agg(F.count("*").alias("readings")), ["station", "date"])

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from gridpanel.functions.dates import batch_time
 from gridpanel.functions.parsing import evaluated_once, parse_decimal
 from gridpanel.incremental.records import raw_versions, winners
-from gridpanel.operators.joins import attach, unmatched
+from gridpanel.operators.joins import attach
 from gridpanel.plans.clean import clean_records
 from gridpanel.schemas import PRICES
-from gridpanel.storage.keyed import Touched
+from gridpanel.storage.keyed import KeyedTable, Touched
 from gridpanel.storage.tables import Warehouse
-from gridpanel.streaming.runner import StreamJob, appending, batchwise
+from gridpanel.streaming.runner import StreamJob, appending, batchwise, once_per_update
 
 ALERT_PERCENT = 10
 
@@ -20,7 +20,7 @@ _SERIES_KEY = ("state", "sectorid")
 
 def clean_price_stream(updates: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Append each update with a usable price to ``streamed_clean_prices`` once, however often it is delivered."""
-    cleaned = clean_records(updates, PRICES).dropDuplicates(["update_id"]).withColumn("transformed_at", batch_time())
+    cleaned = once_per_update(clean_records(updates, PRICES)).withColumn("transformed_at", batch_time())
     unreadable = updates.where(F.col("price").isNotNull() & parse_decimal("price", PRICES.measure_type).isNull())
     quarantine = appending(unreadable, warehouse, "streamed_unreadable_prices")
     return appending(cleaned, warehouse, "streamed_clean_prices").beside(quarantine)
@@ -58,17 +58,17 @@ def alert_on_prices(
 
     A stream-static join would shuffle all baselines for every batch, so each batch picks out the ones it needs.
     """
-    baselines, alerts = warehouse.table("price_alert_baselines"), warehouse.table("price_alerts")
+    baselines, alerts = warehouse.table("price_alert_baselines"), KeyedTable(warehouse, "price_alerts", ["update_id"])
     if not baselines.exists():
         baselines.replace(price_baselines(raw_prices))
     cleaned = clean_records(updates, PRICES).where("period_date IS NOT NULL").select("update_id", *PRICES.key, "price")
     alerts.create(price_alerts(cleaned, baselines.read(), percent).schema)
 
     def apply(batch: DataFrame, name: str) -> None:
-        if alerts.last_written_by(name):
+        if alerts.last_changed_by(name):
             return
         arrived = Touched.of(batch.distinct(), ["update_id"])
-        raised = price_alerts(arrived.rows, arrived.widened(_SERIES_KEY).among(baselines.read()), percent)
-        alerts.append(unmatched(raised, alerts.read(), ["update_id"]), name, run_id=name)
+        needed = arrived.widened(_SERIES_KEY).among(baselines.read())
+        alerts.change(price_alerts(alerts.absent(arrived), needed, percent), run_id=name)
 
     return batchwise(cleaned, warehouse, alerts.name, apply, alerts.read)

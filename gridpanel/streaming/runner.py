@@ -1,26 +1,39 @@
 """Read landing folders as streams, and run the queries of a job with durable progress."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gridpanel.schemas import INPUT_SCHEMAS
-from gridpanel.session import apply_scan_defaults
 from gridpanel.storage.tables import Warehouse
 from gridpanel.storage.workspace import no_rows
 
 
 def read_landing(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive anywhere below ``folder``, as a stream with an input table's schema."""
-    apply_scan_defaults(spark)
     reader = spark.readStream.schema(INPUT_SCHEMAS[table]).option("recursiveFileLookup", True)
     # By default Spark ignores a file that is a week older than the newest one it has seen.
     reader = reader.option("maxFileAge", "36500d")
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
+def once_per_update(updates: DataFrame) -> DataFrame:
+    """A stream with each ``update_id`` once, however late it is delivered again.
+
+    Spark sends all copies of an id to the task that keeps its state, so each task first drops its own repeats.
+    """
+
+    def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch["update_id"].unique(), batch["update_id"]))
+
+    return updates.mapInArrow(without_repeats, updates.schema).dropDuplicates(["update_id"])
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """Streaming queries that are ready to start, and how to read what they have stored.

@@ -1,22 +1,25 @@
 """Deliveries of updates give the same tables in any order, in any batches, twice, and after a stop."""
 
+from pathlib import Path
+
 import pytest
 
 from gridpanel.definitions import definition
 from gridpanel.incremental.history import price_revision_history
 from gridpanel.incremental.panel import CurrentPanel, Delivery
-from gridpanel.incremental.records import CurrentRecords
+from gridpanel.incremental.quarantine import rejected_table
+from gridpanel.incremental.records import CurrentRecords, upsert_prices
 from gridpanel.incremental.weather import CurrentWeather
 from gridpanel.schemas import PRICES
 from gridpanel.storage.keyed import KeyedTable, MergeReport
 from tests.comparison import assert_same_table, rows_of, run_sql
 from tests.odd_rows import ODD_ROWS
-from tests.rows import as_frame, generation, price, reading, update
+from tests.rows import as_frame, generation, price, reading, update, write_inputs
 
 
 def test_a_merge_inserts_revises_withdraws_and_rejects(spark, warehouse):
-    def apply(name: str, *updates: dict) -> MergeReport:
-        return prices.apply(as_frame(spark, "price_updates", updates), name)
+    def apply(*updates: dict) -> MergeReport:
+        return prices.apply(as_frame(spark, "price_updates", updates))
 
     prices = CurrentRecords(warehouse, PRICES)
     prices.start(as_frame(spark, "raw_prices", [price(state, "2023-01", "5") for state in "ABC"]))
@@ -29,13 +32,14 @@ def test_a_merge_inserts_revises_withdraws_and_rejects(spark, warehouse):
         update(6, 9, price("A", "2023-1", "1")),
         update(7, 9, price(None, "2023-01", "1")),
     ]
-    assert apply("first", *delivery) == MergeReport(inserted=1, changed=1, deleted=1)
-    assert apply("first", *delivery) == MergeReport()
-    assert apply("older than the withdrawal", update(8, 3, price("B", "2023-01", "6"))) == MergeReport()
+    assert apply(*delivery) == MergeReport(inserted=1, changed=1, deleted=1)
+    assert apply(*delivery) == MergeReport()
+    older_than_the_withdrawal = update(8, 3, price("B", "2023-01", "6"))
+    assert apply(older_than_the_withdrawal) == MergeReport()
 
     standing = rows_of(prices.read(), "state", "price", "update_id")
     assert standing == [("A", "4.00", 1), ("C", "5.00", 3), ("D", "7.00", 4)]
-    assert rows_of(warehouse.read("rejected_price_updates"), "update_id", "cause") == [
+    assert rows_of(rejected_table(warehouse, "price_updates").read(), "update_id", "cause") == [
         (5, "unreadable_number"),
         (6, "invalid_period"),
         (7, "missing_key"),
@@ -48,12 +52,42 @@ def test_a_correction_lowers_a_maximum_and_rewrites_only_its_own_day_and_month(s
     raw += [reading("TX", "2023-01-02", "TMAX", 50), reading("TX", "2023-02-01", "TMAX", 70)]
     weather = CurrentWeather(warehouse, as_frame(spark, "raw_weather", raw))
     weather.start()
-    weather.apply(as_frame(spark, "weather_updates", [update(1, -5, reading("TX", "2023-01-01", "TMAX", 40))]), "one")
+    weather.apply(as_frame(spark, "weather_updates", [update(1, -5, reading("TX", "2023-01-01", "TMAX", 40))]))
     assert rows_of(weather.monthly.read(), "month", "highest_temp_f") == [(1, "60.00"), (2, "70.00")]
     for table in (weather.daily, weather.monthly):
         assert warehouse.read(f"{table.name}/changes").count() == 1
 
 
+def test_two_deliveries_through_one_folder_both_keep_their_rejected_rows(spark, warehouse, tmp_path):
+    for number in (1, 2):
+        rejected = update(number, 1, price("A", "2023-01", "n/a"))
+        upsert_prices(spark, write_inputs(tmp_path, price_updates=[rejected, rejected]), warehouse.root)
+    assert rows_of(rejected_table(warehouse, "price_updates").read(), "update_id") == [(1,), (2,)]
+
+
+def test_a_delivery_opens_only_the_files_of_its_own_months(spark, inputs, warehouse):
+    months = ("2020-02", "2020-03", "2023-05", "2026-06", "2026-07")
+    data_dir = inputs(
+        raw_prices=[price("A", month, "5") for month in months],
+        raw_generation=[generation("A", month, "3") for month in months],
+        raw_weather=[reading("A", f"{month}-0{day}", "TMAX", 50) for month in months for day in (1, 2)],
+        price_updates=[update(1, 1, price("A", "2026-07", "6"))],
+        weather_updates=[update(1, 1, reading("A", "2020-03-01", "TMAX", 70))],
+    )
+    panel = CurrentPanel.started_from(warehouse, data_dir)
+    by_month = Path(warehouse.root).rglob("part=*/*.parquet")
+    untouched = [path for path in by_month if path.parent.name not in ("part=202003", "part=202607")]
+    contents = {path: path.read_bytes() for path in (*untouched, *Path(data_dir).glob("raw_*"))}
+    # These files are deliberately corrupted during the merge, so that opening one would fail it.
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    assert panel.apply(Delivery.read(spark, data_dir)) == MergeReport(changed=2) and len(untouched) == 6 * 3
+    for path, content in contents.items():
+        path.write_bytes(content)
+    changed = panel.table.read().where("price > 5 OR avg_temp_max_f > 50")
+    assert rows_of(changed, "year", "price", "avg_temp_max_f") == [(2020, "5.00", "60.00"), (2026, "6.00", "50.00")]
+
+
 def test_a_panel_row_comes_and_goes_with_its_overall_price(spark, inputs, warehouse):
     data_dir = inputs(
         raw_prices=[price("A", "2023-01", "5"), price("B", "2023-01", "5"), price("C", "2023-01", "8", "RES")],
@@ -74,7 +108,7 @@ def test_the_panel_is_right_after_overlapping_deliveries_and_a_stop(spark, sampl
     whole, change = Delivery.read(spark, data_dir), KeyedTable.change
 
     def part(condition: str) -> Delivery:
-        return Delivery(condition, *(rows.where(condition) for rows in (whole.prices, whole.generation, whole.weather)))
+        return Delivery(*(rows.where(condition) for rows in (whole.prices, whole.generation, whole.weather)))
 
     def stop_before_monthly_weather(table, *arguments):
         if table.name == "current_weather_monthly":

@@ -13,7 +13,7 @@ from gridpanel.plans.clean import read_clean
 from gridpanel.plans.summary import build_summary, read_panel, read_summary
 from gridpanel.plans.weather import daily_weather, read_readings
 from gridpanel.schemas import PRICES
-from gridpanel.session import SCAN_DEFAULTS, apply_scan_defaults
+from gridpanel.session import SCAN_DEFAULTS, submitted_session
 from gridpanel.storage.keyed import Touched
 from gridpanel.storage.workspace import materialize
 from tests.rows import price
@@ -96,9 +96,11 @@ def test_touched_keys_are_broadcast_only_up_to_a_counted_size(spark, plan, count
     assert kept.count() == 3
 
 
-def test_scan_defaults_never_override_what_the_caller_has_set(spark, configure):
+def test_only_the_session_builder_fills_in_scan_defaults_and_it_overrides_nothing(spark, inputs, configure):
     chosen, unset = SCAN_DEFAULTS
     configure({chosen: "77", unset: "77"})
     spark.conf.unset(unset)
-    apply_scan_defaults(spark)
+    read_clean(spark, inputs(), PRICES).count()
+    assert spark.conf.get(unset, None) is None
+    submitted_session()
     assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("77", SCAN_DEFAULTS[unset])

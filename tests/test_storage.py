@@ -80,10 +80,14 @@ def test_appending_a_part_again_replaces_it(spark, warehouse):
 
 
 def test_tables_can_be_offered_through_the_catalog(spark, warehouse):
-    warehouse.store("offered", spark.range(2))
-    warehouse.register("offered")
-    warehouse.export("offered", "exported")
-    assert rows_of(spark.table("offered")) == rows_of(spark.table("exported")) == [(0,), (1,)]
+    table = warehouse.table("offered")
+    table.replace(spark.range(0))
+    warehouse.export("exported", "offered")
+    assert rows_of(spark.table("exported.offered"), "id") == []
+    table.replace(yearly(spark, (2022, "a"), (2023, "b"), (None, "c")), by_year=True)
+    table.replace_years(yearly(spark, (2023, "d")), [2023])
+    warehouse.export("exported", "offered")
+    assert rows_of(spark.table("exported.offered")) == [(None, "c"), (2022, "a"), (2023, "d")]
 
 
 @pytest.mark.parametrize(("base_rows", "base_is_rewritten"), [(10, True), (400, False)])

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from gridpanel.schemas import INPUT_SCHEMAS
+from gridpanel.storage.keyed import MOST_LOG_PARTS
 from gridpanel.streaming import jobs
 from tests.comparison import rows_of
 from tests.rows import as_arrow, generation, monthly_body, page, price, reading, update, weather_page
@@ -120,3 +121,15 @@ def test_a_late_reading_joins_two_spells(deliver):
         ("TX-1", "2023-01-01", "2023-01-03", 3, 3, False),
         ("TX-1", "2023-01-07", "2023-01-07", 1, 1, True),
     ]
+
+
+def test_alerts_stay_in_few_folders_however_many_batches_come(warehouse, inputs, tmp_path):
+    (tmp_path / "price_updates").mkdir()
+    for number in range(50):
+        arrived = as_arrow("price_updates", [update(number % 40, 1, price("TX", "2023-01", "20"))])
+        pq.write_table(arrived, tmp_path / "price_updates" / f"{number}.parquet")
+    data_dir = inputs(raw_prices=[price("TX", "2023-01", "10")])
+    setup = jobs.StreamSetup(warehouse, str(tmp_path), data_dir, {"price_updates": 1})
+    alerts = jobs.stream_price_alerts(setup).drain()
+    assert rows_of(alerts, "update_id") == [(number,) for number in range(40)]
+    assert len({Path(file).parent for file in alerts.inputFiles()}) <= MOST_LOG_PARTS + 1
