@@ -1,11 +1,13 @@
 """Put a query's result into words and choose a chart for it, by aggregating over all of its rows."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, StringType
 
+from gridpanel.assistant.writers import FIGURES
 from gridpanel.functions.statistics import IMBALANCE_RATIO, direction, strength
 
 TIME_COLUMNS = ("year", "month")
@@ -57,6 +59,27 @@ def findings(result: DataFrame) -> DataFrame:
     return found.select("row_count", "answer", "chart.*")
 
 
+def labelled_values(result: DataFrame) -> DataFrame:
+    """Each figure of a result as a ``value``, with a ``label`` of its place, time and, among several, column."""
+    roles = _Roles.of(result)
+    names = roles.values + roles.coefficients or roles.sizes
+    measures = [re.sub(f"^({'|'.join(prefix for _, prefix in FIGURES.values())})", "", name) for name in names]
+    titles = [None] if len(names) < 2 else measures if len(set(measures)) == len(names) else names
+
+    def figure(value: Column, title: str | None) -> Column:
+        label = F.nullif(F.concat_ws(", ", F.expr(f"nullif({_place(roles)}, '')"), F.lit(title)), F.lit(""))
+        return F.struct(label.alias("label"), value.cast("double").alias("value"))
+
+    values = [F.col(_quoted(name)) for name in names] or [F.lit(None)]
+    return result.select(F.inline(F.array(*map(figure, values, titles))))
+
+
+def _place(roles: _Roles) -> str:
+    """SQL for what a row is about, such as 'TX, 2023-7'."""
+    times = f"nullif(concat_ws('-'{''.join(f', {_quoted(time)}' for time in roles.times)}), '')"
+    return f"concat_ws(', ', {', '.join([*map(_quoted, roles.categories), times])})"
+
+
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -69,10 +92,8 @@ def _place_of(extreme: str, name: str, roles: _Roles) -> Column:
     """Where a column has its ``min`` or ``max``, in brackets; nothing if the result has no column to tell."""
     if not roles.categories + roles.times:
         return F.lit("")
-    times = f"nullif(concat_ws('-'{''.join(f', {_quoted(time)}' for time in roles.times)}), '')"
-    place = f"concat_ws(', ', {', '.join([*map(_quoted, roles.categories), times])})"
     value = _quoted(name)
-    found = F.expr(f"{extreme}(struct({value}, {place} AS place)) FILTER (WHERE {value} IS NOT NULL)")
+    found = F.expr(f"{extreme}(struct({value}, {_place(roles)} AS place)) FILTER (WHERE {value} IS NOT NULL)")
     return F.format_string(" (%s)", found["place"])
 
 
@@ -81,6 +102,7 @@ def _value_sentence(name: str, roles: _Roles) -> Column:
     ends = (_figure(low), _place_of("min", name, roles), _figure(high), _place_of("max", name, roles))
     return (
         F.when(F.expr(f"{low} < {high}"), F.format_string("The %s ranges from %s%s to %s%s.", words, *ends))
+        .when(F.expr(f"count({_quoted(name)}) = 1"), F.format_string("The %s is %s%s.", words, *ends[:2]))
         .when(F.expr(f"{low} = {high}"), F.format_string("The %s is %s.", words, _figure(low)))
         .otherwise(F.format_string("There is no data on the %s.", words))
     )

@@ -8,7 +8,8 @@ import re
 from pyspark.errors import ParseException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from gridpanel.plans.summary import SUMMARY_TABLE, described, read_summary
+from gridpanel.plans.summary import described, read_summary
+from gridpanel.sources.stored import SUMMARY_TABLE
 
 SUMMER_REPORT = f"""
 SELECT state, year, COUNT(*) AS months, MAX(price_residential) AS top_residential_price,
@@ -21,11 +22,19 @@ GROUP BY state, year
 # Mathematical signs, and the SQL operators that they stand for.
 _OPERATORS = str.maketrans({"≥": ">=", "≤": "<=", "≠": "!="})
 
-# What a query could use to run other code or read settings: reflection, scripts and variable substitution.
+# What a query could use to run other code: reflection and scripts.
 _ESCAPES = re.compile(
-    r"""\b(?:try_reflect|reflect|java_method|identifier)`?\s*(?:\(|/\*|--) | \busing\s*(?:r?['"]|/\*|--) | \$\{""",
+    r"""\b(?:try_reflect|reflect|java_method|identifier)`?\s*(?:\(|/\*|--) | \busing\s*(?:r?['"]|/\*|--)""",
     re.IGNORECASE | re.VERBOSE,
 )
+# Text that Spark does not read as code. From where that is in doubt, as at a nested comment, all counts as code.
+_INERT = re.compile(
+    r"""(?P<literal> '(?:[^'\\]|\\[^'])*+' | "(?:[^"\\]|\\[^"])*+"
+                   | (?<![rR])'(?:[^'\\]|\\.)*+' )
+      | (?P<comment> --(?:\\\n|[^\r\n])*+ | /\*(?!\+)(?:(?!/\*|\*/).)*+\*/ )
+      | `[^`]*+` | (?:['"]|/\*).*""",
+    re.DOTALL | re.VERBOSE,
+)
 
 
 class RefusedQueryError(ValueError):
@@ -40,7 +49,9 @@ def run_query(summary: DataFrame, text: str) -> DataFrame:
     """The result of one SQL query over the summary, which is offered as ``state_month_summary``."""
     spark = summary.sparkSession
     query = text.translate(_OPERATORS).strip().rstrip("; \t\r\n")
-    if escape := _ESCAPES.search(query):
+    code = _INERT.sub(lambda text: "''" if text["literal"] else " " if text["comment"] else text.group(), query)
+    # Spark substitutes settings for variables before it parses, so also inside literals.
+    if escape := _ESCAPES.search(code) or re.search(r"\$\{", query):
         raise RefusedQueryError(f"A query may not use {escape.group()!r}.")
     described(summary).createOrReplaceTempView(SUMMARY_TABLE)
     try:
@@ -54,5 +65,5 @@ def run_query(summary: DataFrame, text: str) -> DataFrame:
 
 
 def summary_sql(spark: SparkSession, data_dir: str, text: str = SUMMER_REPORT) -> DataFrame:
-    """Run SQL text against the summary of the raw tables; by default, a report on each state's summers."""
+    """Run SQL text against the summary; by default, a report on each state's summers."""
     return run_query(read_summary(spark, data_dir), text)

@@ -1,19 +1,20 @@
 """Answer plain-English questions: write SQL, run it, explain the result and choose a chart."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpanel.assistant.findings import findings
-from gridpanel.assistant.query import run_query
-from gridpanel.assistant.writers import SqlWriter, keyword_writer
+from gridpanel.assistant.findings import findings, labelled_values
+from gridpanel.assistant.query import FailedQueryError, run_query
+from gridpanel.assistant.writers import LanguageModel, keyword_sql, model_sql
 from gridpanel.concurrency import side_by_side
 from gridpanel.operators.joins import union_all
 from gridpanel.plans.summary import read_summary
-from gridpanel.storage.workspace import materialize
+from gridpanel.storage.workspace import few_rows, materialize, no_rows
 
 USUAL_QUESTIONS = (
     "What was the average electricity price by state in 2024?",
@@ -21,6 +22,19 @@ USUAL_QUESTIONS = (
     "How did the industrial price change over time?",
     "How do prices compare by leading fuel in each year?",
 )
+EVERYDAY_QUESTIONS = (
+    "Maximum price in 2023?",
+    "Average price in QB in July 2023?",
+    "Lowest temperature in summer 2023?",
+    "How many months had a price above 20?",
+    "Total wind generation in all states except QB?",
+    "Top 5 states by average residential price?",
+    "Compare average residential, commercial and industrial prices.",
+    "Average price by year?",
+    "Average price during blackouts?",
+)
+
+_ANSWERS = "question_number int, label string, value double, refused boolean, explanation string"
 
 
 @dataclass(frozen=True)
@@ -32,22 +46,50 @@ class Answer:
     findings: DataFrame
 
 
-def ask(summary: DataFrame, question: str, write_sql: SqlWriter = keyword_writer) -> Answer:
-    """Answer one question about the summary. Whatever ``write_sql`` returns must be a single query."""
-    if not question.strip():
-        raise ValueError("The question is empty.")
-    sql = write_sql(question)
-    result = run_query(summary, sql)
+def ask(summary: DataFrame, question: str, model: LanguageModel | None = None) -> Answer:
+    """Answer one question about the summary, with SQL from the model if there is one and else from its phrases."""
+    if model:
+        sql = model_sql(question, model)
+    else:
+        sql = keyword_sql(question, lambda code: not summary.where(F.col("state") == code).isEmpty())
+    try:
+        result = materialize(run_query(summary, sql))
+    except PySparkException as error:
+        raise FailedQueryError(f"The query failed: {error.getMessage()}") from error
     return Answer(sql, result, findings(result).select(F.lit(question).alias("question"), F.lit(sql).alias("sql"), "*"))
 
 
 def answer_question(
+    spark: SparkSession, data_dir: str, questions: Sequence[str] = USUAL_QUESTIONS, model: LanguageModel | None = None
+) -> DataFrame:
+    """One row per question about the summary, with its SQL, its answer in words and its chart."""
+    summary = materialize(read_summary(spark, data_dir))
+    answers = side_by_side(spark, *(partial(ask, summary, question, model) for question in questions))
+    return union_all(answer.findings for answer in answers)
+
+
+def answer_everyday_questions(
     spark: SparkSession,
     data_dir: str,
-    questions: Sequence[str] = USUAL_QUESTIONS,
-    write_sql: SqlWriter = keyword_writer,
+    questions: Sequence[str] = EVERYDAY_QUESTIONS,
+    model: LanguageModel | None = None,
 ) -> DataFrame:
-    """One row per question about the summary of the raw tables, with its SQL, its answer and its chart."""
+    """The exact figures that answer a list of questions, each with an explanation and the SQL that ran.
+
+    A question has one row per ``label``: the state, year or measure that a figure is for, or null if it is the only
+    one. A question that cannot be answered, or whose query fails, gets one ``refused`` row with the cause.
+    """
     summary = materialize(read_summary(spark, data_dir))
-    answers = side_by_side(spark, *(partial(ask, summary, question, write_sql) for question in questions))
-    return union_all(answer.findings for answer in answers)
+
+    def figures(number: int, question: str) -> DataFrame:
+        try:
+            answer = ask(summary, question, model)
+            explanation = f"{answer.findings.first().answer} SQL: {answer.sql}"
+        except Exception as error:
+            # A model's client can fail in any way, and no one question may hold up the others.
+            return few_rows(spark, [(number, None, None, True, f"Not answered. {error}")], _ANSWERS)
+        return labelled_values(answer.result).select(F.lit(number), "*", F.lit(False), F.lit(explanation))
+
+    none = no_rows(spark, _ANSWERS)
+    answers = side_by_side(spark, *(partial(figures, *numbered) for numbered in enumerate(questions, 1)))
+    return union_all([none, *(rows.toDF(*none.columns) for rows in answers)])

@@ -1,19 +1,23 @@
-"""Two ways from a question to SQL: any language model, or keywords for the usual kinds of question."""
+"""Two ways from a question to SQL: any language model, or the phrases of everyday questions."""
 
 import re
 from collections.abc import Callable
 
-from gridpanel.plans.summary import SUMMARY_TABLE
-from gridpanel.schemas import FUELS, GENERATION_MEASURES, MEASURES, MONTH_KEY, SECTOR_COLUMNS, SUMMARY_DESCRIPTIONS
-from gridpanel.sources.stations import US_STATES
+from gridpanel.assistant.phrases import Question, UnansweredQuestionError, read_question
+from gridpanel.schemas import FUELS, GENERATION_MEASURES, MEASURES, MONTH_KEY, SUMMARY_DESCRIPTIONS
+from gridpanel.sources.stored import SUMMARY_TABLE
 
-SqlWriter = Callable[[str], str]
+# Sends a prompt to a language model and returns its reply.
+LanguageModel = Callable[[str], str]
 
-LISTED_ROWS = 100
-
-
-class UnansweredQuestionError(ValueError):
-    """The question names too few measures to write a query from."""
+# Per figure, its SQL and what its column's name starts with. A mean of decimals is exact up to its last rounding.
+FIGURES = {
+    "avg": ("double(avg(cast({} AS decimal(38,18))))", "mean_"),
+    "sum": ("sum({})", "sum_of_"),
+    "max": ("max({})", "maximum_"),
+    "min": ("min({})", "minimum_"),
+}
+_COUNTS = {"months": "count(*) AS number_of_months", "states": "count(DISTINCT state) AS number_of_states"}
 
 
 def pearson_sql(x: str, y: str) -> str:
@@ -22,104 +26,63 @@ def pearson_sql(x: str, y: str) -> str:
     return f"IF(min({x}) < max({x}) AND min({y}) < max({y}), {ratio}, NULL)"
 
 
-def model_writer(complete: Callable[[str], str]) -> SqlWriter:
-    """Write SQL with a language model. ``complete`` sends it a prompt and returns its reply."""
+def model_sql(question: str, model: LanguageModel) -> str:
+    """Have a language model write the SQL for a question."""
     columns = "\n".join(f"  {name}: {SUMMARY_DESCRIPTIONS[name]}" for name in (*MONTH_KEY, *MEASURES))
-    briefing = (
+    reply = model(
         f"The Spark SQL table {SUMMARY_TABLE} has a row per place and month, with these columns:\n{columns}\n\n"
         "Reply with the one SELECT statement that answers the question below.\n"
-        f"A list of single months should stop at {LISTED_ROWS} rows.\n"
+        "If the table cannot answer all of it, reply with REFUSED: and the cause.\n"
+        "Use LIMIT only if the question says how many rows it wants.\n"
         "When comparing groups of states, count each group's distinct states as num_states.\n"
         f"Measure a relation between x and y as {pearson_sql('x', 'y')} AS correlation_coefficient;\n"
-        "to show it beside the single x and y values, compute it in a scalar subquery.\n\n"
-    )
-
-    def write(question: str) -> str:
-        reply = complete(briefing + question)
-        fenced = re.search(r"```(?:sql)?(.*?)```", reply, re.DOTALL | re.IGNORECASE)
-        return (fenced.group(1) if fenced else reply).strip()
-
-    return write
-
-
-# How people name the measures. Where two patterns match at the same place, the earlier one counts.
-_MEASURE_WORDS = {
-    **{name: rf"{name.removeprefix('price_')}(?: electricity)? (?:price|rate)s?" for name in SECTOR_COLUMNS.values()},
-    "days_with_snow": r"snowy? days|days with snow",
-    "days_with_precipitation": r"(?:wet|rainy) days|days with (?:rain|precipitation)",
-    "total_snowfall_inches": r"snow(?:fall|iest)?",
-    "total_precipitation_inches": r"rain(?:fall)?|precipitation|wettest",
-    "avg_wind_speed_mph": r"wind speeds?|windiest",
-    "highest_temp_f": r"hottest",
-    "lowest_temp_f": r"coldest",
-    "avg_temp_max_f": r"daily highs?",
-    "avg_temp_min_f": r"daily lows?",
-    "avg_temp_f": r"temperatures?",
-    **{f"generation_{fuel}": fuel.replace("natural_", "(?:natural )?") for fuel in FUELS},
-    "price": r"prices?|rates?|costs?",
-}
-_MEASURES = re.compile("|".join(rf"\b(?P<{name}>{words})\b" for name, words in _MEASURE_WORDS.items()))
-_STATE_CODES = {name.lower(): code for code, name, _ in US_STATES}
-_STATE_NAMES = re.compile(rf"\b(?:{'|'.join(_STATE_CODES)})\b")
-_GROUP_WORDS = {
-    ("year", "month"): r"(?:by|per|each|every) month|monthly|over time|trend",
-    ("year",): r"(?:by|per|each|every|which) year|yearly|annual",
-    ("state",): r"(?:by|per|each|every|which) state",
-    ("generation_profile",): r"leading fuel|main fuel|generation profile",
-}
+        f"to show it beside the single x and y values, compute it in a scalar subquery.\n\n{question}"
+    ).strip()
+    if reply.startswith("REFUSED:"):
+        raise UnansweredQuestionError(reply.removeprefix("REFUSED:").strip())
+    fenced = re.search(r"```(?:sql)?(.*?)```", reply, re.DOTALL | re.IGNORECASE)
+    return fenced.group(1).strip() if fenced else reply
+
+
+def keyword_sql(question: str, is_place: Callable[[str], bool]) -> str:
+    """Write the SQL for a question from its phrases.
+
+    Two capitals are taken for a state's code. More could as well be a unit, so ``is_place`` must confirm them.
+    """
+    asked = read_question(question)
+    if unknown := [code for code in asked.places if len(code) > 2 and not is_place(code)]:
+        raise UnansweredQuestionError(f"The summary has no place called {', '.join(unknown)}.")
+    kind, groups = asked.figures[0], ", ".join(asked.groups)
+    needed = asked.groups + (asked.measures if kind == "corr" or asked.first is not None else [])
+    conditions = asked.conditions + [f"{name} IS NOT NULL" for name in needed]
+    rows = f"FROM {_source(asked.groups)}" + (f" WHERE {' AND '.join(conditions)}" if conditions else "")
+    single_months = ", ".join([*MONTH_KEY, *asked.measures])
+
+    if kind == "corr" and not groups:
+        coefficient = f"(SELECT {pearson_sql(*asked.measures)} {rows}) AS correlation_coefficient"
+        return f"SELECT {single_months}, {coefficient} {rows}"
+    if kind == "rows":
+        return f"SELECT {single_months} {rows}{_order(asked, asked.measures[0], ', '.join(MONTH_KEY))}"
+    sql = f"SELECT {', '.join(asked.groups + _figures(asked))} {rows}"
+    return f"{sql} GROUP BY {groups}{_order(asked, str(len(asked.groups) + 1), groups)}" if groups else sql
+
+
+def _figures(asked: Question) -> list[str]:
+    if asked.figures[0] in _COUNTS:
+        return [_COUNTS[asked.figures[0]]]
+    if asked.figures == ["corr"]:
+        figures = [f"{pearson_sql(*asked.measures)} AS correlation_coefficient"]
+    else:
+        wanted = [(*FIGURES[figure], name) for figure in asked.figures for name in asked.measures]
+        figures = [f"{sql.format(name)} AS {prefix}{name}" for sql, prefix, name in wanted]
+    compares_sets_of_states = asked.groups and "state" not in asked.groups
+    return [*figures, "count(DISTINCT state) AS num_states"] if compares_sets_of_states else figures
 
 
-def keyword_writer(question: str) -> str:
-    """Write SQL for a mean, total, trend, comparison, ranking or correlation, by the words of the question."""
-    words = question.lower()
-    measures = list(dict.fromkeys(match.lastgroup for match in _MEASURES.finditer(words)))
-    relation = re.search(r"correlat|relat(?:ed|ion)", words)
-    if len(measures) < (2 if relation else 1):
-        raise UnansweredQuestionError(f"Name {'two measures' if relation else 'a measure'} of: {', '.join(MEASURES)}.")
-
-    states = [_STATE_CODES[name] for name in _STATE_NAMES.findall(words)] + re.findall(r"\b[A-Z]{2,4}\b", question)
-    named = [name for names, pattern in _GROUP_WORDS.items() if re.search(pattern, words) for name in names]
-    groups = list(dict.fromkeys([*named, "state"] if len(states) > 1 else named))
-    needed = [*MONTH_KEY, *measures[:2]] if relation else MONTH_KEY
-    conditions = [f"{name} IS NOT NULL" for name in needed] + _year_conditions(words)
-    if states:
-        conditions.append(f"state IN ({', '.join(map(repr, states))})")
-    rows = f"FROM {_source(groups)} WHERE {' AND '.join(conditions)}"
-
-    if relation:
-        coefficient = pearson_sql(*measures[:2])
-        if not groups:
-            return f"SELECT {', '.join(needed)}, (SELECT {coefficient} {rows}) AS correlation_coefficient {rows}"
-        figures = [f"{coefficient} AS correlation_coefficient"]
-    elif not groups and (ranking := _ranking(words, measures[0])):
-        return f"SELECT {', '.join([*MONTH_KEY, *measures])} {rows} {ranking}"
-    else:
-        function, label = ("sum", "sum_of") if re.search(r"\btotal\b", words) else ("avg", "mean")
-        figures = [f"{function}({name}) AS {label}_{name}" for name in measures]
-    if "state" not in groups and len(states) != 1:
-        figures.append("count(DISTINCT state) AS num_states")
-    grouped = f" GROUP BY {', '.join(groups)} ORDER BY {', '.join(groups)}" if groups else ""
-    return f"SELECT {', '.join([*groups, *figures])} {rows}{grouped}"
-
-
-def _ranking(words: str, measure: str) -> str | None:
-    """The order and limit of a question that asks for the extreme months of a measure."""
-    top, lowest = re.search(r"\btop (\d+)", words), re.search(r"\b(?:lowest|coldest|cheapest|least)\b", words)
-    if not (top or lowest or re.search(r"\b(?:highest|most|\w+[ti]est)\b", words)):
-        return None
-    order = f"{measure} {'ASC' if lowest else 'DESC'} NULLS LAST, {', '.join(MONTH_KEY)}"
-    return f"ORDER BY {order} LIMIT {top.group(1) if top else LISTED_ROWS}"
-
-
-def _year_conditions(words: str) -> list[str]:
-    year = r"\b((?:19|20)\d\d)\b"
-    if span := re.search(rf"(?:between|from) {year} (?:and|to) {year}", words):
-        return [f"year BETWEEN {span.group(1)} AND {span.group(2)}"]
-    operators = {"since": ">=", "after": ">", "before": "<", "until": "<="}
-    if bounds := re.findall(rf"({'|'.join(operators)}) {year}", words):
-        return [f"year {operators[word]} {bound}" for word, bound in bounds]
-    years = re.findall(year, words)
-    return [f"year IN ({', '.join(years)})"] if years else []
+def _order(asked: Question, figure: str, key: str) -> str:
+    if asked.first is None:
+        return f" ORDER BY {key}"
+    return f" ORDER BY {figure} {asked.direction}, {key} LIMIT {asked.first}"
 
 
 def _source(groups: list[str]) -> str:

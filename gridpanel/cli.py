@@ -8,15 +8,16 @@ import os
 from collections.abc import Sequence
 from contextlib import suppress
 from datetime import date, datetime
+from pkgutil import resolve_name
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from gridpanel.assistant.phrases import UnansweredQuestionError
 from gridpanel.assistant.query import FailedQueryError, RefusedQueryError, run_query
 from gridpanel.assistant.questions import ask
-from gridpanel.assistant.writers import UnansweredQuestionError
 from gridpanel.jobs import BATCH_JOBS, STREAM_JOBS
-from gridpanel.plans.summary import SUMMARY_TABLE
+from gridpanel.plans.summary import read_summary
 from gridpanel.session import local_session, submitted_session
 from gridpanel.sources.client import Client
 from gridpanel.sources.fetch import land_feeds
@@ -86,7 +87,7 @@ def _sql(options: argparse.Namespace) -> None:
 
 
 def _ask(options: argparse.Namespace) -> None:
-    answer = ask(_stored_summary(options), options.text)
+    answer = ask(_stored_summary(options), options.text, options.model)
     found = answer.findings.first().asDict()
     print("\n".join(f"{name:13}{value}" for name, value in found.items() if value is not None))
     _deliver(answer.result, options)
@@ -97,7 +98,7 @@ def _session(options: argparse.Namespace) -> SparkSession:
 
 
 def _stored_summary(options: argparse.Namespace) -> DataFrame:
-    return Warehouse(_session(options), options.warehouse).read(SUMMARY_TABLE)
+    return read_summary(_session(options), options.warehouse)
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
@@ -143,7 +144,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", parents=[with_result], help="run a batch job")
     run.add_argument("job", choices=BATCH_JOBS, metavar="job")
-    run.add_argument("--data", required=True, help="folder of input tables, or a warehouse with the raw tables")
+    run.add_argument("--data", required=True, help="folder of input tables, a warehouse, or catalog:NAMESPACE")
     run.add_argument("--warehouse", help="folder for the tables of a job that stores any")
     run.add_argument("--set", metavar="NAME=VALUE", help="a parameter of the job", **repeatable)
     run.set_defaults(command=_run)
@@ -160,6 +161,9 @@ def _parser() -> argparse.ArgumentParser:
     for name, command, language in (("sql", _sql, "SQL"), ("ask", _ask, "plain English")):
         question = commands.add_parser(name, parents=[with_result], help=f"query the stored summary in {language}")
         question.add_argument("text")
-        question.add_argument("--warehouse", required=True, help="folder that the daily refresh wrote to")
+        question.add_argument("--warehouse", required=True, help="folder of stored tables, or catalog:NAMESPACE")
         question.set_defaults(command=command)
+        if command is _ask:
+            purpose = "a function that sends a prompt to a language model and returns its reply"
+            question.add_argument("--model", metavar="MODULE:FUNCTION", type=resolve_name, help=purpose)
     return parser

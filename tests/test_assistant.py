@@ -2,9 +2,10 @@
 
 import pytest
 
+from gridpanel.assistant.findings import labelled_values
+from gridpanel.assistant.phrases import UnansweredQuestionError
 from gridpanel.assistant.query import FailedQueryError, RefusedQueryError, run_query
-from gridpanel.assistant.questions import ask
-from gridpanel.assistant.writers import UnansweredQuestionError, model_writer
+from gridpanel.assistant.questions import answer_everyday_questions, ask
 from gridpanel.plans.summary import read_summary
 from gridpanel.storage.workspace import materialize
 from tests.comparison import rows_of
@@ -20,7 +21,11 @@ def summary(spark, tmp_path_factory):
         tmp_path_factory.mktemp("questions"),
         raw_prices=[price(state, month, str(value), code) for state, month, value in cells for code in ("ALL", "RES")],
         raw_generation=[generation(state, month, "5", "COL" if state == "WV" else "NG") for state, month, _ in cells],
-        raw_weather=[reading(state, f"{month}-01", "TAVG", 2 * value) for state, month, value in cells],
+        raw_weather=[
+            reading(state, f"{month}-01", datatype, 2 * value - below_mean)
+            for state, month, value in cells
+            for datatype, below_mean in (("TAVG", 0), ("TMIN", 5))
+        ],
     )
     return materialize(read_summary(spark, data_dir))
 
@@ -43,6 +48,11 @@ def test_a_query_may_use_mathematical_signs_comments_and_a_final_semicolon(summa
         "WITH one AS (SELECT 1) INSERT OVERWRITE DIRECTORY '{folder}' USING parquet SELECT * FROM one",
         "FROM state_month_summary INSERT OVERWRITE DIRECTORY '{folder}' USING parquet SELECT state",
         "SELECT reflect('java.lang.System', 'getProperty', 'user.name')",
+        "SELECT reflect /* it's */ ('java.lang.System', 'getProperty', 'user.name')",
+        "SELECT r'\\', `reflect`('java.lang.System', 'getProperty', 'user.name')",
+        "SELECT 1 AS `'`, /* /* */ ' */ reflect('java.lang.System', 'getProperty', 'user.name')",
+        "SELECT TRANSFORM(state) USING 'cat' FROM state_month_summary",
+        "SELECT '${{spark.master}}'",
     ],
 )
 def test_anything_but_one_query_is_refused_before_it_runs(spark, summary, tmp_path, text):
@@ -52,6 +62,12 @@ def test_anything_but_one_query_is_refused_before_it_runs(spark, summary, tmp_pa
     assert spark.conf.get("spark.sql.shuffle.partitions") != "1"
 
 
+def test_refused_words_may_stand_in_literals_and_comments(summary):
+    text = r"""SELECT 'priced using' AS note, "reflect(", 'it\'s identifier(', count(*) /* using 'x' */
+               FROM state_month_summary -- java_method("""
+    assert rows_of(run_query(summary, text)) == [("priced using", "reflect(", "it's identifier(", 12)]
+
+
 def test_a_failing_query_is_reported_with_its_error(summary):
     with pytest.raises(FailedQueryError, match="price_of_tea"):
         run_query(summary, "SELECT price_of_tea FROM state_month_summary")
@@ -79,9 +95,66 @@ def test_questions_get_an_answer_and_a_chart(summary, question, rows, said, char
     assert ("with care" in found.answer) == ("with care" in said)
 
 
-def test_a_question_without_a_measure_is_not_guessed_at(summary):
-    with pytest.raises(UnansweredQuestionError):
-        ask(summary, "Who runs the grid in Texas?")
+@pytest.mark.parametrize(
+    ("question", "figures"),
+    [
+        ("What was the maximum price in 2023?", {None: 42}),
+        ("What was the highest residential price in 2022?", {None: 40}),
+        ("What was the average price in Texas in February 2023?", {None: 12}),
+        ("What was the average price in Texas in July 2023?", {None: None}),
+        ("Average price in all states except Texas", {None: 31}),
+        ("Average price in TX and CA together, excluding January", {None: 16}),
+        ("Compare residential and commercial prices in 2023", {"price_residential": 26.5, "price_commercial": None}),
+        ("Compare the price in 2022 and 2023", {"2022": 25, "2023": 26.5}),
+        ("What are the top 5 states by residential price?", {"WV": 41, "VA": 31, "CA": 21, "TX": 11}),
+        ("Bottom 2 states by average price since February 2023", {"TX": 12, "CA": 22}),
+        ("Which state had the lowest temperature?", {"TX": 15}),
+        ("Which year had the most gas generation?", {"2023": 30}),
+        ("Which month was the most expensive in California?", {"CA, 2023-2": 22}),
+        ("Which months had a price of at least 41?", {"WV, 2023-1": 41, "WV, 2023-2": 42}),
+        ("How many months had a price above 20?", {None: 8}),
+        ("How many states had a price below 30.5?", {None: 3}),
+        ("Average price when the temperature was over 80", {None: 41.5}),
+        ("How much coal power in winter 2023?", {None: 15}),
+        ("Minimum price from January to March 2023", {None: 11}),
+        ("Total gas generation from December 2022 to January 2023", {None: 30}),
+    ],
+)
+def test_everyday_questions_get_their_exact_figures(summary, question, figures):
+    assert dict(labelled_values(ask(summary, question).result).collect()) == figures
+
+
+@pytest.mark.parametrize(
+    ("question", "cause"),
+    [
+        ("", "Name a measure"),
+        ("Who runs the grid in Texas?", "Name a measure"),
+        ("What is the average price in USD?", "no place called USD"),
+        ("Average price during blackouts?", "about: blackouts"),
+        ("Median price on weekends", "about: median weekends"),
+        ("Average price above 20%", "about: %"),
+        ("Highest average price", "states, years or months"),
+        ("How many states had an average price above 20?", "single months"),
+        ("Top 3 states by price in each year", "within groups"),
+        ("Compare summer and winter prices", "can be compared"),
+        ("Are price, temperature and coal related?", "exactly two"),
+    ],
+)
+def test_a_question_is_refused_rather_than_answered_in_part(summary, question, cause):
+    with pytest.raises(UnansweredQuestionError, match=cause):
+        ask(summary, question)
+
+
+def test_refused_and_failing_questions_do_not_hold_up_the_others(spark, inputs):
+    replies = {
+        "First?": "SELECT price / 0 FROM state_month_summary",
+        "Second?": "REFUSED: No outages are recorded.",
+        "Fourth?": "SELECT state, price FROM state_month_summary",
+    }
+    data_dir, questions = inputs(raw_prices=[price("TX", "2023-01", "9")]), ["First?", "Second?", "Third?", "Fourth?"]
+    answers = rows_of(answer_everyday_questions(spark, data_dir, questions, lambda prompt: replies[prompt.split()[-1]]))
+    assert [row[:4] for row in answers] == [*((number, None, None, True) for number in (1, 2, 3)), (4, "TX", 9, False)]
+    assert "DIVIDE_BY_ZERO" in answers[0][4] and "No outages" in answers[1][4] and replies["Fourth?"] in answers[3][4]
 
 
 def test_a_language_model_is_told_the_columns_and_not_trusted(summary):
@@ -89,6 +162,6 @@ def test_a_language_model_is_told_the_columns_and_not_trusted(summary):
         assert "price_residential" in prompt and "cents per kWh" in prompt and prompt.endswith("How many?")
         return "Here it is:\n```sql\nSELECT count(*) AS months FROM state_month_summary WHERE year ≥ 2023\n```"
 
-    assert rows_of(ask(summary, "How many?", model_writer(complete)).result) == [(8,)]
+    assert rows_of(ask(summary, "How many?", complete).result) == [(8,)]
     with pytest.raises(RefusedQueryError):
-        ask(summary, "Tidy up", model_writer(lambda _: "DROP TABLE state_month_summary"))
+        ask(summary, "Tidy up", lambda _: "DROP TABLE state_month_summary")

@@ -16,6 +16,11 @@ def data_dir(spark, inputs):
     return inputs(raw_prices=[price("TX", "2023-01", "9"), price("TX", "2023-02", "10"), price("CA", "2023-01", "20")])
 
 
+def counting_model(prompt: str) -> str:
+    """A language model made up for the tests."""
+    return "SELECT count(*) AS months FROM state_month_summary"
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["list"])
     lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
@@ -37,6 +42,8 @@ def test_questions_go_to_the_stored_summary(data_dir, warehouse, capsys):
     assert set(rows_of(warehouse.read("state_month_summary"), "transformed_at")) == {("2026-07-02 00:00:00",)}
     main(["ask", "What was the price in Texas?", *stored])
     assert "is 9.50." in capsys.readouterr().out
+    main(["ask", "Anything?", "--model", f"{__name__}:counting_model", *stored])
+    assert "is 3.00." in capsys.readouterr().out
     with pytest.raises(SystemExit, match="Only a single query"):
         main(["sql", "DROP TABLE state_month_summary", *stored])
 
