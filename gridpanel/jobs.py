@@ -5,11 +5,12 @@ tables also take an ``output_dir``. A streaming job is built from a ``StreamSetu
 """
 
 from gridpanel.analytics import correlations, generation, markets, price_series, prices, sampling, temperature
-from gridpanel.assistant import query, questions
+from gridpanel.assistant import query, questions, stored_answers
 from gridpanel.audits import loads as load_audits
 from gridpanel.audits import records as record_audits
 from gridpanel.audits import summary as summary_audits
 from gridpanel.audits import weather as weather_audits
+from gridpanel.audits.stations import station_bias
 from gridpanel.incremental import backfill, history
 from gridpanel.incremental.panel import incremental_summary_refresh, summary_changes
 from gridpanel.incremental.records import upsert_prices
@@ -23,7 +24,7 @@ from gridpanel.models import (
     wind_generation,
     wind_speed,
 )
-from gridpanel.plans import clean, ingest, refresh, summary, weather
+from gridpanel.plans import catalog, clean, ingest, refresh, summary, weather
 from gridpanel.sources.stations import weather_request_plan
 from gridpanel.streaming import jobs as streams
 
@@ -41,6 +42,7 @@ BATCH_JOBS = {
         summary.state_month_summary,
         summary.state_month_panel,
         refresh.daily_refresh,
+        catalog.catalog_publish,
         upsert_prices,
         incremental_weather_refresh,
         incremental_summary_refresh,
@@ -69,8 +71,11 @@ BATCH_JOBS = {
         weather_audits.weather_month_coverage,
         weather_audits.weather_quantiles,
         weather_audits.reporting_station_counts,
+        station_bias,
         query.summary_sql,
         questions.answer_question,
+        questions.answer_everyday_questions,
+        stored_answers.answers_from_stored_tables,
         prices.mean_price_by_state_year,
         prices.monthly_price_trend,
         prices.sector_price_comparison,

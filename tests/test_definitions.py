@@ -9,6 +9,8 @@ from tests.odd_rows import ODD_ROWS
 from tests.rows import write_inputs
 
 DEFINITION_OF = {name: name for name in BATCH_JOBS if name in DEFINED} | {"summary_sql": "summer_report"}
+# The peer search may miss a few peers unless it is asked for all.
+EXACT_WITH = {"price_peers": {"recall": 1}}
 WITHOUT_DEFINITION = [name for name in BATCH_JOBS if name not in DEFINITION_OF]
 
 
@@ -26,7 +28,12 @@ def empty_tables(tmp_path_factory):
 def test_job_matches_its_definition(spark, samples_with_odd_rows, job):
     expected = run_sql(definition(DEFINITION_OF[job]), samples_with_odd_rows)
     assert expected.num_rows
-    assert_same_table(BATCH_JOBS[job](spark, samples_with_odd_rows), expected)
+    assert_same_table(BATCH_JOBS[job](spark, samples_with_odd_rows, **EXACT_WITH.get(job, {})), expected)
+
+
+def test_the_everyday_answers_match_their_definition(spark, samples_with_odd_rows):
+    answers = BATCH_JOBS["answer_everyday_questions"](spark, samples_with_odd_rows)
+    assert_same_table(answers.drop("explanation"), run_sql(definition("everyday_figures"), samples_with_odd_rows))
 
 
 @pytest.mark.parametrize("job", WITHOUT_DEFINITION)
@@ -46,5 +53,7 @@ def test_job_copes_with_empty_tables(spark, empty_tables, job):
         assert_same_table(result, run_sql(definition(DEFINITION_OF[job]), empty_tables))
     elif job == "answer_question":
         assert {row.answer for row in result.collect()} == {"No rows match."}
+    elif job == "answer_everyday_questions":
+        assert_same_table(result.drop("explanation"), run_sql(definition("everyday_figures"), empty_tables))
     else:
         assert result.collect() == []
