@@ -6,7 +6,7 @@ and a range read of the blocks that can hold the key. The directory is cut into
 task loads only the parts that its keys fall into.
 """
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
@@ -38,7 +38,6 @@ PART_LINES = 2_000_000
 _PARTS = "part long, first_key string, file string, directory_offset long, directory_length long"
 _BLOCKS = "file string, offset long, length long, prefixes array<string>"
 _URL = r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?(?:www\d*\.)?(\[[^\]]*\]|[^/?#:]*)(:[^/?#]*)?([^?#]*)\??([^#]*)"
-_LAST_CHARACTER = chr(0x10FFFF)
 
 
 def url_key(url: Column) -> Column:
@@ -119,7 +118,7 @@ def _key_of(line: str) -> str:
 
 
 def _starting_with(keys: Sequence[str], prefix: str) -> range:
-    return range(bisect_left(keys, prefix), bisect_left(keys, prefix + _LAST_CHARACTER))
+    return range(bisect_left(keys, prefix), bisect_right(keys, prefix, key=lambda key: key[: len(prefix)]))
 
 
 def _may_hold(first_keys: Sequence[str], prefix: str) -> range:
