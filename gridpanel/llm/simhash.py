@@ -27,6 +27,8 @@ SEED = 42
 # A key that more distinct fingerprints share is split by a further ring over its remaining bits.
 BUCKET_LIMIT = 1_024
 
+_VOTES_AT_ONCE = 2**16 - 1
+
 
 def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The 64 bits that are set in the XXH64 of more than half of a text's word shingles, as a long.
@@ -89,14 +91,15 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int, bucket_limit:
         raise ValueError("The distance must be 0 to 8 bits, and a bucket must hold 4 ** (distance + 1) fingerprints.")
     crowd = fingerprints.selectExpr("fingerprint", "cast(NULL AS int) AS start", "0L AS mask")
     masks, small_buckets = [0], []
-    while masks:
+    while True:
         keyed = _keyed(crowd, masks, max_distance)
-        sizes = keyed.groupBy("bucket").agg(F.count("*").alias("size"), F.max("mask").alias("mask"))
-        crowded, found = measure(sizes.where(F.col("size") > bucket_limit), masks=F.collect_set("mask"))
-        crowded, masks = broadcast_if_small(crowded, found["rows"]), found["masks"]
+        crowded, size = measure(keyed.groupBy("bucket").count().where(F.col("count") > bucket_limit))
+        crowded = broadcast_if_small(crowded, size["rows"])
         small_buckets.append(unmatched(keyed, crowded, ["bucket"]).drop("mask"))
-        if masks:
-            crowd = materialize(matched(keyed, crowded, ["bucket"]))
+        if not size["rows"]:
+            break
+        crowd, seen = measure(matched(keyed, crowded, ["bucket"]), masks=F.collect_set("mask"))
+        masks = seen["masks"]
     in_order = union_all(small_buckets).repartition("bucket").sortWithinPartitions("bucket")
     return in_order.mapInArrow(
         lambda batches: (_forest(rows, max_distance) for rows in whole_groups(batches, "bucket")), "a long, b long"
@@ -173,5 +176,7 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     shingles = zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words)))))
     hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    votes, rows = np.zeros(64, np.int64), hashes.view(np.uint8).reshape(-1, 8)
+    for start in range(0, len(rows), _VOTES_AT_ONCE):
+        votes += np.unpackbits(rows[start : start + _VOTES_AT_ONCE]).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
     return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), "little", signed=True)
