@@ -2,7 +2,6 @@
 
 import re
 import unicodedata
-from itertools import count, zip_longest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,8 +9,9 @@ from pyspark.sql import DataFrame
 from gridpanel.llm.batches import over_texts
 from gridpanel.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Document, Element
 
-# A wider cell overflows its column, so that one long cell does not pad every row.
+# Wider cells and rows overflow their columns, so that one long cell does not pad every row.
 WIDEST_COLUMN = 80
+WIDEST_TABLE = 1_000
 
 # The default style sheet of the HTML standard, as far as it affects text.
 _NEVER_SHOWN = frozenset(
@@ -148,16 +148,17 @@ class _Layout:
 
         groups = parts(table, inherited, ROW_GROUPS)
         for group in sorted(groups, key=lambda group: ("thead", "tbody", "tfoot").index(group[0].tag)):
-            taken_until = {}
+            # By their first column: where the cells that reach down from earlier rows end, in columns and rows.
+            reaching = {}
             for number, row in enumerate(parts(*group, {"tr"})):
+                reaching = {first: ends for first, ends in reaching.items() if ends[1] > number}
                 column, cells = 0, []
                 for cell, state in parts(*row, CELLS):
-                    column = next(free for free in count(column) if taken_until.get(free, 0) <= number)
-                    across, down = (min(max(_number(cell, name, 1), 1), 1000) for name in ("colspan", "rowspan"))
+                    while column in reaching:
+                        column = reaching[column][0]
+                    across, down = (min(max(_number(cell, name, 1), 1), 1_000) for name in ("colspan", "rowspan"))
                     cells.append((column, column + across, self.lines(cell.children, state)))
-                    if down > 1:
-                        taken_until |= dict.fromkeys(range(column, column + across), number + down)
-                    column += across
+                    reaching[column] = column + across, number + down
                 rows.append(cells)
         return above + _aligned(rows)
 
@@ -204,17 +205,19 @@ def _aligned(rows: list[list[tuple[int, int, list[str]]]]) -> list[str]:
         ending.setdefault(after, []).append((first, width and min(width, WIDEST_COLUMN) + 2))
     starts, edge = {}, 0
     for column in sorted(ending):
-        starts[column] = edge = max([edge, *(starts[first] + width for first, width in ending[column])])
+        edge = max([edge, *(starts[first] + width for first, width in ending[column])])
+        starts[column] = min(edge, WIDEST_TABLE)
     aligned = []
     for row in rows:
-        for texts in zip_longest(*(lines for *_, lines in row), fillvalue=""):
-            line, used = [], 0
-            for (first, *_), text in zip(row, texts):
+        used = [0] * max((len(lines) for *_, lines in row), default=0)
+        padded = [[] for _ in used]
+        for first, _, lines in row:
+            for number, text in enumerate(lines):
                 if text:
-                    gap = max(starts[first] - used, 2 * bool(line))
-                    line.append(" " * gap + text)
-                    used += gap + _width(text)
-            aligned.append("".join(line))
+                    gap = max(starts[first] - used[number], 2 * bool(padded[number]))
+                    padded[number].append(" " * gap + text)
+                    used[number] += gap + _width(text)
+        aligned += map("".join, padded)
     return aligned
 
 

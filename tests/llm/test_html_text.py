@@ -55,7 +55,7 @@ def test_no_visible_text_is_lost_or_doubled_in_any_tag_soup(parts):
     assert render("".join(parts))[1].count("x") == parts.count("x")
 
 
-@pytest.mark.parametrize("unit", ["<div>x", "<b>x", "<ul><li>x", "<table><td>x", "<td colspan=999 rowspan=999>x"])
+@pytest.mark.parametrize("unit", ["<div>x", "<b>x", "<ul><li>x", "<table><td>x", "<tr><td colspan=999 rowspan=999>x"])
 def test_endless_nesting_and_spans_keep_all_text(unit):
     assert render("<table>" + unit * 3_000 + "&#" + "9" * 5_000)[1].count("x") == 3_000
 
