@@ -4,6 +4,8 @@ Every passage of every document is compared with the items in a latent semantic
 longest common subsequence of words with the item, and the presence of the item's answer, decide.
 """
 
+import re
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -35,7 +37,8 @@ class Criteria:
     The overlap of a stretch of text with an item is the share of the item's words in their longest common
     subsequence, but no more than the share of the item's TF-IDF weight that the stretch holds, so that common words
     prove nothing. A leak has an overlap of ``overlap``, or of ``overlap_with_answer`` together with ``answer_share``
-    of the answer's weight. Items of fewer than ``min_words`` cannot be told from chance and match nothing.
+    of the answer's weight, or else quotes ``quoted_words`` of the item in a row. Items of fewer than ``min_words``
+    cannot be told from chance and match nothing.
 
     A benchmark of more than ``part_bytes`` is indexed and searched in several parts, which bounds each broadcast.
     """
@@ -43,6 +46,7 @@ class Criteria:
     overlap: float = 0.6
     overlap_with_answer: float = 0.4
     answer_share: float = 0.6
+    quoted_words: int = 13
     min_words: int = 5
     min_cosine: float = 0.3
     rank: int = 128
@@ -135,7 +139,20 @@ class Item:
                     allowed = before
         return places[::-1]
 
-    def _weight(self, words) -> float:
+    def quotation(self, stretch: list[int], words: int) -> range:
+        """The places of the stretch's first run of at least that many words that also stands in the item, if any."""
+        for known in re.finditer(b"\1{%d,}" % words, bytes(map(self._places.__contains__, stretch))):
+            for first in range(known.start(), known.end() - words + 1):
+                # The bits are the words of the item at which the run so far can end.
+                after, ends = first, self._places[stretch[first]]
+                while ends:
+                    after += 1
+                    ends = after < known.end() and ends << 1 & self._places[stretch[after]]
+                if after - first >= words:
+                    return range(first, after)
+        return range(0)
+
+    def _weight(self, words: Iterable[int]) -> float:
         return sum(map(self._weights.get, words))
 
 
@@ -172,12 +189,14 @@ class LeakFinder:
                     leaks[text][number] = dict(zip(_LEAK_FIELDS, values))
         return pa.array([list(found.values()) for found in leaks], pa.list_(pa.struct(_LEAK_FIELDS)))
 
-    def _verify(self, item: Item, stretch: list[int], to_beat: float) -> tuple[list[int], float, bool] | None:
+    def _verify(self, item: Item, stretch: list[int], to_beat: float) -> tuple[Sequence[int], float, bool] | None:
         weight_share, answer_share = item.weight_shares(stretch)
         answer_found = answer_share >= self._criteria.answer_share
         needed = self._criteria.overlap_with_answer if answer_found else self._criteria.overlap
-        if weight_share < needed or weight_share <= to_beat:
+        quoted = item.quotation(stretch, self._criteria.quoted_words)
+        if weight_share <= to_beat or (weight_share < needed and not quoted):
             return None
-        places = item.common_subsequence(stretch)
-        overlap = min(len(places) / item.length, weight_share)
-        return (places, overlap, answer_found) if overlap >= needed and overlap > to_beat else None
+        common = item.common_subsequence(stretch)
+        overlap = min(len(common) / item.length, weight_share)
+        places = common if overlap >= needed and len(common) > len(quoted) else quoted
+        return (places, overlap, answer_found) if places and overlap > to_beat else None

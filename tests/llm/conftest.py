@@ -11,7 +11,11 @@ def odd_corpus(samples, tmp_path_factory) -> str:
     return write_corpus(
         tmp_path_factory.mktemp("odd-corpus"),
         samples / "sf0.001",
-        documents=[*ODD_DOCUMENTS, (20_000, "CC by cc BY: MIT\nlicense; Apache-License, mİt license, GNU general")],
+        documents=[
+            *ODD_DOCUMENTS,
+            (20_000, "CC by cc BY: MIT\nlicense; Apache-License, mİt license, GNU general"),
+            (20_001, f"{prose(6, 30_000)} {prose(5, 30)} Released under the MIT License."),
+        ],
         labels=[(None, 1), (10_000, 0), (10_001, None), (-7, 0), (-7, 0), (99_999, 1)],
         benchmark=[(None, prose(4, 30)), (900, None), (901, ""), (902, "one"), *[(903, prose(5, 30))] * 2],
         embeddings=[

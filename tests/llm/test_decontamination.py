@@ -37,9 +37,9 @@ def test_the_job_flags_exactly_the_rows_that_contain_an_item(spark, odd_corpus):
     def plain(text: str | None) -> str:
         return " ".join(re.findall(r"[^\W_]+", (text or "").lower()))
 
-    items = [(item_id, plain(text)) for item_id, text in table_rows(odd_corpus, "benchmark", "item_id", "text")]
+    items = {item_id: plain(text) for item_id, text in table_rows(odd_corpus, "benchmark", "item_id", "text")}
     texts = [(doc_id, plain(text)) for doc_id, text in table_rows(odd_corpus, "documents", "doc_id", "text")]
-    long_enough = [(str(item_id), item) for item_id, item in items if len(item.split()) >= Criteria.min_words]
+    long_enough = [(str(item_id), item) for item_id, item in items.items() if len(item.split()) >= Criteria.min_words]
     leaks = [(doc_id, [item_id for item_id, item in long_enough if item in text]) for doc_id, text in texts]
     found = benchmark_leaks(spark, odd_corpus).collect()
     expected = {(doc_id, True, ",".join(ids), 1.0) for doc_id, ids in leaks if ids}
@@ -75,6 +75,16 @@ def test_a_loose_paraphrase_counts_only_with_the_answer(spark):
     assert rows_of(kept, "doc_id", "leaks") == [(at, at) for at in range(2, 54)]
 
 
+def test_a_long_quotation_from_an_item_is_a_leak_and_a_short_one_is_not(spark):
+    item = [f"term{at}" for at in range(100)]
+    quotations = [" ".join(item[30 : 30 + words]) for words in (12, 13, 25)]
+    texts = [f"{prose(at, 50)} {quotation} {prose(at, 50)}" for at, quotation in enumerate(quotations)]
+    texts += [prose(at, 1_000) for at in range(100)]
+    benchmark = few_rows(spark, [(0, " ".join(item))], "item_id long, text string")
+    leaks = find_leaks(documents(spark, list(enumerate(texts))), benchmark).selectExpr("doc_id", "inline(leaks)")
+    assert [texts[doc_id][start:end] for doc_id, _, start, end, *_ in rows_of(leaks)] == quotations[1:]
+
+
 def test_an_item_that_a_third_of_the_corpus_repeats_is_still_found(spark):
     item = prose(0, 20)
     docs = documents(spark, [(at, f"{prose(at, 40)} {item * (at % 3 == 0)} {prose(-at, 9)}") for at in range(1, 301)])
