@@ -30,7 +30,7 @@ def median_slope(times: str, values: str, block_slopes: int = BLOCK_SLOPES) -> C
 def _slope_of_rank(times: np.ndarray, values: np.ndarray, rank: int, block_slopes: int) -> float:
     """Select a slope by narrowing a range around it, going over the slopes block by block.
 
-    Each block proposes its own slope at the wanted quantile, which is usually right or close. Every other round it
+    Each block proposes its own slope at the wanted quantile, which is usually right or close. Every other time it
     proposes its median, which is sure to rule out a quarter of the range.
     """
     low, high, remaining = -np.inf, np.inf, len(times) * (len(times) - 1) // 2

@@ -197,6 +197,10 @@ class Table:
             return self.export(catalog_name)
         location = f"{self.path}/data/{writes.pop()}" if writes else f"{self.path}/no-rows"
         self._files.make_folder(location)
+        if self.spark.catalog.tableExists(catalog_name):
+            # Dropping a managed table deletes its folder, so the entry is first pointed at a new and empty one.
+            vacant = f"{self.path}/data/{uuid.uuid4().hex}"
+            self.spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION {folder}", [catalog_name], folder=vacant)
         self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [catalog_name])
         schema = StructType.fromJson(stored.schema).toNullable()
         self.spark.catalog.createTable(catalog_name, location, self._format, schema, recursiveFileLookup="true")

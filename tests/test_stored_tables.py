@@ -75,6 +75,7 @@ def test_publishing_replaces_its_own_tables_only_and_each_can_be_built_alone(spa
     spark.sql("CREATE NAMESPACE shared")
     spark.range(1).write.saveAsTable("shared.other")
     spark.range(9).write.saveAsTable("shared.clean_prices")
+    replaced_files = spark.table("shared.clean_prices").inputFiles()
     totals = catalog_publish(spark, inputs(raw_prices=[price("TX", "2023-01", "5")] * 2), namespace="shared")
     assert rows_of(totals.where("table_name = 'clean_prices'")) == [("clean_prices", 2023, "price", 2, 2, "10.000")]
 
@@ -83,5 +84,6 @@ def test_publishing_replaces_its_own_tables_only_and_each_can_be_built_alone(spa
     assert publish_tables(warehouse, {}, "shared", ["state_month_summary"]) == {"state_month_summary": 1}
     assert rows_of(spark.sql("SELECT state, price FROM shared.state_month_summary")) == [("CA", "9.00")]
     assert spark.table("shared.other").count() == spark.table("shared.feed").count() == 1
+    assert spark.read.parquet(*replaced_files).count() == 9
     described = {column.name: column.description for column in spark.catalog.listColumns("shared.state_month_summary")}
     assert "cents per kWh" in described["price"]
