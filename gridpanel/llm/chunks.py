@@ -2,7 +2,7 @@
 
 import os
 import string
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +19,7 @@ CACHED_LENGTH = 40
 _SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 _LETTERS = (string.ascii_letters + string.digits).encode()
 _WORD_OPENERS = _LETTERS + bytes(set(range(0xC2, 0xF5)) - set(_SPACE_LEADS))
-_PROBE = "It's a test, isn't it?  Two\n\nlines: 3.14... café École   x\t y \n z.\nEnd "
+_PROBE = "It's a test, isn't it?  Two\n\nlines: 3.14... café École \u00a0 x\t y \n z.\nEnd "
 
 
 def load_tokenizer(file: str, folder: str | None = None) -> Tokenizer:
@@ -44,26 +44,24 @@ def special_strings(tokenizer: Tokenizer) -> list[str]:
 
 
 class ChunkCache:
-    """Applies ``compute`` to the chunks of texts, passing it only those that it has not seen lately."""
+    """The results, of one Arrow type, of a function for the chunks that a task has seen lately."""
 
-    def __init__(self, compute: Callable[[list[str]], Iterable], kind: pa.DataType):
-        self._compute, self._kind, self._known = compute, kind, {}
+    def __init__(self, kind: pa.DataType):
+        self._kind, self._known = kind, {}
 
-    def __call__(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    def map(self, compute: Callable[[str], object], texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The result for every chunk in order, and the offsets that bound each text's chunks."""
         chunks, bounds = _split(texts)
-        coded = chunks.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        known = self._known
+        coded, known, results = chunks.dictionary_encode(), self._known, []
         if len(known) > CACHED_CHUNKS:
             known.clear()
-        new = [chunk for chunk in distinct if chunk not in known]
-        known.update(zip(new, self._compute(new), strict=True))
-        results = pa.array([known[chunk] for chunk in distinct], self._kind)
-        for chunk in new:
-            if len(chunk) > CACHED_LENGTH:
-                del known[chunk]
-        return results.take(coded.indices), bounds
+        for chunk in coded.dictionary.to_numpy(zero_copy_only=False).tolist():
+            if (result := known.get(chunk)) is None:
+                result = compute(chunk)
+                if len(chunk) <= CACHED_LENGTH:
+                    known[chunk] = result
+            results.append(result)
+        return pa.array(results, self._kind).take(coded.indices), bounds
 
 
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

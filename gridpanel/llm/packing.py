@@ -7,7 +7,6 @@ to its neighbour. The emptiest sequences of all districts are then packed once m
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from gridpanel.llm.batches import cut_bytes, flat_bytes, over_texts, task_count
-from gridpanel.llm.chunks import ChunkCache
+from gridpanel.llm.batches import over_texts, task_count
+from gridpanel.llm.encoding import Encoder
 from gridpanel.llm.genetic import Island
 from gridpanel.llm.ranks import ranked
 from gridpanel.operators.joins import union_all
@@ -48,7 +47,7 @@ def cut_pieces(docs: DataFrame, tokenizer: Tokenizer, capacity: int, end_id: int
     """
     # Bounded by the vocabulary.
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer.to_str())
-    encoded = over_texts("text", lambda: _Encoder(definition.value), "binary")
+    encoded = over_texts("text", lambda: Encoder(definition.value), "binary")
     whole = docs.select("doc_id", F.concat(encoded, F.lit(end_id.to_bytes(ID_BYTES, "little"))).alias("ids"))
     size = capacity * ID_BYTES
     parts = F.expr(f"transform(sequence(1, length(ids), {size}), at -> substring(ids, at, {size}))")
@@ -151,32 +150,3 @@ def _breeder(capacity: int, search: Search, epoch: int) -> Callable[[pa.Table],
         )
 
     return breed
-
-
-class _Encoder:
-    """Encodes the texts of one task to token ids, as bytes."""
-
-    # Chunks go to the tokenizer many at a time, with a character between them that texts rarely hold.
-    _SEPARATOR = " \x01 "
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._separator = self._ids(self._SEPARATOR)
-        self._drops_spaces = not self._ids(" ")
-        self._chunk_ids = ChunkCache(self._encode, pa.binary())
-
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        ids, bounds = self._chunk_ids(texts)
-        data, offsets = flat_bytes(ids)
-        return cut_bytes(data, offsets[bounds], pa.binary())
-
-    def _encode(self, chunks: list[str]) -> list[bytes]:
-        encoded = []
-        for some in batched(chunks, 100):
-            parts = self._ids(self._SEPARATOR.join(some)).split(self._separator) if self._drops_spaces else []
-            encoded += parts if len(parts) == len(some) else map(self._ids, some)
-        return encoded
-
-    def _ids(self, text: str) -> bytes:
-        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, "<u4").tobytes()

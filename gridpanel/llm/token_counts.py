@@ -46,10 +46,10 @@ class TokenCounter:
         self._normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
         self._pre_tokenize = tokenizer.pre_tokenizer.pre_tokenize_str
         self._special = re.compile("|".join(map(re.escape, special_strings(tokenizer))) or "(?!)")
-        self._chunk_counts = ChunkCache(lambda chunks: map(self._count, chunks), pa.int64())
+        self._chunk_counts = ChunkCache(pa.int64())
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        counts, bounds = self._chunk_counts(texts)
+        counts, bounds = self._chunk_counts.map(self._count, texts)
         return pa.array(np.diff(np.cumulative_sum(counts.to_numpy(), include_initial=True)[bounds]))
 
     def _count(self, chunk: str) -> int:
