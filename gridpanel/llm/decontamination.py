@@ -35,7 +35,7 @@ class Criteria:
     """What counts as a leak.
 
     The overlap of a stretch of text with an item is the share of the item's words in their longest common
-    subsequence, but no more than the share of the item's TF-IDF weight that the stretch holds, so that common words
+    subsequence, but no more than the share of the item's IDF weight that the stretch holds, so that common words
     prove nothing. A leak has an overlap of ``overlap``, or of ``overlap_with_answer`` together with ``answer_share``
     of the answer's weight, or else quotes ``quoted_words`` of the item in a row. Items of fewer than ``min_words``
     cannot be told from chance and match nothing.
@@ -49,7 +49,7 @@ class Criteria:
     quoted_words: int = 13
     min_words: int = 5
     min_cosine: float = 0.3
-    rank: int = 128
+    rank: int = 192
     part_bytes: int = 4_000_000
 
 
@@ -109,7 +109,7 @@ class Item:
         self.length, self._places = len(words), {}
         for place, word in enumerate(words):
             self._places[word] = self._places.get(word, 0) | 1 << place
-        self._weights = {word: float(idf[word % MOST_TERMS]) ** 2 for word in words}
+        self._weights = {word: float(idf[word % MOST_TERMS]) for word in words}
         self._answer = set(words[-answer_words:])
         self._totals = self._weight(self._weights), self._weight(self._answer)
 

@@ -83,9 +83,9 @@ class LatentIndex:
     def fit(cls, docs: DataFrame, item_words: Words, rank: int, passes: int = 1, seed: int = 0) -> "LatentIndex":
         """Count terms over all passages of ``docs``, and decompose them together with the items' passages.
 
-        The items as a whole weigh as much as the corpus, so the space tells them apart however large the corpus is.
-        The right singular vectors come from a Nystrom sketch (Tropp and others, 2017), which needs one pass. Each
-        further pass is a power iteration (Halko, Martinsson and Tropp, 2011).
+        The items' passages all weigh the same, and together as much as the corpus, so the space tells them apart
+        however short they are and however large the corpus is. The right singular vectors come from a Nystrom sketch
+        (Tropp and others, 2017), which needs one pass. Each further pass is a power iteration (Halko and others, 2011).
         """
         vocabulary, texts = pd.Index(np.unique(item_words.hashes)), docs.select("text")
         items = Passages(item_words, vocabulary)
@@ -95,13 +95,15 @@ class LatentIndex:
             total += np.append(passages.frequencies(), len(passages))
 
         counts = sum_over_texts(texts, count, (items.terms + 1,))
-        idf = 1 + np.log((1 + counts[-1] + len(items)) / (1 + counts[:-1] + items.frequencies()))[:, None]
+        idf = np.log1p((counts[-1] + len(items)) / (counts[:-1] + items.frequencies()))[:, None]
+        energies = items.times(idf**2)
+        item_weights = energies.mean() / energies / len(items)
 
         sketch = np.random.default_rng(seed).standard_normal((items.terms, min(rank + _OVERSAMPLING, items.terms)))
         for _ in range(passes):
             probe = np.linalg.qr(sketch).Q
             of_corpus = _gram_times(texts, vocabulary, idf * probe) / max(counts[-1], 1)
-            sketch = idf * (of_corpus + items.transposed_times(items.times(idf * probe)) / len(items))
+            sketch = idf * (of_corpus + items.transposed_times(item_weights * items.times(idf * probe)))
         energy, directions = np.linalg.eigh(probe.T @ sketch)
         present = energy > 1e-6 * energy.max()
         factor = sketch @ (directions[:, present] / np.sqrt(energy[present]))

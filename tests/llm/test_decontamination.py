@@ -103,7 +103,9 @@ def test_the_sketch_finds_the_singular_values_of_the_dense_matrix(spark):
         return np.array([[passage.count(word) for word in vocabulary] for passage in passages])
 
     parts = [counts(texts), counts(items)]
-    idf = 1 + np.log((1 + sum(map(len, parts))) / (1 + (np.vstack(parts) > 0).sum(axis=0)))
+    idf = np.log1p(sum(map(len, parts)) / (np.vstack(parts) > 0).sum(axis=0))
+    energies = parts[1] @ idf**2
+    parts[1] = parts[1] * np.sqrt(energies.mean() / energies)[:, None]
     exact = np.linalg.svd(np.vstack([idf * part / np.sqrt(len(part)) for part in parts]), compute_uv=False)
     index = LatentIndex.fit(documents(spark, list(enumerate(texts))), Words(pa.array(items)), rank=12, passes=3)
     assert index.singular_values[:10] == pytest.approx(exact[:10], rel=0.01)
