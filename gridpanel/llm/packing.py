@@ -10,11 +10,12 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from gridpanel.llm.batches import over_texts, task_count
+from gridpanel.llm.batches import TextFunction, cut_bytes, flat_bytes, over_texts, ragged_range, task_count
 from gridpanel.llm.encoding import Encoder
 from gridpanel.llm.genetic import Island
 from gridpanel.llm.ranks import ranked
@@ -47,11 +48,14 @@ def cut_pieces(docs: DataFrame, tokenizer: Tokenizer, capacity: int, end_id: int
     """
     # Bounded by the vocabulary.
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer.to_str())
-    encoded = over_texts("text", lambda: Encoder(definition.value), "binary")
-    whole = docs.select("doc_id", F.concat(encoded, F.lit(end_id.to_bytes(ID_BYTES, "little"))).alias("ids"))
-    size = capacity * ID_BYTES
-    parts = F.expr(f"transform(sequence(1, length(ids), {size}), at -> substring(ids, at, {size}))")
-    return whole.select("doc_id", F.posexplode(parts).alias("piece", "ids")).selectExpr(
+    end, size = end_id.to_bytes(ID_BYTES, "little"), capacity * ID_BYTES
+
+    def prepare() -> TextFunction:
+        encode = Encoder(definition.value)
+        return lambda texts: _cut(pc.binary_join_element_wise(encode(texts), end, b""), size)
+
+    parts = over_texts("text", prepare, "array<binary>")
+    return docs.select("doc_id", F.posexplode_outer(parts).alias("piece", "ids")).selectExpr(
         "doc_id", "piece", f"piece * {capacity}L AS start", f"length(ids) DIV {ID_BYTES} AS length", "ids"
     )
 
@@ -83,6 +87,15 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _cut(values: pa.Array, size: int) -> pa.Array:
+    """Each binary value as a list of parts of ``size`` bytes and a shorter last one, without copying it."""
+    data, bounds = flat_bytes(values)
+    counts = -(-np.diff(bounds) // size)
+    starts = np.repeat(bounds[:-1], counts) + size * ragged_range(counts)
+    parts = cut_bytes(data, np.append(starts, len(data)), pa.binary())
+    return pa.ListArray.from_arrays(np.cumulative_sum(counts, include_initial=True), parts)
+
+
 def _place(items: DataFrame, count: int, capacity: int, search: Search) -> DataFrame:
     """``item``, ``sequence_id`` and ``offset`` for ``count`` items whose ``rank`` falls with their length."""
     districts = max(1, -(-count // search.district_pieces))
