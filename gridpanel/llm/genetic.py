@@ -4,12 +4,14 @@ A packing gives each item the number of its bin. Bins are the genes: they are in
 """
 
 from bisect import bisect_left, insort
+from itertools import accumulate, pairwise
 
 import numpy as np
 
 _UNPLACED = -1
 _MOST_INJECTED_BINS = 4
 _MOST_MUTATED_BINS = 3
+_REGROUPED_BINS = 16
 
 
 class Island:
@@ -33,7 +35,7 @@ class Island:
             if np.count_nonzero(self._loads(ranked[costs[0]]) < self._capacity) <= 1:
                 break
             receiver, donor = self._random.integers(len(costs), size=2).min(), self._random.integers(len(costs))
-            child = self.crossover(ranked[costs[receiver]], ranked[costs[donor]])
+            child = self._regroup(self.crossover(ranked[costs[receiver]], ranked[costs[donor]]))
             ranked[self.cost(child)] = child
         return [ranked[cost] for cost in sorted(ranked)[:size]]
 
@@ -82,6 +84,22 @@ class Island:
                 room[bins[best]] -= gains[best]
                 holders[best] = item
 
+    def _regroup(self, packing: np.ndarray) -> np.ndarray:
+        """Sweep the free room of a few loose bins into the emptiest one, which may be left with nothing.
+
+        Along a chain, each bin is refilled as well as its own items and those of the next allow. Every other link
+        is a bin of many short items, with which an exact fit is likely.
+        """
+        loads = self._loads(packing)
+        loose = self._random.permutation(np.flatnonzero(loads < self._capacity))[:_REGROUPED_BINS]
+        fine_grained = np.argsort(-np.bincount(packing) * self._random.random(len(loads)))[: len(loose)]
+        chain = np.column_stack([loose[np.argsort(-loads[loose], kind="stable")], fine_grained]).ravel()
+        for fuller, emptier in pairwise([*chain, loads.argmin()]):
+            items = np.flatnonzero((packing == fuller) | (packing == emptier))
+            packing[items] = emptier
+            packing[items[_fullest_subset(self._lengths[items].tolist(), self._capacity)]] = fuller
+        return _renumbered(packing)
+
     def _best_fit(self, packing: np.ndarray, disorder: float) -> np.ndarray:
         """Put each unplaced item, roughly the longest first, into the bin that it leaves the least room in."""
         items = np.flatnonzero(packing == _UNPLACED)
@@ -100,4 +118,21 @@ class Island:
             if room > length:
                 insort(rooms, (room - length, number))
         packing[items] = chosen
-        return (np.cumsum(np.bincount(packing) > 0) - 1)[packing]
+        return _renumbered(packing)
+
+
+def _renumbered(packing: np.ndarray) -> np.ndarray:
+    """The packing without empty bins."""
+    return (np.cumsum(np.bincount(packing) > 0) - 1)[packing]
+
+
+def _fullest_subset(lengths: list[int], capacity: int) -> list[int]:
+    """The positions of the lengths whose sum comes closest to the capacity. Reachable sums are a number's bits."""
+    within = (2 << capacity) - 1
+    reachable = list(accumulate(lengths, lambda sums, length: (sums | sums << length) & within, initial=1))
+    total, chosen = reachable[-1].bit_length() - 1, []
+    for position in reversed(range(len(lengths))):
+        if not reachable[position] >> total & 1:
+            chosen.append(position)
+            total -= lengths[position]
+    return chosen
