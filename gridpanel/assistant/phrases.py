@@ -2,6 +2,7 @@
 
 import re
 from dataclasses import dataclass
+from itertools import pairwise
 
 from gridpanel.schemas import FUELS, GENERATION_MEASURES, MEASURES, SECTOR_COLUMNS
 from gridpanel.sources.stations import US_STATES
@@ -46,7 +47,20 @@ _MEASURES = {
     "price": r"(?:overall )?(?:price|rate|cost)s?",
 }
 _ADDITIVE = {*GENERATION_MEASURES, *(name for name in MEASURES if name.startswith(("total_", "days_")))}
+_UNITS = {
+    "price": r"cents(?: per kwh)?",
+    "temp": r"degrees(?: fahrenheit| f)?",
+    "inches": "inch(?:es)?",
+    "mph": "mph",
+    "generation": "thousand mwh",
+}
+_NUMBER_WORDS = "one two three four five six seven eight nine ten".split()
+_MONTH_NAMES = "january february march april may june july august september october november december".split()
+# Rewordings, applied in this order.
 _SYNONYMS = {
+    **{word: str(number) for number, word in enumerate(_NUMBER_WORDS, 1)},
+    **{name[:3]: name for name in _MONTH_NAMES},
+    **{rf"([0-9]{{4}})-{number:02d}": rf"{name} \1" for number, name in enumerate(_MONTH_NAMES, 1)},
     r"electricity ": "",
     r"most expensive": "highest price",
     r"cheapest|least expensive": "lowest price",
@@ -58,6 +72,10 @@ _SYNONYMS = {
     r"maximum|max|largest|greatest|peak": "highest",
     r"minimum|min|smallest": "lowest",
     r"mean": "average",
+    r"(average|highest|lowest) monthly": r"\1",
+    r"(highest|lowest) and (highest|lowest) (temperatures?)": r"\1 \3 and \2 \3",
+    r"^when": "which month",
+    r"((?:by|per) (?:state|year|month)) and (state|year|month)": r"\1 by \2",
 }
 _FIGURES = {"avg": "average", "sum": "total|sum", "max": "highest", "min": "lowest"}
 _COMPARISONS = {
@@ -72,18 +90,19 @@ _GROUPS = {
     ("state",): r"(?:by|per|each|every) state",
     ("generation_profile",): r"(?:by|per|each) (?:leading fuel|main fuel|generation profile)",
 }
-_MONTH_NAMES = "january february march april may june july august september october november december".split()
 # A year's winter begins in the December before it, month 0.
 _MONTHS = {
     **{name: (number,) for number, name in enumerate(_MONTH_NAMES, 1)},
     **{"winter": (0, 1, 2), "spring": (3, 4, 5), "summer": (6, 7, 8), "autumn": (9, 10, 11), "fall": (9, 10, 11)},
+    **{f"q{quarter}": tuple(range(3 * quarter - 2, 3 * quarter + 1)) for quarter in range(1, 5)},
 }
 _FILLER = frozenset(
-    "a across all an and are at been between by change changed did do does during electricity ever fell for give had "
-    "has have how in is it list me of on please recorded s show state states tell that the there to was were what "
-    "when with".split()
+    "a across all an and are at been between by did do does during electricity ever fell for give had has have how "
+    "in is it list me of on please recorded s show tell that the there to was were what when with".split()
 )
 
+_NOTHING_TO_RANK = "Say whether states, years or months are to be ranked, or ask for one figure at a time."
+
 _STATE_CODES = {name.lower(): code for code, name, _ in US_STATES}
 _NAMES = re.compile(rf"\b(?:(?i:({'|'.join(_STATE_CODES)}))|([A-Z]{{2,}})|\w+)\b")
 _AND = r"(?:,? and |,? or |, | (?:vs|versus) )"
@@ -91,6 +110,7 @@ _YEAR, _MONTH = r"(?:19|20)\d\d", f"(?:{'|'.join(_MONTHS)})"
 _YEARS, _PLACES = rf"{_YEAR}(?:{_AND}{_YEAR})*", rf"@\w+(?:{_AND}@\w+)*"
 _PERIODS = rf"{_MONTH}(?:(?:{_AND}| to | through ){_MONTH})*(?: (?:of |in )?{_YEARS})?|{_YEARS}"
 _DATE = rf"(?:{_MONTH} (?:of )?)?{_YEAR}"
+_NUMBER = r"-?[0-9]+(?:,[0-9]{3})*(?:\.[0-9]+)?"
 _EXCEPT = r"(?:except|excluding|other than|outside|but not|not)(?: for| in| of)?"
 
 
@@ -105,7 +125,7 @@ class _Words:
         self._rest = _NAMES.sub(marked, " ".join(question.split()))
         for pattern, meaning in _SYNONYMS.items():
             self._rest = re.sub(rf"\b(?:{pattern})\b", meaning, self._rest)
-        self._rest = re.sub(r"\b((?:by|per) (?:state|year|month)) and (state|year|month)\b", r"\1 by \2", self._rest)
+        self.text = self._rest
 
     def find(self, pattern: str) -> list[re.Match]:
         return list(re.finditer(rf"(?<![\w@])(?:{pattern})(?!\w)", self._rest))
@@ -123,35 +143,29 @@ class _Words:
 def read_question(text: str) -> Question:
     """What a question asks for. Raises ``UnansweredQuestionError`` rather than ignore or guess at a part of it."""
     words = _Words(text)
-    thresholds = words.take(rf"({'|'.join(_COMPARISONS)}) (-?[0-9]+(?:,[0-9]{{3}})*(?:\.[0-9]+)?)")
+    thresholds = _take_thresholds(words)
     top = words.take(r"(top|bottom) ([0-9]{1,9})(?: (state|year|month)s?)?")
-    conditions, named_groups, places = _take_restrictions(words)
+    conditions, listed_groups, places = _take_restrictions(words)
     which = words.take(r"(?:which|what) (state|year|month)(s?)")
     groups = [name for names, pattern in _GROUPS.items() if words.take(pattern) for name in names]
+    if words.text.startswith("how") and words.take("changed?") and "year" not in groups:
+        groups += ["year", "month"]
     counted = [phrase[1] for phrase in words.take(r"(?:how many|number of) (months|states)")]
     amount, relation = words.take("how much|how many"), words.take(r"correlat\w+|related|relation(?:ship)?")
     compared, together = words.take(r"compare[ds]?|comparison|versus|vs"), words.take("combined|together")
     most = [phrase[0] for phrase in words.take("most|least")]
-
-    patterns = [*((name, name) for name in MEASURES if "_" in name), *_MEASURES.items()]
-    mentions = sorted((phrase.start(), name) for name, pattern in patterns for phrase in words.take(pattern))
-    _require(mentions, f"Name a measure of: {', '.join(MEASURES)}.")
-    tested = {}
-    for threshold in thresholds:
-        before = [mention for mention in mentions if mention[0] < threshold.start()]
-        _require(before, f"Name the measure before '{threshold[0]}'.")
-        tested[before[-1]] = f"{before[-1][1]} {_COMPARISONS[threshold[1]]} {threshold[2].replace(',', '')}"
-        conditions.append(tested[before[-1]])
-    asked = [mention for mention in mentions if mention not in tested]
-    measures = list(dict.fromkeys(name for _, name in asked or mentions))
+    words.take("(?:all|across) states|state of")
+    asked, tested = _take_measures(words, thresholds, paired=bool(relation or compared))
+    measures = asked or list(dict.fromkeys(name for name, _ in tested))
     figures = [figure for figure, pattern in _FIGURES.items() if words.take(pattern)]
     _require(not words.unused(), f"The summary cannot tell anything about: {' '.join(words.unused())}.")
+    _require(len(counted + top + which) + bool(relation) <= 1, "Ask for one count, correlation or ranking at a time.")
 
-    first, direction = None, "DESC"
-    usual = "sum" if (amount or most) and _ADDITIVE.issuperset(measures) else "avg"
-    kinds = len(counted) + bool(relation) + len(top or which)
-    _require(kinds <= 1, "Ask for one count, correlation or ranking at a time.")
-    _require(which or not most, "Say whether states, years or months are to be ranked.")
+    extremes = [figure for figure in figures if figure in ("max", "min")]
+    summed = [figure for figure in figures if figure not in extremes]
+    usual = ["sum" if (amount or most) and _ADDITIVE.issuperset(measures) else "avg"]
+    lowest_first = "min" in extremes or "least" in most or (top and top[0][1] == "bottom")
+    first = None
     if counted:
         _require(not asked, "A count needs a threshold for each measure, such as 'a price above 20'.")
         _require(_describe_months(figures, measures), "Thresholds apply to single months, not to means or totals.")
@@ -161,28 +175,60 @@ def read_question(text: str) -> Question:
         _require(_describe_months(figures, measures), "Correlations are between single months' values.")
         figures = ["corr"]
     elif which and which[0][2]:
-        _require(not asked and not figures and not most and not groups, "Say how many, as in 'top 5 states'.")
-        figures, named_groups = ["rows"], []
+        _require(not asked and not figures and not groups, "Say how many, as in 'top 5 states'.")
+        figures, listed_groups = ["rows"], []
     elif top or which:
         unit, first = (top[0][3], int(top[0][2])) if top else (which[0][1], 1)
-        extremes = [figure for figure in figures if figure in ("max", "min")]
-        summed = [figure for figure in figures if figure not in extremes]
         _require(top or extremes or most, "Say whether the highest or the lowest is meant.")
         _require(len(measures) == 1 and max(len(summed), len(extremes)) < 2, "A ranking goes by one figure.")
         _require(not groups, "Rankings within groups need SQL.")
-        direction = "ASC" if "min" in extremes or "least" in most or (top and top[0][1] == "bottom") else "DESC"
         if unit in ("state", "year"):
-            figures, named_groups = summed or extremes or [usual], [unit]
+            figures, listed_groups = summed or extremes or usual, [unit]
         else:
-            figures, named_groups = summed or ["rows"], ["year", "month"] if summed else []
+            figures, listed_groups = summed or ["rows"], ["year", "month"] if summed else []
     else:
-        nested = {"max", "min"} & set(figures) and {"avg", "sum"} & set(figures)
-        _require(not nested, "Say whether states, years or months are to be ranked, or ask for one figure at a time.")
-        named_groups = [] if together else named_groups
-        figures = figures or [usual]
-    groups = list(dict.fromkeys(groups + named_groups))
+        names_a_measure = re.search("est (?:average|total) ", words.text) and _describe_months(summed, measures)
+        _require(not (extremes and summed) or (names_a_measure and len(measures) == 1), _NOTHING_TO_RANK)
+        figures, listed_groups = extremes or summed or usual, [] if together else listed_groups
+    groups = list(dict.fromkeys(groups + listed_groups))
+    _require(first is not None or not most, _NOTHING_TO_RANK)
     _require(groups or len(measures) > 1 or not compared, "Only measures, states and years can be compared.")
-    return Question(measures, figures, groups, conditions, places, first, direction)
+    conditions += map(" ".join, tested)
+    return Question(measures, figures, groups, conditions, places, first, "ASC" if lowest_first else "DESC")
+
+
+def _take_thresholds(words: _Words) -> list[tuple[re.Match, str]]:
+    """Phrases such as "above 20 cents", each with its SQL. After "over" or "between", a year is a time instead."""
+    unit = f"(?: (?P<unit>{'|'.join(_UNITS.values())}))?"
+    ranges = words.take(rf"between (?!{_YEAR}\b)({_NUMBER}) and ({_NUMBER}){unit}")
+    bounds = words.take(rf"(?!over {_YEAR}\b)({'|'.join(_COMPARISONS)}) ({_NUMBER}){unit}")
+    tests = [(phrase, f"BETWEEN {phrase[1]} AND {phrase[2]}") for phrase in ranges]
+    tests += [(phrase, f"{_COMPARISONS[phrase[1]]} {phrase[2]}") for phrase in bounds]
+    return [(phrase, test.replace(",", "")) for phrase, test in tests]
+
+
+def _take_measures(words: _Words, thresholds: list, paired: bool) -> tuple[list[str], list[tuple[str, str]]]:
+    """The measures that are asked for, and those that a threshold follows, with its SQL.
+
+    Those asked for must form a list, or if ``paired`` be joined by "to" or "with": a "gas price"
+    is not gas and a price.
+    """
+    patterns = [*((name, name) for name in MEASURES if "_" in name), *_MEASURES.items()]
+    mentions = sorted((*phrase.span(), name) for name, pattern in patterns for phrase in words.take(pattern))
+    _require(mentions, f"Name a measure of: {', '.join(MEASURES)}.")
+    asked, tested = list(mentions), []
+    for phrase, test in thresholds:
+        before = [mention for mention in mentions if mention[0] < phrase.start()]
+        _require(before, f"Name the measure before '{phrase[0]}'.")
+        *_, name = before[-1]
+        units = "|".join(["", *(unit for part, unit in _UNITS.items() if part in name)])
+        _require(re.fullmatch(units, phrase["unit"] or ""), f"{name} is not measured in {phrase['unit']}.")
+        asked = [mention for mention in asked if mention != before[-1]]
+        tested.append((name, test))
+    for (start, end, _), (next_start, next_end, _) in pairwise(asked):
+        linked = re.search(rf",|\b(?:and|versus|vs{'|to|with' * paired})\b", words.text[end:next_start])
+        _require(linked, f"The summary has no measure '{words.text[start:next_end]}'.")
+    return list(dict.fromkeys(name for *_, name in asked)), tested
 
 
 def _require(condition: object, cause: str) -> None:

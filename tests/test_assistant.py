@@ -116,6 +116,11 @@ def test_questions_get_an_answer_and_a_chart(summary, question, rows, said, char
         ("How many states had a price below 30.5?", {None: 3}),
         ("Average price when the temperature was over 80", {None: 41.5}),
         ("How much coal power in winter 2023?", {None: 15}),
+        ("When was the price lowest in Virginia?", {"VA, 2022-12": 30}),
+        ("Highest average temperature in Q1 2023", {None: 84}),
+        ("How many months had a price between 11 and 20 cents?", {None: 3}),
+        ("Top two states by price in 2023-01", {"WV": 41, "VA": 31}),
+        ("How did the price change in 2023?", {"2023-1": 26, "2023-2": 27}),
         ("Minimum price from January to March 2023", {None: 11}),
         ("Total gas generation from December 2022 to January 2023", {None: 30}),
     ],
@@ -133,6 +138,10 @@ def test_everyday_questions_get_their_exact_figures(summary, question, figures):
         ("Average price during blackouts?", "about: blackouts"),
         ("Median price on weekends", "about: median weekends"),
         ("Average price above 20%", "about: %"),
+        ("Average gas price", "no measure 'gas price'"),
+        ("What was the price change between 2021 and 2023?", "about: change"),
+        ("What is the cheapest state?", "about: state"),
+        ("How many months had a price above 20 degrees?", "not measured in degrees"),
         ("Highest average price", "states, years or months"),
         ("How many states had an average price above 20?", "single months"),
         ("Top 3 states by price in each year", "within groups"),
