@@ -124,8 +124,9 @@ def read_summary(
 ) -> DataFrame:
     """The summary. If measures are named, only they are returned and only their records read.
 
-    A warehouse gives its stored summary, or the merged panel if that is newer. Otherwise the summary is derived on
-    the fly, and states and years are picked from each feed: Spark would not carry a filter through all the joins.
+    A warehouse gives its stored summary, or if that is newer the merged panel, which has only keys and measures.
+    Otherwise the summary is derived on the fly, and states and years are picked from each feed, because Spark would
+    not carry a later filter through all the joins.
     """
     _require_known(measures)
     if (stored := read_stored(spark, data_dir, SUMMARY_TABLE, MERGED_PANEL_TABLE)) is not None:
