@@ -1,6 +1,6 @@
 """Arrow batches inside tasks, cut to a size that keeps a Python worker's memory bounded."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 # The text that a task works on at once. A longer text is still processed whole.
 SLICE_BYTES = 2_000_000
 
+Batches = Iterator[pa.RecordBatch]
 TextFunction = Callable[[pa.Array], pa.Array]
 
 

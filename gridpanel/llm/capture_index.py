@@ -8,7 +8,7 @@ task loads only the parts that its keys fall into.
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from functools import lru_cache
 from itertools import batched, chain
 
@@ -17,8 +17,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridpanel.llm.batches import task_count
-from gridpanel.llm.members import MemberReader, MemberWriter
+from gridpanel.llm.batches import Batches, task_count
+from gridpanel.llm.members import MemberReader, MemberWriter, SharedFolder
 
 # The fields of an index line after its key. The last three locate the record that holds the payload.
 CAPTURE_FIELDS = {
@@ -61,7 +61,8 @@ def write_index(captures: DataFrame, count: int, folder: str, block_lines: int =
     lines = captures.select(F.concat_ws(" ", url_key(F.col("url")), *CAPTURE_FIELDS).alias("line"))
     tasks = task_count(captures.sparkSession, -(-count // block_lines), max(1, PART_LINES // block_lines))
     in_order = lines.repartitionByRange(tasks, "line").sortWithinPartitions("line")
-    parts = in_order.mapInArrow(lambda batches: _write_part(batches, folder, block_lines), _PARTS)
+    shared = SharedFolder.of(captures.sparkSession, folder)
+    parts = in_order.mapInArrow(lambda batches: _write_part(batches, shared, block_lines), _PARTS)
     parts.write.parquet(f"{folder}/parts")
 
 
@@ -71,7 +72,7 @@ def find_captures(urls: DataFrame, folder: str, match: str = "exact") -> DataFra
     ``match`` is "exact" for the same key, "prefix" for keys that begin with it, or "domain" for its host and all
     hosts below. A capture comes once for each distinct key that matches it.
     """
-    spark, url = urls.sparkSession, F.col("url")
+    spark, url, shared = urls.sparkSession, F.col("url"), SharedFolder.of(urls.sparkSession, folder)
     prefixes = {
         "exact": [F.concat(url_key(url), F.lit(" "))],
         "prefix": [url_key(url)],
@@ -81,9 +82,9 @@ def find_captures(urls: DataFrame, folder: str, match: str = "exact") -> DataFra
     # One row per task that wrote the index.
     parts = sorted(map(tuple, spark.read.schema(_PARTS).parquet(f"{folder}/parts").collect()))
     in_order = wanted.repartitionByRange("prefix").sortWithinPartitions("prefix")
-    blocks = in_order.mapInArrow(lambda batches: _search_directory(batches, folder, parts), _BLOCKS)
+    blocks = in_order.mapInArrow(lambda batches: _search_directory(batches, shared, parts), _BLOCKS)
     spread = blocks.repartition(max(1, len(parts)), "file", "offset", "prefixes")
-    fields = spread.mapInArrow(lambda batches: _read_blocks(batches, folder), "line string").select(
+    fields = spread.mapInArrow(lambda batches: _read_blocks(batches, shared), "line string").select(
         F.split("line", " ").alias("fields")
     )
     kinds = {"key": "string"} | CAPTURE_FIELDS
@@ -98,7 +99,7 @@ def _reversed_host(url: Column) -> Column:
     return F.array_join(F.reverse(F.array_remove(F.split(_url_part(url, 1), r"\."), "")), ",")
 
 
-def _write_part(batches: Iterable[pa.RecordBatch], folder: str, block_lines: int) -> Iterator[pa.RecordBatch]:
+def _write_part(batches: Batches, folder: SharedFolder, block_lines: int) -> Batches:
     """Write sorted lines as blocks, followed by their directory as the file's last member."""
     blocks = batched(chain.from_iterable(batch["line"].to_pylist() for batch in batches), block_lines)
     if first := next(blocks, None):
@@ -127,7 +128,7 @@ def _may_hold(first_keys: Sequence[str], prefix: str) -> range:
     return range(max(starting.start - 1, 0), starting.stop)
 
 
-def _search_directory(batches: Iterable[pa.RecordBatch], folder: str, parts: list[tuple]) -> Iterator[pa.RecordBatch]:
+def _search_directory(batches: Batches, folder: SharedFolder, parts: list[tuple]) -> Batches:
     part_keys = [first_key for _, first_key, *_ in parts]
     with MemberReader(folder) as reader:
 
@@ -147,7 +148,7 @@ def _search_directory(batches: Iterable[pa.RecordBatch], folder: str, parts: lis
                 yield pa.record_batch([*zip(*wanted), list(wanted.values())], ["file", "offset", "length", "prefixes"])
 
 
-def _read_blocks(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+def _read_blocks(batches: Batches, folder: SharedFolder) -> Batches:
     with MemberReader(folder) as reader:
         for block in chain.from_iterable(batch.to_pylist() for batch in batches):
             lines = reader.read(block["file"], block["offset"], block["length"]).decode().split("\n")[:-1]

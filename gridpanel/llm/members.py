@@ -4,19 +4,33 @@ import re
 import uuid
 import zlib
 from collections import OrderedDict
+from dataclasses import dataclass
 from typing import Self
 
 from pyarrow import fs
+from pyspark.sql import SparkSession
+
+from gridpanel.storage.files import Files
 
 _GZIP = 16 + zlib.MAX_WBITS
 _OPEN_FILES = 8
 
 
-def file_system(folder: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a folder as Spark names it."""
-    if local := re.fullmatch(r"(?:file:(?://)?)?(/.*)", folder):
-        return fs.LocalFileSystem(), local[1]
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", folder))
+@dataclass(frozen=True)
+class SharedFolder:
+    """A folder by its full address, which means the same to a task as to Spark."""
+
+    address: str
+
+    @classmethod
+    def of(cls, spark: SparkSession, folder: str) -> Self:
+        return cls(Files(spark, folder).qualified(folder))
+
+    def open(self) -> tuple[fs.FileSystem, str]:
+        """Arrow's file system, and the folder's path on it."""
+        if self.address.startswith("file:"):
+            return fs.LocalFileSystem(), self.address.removeprefix("file:")
+        return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", self.address))
 
 
 class MemberWriter:
@@ -25,8 +39,8 @@ class MemberWriter:
     It counts only once its task has succeeded and reported the name. Files of failed attempts are never read.
     """
 
-    def __init__(self, folder: str, suffix: str, level: int):
-        system, path = file_system(folder)
+    def __init__(self, folder: SharedFolder, suffix: str, level: int):
+        system, path = folder.open()
         system.create_dir(path)
         self.name, self.size, self._level = uuid.uuid4().hex + suffix, 0, level
         self._stream = system.open_output_stream(f"{path}/{self.name}", compression=None, buffer_size=1 << 20)
@@ -47,8 +61,8 @@ class MemberWriter:
 class MemberReader:
     """Reads members of a folder's files, keeping the last few files open."""
 
-    def __init__(self, folder: str):
-        self._system, self._path = file_system(folder)
+    def __init__(self, folder: SharedFolder):
+        self._system, self._path = folder.open()
         self._open = OrderedDict()
 
     def read(self, name: str, offset: int, length: int) -> bytes:

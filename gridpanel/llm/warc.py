@@ -4,7 +4,7 @@ The folder must be one that every executor reaches, on a file system that Arrow
 """
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import lru_cache
 from itertools import batched, chain
@@ -13,9 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridpanel.llm.batches import SLICE_BYTES
+from gridpanel.llm.batches import SLICE_BYTES, Batches
 from gridpanel.llm.capture_index import BLOCK_LINES, escape_url, find_captures, write_index
-from gridpanel.llm.members import MemberReader, MemberWriter
+from gridpanel.llm.members import MemberReader, MemberWriter, SharedFolder
 from gridpanel.operators.joins import attach, broadcast_if_small
 from gridpanel.storage.files import Files
 from gridpanel.storage.workspace import measure
@@ -67,8 +67,9 @@ def write_archive(
         F.coalesce("html", F.lit("")).cast("binary").alias("payload"),
     ).withColumn("digest", sha1_base32(F.col("payload")))
     records = _records(_with_originals(payloads, min_revisit_bytes), date)
+    shared = SharedFolder.of(pages.sparkSession, folder)
     written, size = measure(
-        records.mapInArrow(lambda batches: _write_files(batches, folder, date, file_bytes, gzip_level), _WRITTEN)
+        records.mapInArrow(lambda batches: _write_files(batches, shared, date, file_bytes, gzip_level), _WRITTEN)
     )
     place = F.struct("file", "offset", "length")
     holders = written.where("record_type = 'response'").groupBy("digest").agg(F.min(place).alias("holder"))
@@ -88,8 +89,9 @@ def read_archive(urls: DataFrame, folder: str, match: str = "exact") -> DataFram
     captures = find_captures(urls, f"{folder}/index", match).drop("key", "url", "record_type", "digest")
     tasks = int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = captures.repartition(tasks, "file", F.floor(F.col("offset") / _REGION_BYTES))
+    shared = SharedFolder.of(urls.sparkSession, folder)
     fetched = spread.sortWithinPartitions("file", "offset").mapInArrow(
-        lambda batches: _read_records(batches, folder), "head string, holder_head string, payload binary"
+        lambda batches: _read_records(batches, shared), "head string, holder_head string, payload binary"
     )
     headers, holder = (F.str_to_map(head, F.lit("\r\n"), F.lit(": ")) for head in ("head", "holder_head"))
     return fetched.select(headers.alias("headers"), holder.alias("holder"), "payload").selectExpr(
@@ -155,9 +157,7 @@ def _file_header(name: str, date: str) -> bytes:
     ).encode()
 
 
-def _write_files(
-    batches: Iterable[pa.RecordBatch], folder: str, date: str, file_bytes: int, gzip_level: int
-) -> Iterator[pa.RecordBatch]:
+def _write_files(batches: Batches, folder: SharedFolder, date: str, file_bytes: int, gzip_level: int) -> Batches:
     rows = (row for batch in batches for row in zip(*batch.columns))
 
     def captures() -> Iterator[dict]:
@@ -174,7 +174,7 @@ def _write_files(
     return (pa.RecordBatch.from_pylist(some) for some in batched(captures(), 10_000))
 
 
-def _read_records(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+def _read_records(batches: Batches, folder: SharedFolder) -> Batches:
     schema = pa.schema({"head": pa.string(), "holder_head": pa.string(), "payload": pa.binary()})
     with MemberReader(folder) as reader:
 
