@@ -47,8 +47,12 @@ def assign_shards(rows: DataFrame, key: str, shards: int) -> DataFrame:
 
 
 def write_shards(rows: DataFrame, key: str, shards: int, folder: str) -> None:
-    """Write ``assign_shards`` to a new folder, with a subfolder per shard whose files hold consecutive slots."""
-    assign_shards(rows, key, shards).sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+    """Write the rows to a new folder, with a subfolder per shard, in files sorted by the key.
+
+    This takes one shuffle, in which a large shard or a hot key is split over several tasks and files.
+    """
+    sharded = rows.withColumn("shard", shard_of(rows, key, shards)).hint("rebalance", "shard")
+    sharded.sortWithinPartitions("shard", key).write.partitionBy("shard").parquet(folder)
 
 
 def rows_to_move(rows: DataFrame, key: str, shards: int, grown: int) -> DataFrame:

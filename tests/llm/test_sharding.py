@@ -52,8 +52,8 @@ def test_odd_rows_get_their_size_checksum_shard_and_a_slot_of_their_own(spark, o
 
 
 def test_sharding_by_text_keeps_copies_together_and_files_give_the_rows_back(spark, tmp_path):
-    docs = documents(spark, [(number, f"text {number % 9}") for number in range(60)]).withColumn("slot", F.lit("old"))
+    docs = documents(spark, [(number, f"text {number % 9}") for number in range(60)]).withColumn("shard", F.lit("old"))
     write_shards(docs, "text", 4, str(tmp_path / "shards"))
-    stored, columns = spark.read.parquet(str(tmp_path / "shards")), ("doc_id", "text", "shard", "slot")
+    stored, columns = spark.read.parquet(str(tmp_path / "shards")), ("doc_id", "text", "shard")
     assert rows_of(stored, *columns) == rows_of(assign_shards(docs, "text", 4), *columns)
     assert stored.count() == 60 and stored.select("text", "shard").distinct().count() == 9
