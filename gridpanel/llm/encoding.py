@@ -37,8 +37,7 @@ class Encoder:
         word = chunk.lstrip(" \n")
         if word and self._is_plain(word):
             return array("I", [token.id for token in self._merge(word.translate(self._spelling))]).tobytes()
-        [encoding] = self._tokenizer.encode_batch_fast([chunk], add_special_tokens=False)
-        return array("I", encoding.ids).tobytes()
+        return array("I", self._tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
 
     def _pre_tokens(self, text: str) -> list[str]:
         normalized = self._tokenizer.normalizer.normalize_str(text) if self._tokenizer.normalizer else text

@@ -69,11 +69,14 @@ def pack_pieces(pieces: DataFrame, capacity: int, search: Search = Search()) ->
     """
     length = F.when(F.col("length").between(1, capacity), F.col("length").cast("int"))
     checked = F.coalesce(length, F.raise_error(F.lit(f"Every piece needs a length from 1 to {capacity}.")))
-    numbered, count = ranked(pieces, [-checked, F.col("doc_id"), F.col("piece")])
-    items = numbered.selectExpr("rank AS item", "int(row.length) AS length", "rank")
-    places = _place(items, count, capacity, search)
+    stored = materialize(
+        pieces.select(F.struct("*").alias("row"), checked.alias("length"), F.monotonically_increasing_id().alias("id"))
+    )
+    narrow = stored.select("id", "length", "row.doc_id", "row.piece")
+    numbered, count = ranked(narrow, [-F.col("length"), F.col("doc_id"), F.col("piece")])
+    places = _place(numbered.selectExpr("row.id", "rank AS item", "row.length", "rank"), count, capacity, search)
     placed = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
-    return numbered.join(places, F.col("rank") == F.col("item")).select(placed.alias("row")).select("row.*")
+    return stored.join(places, "id").select(placed.alias("row")).select("row.*")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -97,17 +100,20 @@ def _cut(values: pa.Array, size: int) -> pa.Array:
 
 
 def _place(items: DataFrame, count: int, capacity: int, search: Search) -> DataFrame:
-    """``item``, ``sequence_id`` and ``offset`` for ``count`` items whose ``rank`` falls with their length."""
+    """``id``, ``sequence_id`` and ``offset`` for ``count`` items, whose ``rank`` counts from the longest.
+
+    ``item`` is their rank among all pieces, and the first in a sequence gives it its number.
+    """
     districts = max(1, -(-count // search.district_pieces))
-    dealt = items.selectExpr("item", "length", f"rank % {districts} AS district", f"rank DIV {districts} AS position")
+    dealt = items.selectExpr("*", f"rank % {districts} AS district", f"rank DIV {districts} AS position")
     in_bin = Window.partitionBy("district", "bin").orderBy("item")
     placed = dealt.join(_best_packings(dealt, districts, capacity, search), ["district", "position"]).withColumns(
         {"sequence_id": F.first("item").over(in_bin), "offset": F.sum("length").over(in_bin) - F.col("length")}
     )
     if districts == 1:
-        return placed.select("item", "sequence_id", "offset")
+        return placed.select("id", "sequence_id", "offset")
     placed = materialize(placed)
-    loose, left = ranked(placed.where("bin = 0").select("item", "length"), [F.col("item")])
+    loose, left = ranked(placed.where("bin = 0").select("id", "item", "length"), [F.col("item")])
     if 2 * left > count:
         # The pieces are so short that a district hardly fills one sequence.
         search = replace(search, district_pieces=2 * search.district_pieces)
