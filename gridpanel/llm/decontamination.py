@@ -129,11 +129,12 @@ class Item:
         for word in stretch:
             matches = columns[-1] & self._places.get(word, 0)
             columns.append(((columns[-1] + matches) | (columns[-1] - matches)) & everything)
+        # Walk back from where the subsequence first has its full length, through ever earlier words of the item.
+        end = [column.bit_count() for column in columns].index(columns[-1].bit_count())
         places, allowed = [], everything
-        for place in range(len(stretch) - 1, -1, -1):
-            matches = self._places.get(stretch[place], 0) & allowed
-            before = (1 << matches.bit_length() >> 1) - 1
-            if matches and (places or columns[place].bit_count() > columns[-1].bit_count()):
+        for place in reversed(range(end)):
+            if matches := self._places.get(stretch[place], 0) & allowed:
+                before = (1 << matches.bit_length() - 1) - 1
                 if (~columns[place] & before).bit_count() + 1 == (~columns[place + 1] & allowed).bit_count():
                     places.append(place)
                     allowed = before
