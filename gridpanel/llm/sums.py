@@ -20,7 +20,7 @@ def sum_over_texts(rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch],
     """The array of the given shape to which ``add`` has added every slice of the rows, which have a ``text``.
 
     Each task cuts its own sum into strips. Two shuffles add up the strips, first those of a thousand tasks at a
-    time, so only the total is collected.
+    time, so only the total is collected. Sums are taken in double precision and returned in single.
     """
     size = int(np.prod(shape))
 
@@ -33,14 +33,14 @@ def sum_over_texts(rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch],
             if (values := total[start : start + _STRIP_VALUES]).any():
                 yield _strip(start, lane, values)
 
-    def added(strips: DataFrame) -> DataFrame:
+    def added(strips: DataFrame, precision: type) -> DataFrame:
         in_order = strips.repartition("strip", "lane").sortWithinPartitions("strip", "lane")
-        return in_order.mapInArrow(_add_strips, _STRIPS)
+        return in_order.mapInArrow(lambda batches: _add_strips(batches, precision), _STRIPS)
 
-    by_lane = added(rows.withColumn("text", valid_text("text")).mapInArrow(task_sum, _STRIPS))
-    total = np.zeros(size)
-    for start, _, values in added(by_lane.withColumn("lane", F.lit(0).cast("long"))).collect():
-        total[start : start + _STRIP_VALUES] = np.frombuffer(values)
+    by_lane = added(rows.withColumn("text", valid_text("text")).mapInArrow(task_sum, _STRIPS), np.float64)
+    total = np.zeros(size, np.float32)
+    for start, _, values in added(by_lane.withColumn("lane", F.lit(0).cast("long")), np.float32).collect():
+        total[start : start + _STRIP_VALUES] = np.frombuffer(values, np.float32)
     return total.reshape(shape)
 
 
@@ -48,7 +48,7 @@ def _strip(start: int, lane: int, values: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"strip": [start], "lane": [lane], "values": [values.tobytes()]})
 
 
-def _add_strips(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _add_strips(batches: Iterable[pa.RecordBatch], precision: type) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in batches for row in zip(*batch.columns))
     for key, group in groupby(rows, lambda row: (row[0].as_py(), row[1].as_py())):
-        yield _strip(*key, sum(np.frombuffer(values.as_buffer()) for *_, values in group))
+        yield _strip(*key, sum(np.frombuffer(values.as_buffer()) for *_, values in group).astype(precision))

@@ -54,8 +54,8 @@ class ToxicityModel:
             add_counts(total, Words(rows["text"]), rows["toxic"].to_numpy(), rows["weight"].to_numpy())
 
         counts = sum_over_texts(examples, count, (2, CELLS))
-        base_rate = float((counts[1].sum() + 1) / (counts.sum() + 2))
-        shared = docs.sparkSession.sparkContext.broadcast(counts.astype(np.float32))
+        base_rate = float((counts[1].sum(dtype=float) + 1) / (counts.sum(dtype=float) + 2))
+        shared = docs.sparkSession.sparkContext.broadcast(counts)
         unseen = materialize(_unseen_segments(examples, shared, base_rate))
         decay, log_k = _fit_tail(unseen.where("toxic = 0"))
         surprise = f"greatest({decay}D * score - {log_k}D - ln(words), 0D)"
