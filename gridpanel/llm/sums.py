@@ -1,6 +1,6 @@
 """Add up one array per task without sending them all to one place."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 from itertools import groupby
 
 import numpy as np
@@ -9,7 +9,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridpanel.llm.batches import slices, valid_text
+from gridpanel.llm.batches import Batches, slices, valid_text
 
 _STRIP_VALUES = 16_384
 _TASKS_PER_LANE = 1_000
@@ -24,7 +24,7 @@ def sum_over_texts(rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch],
     """
     size = int(np.prod(shape))
 
-    def task_sum(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def task_sum(batches: Batches) -> Batches:
         total, lane = np.zeros(size), TaskContext.get().partitionId() // _TASKS_PER_LANE
         for batch in batches:
             for part in slices(batch["text"]):
@@ -48,7 +48,7 @@ def _strip(start: int, lane: int, values: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"strip": [start], "lane": [lane], "values": [values.tobytes()]})
 
 
-def _add_strips(batches: Iterable[pa.RecordBatch], precision: type) -> Iterator[pa.RecordBatch]:
+def _add_strips(batches: Batches, precision: type) -> Batches:
     rows = (row for batch in batches for row in zip(*batch.columns))
     for key, group in groupby(rows, lambda row: (row[0].as_py(), row[1].as_py())):
         yield _strip(*key, sum(np.frombuffer(values.as_buffer()) for *_, values in group).astype(precision))

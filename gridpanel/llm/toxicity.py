@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridpanel.llm.batches import over_texts, slices, valid_text
+from gridpanel.llm.batches import over_texts, slices, task_count, valid_text
 from gridpanel.llm.segments import maximal_segments
 from gridpanel.llm.sums import sum_over_texts
 from gridpanel.llm.word_odds import CELLS, UNIT, WordOdds, add_counts
@@ -116,6 +116,8 @@ def _weighted(examples: DataFrame) -> DataFrame:
     That number is the median, over a few MinHash values of the text, of how many examples share the value.
     """
     stored, size = measure(examples.withColumn("content", F.xxhash64("text")))
+    # A sample of a large corpus is spread thinly over very many partitions, and each task keeps a table of counts.
+    stored = stored.coalesce(task_count(stored.sparkSession, -(-size["rows"] // 250), 40))
     signatures = over_texts("text", lambda: _min_hashes, "array<long>")
     signed = materialize(stored.select("content", F.explode(signatures).alias("signature")))
     sharing = attach(signed.distinct(), signed.groupBy("signature").count(), ["signature"])
