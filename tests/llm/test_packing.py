@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from gridpanel.llm.chunks import load_tokenizer
@@ -93,6 +94,16 @@ def test_a_child_is_a_whole_packing_with_a_bin_of_its_donor():
         assert any(given <= held for given in bins(donor) - bins(receiver) for held in bins(child))
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(1, 20), min_size=1, max_size=40))
+def test_evolution_keeps_every_packing_valid_and_never_loses_its_best(lengths):
+    island = Island(np.array(lengths), 20, [0])
+    founders = island.founders(3)
+    evolved = island.evolve(founders, 3, 15)
+    assert island.cost(evolved[0]) <= min(map(island.cost, founders))
+    assert all(0 < load <= 20 for packing in evolved for load in np.bincount(packing, lengths))
+
+
 def test_the_islands_beat_best_fit_decreasing_whatever_the_partitioning(spark):
     lengths = triplets(60)
     island = Island(lengths, 1_000, [0])
