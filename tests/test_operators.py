@@ -7,13 +7,14 @@ from statistics import median
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from gridpanel.analytics.correlations import correlate, labelled
 from gridpanel.functions.slopes import median_slope
 from gridpanel.functions.statistics import imbalanced
-from gridpanel.operators.components import component_roots
+from gridpanel.operators.components import CHUNK_ROWS, component_roots, whole_groups
 from gridpanel.operators.keys import RepeatedKeyError, require_unique
 from gridpanel.operators.moments import correlation_matrix
 from gridpanel.operators.ordered import OrderedRows
@@ -55,6 +56,13 @@ def test_components_of_a_chain_a_star_and_random_links(spark, configure, in_one_
     assert rows_of(roots) == sorted((node, min(nodes)) for node, nodes in component.items() if node != min(nodes))
 
 
+def test_chunks_of_sorted_batches_never_split_a_key():
+    keys = np.repeat([1, 2, 3, 4], [10, 2 * CHUNK_ROWS, CHUNK_ROWS - 5, 10])
+    chunks = list(whole_groups(pa.table({"key": keys}).to_batches(10_000), "key"))
+    assert [chunk["key"].unique().to_pylist() for chunk in chunks] == [[1], [2], [3], [4]]
+    assert sum(map(len, chunks)) == len(keys)
+
+
 @pytest.mark.parametrize("block_slopes", [100, 10**6])
 def test_median_slopes_equal_the_median_over_all_pairs(spark, block_slopes):
     chance = random.Random(4)
