@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpanel.operators.joins import attach
+from gridpanel.functions.dates import with_month_number
 from gridpanel.operators.keys import require_unique
 from gridpanel.operators.reshape import pivot_columns
 from gridpanel.plans.clean import read_clean, stamped
@@ -35,6 +35,8 @@ from gridpanel.storage.tables import Warehouse
 
 HAS_MONTH_KEY = "state IS NOT NULL AND year IS NOT NULL AND month IS NOT NULL"
 
+_NUMBERED_MONTH_KEY = [*MONTH_KEY, "month_number"]
+
 # How the records of one state, month and code become one value.
 _ADDED_UP = "sum({0})"
 _LATEST = "max_by({0}, struct(ingested_at, {0}))"
@@ -56,7 +58,10 @@ def build_summary(
 ) -> DataFrame:
     """The summary of cleaned prices, monthly weather and cleaned generation. A feed left out adds no columns."""
     months = _month_measures(prices, weather, generation, _ADDED_UP).drop("price")
-    return attach(overall_prices(prices), months, MONTH_KEY)
+    # The redundant key gives the aggregated side a shuffle of its own, without which a hot month could not be split.
+    # Being a plain join on a unique key, it is dropped altogether from a query that needs only the overall price.
+    joined = with_month_number(overall_prices(prices)).join(with_month_number(months), _NUMBERED_MONTH_KEY, "left")
+    return joined.drop("month_number")
 
 
 def build_panel(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gridpanel.analytics.correlations import temperature_price_correlation
 from gridpanel.analytics.prices import mean_price_by_state_year, top_residential_price_months
+from gridpanel.assistant.query import summary_sql
 from gridpanel.operators.joins import BROADCAST_ROW_LIMIT, attach, matched, unmatched
 from gridpanel.plans.clean import read_clean
 from gridpanel.plans.summary import build_summary, read_panel, read_summary
@@ -66,6 +67,11 @@ def test_questions_read_only_the_feeds_codes_and_states_that_they_need(spark, da
     assert len(re.findall(r"EqualTo\(state(?:id)?,QB\)", text)) == text.count("FileScan")
 
 
+def test_sql_on_the_overall_price_alone_scans_once_and_joins_nothing(spark, data_dir, plan):
+    text = plan(summary_sql(spark, data_dir, "SELECT avg(price) FROM state_month_summary"))
+    assert text.count("FileScan") == 1 and "Join" not in text
+
+
 def test_a_top_list_is_not_a_full_sort(spark, data_dir, plan):
     text = plan(top_residential_price_months(spark, data_dir))
     assert "TakeOrderedAndProject" in text and "rangepartitioning" not in text
