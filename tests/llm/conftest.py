@@ -1,9 +1,13 @@
 """The smallest sample corpus with odd rows added, and an empty one. The added rows are made up for the tests."""
 
 import pytest
+from hypothesis import settings
 
 from tests.llm.corpus import ODD_DOCUMENTS, prose, write_corpus
 
+settings.register_profile("repeatable", deadline=None, derandomize=True)
+settings.load_profile("repeatable")
+
 
 @pytest.fixture(scope="session")
 def odd_corpus(samples, tmp_path_factory) -> str:

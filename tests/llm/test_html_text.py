@@ -49,7 +49,7 @@ def test_only_what_a_browser_shows_is_kept(html):
     assert render(html)[1] == "shown"
 
 
-@settings(max_examples=500, deadline=None)
+@settings(max_examples=500)
 @given(st.lists(st.sampled_from([f"<{end}{tag}>" for tag in TAGS for end in ("", "/")] + ["x"] * 15), max_size=60))
 def test_no_visible_text_is_lost_or_doubled_in_any_tag_soup(parts):
     assert render("".join(parts))[1].count("x") == parts.count("x")

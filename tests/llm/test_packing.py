@@ -49,7 +49,7 @@ def encoding(request):
     return tokenizer, Encoder(tokenizer.to_str())
 
 
-@settings(max_examples=500, deadline=None)
+@settings(max_examples=500)
 @given(TEXTS)
 def test_encoding_by_chunks_gives_the_ids_of_the_whole_text(encoding, texts):
     tokenizer, encoder = encoding
@@ -94,7 +94,6 @@ def test_a_child_is_a_whole_packing_with_a_bin_of_its_donor():
         assert any(given <= held for given in bins(donor) - bins(receiver) for held in bins(child))
 
 
-@settings(deadline=None)
 @given(st.lists(st.integers(1, 20), min_size=1, max_size=40))
 def test_evolution_keeps_every_packing_valid_and_never_loses_its_best(lengths):
     island = Island(np.array(lengths), 20, [0])

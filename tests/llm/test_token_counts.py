@@ -35,7 +35,7 @@ def test_every_row_has_the_count_of_its_whole_text(spark, odd_corpus, tokenizer)
     assert Counter(document_token_counts(spark, odd_corpus).collect()) == expected
 
 
-@settings(max_examples=1_000, deadline=None)
+@settings(max_examples=1_000)
 @given(TEXTS)
 def test_spaces_contractions_and_special_strings_count_as_in_the_whole_text(tokenizer, counter, texts):
     expected = [len(tokenizer.encode(text, add_special_tokens=False)) for text in texts]

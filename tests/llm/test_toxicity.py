@@ -44,7 +44,7 @@ def model(spark):
     return fit(spark, examples)
 
 
-@settings(max_examples=300, deadline=None)
+@settings(max_examples=300)
 @given(st.lists(st.integers(-5, 5), max_size=25), st.lists(st.integers(-5, 5), max_size=25))
 def test_the_scan_finds_all_maximal_segments_and_none_across_texts(first, second):
     scores, middle = first + second, len(first)
