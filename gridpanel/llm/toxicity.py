@@ -117,7 +117,7 @@ def _weighted(examples: DataFrame) -> DataFrame:
     """
     stored, size = measure(examples.withColumn("content", F.xxhash64("text")))
     # A sample of a large corpus is spread thinly over very many partitions, and each task keeps a table of counts.
-    stored = stored.coalesce(task_count(stored.sparkSession, -(-size["rows"] // 250), 40))
+    stored = stored.coalesce(task_count(stored.sparkSession, -(-size["rows"] // 250), 10))
     signatures = over_texts("text", lambda: _min_hashes, "array<long>")
     signed = materialize(stored.select("content", F.explode(signatures).alias("signature")))
     sharing = attach(signed.distinct(), signed.groupBy("signature").count(), ["signature"])
