@@ -1,5 +1,6 @@
 """Arrow batches inside tasks, cut to a size that keeps a Python worker's memory bounded."""
 
+import gc
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -31,6 +32,10 @@ def over_texts(text: Column | str, prepare: Callable[[], TextFunction], result_t
             compute = compute or prepare()
             for part in slices(texts):
                 yield compute(texts[part])
+        # Workers outlive their tasks, and would otherwise carry this one's models and buffers into later jobs.
+        del compute
+        gc.collect()
+        pa.default_memory_pool().release_unused()
 
     return per_text(valid_text(text))
 

@@ -166,7 +166,9 @@ def _forest(rows: pa.Table, max_distance: int) -> pa.RecordBatch:
 def _groups(printed: DataFrame, member: Column, max_distance: int) -> DataFrame:
     """Per distinct fingerprint, the ``least`` member of its component."""
     distinct = materialize(printed.groupBy("fingerprint").agg(F.min(member).alias("member")))
-    roots = component_roots(fingerprint_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
+    # Two Python steps in one stage would double the workers that each executor keeps from then on.
+    links = materialize(fingerprint_links(distinct, max_distance))
+    roots = component_roots(links).withColumnRenamed("node", "fingerprint")
     rooted = attach(distinct, roots, ["fingerprint"]).withColumn("root", F.coalesce("root", "fingerprint"))
     least = rooted.groupBy("root").agg(F.min("member").alias("least"))
     return attach(rooted, least, ["root"]).select("fingerprint", "least")
