@@ -1,22 +1,24 @@
 """Find documents that repeat benchmark items, word for word or reworded.
 
-Every passage of every document is compared with the items in a latent semantic space. Around each candidate, the
-longest common subsequence of words with the item, and the presence of the item's answer, decide.
+Every passage of every document is compared with the items in a latent semantic space. Those that lie close to an
+item, or quote it, are candidates. Around each, the longest common subsequence of words with the item, and the
+presence of the item's answer, decide.
 """
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridpanel.llm.batches import over_texts, valid_text
+from gridpanel.llm.batches import over_texts, ragged_range, valid_text
 from gridpanel.llm.latent import MOST_TERMS, STRIDE, LatentIndex, Passages
-from gridpanel.llm.words import Words
+from gridpanel.llm.words import Words, mix
 from gridpanel.storage.workspace import measure
 
 _LEAK_FIELDS = {
@@ -28,6 +30,7 @@ _LEAK_FIELDS = {
     "answer_found": pa.bool_(),
 }
 _LEAKS = "array<struct<item_id: long, start: long, end: long, cosine: double, overlap: double, answer_found: boolean>>"
+_WEIGHED_WORDS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -119,6 +122,26 @@ class Item:
         of_item, of_answer = self._totals
         return round(self._weight(shared) / of_item, 9), round(self._weight(shared & self._answer) / of_answer, 9)
 
+    def may_hold(self, words: np.ndarray, known: int, firsts: np.ndarray, width: int, share: float) -> np.ndarray:
+        """Per stretch of up to ``width`` words: false only if ``weight_shares`` would find less of the item in it.
+
+        The words are numbers in a vocabulary of ``known`` words, or -1.
+        """
+        width = min(width, len(words))
+        stretches, firsts = sliding_window_view(words, width), np.minimum(firsts, len(words) - width)
+        # Words that the item lacks go to column 0, which weighs nothing.
+        columns = np.zeros(known + 1, np.intp)
+        columns[list(self._weights)] = np.arange(1, len(self._weights) + 1)
+        weights = np.array([0, *self._weights.values()]) / self._totals[0]
+        shares, step = np.empty(len(firsts)), max(1, _WEIGHED_WORDS // width)
+        for at in range(0, len(firsts), step):
+            cells = columns.take(stretches[firsts[at : at + step]])
+            cells += len(weights) * np.arange(len(cells))[:, None]
+            held = np.zeros(len(cells) * len(weights))
+            held[cells.ravel()] = 1
+            shares[at : at + step] = held.reshape(len(cells), -1) @ weights
+        return shares >= share - 1e-8
+
     def common_subsequence(self, stretch: list[int]) -> list[int]:
         """The places in the stretch of a longest common subsequence, by the bit vectors of Hyyro (2004).
 
@@ -157,11 +180,47 @@ class Item:
         return sum(map(self._weights.get, words))
 
 
+class Quotations:
+    """Every run of so many words in the items. A run can be too small a part of a passage to show in its cosine."""
+
+    def __init__(self, items: Passages, bounds: np.ndarray, words: int):
+        self._words = words
+        hashes, passages = self._runs(items, bounds)
+        of_item = np.column_stack([hashes, items.text[passages].astype(np.uint64)])
+        _, distinct = np.unique(of_item, axis=0, return_index=True)
+        self._hashes, self._passages = hashes[distinct], passages[distinct]
+
+    def among(self, passages: Passages, bounds: np.ndarray) -> dict[int, np.ndarray]:
+        """Per item passage, the passages in which one of its runs begins."""
+        hashes, quoting = self._runs(passages, bounds)
+        first = np.searchsorted(self._hashes, hashes)
+        counts = np.searchsorted(self._hashes, hashes, "right") - first
+        quoted = self._passages[np.repeat(first, counts) + ragged_range(counts)]
+        quoted, quoting = np.divmod(np.unique(quoted * len(passages) + np.repeat(quoting, counts)), len(passages))
+        quoted, starts = np.unique(quoted, return_index=True)
+        return dict(zip(quoted.tolist(), np.split(quoting, starts[1:])))
+
+    def _runs(self, passages: Passages, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The hash and the passage of each run that lies in one text and has only words of the vocabulary."""
+        numbers = passages.word_numbers
+        unknown = np.concatenate([[-1], np.flatnonzero(numbers < 0), [len(numbers)]])
+        counts = np.maximum(np.diff(unknown) - self._words, 0)
+        starts = np.repeat(unknown[:-1] + 1, counts) + ragged_range(counts)
+        texts = np.searchsorted(bounds, starts, "right") - 1
+        whole = starts + self._words <= bounds[texts + 1]
+        starts, texts = starts[whole], texts[whole]
+        hashes = np.zeros(len(starts), np.uint64)
+        for step in range(self._words):
+            hashes = mix(hashes + numbers[starts + step].astype(np.uint64))
+        return hashes, passages.holding(texts, starts - bounds[texts])
+
+
 class LeakFinder:
     """Searches the texts of one task for the items of one index."""
 
     def __init__(self, index: LatentIndex, ids: list, bounds: np.ndarray, answer_words: np.ndarray, criteria: Criteria):
         self._index, self._ids, self._criteria = index, ids, criteria
+        self._quotations = Quotations(index.items, bounds, criteria.quoted_words)
 
         @lru_cache(maxsize=10_000)
         def item(number: int) -> Item:
@@ -171,25 +230,42 @@ class LeakFinder:
         self._item = item
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        words, items = Words(texts), self._index.items
+        words = Words(texts)
         passages = Passages(words, self._index.vocabulary)
         leaks = [{} for _ in range(len(texts))]
-        for passage, item_passage, cosine in self._index.candidates(passages, self._criteria.min_cosine):
-            text, number = passages.text[passage], int(items.text[item_passage])
+        for passage, item_passage, first, after, cosine in sorted(self._candidates(passages, words.bounds)):
+            text, number = passages.text[passage], int(self._index.items.text[item_passage])
             best = leaks[text].get(number, {"overlap": 0})["overlap"]
             if best < 1:
-                # The stretch in which the whole item would lie, with room for the passages' shift and for insertions.
-                item, (low, high) = self._item(number), words.bounds[text : text + 2].tolist()
-                expected = low + int(passages.first_word[passage] - items.first_word[item_passage])
-                margin = 2 * STRIDE + item.length // 4
-                first, after = max(expected - margin, low), min(expected + item.length + margin, high)
-                if match := self._verify(item, passages.word_numbers[first:after].tolist(), best):
+                if match := self._verify(self._item(number), passages.word_numbers[first:after].tolist(), best):
                     places, overlap, answer_found = match
                     span = words.characters(first + places[0], first + places[-1])
                     values = (self._ids[number], *span, round(min(cosine, 1.0), 4), overlap, answer_found)
                     leaks[text][number] = dict(zip(_LEAK_FIELDS, values))
         return pa.array([list(found.values()) for found in leaks], pa.list_(pa.struct(_LEAK_FIELDS)))
 
+    def _candidates(self, passages: Passages, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int, float]]:
+        """Each passage and item passage to verify, with the bounds of the stretch to look at and their cosine."""
+        items, criteria, known = self._index.items, self._criteria, len(self._index.vocabulary)
+        quoting = self._quotations.among(passages, bounds)
+        least = min(criteria.overlap, criteria.overlap_with_answer)
+        for item_passage, cosines in enumerate(self._index.cosines(passages)):
+            quotes = np.zeros(len(passages), bool)
+            quotes[quoting.get(item_passage, [])] = True
+            close = np.flatnonzero((cosines >= criteria.min_cosine) | quotes)
+            if not len(close):
+                continue
+            # The stretch in which the whole item would lie, with room for the passages' shift and for insertions.
+            item, texts = self._item(int(items.text[item_passage])), passages.text[close]
+            expected = bounds[texts] + passages.first_word[close] - items.first_word[item_passage]
+            margin = 2 * STRIDE + item.length // 4
+            firsts = np.maximum(expected - margin, bounds[texts])
+            afters = np.minimum(expected + item.length + margin, bounds[texts + 1])
+            # The first test of ``_verify``, which most candidates fail, taken for all of them at once.
+            kept = quotes[close] | item.may_hold(passages.word_numbers, known, firsts, item.length + 2 * margin, least)
+            for passage, first, after in zip(close[kept].tolist(), firsts[kept].tolist(), afters[kept].tolist()):
+                yield passage, item_passage, first, after, float(cosines[passage])
+
     def _verify(self, item: Item, stretch: list[int], to_beat: float) -> tuple[Sequence[int], float, bool] | None:
         weight_share, answer_share = item.weight_shares(stretch)
         answer_found = answer_share >= self._criteria.answer_share

@@ -47,6 +47,11 @@ class Passages:
     def __len__(self) -> int:
         return len(self.text)
 
+    def holding(self, texts: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The last passage that holds each of some words, given by their texts and their places in them."""
+        first, after = np.searchsorted(self.text, texts), np.searchsorted(self.text, texts, "right")
+        return np.minimum(first + places // STRIDE, after - 1)
+
     def frequencies(self) -> np.ndarray:
         """The number of passages that hold each term."""
         begins = np.zeros(self._blocks + 1, bool)
@@ -111,23 +116,16 @@ class LatentIndex:
         projection = (idf * basis[:, :rank]).astype(np.float32)
         return cls(vocabulary, idf[:, 0], values[:rank], projection, items, items.times(projection))
 
-    def candidates(self, passages: Passages, min_cosine: float) -> Iterator[tuple[int, int, float]]:
-        """Each passage and item passage whose cosine in the latent space reaches ``min_cosine``, with that cosine.
+    def cosines(self, passages: Passages) -> Iterator[np.ndarray]:
+        """For each item passage in turn, its cosine with every one of the passages in the latent space."""
+        vectors = _unit_rows(passages.times(self.projection))
+        step = max(64, _COMPARED_PAIRS // max(len(passages), 1))
+        for start in range(0, len(self.items), step):
+            yield from _unit_rows(self.item_vectors[start : start + step]) @ vectors.T
 
-        A single shared word can point in an item's direction too. So a passage must also reach along that direction
-        for at least the same share of the item's own length.
-        """
-        vectors = passages.times(self.projection)
-        lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
-        item_lengths = np.maximum(np.linalg.norm(self.item_vectors, axis=1), 1e-9)
-        measures = (self.item_vectors / item_lengths[:, None] ** 2).T
-        step = max(64, _COMPARED_PAIRS // len(self.items))
-        for start in range(0, len(vectors), step):
-            shares = vectors[start : start + step] @ measures
-            row, item = np.divmod(np.flatnonzero(shares >= min_cosine), len(self.items))
-            cosines = shares[row, item] * item_lengths[item] / lengths[start + row]
-            close = cosines >= min_cosine
-            yield from zip((start + row[close]).tolist(), item[close].tolist(), cosines[close].tolist())
+
+def _unit_rows(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-9)[:, None]
 
 
 def _gram_times(texts: DataFrame, vocabulary: pd.Index, thin: np.ndarray) -> np.ndarray:

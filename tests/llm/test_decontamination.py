@@ -92,6 +92,22 @@ def test_an_item_that_a_third_of_the_corpus_repeats_is_still_found(spark):
     assert rows_of(kept, "doc_id") == [(at,) for at in range(1, 301) if at % 3]
 
 
+@pytest.mark.parametrize("contexts", [1, 300])
+def test_a_quotation_that_a_third_of_the_corpus_repeats_is_still_found(spark, contexts):
+    item = [f"term{at}" for at in range(60)]
+    quoting = [f"{prose(at, 40 + at % 16)} {' '.join(item[20:33])} {prose(-at, at % 9)}" for at in range(contexts)]
+    docs = documents(spark, [(at, prose(at, 60) if at % 3 else quoting[at % contexts]) for at in range(300)])
+    kept = drop_leaks(docs, few_rows(spark, [(0, " ".join(item)), (1, prose(999, 40))], "item_id long, text string"))
+    assert rows_of(kept, "doc_id") == [(at,) for at in range(300) if at % 3]
+
+
+@given(st.lists(st.integers(0, 4), min_size=1, max_size=9), st.lists(st.integers(-1, 4), min_size=1, max_size=30))
+def test_weighing_stretches_together_keeps_all_that_pass_alone(words, text):
+    item = Item(words, 1, np.arange(1.0, 6))
+    kept = item.may_hold(np.array(text), 5, np.arange(len(text)), 4, 0.4)
+    assert all(kept[at] for at in range(len(text)) if item.weight_shares(text[at : at + 4])[0] >= 0.4)
+
+
 def test_the_sketch_finds_the_singular_values_of_the_dense_matrix(spark):
     items, texts = [prose(at, 40) for at in range(10)], [prose(100 + at, 3 * at) for at in range(60)]
     vocabulary = sorted({word for item in items for word in item.split()})
