@@ -39,9 +39,10 @@ class Criteria:
 
     The overlap of a stretch of text with an item is the share of the item's words in their longest common
     subsequence, but no more than the share of the item's IDF weight that the stretch holds, so that common words
-    prove nothing. A leak has an overlap of ``overlap``, or of ``overlap_with_answer`` together with ``answer_share``
-    of the answer's weight, or else quotes ``quoted_words`` of the item in a row. Items of fewer than ``min_words``
-    cannot be told from chance and match nothing.
+    prove nothing. The IDF is taken over distinct word contexts, so copies of a leak do not lower its weight. A leak
+    has an overlap of ``overlap``, or of ``overlap_with_answer`` together with ``answer_share`` of the answer's weight,
+    or else quotes ``quoted_words`` of the item in a row. Items of fewer than ``min_words`` cannot be told from chance
+    and match nothing.
 
     A benchmark of more than ``part_bytes`` is indexed and searched in several parts, which bounds each broadcast.
     """
@@ -125,21 +126,20 @@ class Item:
     def may_hold(self, words: np.ndarray, known: int, firsts: np.ndarray, width: int, share: float) -> np.ndarray:
         """Per stretch of up to ``width`` words: false only if ``weight_shares`` would find less of the item in it.
 
-        The words are numbers in a vocabulary of ``known`` words, or -1.
+        The words are numbers in a vocabulary of ``known`` words, in which ``known`` stands for any other.
         """
         width = min(width, len(words))
         stretches, firsts = sliding_window_view(words, width), np.minimum(firsts, len(words) - width)
-        # Words that the item lacks go to column 0, which weighs nothing.
-        columns = np.zeros(known + 1, np.intp)
-        columns[list(self._weights)] = np.arange(1, len(self._weights) + 1)
-        weights = np.array([0, *self._weights.values()]) / self._totals[0]
-        shares, step = np.empty(len(firsts)), max(1, _WEIGHED_WORDS // width)
-        for at in range(0, len(firsts), step):
-            cells = columns.take(stretches[firsts[at : at + step]])
-            cells += len(weights) * np.arange(len(cells))[:, None]
-            held = np.zeros(len(cells) * len(weights))
-            held[cells.ravel()] = 1
-            shares[at : at + step] = held.reshape(len(cells), -1) @ weights
+        distinct, weights = list(self._weights), np.array(list(self._weights.values())) / self._totals[0]
+        shares, step = np.zeros(len(firsts)), max(1, _WEIGHED_WORDS // width)
+        for done in range(0, len(distinct), 64):
+            # Each of 64 words of the item has a bit, and a stretch has the bits of all its words.
+            some, bits = distinct[done : done + 64], np.zeros(known + 1, "<u8")
+            bits[some] = 1 << np.arange(len(some), dtype=np.uint64)
+            for at in range(0, len(firsts), step):
+                held = np.bitwise_or.reduce(bits.take(stretches[firsts[at : at + step]]), axis=1, keepdims=True)
+                held = np.unpackbits(held.view(np.uint8), axis=1, count=len(some), bitorder="little")
+                shares[at : at + step] += held @ weights[done : done + 64]
         return shares >= share - 1e-8
 
     def common_subsequence(self, stretch: list[int]) -> list[int]:
@@ -248,6 +248,7 @@ class LeakFinder:
         """Each passage and item passage to verify, with the bounds of the stretch to look at and their cosine."""
         items, criteria, known = self._index.items, self._criteria, len(self._index.vocabulary)
         quoting = self._quotations.among(passages, bounds)
+        numbers = np.where(passages.word_numbers < 0, known, passages.word_numbers)
         least = min(criteria.overlap, criteria.overlap_with_answer)
         for item_passage, cosines in enumerate(self._index.cosines(passages)):
             quotes = np.zeros(len(passages), bool)
@@ -262,7 +263,7 @@ class LeakFinder:
             firsts = np.maximum(expected - margin, bounds[texts])
             afters = np.minimum(expected + item.length + margin, bounds[texts + 1])
             # The first test of ``_verify``, which most candidates fail, taken for all of them at once.
-            kept = quotes[close] | item.may_hold(passages.word_numbers, known, firsts, item.length + 2 * margin, least)
+            kept = quotes[close] | item.may_hold(numbers, known, firsts, item.length + 2 * margin, least)
             for passage, first, after in zip(close[kept].tolist(), firsts[kept].tolist(), afters[kept].tolist()):
                 yield passage, item_passage, first, after, float(cosines[passage])
 

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gridpanel.llm.batches import ragged_range
+from gridpanel.llm.contexts import add_contexts, context_shares, registers_shape
 from gridpanel.llm.sums import sum_over_texts
 from gridpanel.llm.words import Words
 
@@ -75,7 +76,10 @@ class Passages:
 
 @dataclass(frozen=True)
 class LatentIndex:
-    """The items' passages in a latent space, and what it takes to map other passages into it."""
+    """The items' passages in a latent space, and what it takes to map other passages into it.
+
+    ``idf`` is taken over distinct word contexts, so copies of a text do not lower the weight of its words.
+    """
 
     vocabulary: pd.Index
     idf: np.ndarray
@@ -94,12 +98,20 @@ class LatentIndex:
         """
         vocabulary, texts = pd.Index(np.unique(item_words.hashes)), docs.select("text")
         items = Passages(item_words, vocabulary)
+        shape, summed = registers_shape(items.terms), items.terms + 1
+        maxima = int(np.prod(shape))
 
         def count(total: np.ndarray, rows: pa.RecordBatch) -> None:
-            passages = Passages(Words(rows["text"]), vocabulary)
-            total += np.append(passages.frequencies(), len(passages))
-
-        counts = sum_over_texts(texts, count, (items.terms + 1,))
+            words = Words(rows["text"])
+            passages = Passages(words, vocabulary)
+            total[:summed] += np.append(passages.frequencies(), len(passages))
+            terms = np.where(passages.word_numbers < 0, items.terms, passages.word_numbers % MOST_TERMS)
+            add_contexts(total[summed:].reshape(shape), words, terms)
+
+        counts, registers = np.split(sum_over_texts(texts, count, (summed + maxima,), maxima), [summed])
+        # The chance that a passage holds a term, if words were as frequent as their distinct contexts.
+        held = -np.expm1(-2 * STRIDE * context_shares(registers.reshape(shape)))
+        context_idf = np.log1p(1 / held)
         idf = np.log1p((counts[-1] + len(items)) / (counts[:-1] + items.frequencies()))[:, None]
         energies = items.times(idf**2)
         item_weights = energies.mean() / energies / len(items)
@@ -113,19 +125,21 @@ class LatentIndex:
         present = energy > 1e-6 * energy.max()
         factor = sketch @ (directions[:, present] / np.sqrt(energy[present]))
         basis, values, _ = np.linalg.svd(factor, full_matrices=False)
-        projection = (idf * basis[:, :rank]).astype(np.float32)
-        return cls(vocabulary, idf[:, 0], values[:rank], projection, items, items.times(projection))
+        projection = (context_idf[:, None] * basis[:, :rank]).astype(np.float32)
+        return cls(vocabulary, context_idf, values[:rank], projection, items, items.times(projection))
 
     def cosines(self, passages: Passages) -> Iterator[np.ndarray]:
         """For each item passage in turn, its cosine with every one of the passages in the latent space."""
-        vectors = _unit_rows(passages.times(self.projection))
-        step = max(64, _COMPARED_PAIRS // max(len(passages), 1))
+        vectors = passages.times(self.projection)
+        vectors /= _lengths(vectors)
+        step = max(128, _COMPARED_PAIRS // max(len(passages), 1))
         for start in range(0, len(self.items), step):
-            yield from _unit_rows(self.item_vectors[start : start + step]) @ vectors.T
+            some = self.item_vectors[start : start + step]
+            yield from (some / _lengths(some)) @ vectors.T
 
 
-def _unit_rows(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-9)[:, None]
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-9)[:, None]
 
 
 def _gram_times(texts: DataFrame, vocabulary: pd.Index, thin: np.ndarray) -> np.ndarray:

@@ -16,11 +16,14 @@ _TASKS_PER_LANE = 1_000
 _STRIPS = "strip long, lane long, values binary"
 
 
-def sum_over_texts(rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], shape: tuple) -> np.ndarray:
+def sum_over_texts(
+    rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], shape: tuple, maxima: int = 0
+) -> np.ndarray:
     """The array of the given shape to which ``add`` has added every slice of the rows, which have a ``text``.
 
     Each task cuts its own sum into strips. Two shuffles add up the strips, first those of a thousand tasks at a
     time, so only the total is collected. Sums are taken in double precision and returned in single.
+    Of the last ``maxima`` values, which must not be negative, the largest of any task is taken instead of the sum.
     """
     size = int(np.prod(shape))
 
@@ -35,7 +38,7 @@ def sum_over_texts(rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch],
 
     def added(strips: DataFrame, precision: type) -> DataFrame:
         in_order = strips.repartition("strip", "lane").sortWithinPartitions("strip", "lane")
-        return in_order.mapInArrow(lambda batches: _add_strips(batches, precision), _STRIPS)
+        return in_order.mapInArrow(lambda batches: _add_strips(batches, precision, size - maxima), _STRIPS)
 
     by_lane = added(rows.withColumn("text", valid_text("text")).mapInArrow(task_sum, _STRIPS), np.float64)
     total = np.zeros(size, np.float32)
@@ -48,7 +51,12 @@ def _strip(start: int, lane: int, values: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"strip": [start], "lane": [lane], "values": [values.tobytes()]})
 
 
-def _add_strips(batches: Batches, precision: type) -> Batches:
+def _add_strips(batches: Batches, precision: type, summed: int) -> Batches:
     rows = (row for batch in batches for row in zip(*batch.columns))
     for key, group in groupby(rows, lambda row: (row[0].as_py(), row[1].as_py())):
-        yield _strip(*key, sum(np.frombuffer(values.as_buffer()) for *_, values in group).astype(precision))
+        strips, cut = (np.frombuffer(values.as_buffer()) for *_, values in group), max(summed - key[0], 0)
+        total = next(strips).copy()
+        for values in strips:
+            total[:cut] += values[:cut]
+            total[cut:] = np.maximum(total[cut:], values[cut:])
+        yield _strip(*key, total.astype(precision))

@@ -101,11 +101,33 @@ def test_a_quotation_that_a_third_of_the_corpus_repeats_is_still_found(spark, co
     assert rows_of(kept, "doc_id") == [(at,) for at in range(300) if at % 3]
 
 
-@given(st.lists(st.integers(0, 4), min_size=1, max_size=9), st.lists(st.integers(-1, 4), min_size=1, max_size=30))
-def test_weighing_stretches_together_keeps_all_that_pass_alone(words, text):
-    item = Item(words, 1, np.arange(1.0, 6))
-    kept = item.may_hold(np.array(text), 5, np.arange(len(text)), 4, 0.4)
-    assert all(kept[at] for at in range(len(text)) if item.weight_shares(text[at : at + 4])[0] >= 0.4)
+@pytest.mark.parametrize("contexts", [1, 900])
+def test_a_reworded_item_weighs_the_same_once_and_in_a_third_of_the_corpus(spark, contexts):
+    item = [f"term{at}" for at in range(40)]
+    leak = " ".join("instead" if at % 10 in (2, 5, 8) else word for at, word in enumerate(item))
+    leaking = [f"{prose(at, 20 + at % 16)} {leak} {prose(5_000 + at, 9)}" for at in range(contexts)]
+    benchmark = few_rows(spark, [(0, " ".join(item)), (1, prose(999, 40))], "item_id long, text string")
+
+    def overlaps(every: int) -> dict[int, float]:
+        docs = documents(spark, [(at, prose(at, 60) if at % every else leaking[at % contexts]) for at in range(900)])
+        return dict(rows_of(find_leaks(docs, benchmark).selectExpr("doc_id", "explode(leaks.overlap)")))
+
+    assert overlaps(3) == pytest.approx(dict.fromkeys(range(0, 900, 3), overlaps(900)[0]), abs=0.005)
+
+
+def test_copies_in_other_tasks_leave_the_weights_as_they_are(spark):
+    rows, items = [(at, prose(at, 60)) for at in range(50)], Words(pa.array([prose(0, 400)]))
+    once = LatentIndex.fit(documents(spark, rows).coalesce(1), items, rank=4)
+    repeated = LatentIndex.fit(documents(spark, rows + rows[:2] * 40).repartition(4), items, rank=4)
+    assert repeated.idf.tolist() == once.idf.tolist()
+
+
+@pytest.mark.parametrize("length", [5, 64, 150])
+def test_weighing_stretches_together_keeps_those_that_pass_alone(length):
+    chance, known, width = np.random.default_rng(0), 2 * length, length + 1
+    item, text = Item(list(range(length)), 1, chance.uniform(1, 9, known)), chance.integers(known + 1, size=2_000)
+    alone = [item.weight_shares(text[at : at + width].tolist())[0] >= 0.4 for at in range(1_000)]
+    assert item.may_hold(text, known, np.arange(1_000), width, 0.4).tolist() == alone and 0 < sum(alone) < 1_000
 
 
 def test_the_sketch_finds_the_singular_values_of_the_dense_matrix(spark):
