@@ -4,10 +4,13 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A notice. Similar notices differ in little but a name, so a match is labelled only if it has the ``marker``."""
+    """A notice. The ``marker`` is the name that tells it from notices of other licenses with the same wording.
+
+    A match without that name still counts, but does not get the ``label``. A wording of its own needs no marker.
+    """
 
     label: str
-    marker: str
+    marker: str | None
     text: str
 
 
@@ -33,29 +36,29 @@ TEMPLATES = (
     Template("mit", "mit", "Released under the MIT License"),
     Template(
         "mit",
-        "hereby",
+        None,
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         "associated documentation files, to deal in the Software without restriction",
     ),
     Template(
         "bsd",
-        "redistribution",
+        None,
         "Redistribution and use in source and binary forms, with or without modification, are permitted "
         "provided that the following conditions are met",
     ),
     Template(
         "isc",
-        "fee",
+        None,
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
         "is hereby granted",
     ),
     Template("mpl", "mozilla", "This Source Code Form is subject to the terms of the Mozilla Public License"),
-    Template("unlicense", "unencumbered", "This is free and unencumbered software released into the public domain"),
+    Template("unlicense", None, "This is free and unencumbered software released into the public domain"),
     Template("cc-by", "attribution", "licensed under a Creative Commons Attribution License"),
     Template("cc-by-nc", "nc", "Licensed under CC BY-NC"),
     Template("cc-by-nc", "noncommercial", "Creative Commons Attribution-NonCommercial License"),
     Template("cc-by-sa", "sa", "Licensed under CC BY-SA"),
     Template("cc-by-sa", "sharealike", "Creative Commons Attribution-ShareAlike License"),
     Template("cc0", "cc0", "CC0 Universal Public Domain Dedication"),
-    Template("all-rights-reserved", "reserved", "All rights reserved"),
+    Template("all-rights-reserved", None, "All rights reserved"),
 )

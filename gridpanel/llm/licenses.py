@@ -34,9 +34,9 @@ def scan_licenses(
     """``doc_id``, ``n_words``, ``mentions`` and ``notices`` of every row. Words count from 0.
 
     A mention (``word``, ``label``) is a place where one of the phrases stands. A notice (``first_word``,
-    ``last_word``, ``label``, ``containment``) is a block that holds ``threshold`` of a template's words, its marker
-    among them. Blocks overlap by half, and every run of words a quarter longer than the template lies wholly in one.
-    A block gets the label of every template that it contains.
+    ``last_word``, ``label``, ``containment``) is a block that holds ``threshold`` of a template's words. Blocks
+    overlap by half, and every run of words a quarter longer than the template lies wholly in one. A block is a notice
+    for every template that it contains. The label is null if the template has a marker and the block lacks it.
 
     A null or empty text has no words and empty lists, and a long one is scanned whole. Repeated rows and null ids
     keep their rows, an empty table gives none, and other columns are ignored.
@@ -99,7 +99,8 @@ def _prefix_index(templates: Sequence[Template], vocabulary: list[str], threshol
     for number, template in enumerate(templates):
         wanted = sorted({token_of[word] for word in split_words(template.text)})
         needed = needed_overlap(template, threshold)
-        shared = (block_stride(template), number, template.label, token_of[template.marker], wanted, needed)
+        marker = token_of[template.marker] if template.marker else None
+        shared = (block_stride(template), number, template.label, marker, wanted, needed)
         index += [(token, *shared, place) for place, token in enumerate(wanted[: len(wanted) - needed + 1])]
     return index
 
@@ -155,5 +156,6 @@ def _containment_join(blocks: DataFrame, index: DataFrame) -> DataFrame:
     within_reach = (ahead >= F.col("needed")) & first_shared
     candidates = probes.join(index, ["token", "stride"]).where(long_enough & within_reach)
     overlap = F.size(F.array_intersect("held", "wanted"))
-    verified = candidates.where((overlap >= F.col("needed")) & F.array_contains("held", F.col("marker")))
-    return verified.withColumn("containment", overlap / F.size("wanted"))
+    named = F.col("marker").isNull() | F.array_contains("held", F.col("marker"))
+    verified = candidates.where(overlap >= F.col("needed"))
+    return verified.withColumns({"containment": overlap / F.size("wanted"), "label": F.when(named, F.col("label"))})

@@ -6,7 +6,7 @@ from gridpanel.llm.sharding import MULTIPLIER
 
 _PHRASE_ROWS = ", ".join(str((split_words(phrase), label)) for phrase, label in PHRASES.items())
 _TEMPLATE_ROWS = ", ".join(
-    str((template.label, template.marker, sorted(set(split_words(template.text))), block_stride(template)))
+    str((template.label, template.marker or "", sorted(set(split_words(template.text))), block_stride(template)))
     for template in TEMPLATES
 )
 
@@ -23,10 +23,12 @@ WITH worded AS MATERIALIZED (
 ), blocks AS (
     SELECT n, label, marker, wanted,
            unnest([words[at_word + 1 : at_word + 2 * stride] FOR at_word IN range(0, len(words), stride)]) AS block
-    FROM worded JOIN (VALUES {_TEMPLATE_ROWS}) templates(label, marker, wanted, stride) ON list_contains(words, marker)
+    FROM worded JOIN (VALUES {_TEMPLATE_ROWS}) templates(label, marker, wanted, stride)
+         ON len(list_intersect(words, wanted)) / len(wanted) >= {CONTAINMENT}
 ), notices AS (
-    SELECT n, label, len(list_intersect(block, wanted)) / len(wanted) AS containment
-    FROM blocks WHERE list_contains(block, marker) AND containment >= {CONTAINMENT}
+    SELECT n, IF(marker = '' OR list_contains(block, marker), label, NULL) AS label,
+           len(list_intersect(block, wanted)) / len(wanted) AS containment
+    FROM blocks WHERE containment >= {CONTAINMENT}
 )
 SELECT doc_id, len(words) AS n_words, count(word) AS n_base, min(word) AS first_word, max(word) AS last_word,
        coalesce(string_agg(DISTINCT label, ',' ORDER BY label) FILTER (word IS NOT NULL), '') AS base_labels,

@@ -1,6 +1,7 @@
 """The license scan against comparing every block with every template. The texts are made up for the tests."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -9,7 +10,7 @@ from gridpanel.llm.licenses import block_stride, scan_licenses
 from gridpanel.llm.queries import document_licenses
 from gridpanel.llm.query_sql import DOCUMENT_LICENSES_SQL
 from tests.comparison import assert_same_table, rows_of
-from tests.llm.corpus import documents, prose, run_sql
+from tests.llm.corpus import documents, prose, run_sql, write_corpus
 
 
 def test_the_job_matches_its_sql_and_a_count_by_hand(spark, odd_corpus):
@@ -34,11 +35,12 @@ def test_the_filters_lose_no_block(spark, threshold):
             for start in range(0, max(len(words) - stride, 1), stride):
                 block = words[start : start + 2 * stride]
                 containment = len(set(block) & set(wanted)) / len(wanted)
-                if containment >= threshold and template.marker in block:
-                    expected.add((doc_id, start, start + len(block) - 1, template.label, containment))
+                if containment >= threshold:
+                    label = template.label if template.marker in block else None
+                    expected.add((doc_id, start, start + len(block) - 1, label, containment))
     docs = documents(spark, [(doc_id, " ".join(words)) for doc_id, words in enumerate(texts)])
     found = scan_licenses(docs, templates, threshold=threshold).selectExpr("doc_id", "inline(notices)")
-    assert rows_of(found) == sorted(expected) and len({label for *_, label, _ in expected}) > 1
+    assert Counter(rows_of(found)) == Counter(expected) and len({label for *_, label, _ in expected if label}) > 1
 
 
 def test_every_notice_is_found_across_line_breaks_and_with_a_word_changed(spark):
@@ -48,4 +50,15 @@ def test_every_notice_is_found_across_line_breaks_and_with_a_word_changed(spark)
     found = scan_licenses(documents(spark, list(enumerate(texts)))).selectExpr("doc_id", "notices.label")
     *notices, changed, other_name, unrelated = (labels for _, labels in rows_of(found))
     assert all(template.label in labels for template, labels in zip(TEMPLATES, notices, strict=True))
-    assert (changed, other_name, unrelated) == (["mit"], [], [])
+    assert (changed, other_name, unrelated) == (["mit"], [None], [])
+
+
+def test_every_block_over_the_threshold_is_scored_and_only_a_name_decides_its_label(spark, tmp_path):
+    wording = {template.label: template.text for template in TEMPLATES}
+    missing = {"mit": "hereby", "bsd": "Redistribution", "isc": "fee", "unlicense": "unencumbered", "lgpl": "Lesser"}
+    texts = [wording[label].replace(word, "") for label, word in missing.items()] + ["Released under the Zlib license"]
+    corpus = write_corpus(tmp_path, documents=list(enumerate(texts)))
+    scanned = document_licenses(spark, corpus)
+    scored = rows_of(scanned.where("score >= 0.8"), "doc_id", "labels")
+    assert scored == list(enumerate(["mit", "bsd", "isc", "unlicense", "gpl", ""]))
+    assert_same_table(scanned, run_sql(DOCUMENT_LICENSES_SQL, corpus))
