@@ -115,11 +115,14 @@ class Table:
         return self.spark.read.schema(schema).format(self._format).load(folders)
 
     def read_months(self, months: Iterable[str] | None) -> DataFrame:
-        """At least the rows of the given ``month_name`` values: a table stored by month opens no other's files."""
+        """At least the rows of the given ``month_name`` values: Spark prunes the others of a table stored by month."""
         stored = self.version()
-        if stored.by_month and months is not None:
-            stored = replace(stored, parts={name: stored.parts[name] for name in months if name in stored.parts})
-        return self.read(version=stored)
+        if months is None or not (stored.by_month and stored.parts):
+            return self.read(version=stored)
+        (write,) = {folder.split("/")[1] for folder in stored.parts.values()}
+        schema = StructType.fromJson(stored.schema).add(_PART_COLUMN, "string")
+        rows = self.spark.read.schema(schema).format(self._format).load(f"{self.path}/data/{write}")
+        return rows.where(F.col(_PART_COLUMN).isin(list(months))).drop(_PART_COLUMN)
 
     def create(self, schema: StructType | str) -> None:
         """Start the table without rows, unless it exists."""

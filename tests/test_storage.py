@@ -1,6 +1,7 @@
 """Tables show finished writes only, and keyed tables take changes without being rewritten."""
 
 import random
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -72,6 +73,19 @@ def test_replacing_a_year_leaves_the_files_of_the_others(spark, warehouse):
         table.replace_years(yearly(spark, (2022, "f")), [2023])
 
 
+def test_spark_prunes_the_months_that_are_not_asked_for(spark, warehouse, capsys):
+    table, rows = warehouse.table("months"), [(2023, 1, "a"), (2023, 2, "b"), (2024, 1, "c"), (None, None, "d")]
+    monthly = spark.createDataFrame(rows, "year int, month int, value string")
+    table.replace(monthly.limit(0), by_month=["value"])
+    assert rows_of(table.read_months(["202301"])) == []
+    table.replace(monthly, by_month=["value"])
+    some = table.read_months(["202301", "202401", "202501"])
+    some.explain("formatted")
+    assert re.search(r"PartitionFilters: \[.*202301", capsys.readouterr().out)
+    assert rows_of(some) == [rows[0], rows[2]] and some.schema == table.read().schema
+    assert (table.read_months([]).count(), table.read_months(None).count()) == (0, 4)
+
+
 def test_appending_a_part_again_replaces_it(spark, warehouse):
     table = warehouse.table("parts")
     for part, number in (("first", 1), ("second", 2), ("second", 3)):
