@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field, replace
 from datetime import date
-from itertools import count
+from itertools import batched, count
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -48,6 +48,7 @@ FIRST_PERIOD = "2020-01"
 PAGES_PER_STRETCH = 16
 WAVE_GROWTH = 8
 PAGES_PER_ROW_GROUP = 128
+PAGES_PER_BATCH = 16
 
 
 class FeedError(RuntimeError):
@@ -245,15 +246,14 @@ def _write_pages(pages: DataFrame, path: str, starts_load: bool) -> None:
 
 
 def _fetch_each(requests: DataFrame, fetch: Callable[[dict, int], Iterator[dict]], table: str) -> DataFrame:
-    """The pages that ``fetch`` gives for each row. Each partition is one connection and holds one page at a time."""
+    """The pages that ``fetch`` gives for each row. Each partition is one connection and holds a batch at a time."""
     schema = StructType.fromDDL(INPUT_SCHEMAS[table])
     arrow_schema = to_arrow_schema(schema)
 
     def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         connection = TaskContext.get().partitionId()
-        for batch in batches:
-            for wanted in batch.to_pylist():
-                for page in fetch(wanted, connection):
-                    yield pa.RecordBatch.from_pylist([page], arrow_schema)
+        pages = (page for batch in batches for wanted in batch.to_pylist() for page in fetch(wanted, connection))
+        for some in batched(pages, PAGES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
 
     return requests.mapInArrow(fetch_partition, schema)

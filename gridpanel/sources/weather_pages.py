@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridpanel.functions.parsing import evaluated_once
+from gridpanel.operators.joins import broadcast_if_small
 from gridpanel.operators.reshape import spread
 from gridpanel.schemas import WEATHER_SOURCE
 from gridpanel.sources.responses import (
@@ -27,7 +28,9 @@ _SKIP_REASON = """CASE WHEN status IS NULL THEN 'no_response'
 
 def weather_records(pages: DataFrame, stations: DataFrame) -> DataFrame:
     """The records of the good pages of listed stations, tagged with the state of the station requested."""
-    listed = spread(pages.where("status = 200"), "page_id").join(stations, "station_id")
+    # Sending the stations to the pages spares the bodies a shuffle and a sort.
+    states = broadcast_if_small(stations, stations.count())
+    listed = spread(pages.where("status = 200"), "page_id").join(states, "station_id")
     records = explode_records(decode_weather_bodies(listed), "page_id", "state")
     return records.select("page_id", "record_index", "state", "record.*", F.lit(WEATHER_SOURCE).alias("source"))
 

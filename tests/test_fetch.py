@@ -194,6 +194,14 @@ def test_a_half_year_of_very_many_pages_arrives_whole_over_several_waves(station
     assert pages.select("page_id").distinct().count() == pages.count() < 1.5 * 2 * 184
 
 
+def test_bodies_are_not_sorted_to_meet_their_stations(spark, stations, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    records = weather_records(as_frame(spark, "weather_pages", [weather_page(1, [{"value": 1}])]), stations)
+    records.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    assert rows_of(records, "state", "value") == [("TX", 1)]
+
+
 def test_the_daily_refresh_runs_on_what_was_landed(spark, stations, tmp_path):
     def energy(request: Request) -> tuple[int, str]:
         price = {"stateid": "TX", "sectorid": "ALL", "price": "9.5"}
