@@ -24,6 +24,7 @@ from gridpanel.storage.workspace import materialize, no_rows
 READING_KEY = ("state", "station", "date", "datatype")
 READING_COLUMNS = (*READING_KEY, "value", "ingested_at")
 DAY_KEY = ("state", "date")
+CORRECTION_RANK = ("ingested_at", "update_id")
 
 
 def accepted_readings(updates: DataFrame) -> DataFrame:
@@ -38,9 +39,14 @@ def rejected_readings(updates: DataFrame) -> DataFrame:
     return updates.select("*", evaluated_once(cause=cause)).where("cause IS NOT NULL")
 
 
+def named_days(accepted: DataFrame) -> Touched:
+    """The state days of accepted updates."""
+    return Touched.of(with_year_and_month(accepted.select(*DAY_KEY).distinct(), "date"), DAY_KEY)
+
+
 def latest_corrections(accepted: DataFrame) -> DataFrame:
     """Per reading, the update loaded last. A null value is kept: it withdraws the reading."""
-    latest = latest_per_key(accepted.select(*READING_COLUMNS, "update_id"), READING_KEY, ("ingested_at", "update_id"))
+    latest = latest_per_key(accepted.select(*READING_COLUMNS, "update_id"), READING_KEY, CORRECTION_RANK)
     return with_year_and_month(latest, "date")
 
 
@@ -80,19 +86,23 @@ class CurrentWeather:
         self.monthly.start(monthly_weather(self.daily.read()))
 
     def apply_to_days(self, updates: DataFrame) -> Touched:
-        """Merge updates into the corrections and recompute their days. Returns the readings that they name."""
-        offered = Touched.of(latest_corrections(accepted_readings(updates)), READING_KEY)
-        if not offered.count:
-            return offered
-        days = offered.widened(DAY_KEY)
-        standing = materialize(latest_corrections(self.corrections.read(days).unionByName(offered.rows)))
-        raw = days.among(self.readings.read_months(days.months))
+        """Merge updates into the corrections and recompute their days. Returns the state days that they name."""
+        offered = with_year_and_month(accepted_readings(updates), "date")
+        days = named_days(offered)
+        if not days.count:
+            return days
+        stored = self.corrections.versions(days).select(*offered.columns, F.lit(True).alias("is_stored"))
+        versions = stored.unionByName(offered.withColumn("is_stored", F.lit(False))).drop("year", "month")
+        # A stored correction wins against its own copy, so only new winners are written.
+        standing = materialize(latest_per_key(versions, READING_KEY, CORRECTION_RANK))
+        new = with_year_and_month(standing.where("NOT is_stored").drop("is_stored"), "date")
+        raw = days.candidates(self.readings.read_months(days.months))
         side_by_side(
             self.warehouse.spark,
-            lambda: self.corrections.change(standing),
-            lambda: self.daily.change(daily_weather(corrected(raw, standing))),
+            lambda: self.corrections.change(new),
+            lambda: self.daily.change(days.confirmed(daily_weather(corrected(raw, standing)))),
         )
-        return offered
+        return days
 
     def apply(self, updates: DataFrame) -> None:
         """Bring both tables up to date, and quarantine rejected updates.

@@ -9,13 +9,15 @@ rewrite everything. A keyed table is instead a *base* and a log of *changes*, wh
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridpanel.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small, matched, unmatched
-from gridpanel.storage.tables import Warehouse, month_name
+from gridpanel.operators.sieve import KeySieve
+from gridpanel.storage.tables import Version, Warehouse, month_name
 from gridpanel.storage.workspace import measure
 
 # The log is compacted once it has this many parts: into the base if it has grown to this share of it.
@@ -46,7 +48,8 @@ class Touched:
     """Materialized rows, one for each key that a delivery names, with their number and their months.
 
     The months let a scan skip the rest of a table. The number tells whether the keys can be broadcast, in which
-    case the table is filtered where it lies instead of being shuffled.
+    case the table is filtered where it lies instead of being shuffled. More keys than that are broadcast as a
+    sieve of fixed size, which leaves little but the touched rows to be shuffled.
     """
 
     rows: DataFrame
@@ -73,6 +76,29 @@ class Touched:
         """Those of ``rows`` whose key is touched."""
         return matched(rows, broadcast_if_small(self.rows.select(*self.key), self.count), self.key)
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the keys themselves are broadcast, which makes ``candidates`` exact."""
+        return self.count <= BROADCAST_ROW_LIMIT
+
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        """Without a shuffle, all rows of the touched keys, and perhaps all rows of a few other keys."""
+        return self.among(rows) if self.is_small else self._sieve.passed(rows)
+
+    def confirmed(self, candidates: DataFrame) -> DataFrame:
+        """Those of the candidates, or of rows computed from them key by key, whose key is touched."""
+        return candidates if self.is_small else self.among(candidates)
+
+    def non_candidates(self, rows: DataFrame) -> DataFrame:
+        """The rows that ``candidates`` leaves out, likewise without a shuffle."""
+        if self.is_small:
+            return unmatched(rows, F.broadcast(self.rows), self.key)
+        return self._sieve.held_back(rows)
+
+    @cached_property
+    def _sieve(self) -> KeySieve:
+        return KeySieve(self.rows, self.key, BROADCAST_ROW_LIMIT)
+
 
 class KeyedTable:
     """A table whose rows are replaced or deleted by a non-null key. A key may have several rows."""
@@ -100,17 +126,27 @@ class KeyedTable:
         """The current rows, or those of the touched keys. Later changes do not show."""
 
         def wanted(rows: DataFrame) -> DataFrame:
-            return touched.among(rows) if touched else rows
+            return touched.confirmed(touched.candidates(rows)) if touched else rows
 
-        # The log is pinned first: laid over a base that has absorbed it meanwhile, it changes nothing.
-        pinned = self._log.version() if self._log.exists() else None
+        pinned = self._pinned_log()
         base = wanted(self._base.read_months(touched.months if touched else None))
-        if not (pinned and pinned.parts):
+        if not pinned:
             return base
         log = wanted(self._log.read(version=pinned))
         changed = (self._newest(log) if len(pinned.parts) > 1 else log).where("NOT deleted")
         return base.join(log, self.key, "left_anti").select(*base.columns).unionByName(changed.select(*base.columns))
 
+    def versions(self, touched: Touched) -> DataFrame:
+        """The stored candidates for the touched keys, replaced rows included, without a shuffle.
+
+        For a merge that picks each key's winner anyway. Adds ``deleted`` and ``change_number`` (0 in the base).
+        """
+        pinned = self._pinned_log()
+        rows = self._base.read_months(touched.months).withColumns({"deleted": F.lit(False), "change_number": F.lit(0)})
+        if pinned:
+            rows = rows.unionByName(self._log.read(version=pinned).select(*rows.columns))
+        return touched.candidates(rows)
+
     def change(self, rows: DataFrame, run_id: str | None = None) -> None:
         """Make ``rows`` the new rows of their keys, in one step for readers.
 
@@ -152,9 +188,13 @@ class KeyedTable:
     def _log_parts(self) -> int:
         return len(self._log.version().parts) if self._log.exists() else 0
 
-    def _newest(self, log: DataFrame) -> DataFrame:
-        """Each key's rows from the last part that has any."""
-        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("change_number")))
+    def _pinned_log(self) -> Version | None:
+        """The log, unless empty. Pin it before the base: over a base that has absorbed it since, it changes nothing."""
+        return pinned if self._log.exists() and (pinned := self._log.version()).parts else None
+
+    def _newest(self, log: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+        """Each key's rows from the last part that has any. ``within`` are columns that follow from the key."""
+        age = F.rank().over(Window.partitionBy(*dict.fromkeys([*within, *self.key])).orderBy(F.desc("change_number")))
         return log.withColumn("_age", age).where("_age = 1").drop("_age")
 
 
