@@ -4,11 +4,14 @@ A day's wind is its state's usual speed plus a weighted sum of how windy the adj
 month, and that time of year were. The weights are learned by predicting each known day from the others.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridpanel.audits.weather import PlausibleWeather
 from gridpanel.concurrency import side_by_side
+from gridpanel.functions.dates import with_year_and_month
 from gridpanel.models.evaluation import report_errors
 from gridpanel.models.linear import LinearModel, fit_least_squares
 from gridpanel.plans.weather import daily_weather, read_readings
@@ -17,6 +20,8 @@ from gridpanel.storage.workspace import measure
 
 # Readings of days whose number in the month is a multiple of this are held out to test the estimates.
 HELD_OUT_EVERY = 5
+# A task sorts its days once per window, so their number is kept near this however many states there are.
+DAYS_PER_TASK = 250_000
 
 
 def _mean_of_others(days: WindowSpec) -> Column:
@@ -25,6 +30,13 @@ def _mean_of_others(days: WindowSpec) -> Column:
     return total / (F.count("excess").over(days) + F.expr("IF(excess IS NULL, 1, 0)"))
 
 
+def _dealt_by_state(daily: DataFrame) -> DataFrame:
+    """The dated winds in as many partitions as their number calls for. The calendar bounds a single state."""
+    winds, seen = measure(daily.where("date IS NOT NULL").select("state", "date", "wind_speed_avg_mph"))
+    tasks = max(daily.sparkSession.sparkContext.defaultParallelism, math.ceil(seen["rows"] / DAYS_PER_TASK))
+    return with_year_and_month(winds.repartition(tasks, "state"), "date")
+
+
 def estimate_wind_speeds(daily: DataFrame) -> tuple[LinearModel, DataFrame]:
     """Estimates for the missing and the held-out days of daily weather whose wind is not zero-filled."""
     state = Window.partitionBy("state")
@@ -34,7 +46,7 @@ def estimate_wind_speeds(daily: DataFrame) -> tuple[LinearModel, DataFrame]:
         "time_of_year": _mean_of_others(Window.partitionBy("state", "month")),
     }
     days, overall = measure(
-        daily.where("date IS NOT NULL")
+        _dealt_by_state(daily)
         .selectExpr(
             "state",
             "date",

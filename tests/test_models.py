@@ -107,6 +107,17 @@ def test_wind_speeds_beat_the_state_mean_without_seeing_held_out_days(spark, sam
     assert_same_table(estimate_wind_speeds(stormy)[1].drop("measured_mph"), scored.drop("measured_mph").toArrow())
 
 
+def test_more_days_are_dealt_over_more_tasks_with_the_same_estimates(spark, inputs, monkeypatch):
+    cells = [(state, day) for state in range(200) for day in range(1, 11)]
+    raw = [reading(f"S{state}", f"2023-01-{day:02d}", "AWND", state * day % 13) for state, day in cells]
+    daily = daily_weather(read_readings(spark, inputs(raw_weather=raw)), zero_filled=())
+    expected = estimate_wind_speeds(daily)[1].toArrow()
+    monkeypatch.setattr("gridpanel.models.wind_speed.DAYS_PER_TASK", 100)
+    scored = estimate_wind_speeds(daily)[1]
+    assert scored.rdd.getNumPartitions() == len(raw) // 100
+    assert_same_table(scored, expected)
+
+
 def test_a_state_without_wind_readings_borrows_the_mean_of_the_others(spark, inputs):
     unknown = [reading("A", "2023-01-01", "TMAX", 50), reading("B", "2023-01-05", "AWND", 9)]
     shown = ("state", "kind", "baseline_mph", "estimated_mph")
