@@ -92,7 +92,7 @@ class CurrentPanel:
             lambda: self.weather.apply(delivery.weather),
         )
         counts = Observation()
-        changes = changed_rows(self.table.read(months), self._recomputed(months))
+        changes = changed_rows(self.table.read_grouped(months), self._recomputed(months))
         counted = changes.observe(counts, *MergeReport.aggregates("old", "new"))
         self.table.change(counted.select(*MONTH_KEY, "new.*", F.isnull("new").alias("deleted")))
         report = MergeReport(**counts.get)
@@ -101,7 +101,7 @@ class CurrentPanel:
 
     def _recomputed(self, months: Touched | None = None) -> DataFrame:
         sources = (self.prices.table, self.weather.monthly, self.generation.table)
-        return panel_of_unique_records(*(table.read(months) for table in sources))
+        return panel_of_unique_records(*(table.read_grouped(months) if months else table.read() for table in sources))
 
 
 def changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:

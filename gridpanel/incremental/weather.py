@@ -114,7 +114,7 @@ class CurrentWeather:
         def merge() -> None:
             months = self.apply_to_days(updates).widened(MONTH_KEY)
             if months.count:
-                self.monthly.change(monthly_weather(self.daily.read(months)))
+                self.monthly.change(monthly_weather(self.daily.read_grouped(months)))
 
         rejected = rejected_readings(updates)
         side_by_side(self.warehouse.spark, merge, lambda: quarantine(self.warehouse, "weather_updates", rejected))

@@ -147,6 +147,18 @@ class KeyedTable:
             rows = rows.unionByName(self._log.read(version=pinned).select(*rows.columns))
         return touched.candidates(rows)
 
+    def read_grouped(self, touched: Touched) -> DataFrame:
+        """The rows of ``read`` for touched keys that are not null and have few rows each, partitioned by those keys.
+
+        The one shuffle that lays the log over the base also serves later aggregates and joins on them.
+        """
+        rows = self._newest(self.versions(touched).repartition(*touched.key), within=touched.key)
+        current = rows.where("NOT deleted").drop("deleted", "change_number")
+        if touched.is_small:
+            return current
+        # Spark would move a semi join below the shuffle, and so add another.
+        return current.join(touched.rows.select(*touched.key).hint("merge"), list(touched.key)).select(*current.columns)
+
     def change(self, rows: DataFrame, run_id: str | None = None) -> None:
         """Make ``rows`` the new rows of their keys, in one step for readers.
 

@@ -79,3 +79,16 @@ def test_a_stored_correction_is_not_written_again_with_the_next_of_its_day(spark
         weather.apply_to_days(as_frame(spark, "weather_updates", delivery))
     assert rows_of(warehouse.read(f"{weather.corrections.name}/changes"), "update_id") == [(0,), (1,)]
     assert rows_of(weather.daily.read(), "temperature_avg_f") == [("40.00",)]
+
+
+def test_one_shuffle_lays_the_log_over_the_base_and_groups_the_rows(spark, warehouse, broadcast_limit, capsys):
+    broadcast_limit(100)
+    rows = spark.range(12).selectExpr("id", "id % 3 AS kind", "1 AS amount")
+    table = KeyedTable(warehouse, "amounts", ["id"])
+    table.start(rows)
+    table.change(rows.where("id < 6").selectExpr("id", "kind", "10 AS amount"))
+    table.change(rows.where("id = 0").selectExpr("*", "true AS deleted"))
+    touched = Touched.of(spark.range(2).toDF("kind"), ["kind"])
+    totals = table.read_grouped(touched).groupBy("kind").sum("amount")
+    assert plan_of(totals, capsys).count("Exchange hashpartitioning") == 1
+    assert rows_of(totals) == [(0, 12), (1, 22)]
