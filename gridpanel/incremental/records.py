@@ -107,7 +107,8 @@ class CurrentRecords:
         offered = Touched.of(winners(versions, self.feed), key)
         if not offered.count:
             return MergeReport()
-        stored = self.table.read(offered).select(*key, rank.alias("stored"))
+        # Only a higher version ever replaces a stored one, so the highest is the current one.
+        stored = self.table.versions(offered).groupBy(*key).agg(F.max(rank).alias("stored"))
         newer = offered.rows.join(stored, key, "left").where(F.col("stored").isNull() | (rank > F.col("stored")))
         counts = Observation()
         self.table.change(newer.observe(counts, *MergeReport.aggregates(f"stored.{value}", value)).drop("stored"))

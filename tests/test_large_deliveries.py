@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import DataFrame
 
+from gridpanel.assistant.stored_answers import answers_from_stored_tables
 from gridpanel.definitions import definition
 from gridpanel.incremental.panel import CurrentPanel, Delivery
 from gridpanel.incremental.weather import CurrentWeather
@@ -92,3 +93,10 @@ def test_one_shuffle_lays_the_log_over_the_base_and_groups_the_rows(spark, wareh
     totals = table.read_grouped(touched).groupBy("kind").sum("amount")
     assert plan_of(totals, capsys).count("Exchange hashpartitioning") == 1
     assert rows_of(totals) == [(0, 12), (1, 22)]
+
+
+def test_answers_follow_a_merge_that_joins_no_table_with_its_own_log(spark, crowded, monkeypatch):
+    read = KeyedTable.read
+    monkeypatch.setattr(KeyedTable, "read", lambda table: read(table))
+    expected = run_sql(definition("answers_from_stored_tables"), crowded)
+    assert_same_table(answers_from_stored_tables(spark, crowded), expected)
