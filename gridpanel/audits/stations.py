@@ -1,42 +1,53 @@
 """Whether one station can stand for its state."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridpanel.operators.joins import attach
+from gridpanel.operators.reshape import pivot_columns
 from gridpanel.plans.weather import USABLE_VALUE, read_readings
 from gridpanel.schemas import DATATYPE_COLUMNS
 
-_OCCASION = ("state", "date", "datatype")
+
+def _station_days(readings: DataFrame) -> DataFrame:
+    """One row per state, day and station, with its reading in whole hundredths in a column per datatype."""
+    kinds = {kind: kind for kind in DATATYPE_COLUMNS}
+    usable = readings.where(F.col("datatype").isin(*kinds)).withColumn("value", F.expr(USABLE_VALUE))
+    return (
+        usable.where("station IS NOT NULL AND date IS NOT NULL AND value IS NOT NULL")
+        .groupBy("state", "date", "station")
+        .agg(*pivot_columns("max(value)", "datatype", kinds))
+        .withColumns({kind: F.expr(f"bigint(cast({kind} AS decimal(10,2)) * 100)") for kind in kinds})
+    )
+
+
+def _with_day_totals(station_days: DataFrame) -> DataFrame:
+    """One row per reading, with the number and total of its state's that day, and whether it alone is the highest."""
+    day, kinds = Window.partitionBy("state", "date"), list(DATATYPE_COLUMNS)
+    summaries = {"stations": F.count, "total": F.sum, "highest": F.max}
+    summed = station_days.withColumns(
+        {f"{kind}_{name}": summary(kind).over(day) for kind in kinds for name, summary in summaries.items()}
+    )
+    ties = {f"{kind}_ties": F.expr(f"count_if({kind} = {kind}_highest)").over(day) for kind in kinds}
+    cells = ", ".join(map("'{0}', {0}, {0}_stations, {0}_total, {0} = {0}_highest AND {0}_ties = 1".format, kinds))
+    stacked = f"stack({len(kinds)}, {cells}) AS (datatype, hundredths, stations, total, sole_highest)"
+    return summed.withColumns(ties).selectExpr("state", "station", stacked).where("hundredths IS NOT NULL")
 
 
 def station_differences(readings: DataFrame) -> DataFrame:
     """Per state, station and datatype: how its readings differ from the mean of the state's others on the same days.
 
-    A day's stations are never gathered: each reading is compared with the day's count, sum and maximum.
+    A station's readings of one day travel as one row. Stations are never paired: each reading is compared with
+    the day's count, sum and maximum.
     """
-    usable = readings.where(F.col("datatype").isin(*DATATYPE_COLUMNS)).withColumn("value", F.expr(USABLE_VALUE))
-    own = (
-        usable.where("station IS NOT NULL AND date IS NOT NULL AND value IS NOT NULL")
-        .groupBy(*_OCCASION, "station")
-        .agg(F.expr("bigint(cast(max(value) AS decimal(10,2)) * 100) AS hundredths"))
-    )
-    shared_days = (
-        own.groupBy(*_OCCASION, "hundredths")
-        .count()
-        .groupBy(*_OCCASION)
-        .agg(
-            F.expr("sum(count) AS stations"),
-            F.expr("sum(count * hundredths) AS total"),
-            F.expr("IF(max_by(count, hundredths) = 1, max(hundredths), NULL) AS sole_highest"),
-        )
-        .where("stations > 1")
+    compared = (
+        _with_day_totals(_station_days(readings))
+        .withColumn("stations", F.expr("nullif(stations, 1)"))
+        # The difference from the mean of the others, times their number, is a whole number.
+        .withColumn("excess", F.expr("stations * hundredths - total"))
     )
-    # The difference from the mean of the others, times their number, is a whole number.
-    compared = attach(own, shared_days, _OCCASION).withColumn("excess", F.expr("stations * hundredths - total"))
     by_company = compared.groupBy("state", "station", "datatype", "stations").agg(
         F.expr("count(*) AS readings"),
-        F.expr("count_if(hundredths = sole_highest) AS deciding"),
+        F.expr("count_if(sole_highest AND stations > 1) AS deciding"),
         F.expr("sum(excess) / (100 * (stations - 1)) AS difference"),
         F.expr("sum(abs(excess)) / (100 * (stations - 1)) AS distance"),
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gridpanel.analytics.correlations import temperature_price_correlation
 from gridpanel.analytics.prices import mean_price_by_state_year, top_residential_price_months
 from gridpanel.assistant.query import summary_sql
+from gridpanel.audits.stations import station_bias
 from gridpanel.operators.joins import BROADCAST_ROW_LIMIT, attach, matched, unmatched
 from gridpanel.plans.clean import read_clean
 from gridpanel.plans.summary import build_summary, read_panel, read_summary
@@ -48,6 +49,12 @@ def test_daily_weather_combines_readings_before_its_one_shuffle(spark, data_dir,
     assert "partial_max" in text and "attributes" not in text
 
 
+def test_station_bias_scans_once_and_shuffles_a_row_per_station_and_day(spark, inputs, plan):
+    text = plan(station_bias(spark, inputs()))
+    assert text.count("FileScan") == 1 and "Join" not in text
+    assert not re.search(r"hashpartitioning\([^)]*date#[^)]*datatype#", text)
+
+
 @pytest.mark.parametrize(("build", "shuffles"), [(read_panel, 4), (read_summary, 6)])
 def test_joins_reuse_the_partitioning_of_their_aggregates(spark, data_dir, plan, configure, build, shuffles):
     configure(NOTHING_IS_SMALL)
