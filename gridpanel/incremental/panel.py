@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from gridpanel.incremental.weather import (
     accepted_readings,
     corrected,
     latest_corrections,
+    named_days,
 )
 from gridpanel.operators.joins import union_all
 from gridpanel.plans.summary import build_panel, described, panel_of_unique_records
@@ -137,23 +139,21 @@ def incremental_summary_refresh(spark: SparkSession, data_dir: str, output_dir:
 def summary_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel values that the updates add, revise or remove. A dry run: no table is written."""
     delivery = Delivery.read(spark, data_dir)
-    months = delivery.months()
-
-    def touched(rows: DataFrame) -> DataFrame:
-        return materialize(months.among(rows))
-
-    # The raw tables are scanned once, and both panels are built from the rows of the touched months.
+    accepted = accepted_readings(delivery.weather)
+    months, days = side_by_side(spark, delivery.months, lambda: named_days(accepted))
+    dated = with_year_and_month(read_readings(spark, data_dir).select(*READING_COLUMNS), "date")
+    # The raw tables are scanned once, and both panels are built from the rows of the touched months. An untouched
+    # month among the candidates comes out the same in both.
+    sources = (read_versions(spark, data_dir, PRICES), read_versions(spark, data_dir, GENERATION), dated)
     prices, generation, readings = side_by_side(
-        spark,
-        lambda: touched(read_versions(spark, data_dir, PRICES)),
-        lambda: touched(read_versions(spark, data_dir, GENERATION)),
-        lambda: touched(with_year_and_month(read_readings(spark, data_dir).select(*READING_COLUMNS), "date")),
+        spark, *(partial(materialize, months.candidates(rows)) for rows in sources)
     )
+    # Only the readings of corrected days are shuffled to meet their corrections.
+    revised = corrected(days.candidates(readings), latest_corrections(accepted))
+    standing = days.non_candidates(readings).select(*READING_COLUMNS).unionByName(revised)
     is_raw = "update_id IS NULL"
     old = build_panel(prices.where(is_raw), monthly_weather(daily_weather(readings)), generation.where(is_raw))
     new = panel_of_unique_records(
-        winners(prices, PRICES),
-        monthly_weather(daily_weather(corrected(readings, latest_corrections(accepted_readings(delivery.weather))))),
-        winners(generation, GENERATION),
+        winners(prices, PRICES), monthly_weather(daily_weather(standing)), winners(generation, GENERATION)
     )
     return changed_values(old, new)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 
 from gridpanel.assistant.stored_answers import answers_from_stored_tables
 from gridpanel.definitions import definition
-from gridpanel.incremental.panel import CurrentPanel, Delivery
+from gridpanel.incremental.panel import CurrentPanel, Delivery, summary_changes
 from gridpanel.incremental.weather import CurrentWeather
 from gridpanel.storage.keyed import KeyedTable, Touched
 from tests.comparison import assert_same_table, rows_of, run_sql
@@ -100,3 +100,8 @@ def test_answers_follow_a_merge_that_joins_no_table_with_its_own_log(spark, crow
     monkeypatch.setattr(KeyedTable, "read", lambda table: read(table))
     expected = run_sql(definition("answers_from_stored_tables"), crowded)
     assert_same_table(answers_from_stored_tables(spark, crowded), expected)
+
+
+def test_changes_are_found_without_shuffling_a_raw_table_to_its_months(spark, crowded, monkeypatch):
+    monkeypatch.delattr(Touched, "among")
+    assert_same_table(summary_changes(spark, crowded), run_sql(definition("summary_changes"), crowded))
