@@ -5,22 +5,30 @@ from pyspark.sql import functions as F
 
 from gridpanel.concurrency import side_by_side
 from gridpanel.functions.parsing import evaluated_once, parse_day
-from gridpanel.sources.responses import check_bodies, decode_weather_bodies, explode_records
+from gridpanel.sources.responses import decode_weather_bodies, explode_records
 from gridpanel.storage.files import listed_paths
 from gridpanel.storage.tables import Warehouse
+from gridpanel.storage.workspace import materialize
+
+# Left alone, Spark starts a task, and writes an output file, for every 32 small files.
+FILES_PER_TASK = 512
 
 
 def load_weather_files(warehouse: Warehouse, folder: str) -> DataFrame:
     """Replace ``weather_file_records`` and ``unreadable_weather_files`` from the files of a folder.
 
     Returns one row per file: whether it is a valid JSON object, how many records it has, and their days.
+    Each file is opened and decoded once.
     """
     files = warehouse.spark.read.format("binaryFile").load(folder)
     bodies = files.selectExpr("_metadata.file_name", "try_validate_utf8(content) AS body")
     # Spark's scan passes over files of no bytes; only its listing of the folder still names them.
     names = listed_paths(files).selectExpr("substring_index(path, '/', -1) AS file_name")
-    decoded = explode_records(decode_weather_bodies(bodies), "file_name")
-    not_objects = names.join(check_bodies(bodies).where("is_object"), "file_name", "left_anti")
+    cores = warehouse.spark.sparkContext.defaultParallelism
+    tasks = cores * (names.count() // (cores * FILES_PER_TASK) + 1)
+    pages = materialize(decode_weather_bodies(bodies).coalesce(tasks))
+    decoded = explode_records(pages, "file_name")
+    not_objects = names.join(pages.where("is_object"), "file_name", "left_anti")
     records, unreadable = side_by_side(
         warehouse.spark,
         lambda: warehouse.store("weather_file_records", decoded.select("file_name", "record_index", "record.*")),

@@ -154,6 +154,15 @@ def test_unreadable_files_are_set_aside(warehouse, tmp_path_factory):
     assert rows_of(warehouse.read("weather_file_records"), "file_name") == [("0.json",)] * 3
 
 
+def test_many_small_files_are_loaded_by_few_tasks(spark, warehouse, tmp_path_factory, configure):
+    configure({"spark.sql.files.openCostInBytes": "4m"})
+    folder, cores = tmp_path_factory.mktemp("landed"), spark.sparkContext.defaultParallelism
+    for number in range(100 * cores):
+        (folder / f"{number}.json").write_text(json.dumps({"results": [{"value": number}]}))
+    assert rows_of(load_weather_files(warehouse, str(folder)), "records") == [(1,)] * 100 * cores
+    assert len(warehouse.read("weather_file_records").inputFiles()) <= cores
+
+
 @pytest.mark.parametrize("tail", [',"request":{}', ",{}", '],"more":[1', "}", " null"])
 def test_a_body_with_anything_after_its_object_is_invalid(spark, tail):
     monthly = as_frame(spark, "price_pages", [page(1, 0, letters("a") + tail)])
