@@ -74,7 +74,9 @@ class CurrentWeather:
         """Store the readings, the starting daily table and an empty table of corrections, unless they exist."""
         if not self.readings.exists():
             readings = with_year_and_month(dated_readings(self._raw).select(*READING_COLUMNS), "date")
-            self.readings.replace(readings, by_month=DAY_KEY)
+            # A scan that keeps all cores busy is written from where it lies, which spares the largest shuffle of all.
+            is_small = readings.rdd.getNumPartitions() < self.warehouse.spark.sparkContext.defaultParallelism
+            self.readings.replace(readings, by_month=DAY_KEY, gather=is_small)
         if not self.daily.exists():
             no_updates = no_rows(self.warehouse.spark, INPUT_SCHEMAS["weather_updates"])
             self.corrections.create(latest_corrections(accepted_readings(no_updates)).schema)

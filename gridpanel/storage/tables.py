@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridpanel.storage.files import Files
-from gridpanel.storage.workspace import as_struct, new_folder, no_rows
+from gridpanel.storage.workspace import as_struct, new_folder, no_rows, with_settings
 
 log = logging.getLogger(__name__)
 
 _PART_COLUMN = "part"
+# A task keeps a file open for each of ten years' months, with small buffers. Beyond that, Spark sorts the rest.
+_OPEN_MONTHS = {"spark.sql.maxConcurrentOutputFileWriters": "120", "parquet.block.size": str(4 << 20)}
 
 
 def month_name() -> Column:
@@ -135,6 +137,7 @@ class Table:
         *,
         by_year: bool = False,
         by_month: Sequence[str] = (),
+        gather: bool = True,
         keep_schema: bool = False,
         allow_empty: bool = True,
         run_id: str | None = None,
@@ -142,16 +145,19 @@ class Table:
         """Write the files of a full replacement, which readers do not see until it is published.
 
         ``by_year`` makes a part of each year. ``by_month`` makes one of each month, with its files sorted by these
-        columns. ``run_id`` is recorded, so that a restarted run can tell its work.
+        columns. Without ``gather`` the rows are neither shuffled nor sorted: each task writes a file for each month
+        that it holds. ``run_id`` is recorded, so that a restarted run can tell its work.
         """
         if keep_schema and self.exists():
             self._require_same_schema(rows.schema)
         number, folder, written = self.next_number(), f"data/{uuid.uuid4().hex}", Observation()
         laid_out = rows.withColumn(_PART_COLUMN, F.col("year")) if by_year else rows
-        if by_month:
+        if by_month and gather:
             # Rebalancing splits a large month over several tasks, and spares a small one from being many files.
             months = rows.withColumn(_PART_COLUMN, month_name()).hint("rebalance", _PART_COLUMN)
             laid_out = months.sortWithinPartitions(_PART_COLUMN, *by_month)
+        elif by_month:
+            laid_out = with_settings(rows.withColumn(_PART_COLUMN, month_name()), _OPEN_MONTHS)
         writer = laid_out.observe(written, F.count("*").alias("rows")).write.format(self._format)
         writer.save(f"{self.path}/{folder}", partitionBy=_PART_COLUMN if by_year or by_month else None)
         row_count = written.get["rows"]

@@ -105,3 +105,18 @@ def test_answers_follow_a_merge_that_joins_no_table_with_its_own_log(spark, crow
 def test_changes_are_found_without_shuffling_a_raw_table_to_its_months(spark, crowded, monkeypatch):
     monkeypatch.delattr(Touched, "among")
     assert_same_table(summary_changes(spark, crowded), run_sql(definition("summary_changes"), crowded))
+
+
+def test_readings_of_many_splits_are_stored_by_month_from_where_they_lie(spark, warehouse):
+    splits = spark.sparkContext.defaultParallelism
+    raw = [reading("TX", f"2023-0{number % 2 + 1}-01", "TMAX", number) for number in range(40 * splits)]
+    undated = reading("TX", "unknown", "TMAX", 5)
+    weather = CurrentWeather(warehouse, as_frame(spark, "raw_weather", [*raw, undated]).repartition(splits))
+    settings = spark.conf.getAll
+    weather.start()
+    assert len(weather.readings.read().inputFiles()) == 2 * splits + 1
+    assert weather.readings.version().rows_written == len(raw) + 1
+    assert weather.readings.read_months(["202302"]).count() == len(raw) // 2
+    highest = [(None, "5.00"), (1, f"{len(raw) - 2}.00"), (2, f"{len(raw) - 1}.00")]
+    assert rows_of(weather.monthly.read(), "month", "highest_temp_f") == highest
+    assert spark.conf.getAll == settings
