@@ -79,31 +79,31 @@ class CurrentPanel:
             lambda: self.generation.start(raw_generation),
             self.weather.start,
         )
-        self.table.start(described(self._recomputed()))
+        self.table.start(described(self._recomputed(self.prices.table.read(), self.generation.table.read())))
 
     def apply(self, delivery: Delivery) -> MergeReport:
         """Merge each feed, then recompute the state months that the delivery names.
 
         The panel changes in a single step at the end. After a stop, apply the same delivery again.
         """
-        months, *_ = side_by_side(
+        months = delivery.months()
+        prices, generation, _ = side_by_side(
             self.warehouse.spark,
-            delivery.months,
-            lambda: self.prices.apply(delivery.prices),
-            lambda: self.generation.apply(delivery.generation),
+            lambda: self.prices.apply(delivery.prices, months),
+            lambda: self.generation.apply(delivery.generation, months),
             lambda: self.weather.apply(delivery.weather),
         )
         counts = Observation()
-        changes = changed_rows(self.table.read_grouped(months), self._recomputed(months))
+        changes = changed_rows(self.table.read_grouped(months), self._recomputed(prices.rows, generation.rows, months))
         counted = changes.observe(counts, *MergeReport.aggregates("old", "new"))
         self.table.change(counted.select(*MONTH_KEY, "new.*", F.isnull("new").alias("deleted")))
         report = MergeReport(**counts.get)
         log.info("%s: %s", self.table.name, report)
         return report
 
-    def _recomputed(self, months: Touched | None = None) -> DataFrame:
-        sources = (self.prices.table, self.weather.monthly, self.generation.table)
-        return panel_of_unique_records(*(table.read_grouped(months) if months else table.read() for table in sources))
+    def _recomputed(self, prices: DataFrame, generation: DataFrame, months: Touched | None = None) -> DataFrame:
+        monthly = self.weather.monthly
+        return panel_of_unique_records(prices, monthly.read_grouped(months) if months else monthly.read(), generation)
 
 
 def changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from gridpanel.schemas import PRICES, MonthlyFeed
 from gridpanel.sources.inputs import read_input
 from gridpanel.storage.keyed import KeyedTable, MergeReport, Touched
 from gridpanel.storage.tables import Warehouse
+from gridpanel.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -91,28 +92,41 @@ class CurrentRecords:
         rows = standing(self.table.read(), self.feed)
         return rows.select(*self.feed.key, self.feed.measure, "ingested_at", "update_id")
 
-    def apply(self, updates: DataFrame) -> MergeReport:
-        """Merge a delivery of updates and quarantine the rejected ones."""
+    def apply(self, updates: DataFrame, months: Touched | None = None) -> MergeReport:
+        """Merge a delivery of updates and quarantine the rejected ones.
+
+        Given state ``months``, among them all that the updates name, the report's ``rows`` are their winners after
+        the merge. One scan of the table serves both.
+        """
         report, _ = side_by_side(
             self.warehouse.spark,
-            lambda: self._merge(update_versions(updates, self.feed)),
+            lambda: self._merge(update_versions(updates, self.feed), months),
             lambda: quarantine(self.warehouse, self.feed.updates_table, rejected_updates(updates, self.feed)),
         )
         log.info("%s: %s", self.table.name, report)
         return report
 
-    def _merge(self, versions: DataFrame) -> MergeReport:
-        key, value = self.table.key, self.feed.measure
-        rank = F.struct(*version_rank(self.feed))
-        offered = Touched.of(winners(versions, self.feed), key)
+    def _merge(self, versions: DataFrame, months: Touched | None) -> MergeReport:
+        offered = Touched.of(winners(versions, self.feed), self.table.key)
         if not offered.count:
-            return MergeReport()
-        # Only a higher version ever replaces a stored one, so the highest is the current one.
-        stored = self.table.versions(offered).groupBy(*key).agg(F.max(rank).alias("stored"))
-        newer = offered.rows.join(stored, key, "left").where(F.col("stored").isNull() | (rank > F.col("stored")))
+            return MergeReport(rows=self.table.read_grouped(months) if months else None)
+        merged = self._against_stored(offered.rows, months or offered)
+        if months:
+            merged = materialize(months.confirmed_groups(merged))
         counts = Observation()
-        self.table.change(newer.observe(counts, *MergeReport.aggregates(f"stored.{value}", value)).drop("stored"))
-        return MergeReport(**counts.get)
+        newer = merged.where("NOT is_stored").observe(counts, *MergeReport.aggregates("old_value", self.feed.measure))
+        self.table.change(newer.select(*versions.columns))
+        return MergeReport(**counts.get, rows=merged.select(*versions.columns) if months else None)
+
+    def _against_stored(self, offered: DataFrame, touched: Touched) -> DataFrame:
+        """The winners among offered versions and stored candidates, with ``is_stored`` and the key's ``old_value``."""
+        rank = version_rank(self.feed)
+        stored = self.table.versions(touched).select(*offered.columns, F.lit(True).alias("is_stored"))
+        versions = stored.unionByName(offered.withColumn("is_stored", F.lit(False))).repartition(*touched.key)
+        # Only a higher version ever replaces a stored one, so the highest is the current one.
+        old_value = F.max(F.when(F.col("is_stored"), F.struct(*rank)))[self.feed.measure]
+        # A stored version wins against its own copy, so a redelivery is not written again.
+        return latest_per_key(versions, (*self.table.key, "year", "month"), rank, old_value.alias("old_value"))
 
 
 def upsert_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ rewrite everything. A keyed table is instead a *base* and a log of *changes*, wh
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,11 +27,12 @@ LARGEST_LOG_SHARE = 0.2
 
 @dataclass(frozen=True)
 class MergeReport:
-    """What a merge did to the rows that readers see."""
+    """What a merge did to the rows that readers see, and any merged ``rows`` that its caller asked for."""
 
     inserted: int = 0
     changed: int = 0
     deleted: int = 0
+    rows: DataFrame | None = field(default=None, compare=False, repr=False)
 
     @staticmethod
     def aggregates(old: str, new: str) -> list[Column]:
@@ -89,6 +90,13 @@ class Touched:
         """Those of the candidates, or of rows computed from them key by key, whose key is touched."""
         return candidates if self.is_small else self.among(candidates)
 
+    def confirmed_groups(self, grouped: DataFrame) -> DataFrame:
+        """``confirmed`` for candidates that are partitioned by a key without nulls, which they stay."""
+        if self.is_small:
+            return grouped
+        # Spark would move a semi join below the shuffle, and so add another.
+        return grouped.join(self.rows.select(*self.key).hint("merge"), list(self.key)).select(*grouped.columns)
+
     def non_candidates(self, rows: DataFrame) -> DataFrame:
         """The rows that ``candidates`` leaves out, likewise without a shuffle."""
         if self.is_small:
@@ -153,11 +161,7 @@ class KeyedTable:
         The one shuffle that lays the log over the base also serves later aggregates and joins on them.
         """
         rows = self._newest(self.versions(touched).repartition(*touched.key), within=touched.key)
-        current = rows.where("NOT deleted").drop("deleted", "change_number")
-        if touched.is_small:
-            return current
-        # Spark would move a semi join below the shuffle, and so add another.
-        return current.join(touched.rows.select(*touched.key).hint("merge"), list(touched.key)).select(*current.columns)
+        return touched.confirmed_groups(rows.where("NOT deleted").drop("deleted", "change_number"))
 
     def change(self, rows: DataFrame, run_id: str | None = None) -> None:
         """Make ``rows`` the new rows of their keys, in one step for readers.

@@ -70,6 +70,7 @@ class Table:
         self.path = f"{warehouse.root}/{name}"
         self._format = warehouse.file_format
         self._files = warehouse.files
+        self._listed: dict[str, DataFrame] = {}
 
     def exists(self) -> bool:
         return self._files.exists(self._version_file(1))
@@ -113,6 +114,8 @@ class Table:
         schema = StructType.fromJson(stored.schema)
         if not parts:
             return no_rows(self.spark, schema)
+        if stored.by_month:
+            return self._all_months(stored).drop(_PART_COLUMN)
         folders = [f"{self.path}/{folder}" for folder in parts.values()]
         return self.spark.read.schema(schema).format(self._format).load(folders)
 
@@ -121,10 +124,7 @@ class Table:
         stored = self.version()
         if months is None or not (stored.by_month and stored.parts):
             return self.read(version=stored)
-        (write,) = {folder.split("/")[1] for folder in stored.parts.values()}
-        schema = StructType.fromJson(stored.schema).add(_PART_COLUMN, "string")
-        rows = self.spark.read.schema(schema).format(self._format).load(f"{self.path}/data/{write}")
-        return rows.where(F.col(_PART_COLUMN).isin(list(months))).drop(_PART_COLUMN)
+        return self._all_months(stored).where(F.col(_PART_COLUMN).isin(list(months))).drop(_PART_COLUMN)
 
     def create(self, schema: StructType | str) -> None:
         """Start the table without rows, unless it exists."""
@@ -222,6 +222,15 @@ class Table:
         used = {folder.split("/")[1] for folder in self.version().parts.values()}
         return sorted(f"{self.path}/data/{name}" for name in self._files.names(f"{self.path}/data") if name not in used)
 
+    def _all_months(self, stored: Version) -> DataFrame:
+        """A version stored by month, with its part names. Its files never change, so reads share one listing."""
+        (write,) = {folder.split("/")[1] for folder in stored.parts.values()}
+        if (rows := self._listed.get(write)) is None:
+            schema = StructType.fromJson(stored.schema).add(_PART_COLUMN, "string")
+            rows = self.spark.read.schema(schema).format(self._format).load(f"{self.path}/data/{write}")
+            self._listed = {write: rows}
+        return rows
+
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:08d}.json"
 

@@ -12,6 +12,7 @@ from gridpanel.incremental.records import CurrentRecords, upsert_prices
 from gridpanel.incremental.weather import CurrentWeather
 from gridpanel.schemas import PRICES
 from gridpanel.storage.keyed import KeyedTable, MergeReport
+from gridpanel.storage.tables import Table
 from tests.comparison import assert_same_table, rows_of, run_sql
 from tests.odd_rows import ODD_ROWS
 from tests.rows import as_frame, generation, price, reading, update, write_inputs
@@ -103,6 +104,44 @@ def test_a_panel_row_comes_and_goes_with_its_overall_price(spark, inputs, wareho
     ]
 
 
+def test_a_delivery_scans_each_stored_table_once_and_writes_only_new_winners(spark, inputs, warehouse, monkeypatch):
+    revision = update(1, 1, price("A", "2023-01", "6"))
+    too_old, keyless = update(2, -1, price("A", "2023-01", "1", "RES")), update(3, 1, price(None, "2023-01", "2"))
+    data_dir = inputs(
+        raw_prices=[price("A", "2023-01", "5"), price("A", "2023-01", "8", "RES"), price("B", "2023-01", "7")],
+        raw_generation=[generation(state, "2023-01", "3") for state in "AB"],
+        price_updates=[revision, revision, too_old, keyless],
+        generation_updates=[update(1, 1, generation("B", "2023-01", None))],
+    )
+    panel, scanned, read_months = CurrentPanel.started_from(warehouse, data_dir), [], Table.read_months
+
+    def noted(table, months):
+        scanned.append(table.name)
+        return read_months(table, months)
+
+    monkeypatch.setattr(Table, "read_months", noted)
+    assert panel.apply(Delivery.read(spark, data_dir)) == MergeReport(changed=2)
+    assert scanned.count("current_prices/base") == scanned.count("current_generation/base") == 1
+    assert panel.apply(Delivery.read(spark, data_dir)) == MergeReport()
+    assert rows_of(warehouse.read("current_prices/changes"), "update_id") == [(1,)]
+    assert rows_of(panel.table.read(), "state", "price", "price_residential", "generation_natural_gas") == [
+        ("A", "6.00", "8.00", "3.000"),
+        ("B", "7.00", None, None),
+    ]
+
+
+def test_month_folders_are_listed_once_per_write(spark, warehouse, configure):
+    configure({"spark.sql.sources.parallelPartitionDiscovery.threshold": "1"})
+    table, context = warehouse.table("months"), spark.sparkContext
+    for year in (2023, 2024):
+        table.replace(spark.range(1, 4).selectExpr(f"{year} AS year", "id AS month"), by_month=["month"])
+        context.setLocalProperty("spark.jobGroup.id", f"listing-{year}")
+        reads = [table.read(), table.read_months([f"{year}02"]), table.read_months([])]
+        context.setLocalProperty("spark.jobGroup.id", None)
+        assert [rows_of(rows) for rows in reads] == [[(year, 1), (year, 2), (year, 3)], [(year, 2)], []]
+        assert len(context.statusTracker().getJobIdsForGroup(f"listing-{year}")) == 1
+
+
 def test_the_panel_is_right_after_overlapping_deliveries_and_a_stop(spark, samples, inputs, warehouse, monkeypatch):
     data_dir = inputs(on_top_of=samples / "sf0.001", **ODD_ROWS)
     whole, change = Delivery.read(spark, data_dir), KeyedTable.change
