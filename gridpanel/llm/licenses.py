document_licenses: split each text into words once, and more cheaply

Symptom: The license scan took 490 CPU seconds a GB, nearly all of it before any block met a template.
Evidence: On 0.51 GB, two stages of 116 and 118 JVM seconds each lowered every text with translate and cut it with a slow negated pattern, one to count words and one to scan, reading 512,820 rows for 256,410 documents.
Fix: One pass with lower and split now feeds both the word counts and the containment join; it keeps tokens only for texts that hold enough words of some template, and renumbers them rarest first afterwards.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 639 -> 269 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.60 GB, longest task 25 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5124 -> 1128 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 6.04 GB, longest task 57 -> 26 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 311 -> 183 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.18 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -19,10 +19,13 @@ from pyspark.sql import functions as F
 from gridpanel.llm.license_templates import PHRASES, TEMPLATES, Template
 from gridpanel.storage.workspace import few_rows, materialize
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_SEPARATORS = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
+WORD = f"[^{_SEPARATORS}]+"
 CONTAINMENT = 0.8
 
 _INDEX = "token int, stride int, template int, label string, marker int, wanted array<int>, needed int, place int"
+# The letters that lower() takes into or out of ASCII in some locale, and substitutes that it leaves alone.
+_CROSSING_LETTERS = {"\N{KELVIN SIGN}": "\ufffd", "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}": "\ufffd", "I": "i"}
 
 
 def scan_licenses(
@@ -43,24 +46,25 @@ def scan_licenses(
     """
     if not templates or not phrases or not 0 < threshold <= 1:
         raise ValueError("A scan needs templates, phrases and a threshold above 0 and up to 1.")
-    lowered = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    worded = docs.select("doc_id", F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words"))
-    vocabulary = _rarest_first(worded, {word for template in templates for word in split_words(template.text)})
-    index = _prefix_index(templates, vocabulary, threshold)
-
-    words = F.col("words")
-    prefix_words = sorted({vocabulary[token - 1] for token, *_ in index})
-    can_match = F.exists(words, lambda word: word.isin(prefix_words))
+    vocabulary = sorted({word for template in templates for word in split_words(template.text)})
+    sought = sorted({*vocabulary, *(word for phrase in phrases for word in split_words(phrase))})
+    words, known = F.col("words"), F.col("known")
+    worded = docs.select("doc_id", _words(F.coalesce("text", F.lit("")), sought).alias("words"))
+    # The texts are read once, before it is known which words are rare, so these tokens are in alphabetical order.
     scanned = materialize(
-        worded.select(
+        worded.withColumn("known", F.array_intersect(words, F.lit(sought))).select(
             F.monotonically_increasing_id().alias("row"),
             "doc_id",
             F.size(words).cast("long").alias("n_words"),
-            F.sort_array(F.concat(*(_mentions(words, *phrase) for phrase in phrases.items()))).alias("mentions"),
-            F.when(can_match, _tokens(words, vocabulary)).alias("tokens"),
+            F.sort_array(F.concat(*(_mentions(words, known, *phrase) for phrase in phrases.items()))).alias("mentions"),
+            _tokens(known, vocabulary).alias("distinct_tokens"),
+            F.when(_can_match(known, templates, threshold), _tokens(words, vocabulary)).alias("tokens"),
         )
     )
-    blocks = _blocks(scanned, sorted({block_stride(template) for template in templates}))
+    by_rarity = _rarest_first(scanned, vocabulary)
+    index = _prefix_index(templates, by_rarity, threshold)
+    ranked = scanned.where("tokens IS NOT NULL").withColumn("tokens", _renumbered("tokens", vocabulary, by_rarity))
+    blocks = _blocks(ranked, sorted({block_stride(template) for template in templates}))
     # The index has fewer rows than the templates have words.
     matches = _containment_join(blocks, F.broadcast(few_rows(docs.sparkSession, index, _INDEX)))
     notice = F.struct("first_word", "last_word", "label", "containment")
@@ -85,11 +89,37 @@ def needed_overlap(template: Template, threshold: float) -> int:
     return math.ceil(Fraction(str(threshold)) * len(set(split_words(template.text))))
 
 
-def _rarest_first(worded: DataFrame, vocabulary: set[str]) -> list[str]:
+def _words(text: Column, sought: list[str]) -> Column:
+    """The words of a text, to be compared with the sought ones. Only the case of ASCII letters is ignored."""
+    if all(word.isascii() for word in sought):
+        # The faster lower() folds other letters too, which is harmless in words that stay outside ASCII.
+        for letter, substitute in _CROSSING_LETTERS.items():
+            text = F.replace(text, F.lit(letter), F.lit(substitute))
+        lowered = F.lower(text)
+    else:
+        lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    # Splitting at the separators takes a fraction of the time of extracting the runs between them.
+    return F.array_remove(F.split(lowered, f"[{_SEPARATORS}]+"), "")
+
+
+def _can_match(known: Column, templates: Sequence[Template], threshold: float) -> Column:
+    """Whether a whole text holds enough words of some template, without which none of its blocks does."""
+
+    def demand(template: Template) -> Column:
+        wanted = F.lit(sorted(set(split_words(template.text))))
+        return F.struct(wanted.alias("wanted"), F.lit(needed_overlap(template, threshold)).alias("needed"))
+
+    def is_met(asked: Column) -> Column:
+        return (F.size(known) >= asked.needed) & (F.size(F.array_intersect(known, asked.wanted)) >= asked.needed)
+
+    return F.exists(F.array(*map(demand, templates)), is_met)
+
+
+def _rarest_first(scanned: DataFrame, vocabulary: list[str]) -> list[str]:
     """The templates' words by their document frequency. Other words never add to an overlap and need no place."""
-    known = F.array_distinct(F.filter("words", lambda word: word.isin(sorted(vocabulary))))
-    frequency = dict(worded.select(F.explode(known).alias("word")).groupBy("word").count().collect())
-    return sorted(vocabulary, key=lambda word: (frequency.get(word, 0), word))
+    counts = dict(scanned.select(F.explode("distinct_tokens").alias("token")).groupBy("token").count().collect())
+    frequency = {word: counts.get(token, 0) for token, word in enumerate(vocabulary, 1)}
+    return sorted(vocabulary, key=lambda word: (frequency[word], word))
 
 
 def _prefix_index(templates: Sequence[Template], vocabulary: list[str], threshold: float) -> list[tuple]:
@@ -106,17 +136,22 @@ def _prefix_index(templates: Sequence[Template], vocabulary: list[str], threshol
 
 
 def _tokens(words: Column, vocabulary: list[str]) -> Column:
-    """Each word's place in the vocabulary from 1, or 0. The search starts at the frequent end, where most end."""
-    commonest_first = F.lit(vocabulary[::-1])
+    """Each word's place in the vocabulary from 1, or 0."""
 
     def token(word: Column) -> Column:
-        place = len(vocabulary) + 1 - F.array_position(commonest_first, word)
-        return F.when(word.isin(vocabulary), place.cast("int")).otherwise(0)
+        return F.when(word.isin(vocabulary), F.array_position(F.lit(vocabulary), word).cast("int")).otherwise(0)
 
     return F.transform(words, token)
 
 
-def _mentions(words: Column, phrase: str, label: str) -> Column:
+def _renumbered(tokens: str, vocabulary: list[str], reordered: list[str]) -> Column:
+    """The tokens of the same words in another order of the vocabulary."""
+    token_of = {word: token for token, word in enumerate(reordered, 1)}
+    numbers = F.lit([0, *(token_of[word] for word in vocabulary)])
+    return F.transform(tokens, lambda token: numbers[token])
+
+
+def _mentions(words: Column, known: Column, phrase: str, label: str) -> Column:
     parts = split_words(phrase)
 
     def stands_at(start: Column) -> Column:
@@ -124,7 +159,7 @@ def _mentions(words: Column, phrase: str, label: str) -> Column:
 
     starts = F.filter(F.sequence(F.lit(0), F.size(words) - 1), stands_at)
     found = F.transform(starts, lambda start: F.struct(start.cast("long").alias("word"), F.lit(label).alias("label")))
-    return F.when(F.array_contains(words, parts[0]), found).otherwise(F.array())
+    return F.when(reduce(and_, (F.array_contains(known, part) for part in parts)), found).otherwise(F.array())
 
 
 def _blocks(scanned: DataFrame, strides: list[int]) -> DataFrame:
@@ -143,7 +178,7 @@ def _blocks(scanned: DataFrame, strides: list[int]) -> DataFrame:
         last_start = F.greatest(F.size("tokens") - stride - 1, F.lit(0))
         return F.transform(F.sequence(F.lit(0), last_start, F.lit(stride)), block)
 
-    return scanned.where("tokens IS NOT NULL").select("row", F.inline(F.concat(*map(of_stride, strides))))
+    return scanned.select("row", F.inline(F.concat(*map(of_stride, strides))))
 
 
 def _containment_join(blocks: DataFrame, index: DataFrame) -> DataFrame:

@@ -4,7 +4,9 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from gridpanel.llm import licenses
 from gridpanel.llm.license_templates import TEMPLATES, Template
 from gridpanel.llm.licenses import block_stride, scan_licenses
 from gridpanel.llm.queries import document_licenses
@@ -62,3 +64,45 @@ def test_every_block_over_the_threshold_is_scored_and_only_a_name_decides_its_la
     scored = rows_of(scanned.where("score >= 0.8"), "doc_id", "labels")
     assert scored == list(enumerate(["mit", "bsd", "isc", "unlicense", "gpl", ""]))
     assert_same_table(scanned, run_sql(DOCUMENT_LICENSES_SQL, corpus))
+
+
+def test_each_text_is_read_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        reads.add(1)
+        return text
+
+    docs = documents(spark, [(1, "All rights reserved"), (2, "No notice")]).withColumn("text", counted("text"))
+    assert rows_of(scan_licenses(docs).selectExpr("doc_id", "size(notices)")) == [(1, 1), (2, 0)]
+    assert reads.value == 2
+
+
+def test_texts_that_cannot_match_still_count_towards_the_order_of_words(spark, monkeypatch):
+    orders, prefix_index = [], licenses._prefix_index
+
+    def noted(templates, vocabulary, threshold):
+        orders.append(vocabulary)
+        return prefix_index(templates, vocabulary, threshold)
+
+    monkeypatch.setattr(licenses, "_prefix_index", noted)
+    scan_licenses(documents(spark, list(enumerate(["a b b b b c", "a", "a c"]))), [Template("t", None, "a b c")])
+    assert orders == [["b", "c", "a"]]
+
+
+@pytest.mark.parametrize("name, named_by", [("kit", [0, 1]), ("café", [4])])
+def test_only_the_case_of_ascii_letters_is_ignored(spark, name, named_by):
+    spellings = ["KIT", "é KIT", "\N{KELVIN SIGN}IT", "KİT", "CAFé", "CAFÉ", "kit\N{NO-BREAK SPACE}"]
+    docs = documents(spark, [(doc_id, f"{spelling} License") for doc_id, spelling in enumerate(spellings)])
+    found = scan_licenses(docs, [Template(name, None, f"{name} license")], {f"{name} license": name})
+    counts = found.selectExpr("doc_id", "size(mentions) AS mentions", "size(notices) AS notices")
+    assert rows_of(counts.where("mentions + notices > 0")) == [(doc_id, 1, 1) for doc_id in named_by]
+
+
+def test_null_empty_and_repeated_rows_stay(spark):
+    rows = [(1, None), (2, ""), (3, " -\n"), (4, "(MIT license)"), (4, "(MIT license)"), (None, "All rights reserved.")]
+    found = scan_licenses(documents(spark, rows)).selectExpr("doc_id", "n_words", "size(mentions)", "size(notices)")
+    expected = [(1, 0, 0, 0), (2, 0, 0, 0), (3, 0, 0, 0), (4, 2, 1, 0), (4, 2, 1, 0), (None, 3, 0, 1)]
+    assert Counter(rows_of(found)) == Counter(expected)
+    assert scan_licenses(documents(spark, rows).limit(0)).isEmpty()
