@@ -13,7 +13,7 @@ from itertools import batched, count
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -150,8 +150,9 @@ def fetch_weather(
     stations: DataFrame, client: Client, landing_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
 ) -> DataFrame:
     """Land every half-year of every station and return the readings."""
-    pages = land_weather(half_year_requests(stations, first_day, last_day), client, landing_dir)
-    return weather_records(pages, stations)
+    listed, size = measure(stations)
+    pages = land_weather(half_year_requests(listed, first_day, last_day), client, landing_dir)
+    return weather_records(pages, listed, size["rows"])
 
 
 def land_weather(
@@ -177,15 +178,22 @@ def land_weather(
                 return
 
     windows = requests if "page_offset" in requests.columns else requests.withColumn("page_offset", F.expr("0L"))
+    furthest = 0
     for wave in count():
         first, end = WAVE_GROWTH**wave // WAVE_GROWTH, WAVE_GROWTH**wave
         stretches = windows.withColumn("stretch", F.explode(F.sequence(F.lit(first), F.lit(end - 1))))
         pages = _fetch_each(stretches.repartition(client.connections, "station_id", "stretch"), fetch_stretch, table)
         # The wave goes into the top bits, which Spark's row numbers leave free.
         numbered = pages.withColumn("page_id", F.monotonically_increasing_id() + (wave << 56))
-        _write_pages(numbered, input_path(landing_dir, table), starts_load=not wave)
+        written = Observation()
+        observed = numbered.observe(written, F.max("page_offset").alias("offset"))
+        _write_pages(observed, input_path(landing_dir, table), starts_load=not wave)
         landed = read_input(spark, landing_dir, table)
-        windows, size = measure(_with_full_page(windows, landed, end * stretch_size - page_size))
+        furthest, distance = max(furthest, written.get["offset"] or 0), end * stretch_size - page_size
+        # If no page lies as far as the wave's last, no window can be open and the pages need not be read back.
+        if furthest < distance:
+            return landed
+        windows, size = measure(_with_full_page(windows, landed, distance))
         if not size["rows"]:
             return landed
 

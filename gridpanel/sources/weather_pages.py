@@ -26,10 +26,13 @@ _SKIP_REASON = """CASE WHEN status IS NULL THEN 'no_response'
                        WHEN NOT is_object THEN 'bad_body' END"""
 
 
-def weather_records(pages: DataFrame, stations: DataFrame) -> DataFrame:
-    """The records of the good pages of listed stations, tagged with the state of the station requested."""
+def weather_records(pages: DataFrame, stations: DataFrame, station_count: int | None = None) -> DataFrame:
+    """The records of the good pages of listed stations, tagged with the state of the station requested.
+
+    The stations are counted unless ``station_count`` is given.
+    """
     # Sending the stations to the pages spares the bodies a shuffle and a sort.
-    states = broadcast_if_small(stations, stations.count())
+    states = broadcast_if_small(stations, stations.count() if station_count is None else station_count)
     listed = spread(pages.where("status = 200"), "page_id").join(states, "station_id")
     records = explode_records(decode_weather_bodies(listed), "page_id", "state")
     return records.select("page_id", "record_index", "state", "record.*", F.lit(WEATHER_SOURCE).alias("source"))

@@ -12,6 +12,7 @@ from urllib.parse import urlencode
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from gridpanel.audits.loads import outstanding_requests
 from gridpanel.plans.refresh import daily_refresh
@@ -194,6 +195,38 @@ def test_a_half_year_of_very_many_pages_arrives_whole_over_several_waves(station
     assert pages.select("page_id").distinct().count() == pages.count() < 1.5 * 2 * 184
 
 
+def test_a_load_of_short_windows_reads_the_stations_once_and_its_pages_only_to_decode(spark, tmp_path, monkeypatch):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(station):
+        reads.add(1)
+        return station
+
+    monkeypatch.delattr("gridpanel.sources.fetch.digest_weather_pages")
+    stations = spark.range(2).select(counted(F.col("id").cast("string")).alias("station_id"), F.expr("'TX' AS state"))
+    readings = fetch_weather(stations, client(weather_feed()), str(tmp_path), date(2023, 7, 1), date(2023, 12, 31))
+    assert (readings.count(), reads.value) == (2 * 184 * 6, 2)
+
+
+@pytest.mark.parametrize(("days", "first_offset", "pages"), [(15, 0, 16), (16, 0, 17), (17, 6, 17), (20, 96, 5)])
+def test_a_window_that_ends_near_the_end_of_a_stretch_is_followed_to_its_empty_page(
+    stations, tmp_path, days, first_offset, pages
+):
+    plan = half_year_requests(stations.where("state = 'TX'"), date(2023, 7, 1), date(2023, 7, days))
+    resumed = plan.withColumn("page_offset", F.lit(first_offset).cast("bigint"))
+    landed = land_weather(resumed, client(weather_feed()), str(tmp_path), page_size=6)
+    offsets = rows_of(landed.where(F.col("page_offset") <= 6 * days), "page_offset")
+    assert sorted(offsets) == [(first_offset + 6 * page,) for page in range(pages)]
+
+
+@pytest.mark.parametrize(("listed", "readings"), [([], 0), ([None, "TX-1"], 6), (["TX-1", "TX-1"], 24)])
+def test_no_stations_a_null_one_and_a_repeated_one(spark, tmp_path, listed, readings):
+    stations = as_frame(spark, "stations", [{"station_id": station, "state": "TX"} for station in listed])
+    day = date(2023, 7, 1)
+    assert fetch_weather(stations, client(weather_feed()), str(tmp_path), day, day).count() == readings
+
+
 def test_bodies_are_not_sorted_to_meet_their_stations(spark, stations, configure, capsys):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     records = weather_records(as_frame(spark, "weather_pages", [weather_page(1, [{"value": 1}])]), stations)
